@@ -52,6 +52,4 @@ def rank_taxa(rates: DataFrame, tradeoff: float) -> DataFrame:
 def annotation_variants(annotations: DataFrame) -> DataFrame:
     """The distinct annotations, with how many archives (``path``) hold each and how many its reaction has."""
     variants = annotations.groupBy(ANNOTATIONS.names).agg(F.count_distinct("path").alias("n_archives"))
-    # Inside a struct a null reaction is a value, so such lines form a group too.
-    keyed = materialize(variants, "annotations").withColumn("key", F.struct("reaction"))
-    return with_group_values(keyed, "key", n_variants=F.count("*")).drop("key")
+    return with_group_values(materialize(variants, "annotations"), "reaction", n_variants=F.count("*"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commensa.operators import coverage, overrides
+from commensa.operators.profiles import positive_abundances
 from commensa.plans import coverage as coverage_jobs
 from commensa.queries.shared_sql import (
     BOTH_RANKS,
@@ -94,6 +95,19 @@ WHERE sample_id IS NOT NULL AND taxon IS NOT NULL GROUP BY sample_id
 """
 
 
+def drop_unevaluable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positive profile rows, unmodelled taxa included, of the samples that can be simulated as they are named."""
+    profiles, catalog = cohort_tables(spark, data_dir, "taxon_profiles", "model_catalog")
+    return coverage.drop_unevaluable_samples(positive_abundances(profiles, "row_no", *RANKS), catalog, "species")
+
+
+DROP_UNEVALUABLE_SAMPLES_SQL = f"""
+WITH {POSITIVE_PROFILES}
+SELECT sample_id, row_no, species, genus, abundance FROM positive
+WHERE sample_id IN (SELECT sample_id FROM positive SEMI JOIN model_catalog USING (species))
+"""
+
+
 def found_fraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box-plot figures of the modelled abundance per sample across the cohort."""
     return _coverage(spark, data_dir).found_summary

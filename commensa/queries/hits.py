@@ -25,6 +25,28 @@ FROM search_hits JOIN ranked USING (asv, title) WHERE place <= 500
 """
 
 
+def top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit that ties for its ASV's highest bit score, to inspect what the choice of one winner hides."""
+    return hits.top_hits(cohort_table(spark, data_dir, "search_hits"))
+
+
+TOP_HITS_SQL = f"WITH {TOP_HITS} SELECT * FROM top_hits"
+
+
+def pass_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ASVs have a best hit that passes both quality checks, and how many have one that fails."""
+    best = hits.winning_hits(cohort_table(spark, data_dir, "search_hits"), "pident", "query_length", "align_length")
+    return hits.pass_counts(hits.flag_hits(best))
+
+
+PASS_COUNTS_SQL = f"""
+WITH {BEST_HITS}
+SELECT if(isnan(pident), NULL, pident >= 97) AND query_length / nullif(align_length, 0) <= 1.1 AS passed,
+       count(*) AS n_asvs
+FROM best WHERE passed IS NOT NULL GROUP BY ALL
+"""
+
+
 def best_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ASV's best hit with a label of all tied genomes and its quality checks; also written as TSV."""
     flagged = hits.flag_hits(hits.best_hit(cohort_table(spark, data_dir, "search_hits").drop("taxid", "nident", "evalue", "score")))
@@ -39,7 +61,7 @@ ties AS (
     SELECT asv, count(*) AS n_top, string_agg(DISTINCT accession, ';' ORDER BY accession) AS genomes
     FROM top_hits GROUP BY asv)
 SELECT asv, hit_order, accession, title, align_length, pident, bitscore, n_top,
-       concat_ws(';', genomes, align_length, printf('%.15g', pident)) AS name,
+       concat_ws(';', genomes, align_length, if(isnan(pident), 'NaN', printf('%.15g', pident))) AS name,
        query_length / nullif(align_length, 0) AS length_ratio,
        CASE WHEN NOT isnan(pident) THEN pident >= 97 END AS pident_ok,
        length_ratio <= 1.1 AS length_ratio_ok, pident_ok AND length_ratio_ok AS passed

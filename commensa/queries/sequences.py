@@ -17,7 +17,7 @@ from commensa.queries.inputs import genome_files, stored_markers, unpacked_genom
 from commensa.scaling.joins import lookup, matching
 from commensa.scaling.tasks import widen
 from commensa.scratch import materialize, scratch_path
-from commensa.sources.genomes import genome_contigs, named_contigs, whole_genomes
+from commensa.sources import genomes
 from commensa.sources.hits import write_hits
 from commensa.sources.tables import cohort_table, cohort_tables, save_table
 
@@ -31,9 +31,15 @@ def _search_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return cohort_table(spark, data_dir, "asv_sequences"), markers, words.build_kmer_index(markers)
 
 
+def genome_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row that says how many genome files were found, are not empty, start like gzip and unpack fully."""
+    unpacked = genomes.unpack_genomes(widen(genome_files(spark, data_dir)), with_contigs=False)
+    return genomes.genome_funnel(genomes.genome_audit(unpacked))
+
+
 def locate_marker_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out what lies between the two primer sites, on both strands of every genome."""
-    contigs = genome_contigs(unpacked_genomes(spark, data_dir)).drop("seq_id")
+    contigs = genomes.genome_contigs(unpacked_genomes(spark, data_dir)).drop("seq_id")
     return locate_regions(contigs, LEFT_MOTIF, RIGHT_MOTIF, MIN_AMPLICON, MAX_AMPLICON)
 
 
@@ -41,7 +47,7 @@ def build_kmer_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the search index, and return from it every 28-base word of every marker with its place."""
     database = MarkerDatabase(spark, scratch_path(spark, "marker-database"))
     database.add_markers(stored_markers(spark, data_dir))
-    return words.index_entries(database.index(), database.markers())
+    return words.index_entries(database.index(), database.markers(), database.word_length())
 
 
 def search_marker_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +75,7 @@ def conserved_kmers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of near-identical genomes, so that redundant strains can be left out of the database."""
-    return similar_pairs(whole_genomes(widen(genome_files(spark, data_dir))))
+    return similar_pairs(genomes.whole_genomes(widen(genome_files(spark, data_dir))))
 
 
 def cluster_asv_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +85,7 @@ def cluster_asv_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_marker_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the 16S gene from four fifths of the genomes, find it in all, and store the regions found."""
-    contigs = named_contigs(unpacked_genomes(spark, data_dir))
+    contigs = genomes.named_contigs(unpacked_genomes(spark, data_dir))
     known = with_holdout(marker_genes(cohort_table(spark, data_dir, "rrna_regions")), "genome_id")
     genes = materialize(extract_regions(contigs, known.where(~F.col("held_out"))).select("sequence"), "genes")
     finder = GeneFinder.fit(genes, scratch_path(spark, "gene-finder"))

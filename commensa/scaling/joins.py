@@ -1,6 +1,8 @@
 """Equi-joins that spread a hot key over many tasks."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +28,14 @@ def lookup(facts: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> D
     splits only if both sides come straight from a shuffle, and a ``table`` that was just aggregated by the
     key needs none. A null-safe comparison partitions by other expressions, which brings that shuffle back.
     """
+    return lookup_with_nulls(facts, table.where(reduce(and_, map(F.isnotnull, key_list(on)))), on, how)
+
+
+def lookup_with_nulls(facts: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+    """Like ``lookup``, but null is a key like any other."""
     renamed = {key: f"_{key}_in_table" for key in key_list(on)}
-    table = table.withColumnsRenamed(renamed)
-    for key in renamed.values():
-        table = table.where(F.col(key).isNotNull())
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return facts.join(table, same_keys, how).drop(*renamed.values())
+    return facts.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
 def matching(facts: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
@@ -53,7 +57,7 @@ def flag_matching(facts: DataFrame, other: DataFrame, on: Keys, name: str) -> Da
 def with_group_values(df: DataFrame, keys: Keys, **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` that never puts a group in one task."""
     groups = df.groupBy(key_list(keys)).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return lookup(df, groups, keys)
+    return lookup_with_nulls(df, groups, keys)
 
 
 def with_share(df: DataFrame, keys: Keys, value: str, name: str) -> DataFrame:

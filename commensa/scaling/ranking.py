@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commensa.scaling.joins import Keys, key_list, lookup
+from commensa.scaling.joins import Keys, key_list, lookup_with_nulls
 from commensa.scratch import materialize
 
-GROUP_SIZE = "_group_size"
+_GROUP_SIZE = "_group_size"
 _PLACE = "_place"
 # ``monotonically_increasing_id`` keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -20,7 +20,7 @@ _ROW_BITS = 33
 
 def number_rows(df: DataFrame, keys: Keys, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``, counting the rows of each group from 1 by ``order``. Without keys the table is one group."""
-    return _numbered(df, key_list(keys), order, name).drop(GROUP_SIZE)
+    return _numbered(df, key_list(keys), order, name).drop(_GROUP_SIZE)
 
 
 def rank_values(df: DataFrame, keys: Keys, value: str) -> DataFrame:
@@ -30,14 +30,14 @@ def rank_values(df: DataFrame, keys: Keys, value: str) -> DataFrame:
 
 def quantile(value: str, p: float) -> Column:
     """Aggregate over ``rank_values``: the exact quantile, interpolated at ``p * (n - 1)`` counted from 0."""
-    position = p * (F.col(GROUP_SIZE) - 1)
+    position = p * (F.col(_GROUP_SIZE) - 1)
     below, above = _value_at(value, F.floor(position) + 1), _value_at(value, F.ceil(position) + 1)
     return below + (above - below) * F.max(position - F.floor(position))
 
 
 def lower_median(value: str) -> Column:
     """Aggregate over ``rank_values``: the value at place ``ceil(n / 2)`` in ascending order."""
-    return _value_at(value, F.ceil(F.col(GROUP_SIZE) / 2))
+    return _value_at(value, F.ceil(F.col(_GROUP_SIZE) / 2))
 
 
 def _value_at(value: str, place: Column) -> Column:
@@ -45,6 +45,8 @@ def _value_at(value: str, place: Column) -> Column:
 
 
 def _numbered(df: DataFrame, keys: list[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    if not keys:
+        df, keys = df.withColumn("_whole_table", F.lit(True)), ["_whole_table"]
     # The partition that a row came from parts equal rows, and unlike a random number it is the same on a retry.
     sort_key = [*keys, *order, "_origin"]
     in_order = materialize(
@@ -54,22 +56,19 @@ def _numbered(df: DataFrame, keys: list[str], order: Sequence[Column | str], nam
         .withColumn("_serial", F.monotonically_increasing_id())
         .drop("_origin"),
         "sorted",
-    ).withColumns({"_group": F.struct(F.lit(0), *keys), "_slice": F.shiftright("_serial", _ROW_BITS)})
+    ).withColumn("_slice", F.shiftright("_serial", _ROW_BITS))
 
-    group = Window.partitionBy("_group")
+    # This window sees one row per task that holds a part of the group.
+    group = Window.partitionBy(keys)
     rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
     slices = (
-        in_order.groupBy("_group", "_slice")
+        in_order.groupBy(*keys, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(
-            "_group",
-            "_slice",
-            (rows_before + 1 - F.col("_first")).alias("_shift"),
-            F.sum("_rows").over(group).alias(GROUP_SIZE),
-        )
+        .withColumns({"_shift": rows_before + 1 - F.col("_first"), _GROUP_SIZE: F.sum("_rows").over(group)})
+        .drop("_rows", "_first")
     )
     return (
-        lookup(in_order, slices, ["_group", "_slice"])
+        lookup_with_nulls(in_order, slices, [*keys, "_slice"])
         .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop("_group", "_slice", "_serial", "_shift")
+        .drop("_whole_table", "_slice", "_serial", "_shift")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from commensa.scaling.joins import Keys, key_list, lookup
+from commensa.scaling.joins import Keys, key_list, lookup_with_nulls
 from commensa.schemas import BOOLEAN
 from commensa.scratch import materialize
 from commensa.sources.paths import join_path, list_names, literal_path, write_text
@@ -69,11 +69,8 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``. A null key is a key like any other."""
-        parts = self._parts()
-        if keys is not None:
-            wanted = keys.select(self._key_value()).distinct()
-            parts = [lookup(part.select("*", self._key_value()), wanted, "_key", "semi").drop("_key") for part in parts]
-        return self._newest_rows(parts)
+        rows = self._newest_rows(self._parts())
+        return rows if keys is None else lookup_with_nulls(rows, keys.select(self._key).distinct(), self._key, "semi")
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Store ``rows`` in place of their keys' earlier rows. Keys in ``cleared`` lose theirs in any case."""
@@ -89,9 +86,6 @@ class KeyedTable:
             # Sorted files let a read of a single key skip most of their pages.
             part.sortWithinPartitions(self._key).write.parquet(join_path(folder, "rows"))
 
-    def _key_value(self):
-        return F.struct(*self._key).alias("_key")
-
     def _current_commits(self) -> list[str]:
         commits = self._folder.commits()
         return commits[max((i for i, commit in enumerate(commits) if commit.endswith("-whole")), default=0) :]
@@ -104,11 +98,11 @@ class KeyedTable:
     def _newest_rows(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:
             return parts[0].where("_live").drop("_live")
-        numbered = [part.select("*", self._key_value(), F.lit(i).alias("_part")) for i, part in enumerate(parts)]
+        numbered = [part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)]
         later = reduce(lambda top, bottom: top.unionByName(bottom), numbered[1:])
-        newest = later.groupBy("_key").agg(F.max("_part").alias("_newest"))
+        newest = later.groupBy(self._key).agg(F.max("_part").alias("_newest"))
         return (
-            lookup(numbered[0].unionByName(later), newest, "_key")
+            lookup_with_nulls(numbered[0].unionByName(later), newest, self._key)
             .where(F.col("_live") & (F.col("_part") == F.coalesce("_newest", F.lit(0))))
-            .select(self._schema.names)
+            .drop("_live", "_part", "_newest")
         )

@@ -8,7 +8,7 @@ from commensa.functions.numbers import sum_where
 from commensa.operators.amplicons import annotate_counts
 from commensa.operators.counts import CONTROL_SAMPLES, has_reads, reads_by, total_reads
 from commensa.operators.hits import winning_hits
-from commensa.scaling.joins import with_share
+from commensa.scaling.joins import lookup_with_nulls, with_share
 from commensa.schemas import COUNTS, DATE, DELIVERED_COUNTS, DOUBLE, LONG, STRING, layout
 from commensa.scratch import materialize
 from commensa.sources.commits import CommitFolder, KeyedTable
@@ -69,9 +69,8 @@ class DailyYieldStream(FileStream):
                 _sample_days(save_table(unseen, join_path(commit, "rows"))).write.parquet(join_path(commit, "sample_days"))
         if self._days.n_writes() <= batch_id:
             added = self._seen.read("sample_days", _SAMPLE_DAYS, self._seen.commits()[batch_id:])
-            touched = added.select(F.col("day").alias("touched")).distinct()
             sample_days = self._seen.read("sample_days", _SAMPLE_DAYS)
-            self._days.replace(_days(sample_days.join(touched, F.expr("day <=> touched"), "left_semi")))
+            self._days.replace(_days(lookup_with_nulls(sample_days, added.select("day").distinct(), "day", "semi")))
 
     def result(self) -> DataFrame:
         return self._days.read()
