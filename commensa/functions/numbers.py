@@ -38,6 +38,14 @@ def parse_whole(text: Column) -> Column:
     return F.coalesce(text.try_cast("long"), F.when(exact == whole.cast("decimal(38,19)"), whole))
 
 
+def short_scientific(number: Column) -> Column:
+    """A number that is not negative with three significant digits, such as ``4.23e-132``."""
+    magnitude = F.log10(number)
+    mantissa = F.rint(F.pow(10, magnitude - F.floor(magnitude) + 2)) / 100
+    text = F.concat(mantissa.cast("string"), F.lit("e"), F.floor(magnitude).cast("string"))
+    return F.when(number == 0, "0.0").otherwise(text)
+
+
 def plain_decimal(number: Column) -> Column:
     """``number`` with at most 15 significant digits, no exponent and no trailing zeros: ``100``, ``96.5``."""
     scientific = F.format_string(f"%.{_SIGNIFICANT_DIGITS - 1}e", F.abs(number))

@@ -94,7 +94,8 @@ def _lloyd_step(compositions: Compositions, centres: np.ndarray) -> _Step:
         sums = np.zeros((n_taxa + 2, n_starts, n_types))
         for start, of_sample in enumerate(nearest.T):
             of_entry = of_sample[rows.row]
-            sums[:-2, start] = np.bincount(rows.column * n_types + of_entry, rows.value, n_taxa * n_types).reshape(-1, n_types)
+            cell = rows.column * n_types + of_entry
+            sums[:-2, start] = np.bincount(cell, rows.value, n_taxa * n_types).reshape(n_taxa, n_types)
             sums[-2, start] = np.bincount(of_sample, minlength=n_types)
             sums[-1, start] = np.bincount(of_entry, rows.value**2, n_types)
         return sums

@@ -58,7 +58,7 @@ class Compositions:
         columns = shares.sparkSession.createDataFrame(taxa.append_column("column", [np.arange(len(taxa))]))
         entries = F.sort_array(F.collect_list(F.struct("column", F.sqrt("share").alias("value"))))
         vectors = lookup(shares, columns, "taxon").groupBy("sample_id").agg(entries.alias("entries"))
-        vectors = vectors.select("sample_id", F.col("entries.column").alias("columns"), F.col("entries.value").alias("values"))
+        vectors = vectors.select("sample_id", "entries.column", "entries.value").toDF("sample_id", "columns", "values")
         return cls(materialize(vectors, "vectors"), taxa["taxon"].to_pylist())
 
     def add_up(self, measure: Callable[[SparseRows], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:

@@ -21,6 +21,8 @@ _WORD_LENGTH = 16
 _MAX_WORDS = 50_000
 # This many words at one place amount to some 27 bases in common with known genes, which chance does not give.
 _MIN_VOTES = 12
+# The part of the usual length by which whole genes, and votes for the same gene, may differ.
+_LEEWAY = 0.1
 
 
 @dataclass(frozen=True)
@@ -28,12 +30,15 @@ class GeneFinder:
     """The voting words of both strands, and the usual length of a gene."""
 
     words: DataFrame
-    gene_length: float
+    gene_length: int
 
     @classmethod
     def fit(cls, genes: DataFrame, path: str) -> "GeneFinder":
         """Learn from the stored ``sequence`` of known genes, read on their own strand, and store the model."""
-        sequences = distinct_sequences(genes).withColumn("length", F.length("bases"))
+        gene_length = genes.agg(F.percentile_approx(F.length("sequence"), 0.5)).first()[0] or 0
+        # Fragments would pull the learnt ends inwards.
+        whole_genes = genes.where(F.abs(F.length("sequence") - gene_length) <= _LEEWAY * gene_length)
+        sequences = distinct_sequences(whole_genes).withColumn("length", F.length("bases"))
         shared = (
             sequence_words(sequences, "bases", _WORD_LENGTH, "length")
             .groupBy("kmer")
@@ -53,7 +58,6 @@ class GeneFinder:
             F.when(forward, upstream).otherwise(downstream).alias("to_start"),
             (F.when(forward, downstream).otherwise(upstream) + _WORD_LENGTH - 1).alias("to_end"),
         ).write.parquet(join_path(path, "words"))
-        gene_length = genes.agg(F.avg(F.length("sequence"))).first()[0] or 0.0
         write_text(genes.sparkSession, join_path(path, "settings.json"), json.dumps({"gene_length": gene_length}))
         return cls.load(genes.sparkSession, path)
 
@@ -75,7 +79,7 @@ class GeneFinder:
         )
         # These windows hold the votes of one contig, which was a single row to begin with.
         along = Window.partitionBy(track).orderBy("start", "end")
-        opens_gene = F.col("start") - F.lag("start").over(along) > self.gene_length / 10
+        opens_gene = F.col("start") - F.lag("start").over(along) > _LEEWAY * self.gene_length
         genes = (
             votes.withColumn("gene_no", F.count_if(opens_gene).over(along))
             .groupBy(*track, "length", "gene_no")

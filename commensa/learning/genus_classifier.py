@@ -45,9 +45,10 @@ class GenusClassifier:
     def fit(cls, genes: DataFrame, path: str) -> "GenusClassifier":
         """Learn from a stored table of ``(genus, sequence)`` and store the model at ``path``."""
         examples = genes.select("genus", plain_bases("sequence").alias("bases")).distinct()
-        weighted = with_group_values(examples, "genus", n_examples=F.count("*"))
+        examples = with_group_values(examples, "genus", n_examples=F.count("*"))
+        examples = examples.repartition(task_count(genes.sparkSession), "bases")
         frequencies = (
-            sequence_words(weighted.repartition(task_count(genes.sparkSession)), "bases", _WORD_LENGTH, "genus", "n_examples")
+            sequence_words(examples, "bases", _WORD_LENGTH, "genus", "n_examples")
             .groupBy("kmer", "genus")
             .agg(F.ceil(F.count("*") * _VOTE * _VOTE / F.max("n_examples")).alias("frequency"))
         )

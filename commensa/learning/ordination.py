@@ -54,7 +54,10 @@ def ordinate(compositions: Compositions, n_axes: int = 3) -> Ordination:
     return Ordination(scores, scores.sparkSession.createDataFrame(pa.table(weights)))
 
 
-def _main_axes(compositions: Compositions, mean: np.ndarray, n_samples: float, n_axes: int) -> tuple[np.ndarray, np.ndarray]:
+def _main_axes(
+    compositions: Compositions, mean: np.ndarray, n_samples: float, n_axes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest variances and their axes, by subspace iteration. An axis's largest weight is positive."""
     image = np.random.default_rng(0).standard_normal((len(mean), min(len(mean), n_axes + _SPARE_AXES)))
     variances = np.inf
     for _ in range(_MAX_PASSES):

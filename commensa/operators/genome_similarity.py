@@ -38,7 +38,8 @@ def similar_pairs(
         .repartition(task_count(genomes.sparkSession), "kind_b", "kind_a")
     )
     for side in ("a", "b"):
-        candidates = lookup(candidates, kinds.select("kind", "sketch").toDF(f"kind_{side}", f"sketch_{side}"), f"kind_{side}")
+        sketches = kinds.select("kind", "sketch").toDF(f"kind_{side}", f"sketch_{side}")
+        candidates = lookup(candidates, sketches, f"kind_{side}")
     pairs = candidates.select("kind_a", "kind_b", sketch_similarity("sketch_a", "sketch_b").alias("similarity"))
     pairs = pairs.where(F.col("similarity") >= min_similarity)
 

@@ -20,7 +20,7 @@ from commensa.schemas import DOUBLE, STRING, layout
 from commensa.scratch import materialize
 
 N_SORTINGS = 8
-BLOCK_SIZE = 768
+BLOCK_SIZE = 512
 
 _MATCHES = layout(sample_id=STRING, neighbour_id=STRING, overlap=DOUBLE)
 _TAXA_IN_KEY = 6

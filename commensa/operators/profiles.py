@@ -27,7 +27,8 @@ def collapse_taxa(profiles: DataFrame, rank: str) -> DataFrame:
 def taxon_shares(profiles: DataFrame, rank: str) -> DataFrame:
     """``(sample_id, taxon, share)``: each named taxon's part of its sample, whatever unit the input has."""
     summed = collapse_taxa(positive_abundances(require_abundances(profiles, rank), rank), rank)
-    return with_share(summed, "sample_id", "abundance", "share").select("sample_id", F.col(rank).alias("taxon"), "share")
+    shares = with_share(summed, "sample_id", "abundance", "share")
+    return shares.select("sample_id", F.col(rank).alias("taxon"), "share")
 
 
 def exclude_samples(rows: DataFrame, sample_ids: SampleIds) -> DataFrame:

@@ -24,12 +24,15 @@ _DRAWS = layout(sample_id=STRING, asv=STRINGS, reads=ArrayType(LONG), drawn=Arra
 _MAX_POPULATION = 10**9
 
 
-def rarefy(counts: DataFrame, depth: int = DEFAULT_DEPTH, seed: int = 0, asvs_per_shard: int = ASVS_PER_SHARD) -> DataFrame:
+def rarefy(
+    counts: DataFrame, depth: int = DEFAULT_DEPTH, seed: int = 0, asvs_per_shard: int = ASVS_PER_SHARD
+) -> DataFrame:
     """``(sample_id, asv, reads, drawn)`` for the samples with at least ``depth`` reads.
 
     The draw depends on ``seed`` and the data alone, so neither row order nor a retried task changes it.
     """
-    reads = with_group_values(reads_by(counts, "sample_id", "asv"), "sample_id", total=F.sum("reads"), n_asvs=F.count("*"))
+    reads = reads_by(counts, "sample_id", "asv")
+    reads = with_group_values(reads, "sample_id", total=F.sum("reads"), n_asvs=F.count("*"))
     sharded = reads.where(F.col("total") >= depth).withColumn(
         "shard", hash_slot(F.ceil(F.col("n_asvs") / asvs_per_shard), "asv")
     )
@@ -62,7 +65,8 @@ def rarefy(counts: DataFrame, depth: int = DEFAULT_DEPTH, seed: int = 0, asvs_pe
         F.col("shards.shard").alias("all_shards"),
         F.col("shards.reads").alias("shard_reads"),
     )
-    return flat_map_records(arguments, draw_shard, _DRAWS).select("sample_id", F.inline(F.arrays_zip("asv", "reads", "drawn")))
+    draws = flat_map_records(arguments, draw_shard, _DRAWS, rows_per_batch=256)
+    return draws.select("sample_id", F.inline(F.arrays_zip("asv", "reads", "drawn")))
 
 
 def _draw(entropy: list[int], sizes: np.ndarray, n_reads: int) -> np.ndarray:

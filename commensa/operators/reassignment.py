@@ -39,10 +39,10 @@ def reassign_reads(
         .agg(F.sort_array(F.collect_set("species")).alias("species"))
     )
     candidates = materialize(candidates.withColumn("tie", F.xxhash64("species")), "candidates")
-    ties = candidates.select("tie", F.size("species").alias("n_species"), F.explode("species").alias("species")).distinct()
+    ties = candidates.select("tie", F.size("species").alias("n_species"), F.explode("species").alias("species"))
     reads = reads_by(lookup(counts, candidates.select("asv", "tie"), "asv", "inner"), "sample_id", "tie")
     # A claim is one species' stake in the reads that one sample has for one set of candidates.
-    claims = materialize(lookup(reads, ties, "tie"), "claims")
+    claims = materialize(lookup(reads, ties.distinct(), "tie"), "claims")
 
     sizes = claims.groupBy("sample_id").count()
     n_claims, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
@@ -52,7 +52,8 @@ def reassign_reads(
     else:
         large = sizes.where(F.col("count") > claims_per_task)
         totals = _solve_in_tasks(not_matching(claims, large, "sample_id"), n_passes, n_groups)
-        totals = totals.unionByName(_solve_by_joins(materialize(matching(claims, large, "sample_id"), "claims"), n_passes))
+        oversized = materialize(matching(claims, large, "sample_id"), "claims")
+        totals = totals.unionByName(_solve_by_joins(oversized, n_passes))
     return totals.where(F.col("reads") >= MIN_READS)
 
 
@@ -88,5 +89,6 @@ def _solve_by_joins(claims: DataFrame, n_passes: int) -> DataFrame:
 
     totals = sum_up(claims.withColumn("part", 1 / F.col("n_species")))
     for _ in range(n_passes):
-        totals = sum_up(with_share(lookup(claims, totals, ["sample_id", "species"]), ["sample_id", "tie"], "total", "part"))
+        weighted = lookup(claims, totals, ["sample_id", "species"])
+        totals = sum_up(with_share(weighted, ["sample_id", "tie"], "total", "part"))
     return with_share(totals.withColumnRenamed("total", "reads"), "sample_id", "reads", "abundance")

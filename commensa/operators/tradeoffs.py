@@ -26,6 +26,11 @@ def latest_attempts(rates: DataFrame) -> DataFrame:
     return lookup(rates, highest, ["sample_id", "attempt"], "left_semi")
 
 
+def merge_attempts(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The distinct rows of each sample's highest attempt in either table, with the columns of ``stored``."""
+    return latest_attempts(stored.unionByName(delivery.select(stored.columns))).distinct()
+
+
 def tradeoff_summary(rates: DataFrame, tolerance: float = GROWTH_TOLERANCE) -> DataFrame:
     """Per sample and finite tradeoff, how many of its distinct taxa grow."""
     return (

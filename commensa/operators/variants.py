@@ -8,6 +8,7 @@ as much as it has members.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from commensa.functions.dna import plain_bases
 from commensa.scaling.graphs import connected_components, local_components
-from commensa.scaling.joins import fan_out_join, lookup, matching, with_group_values
+from commensa.scaling.joins import fan_out_join, lookup, with_group_values
 from commensa.scaling.tasks import flat_map_records, hash_slot, task_count, widen
 from commensa.schemas import INT, STRING, layout
 from commensa.scratch import materialize
@@ -31,27 +32,30 @@ def cluster_variants(sequences: DataFrame, percent_apart: int = 3, block_size: i
 
     Case is ignored, and a character other than A, C, G or T differs from everything, itself included.
     """
-    records = sequences.select(F.col("seq_id").alias("asv"), "sequence").distinct()
-    records = records.select("asv", plain_bases("sequence").alias("bases"))
-    length = F.length("bases")
-    can_link = (length > 0) & (100 * (length - F.length(F.replace("bases", F.lit("N")))) <= percent_apart * length)
-    variants = materialize(records.where(can_link).groupBy("bases").agg(F.min("asv").alias("node")), "variants")
-
+    records = sequences.select("seq_id", "sequence").distinct()
+    records = records.select(F.col("seq_id").alias("asv"), plain_bases("sequence").alias("bases"))
+    variants = materialize(_variants(records, percent_apart), "variants")
     buckets = materialize(_shared_parts(variants, percent_apart), "buckets")
-    blocks = _blocks(buckets, variants, ["bucket"], block_size)
-    clusters = materialize(connected_components(_compare(blocks, percent_apart)), "clusters")
+    clusters = connected_components(_links_within_blocks(buckets, variants, percent_apart, block_size))
 
     assigned = lookup(lookup(records, variants, "bases"), clusters, "node")
     assigned = assigned.select("asv", F.coalesce("component", "node", "asv").alias("cluster_id"))
-    unsettled = materialize(_unsettled_buckets(buckets.where(F.col("size") > block_size), clusters), "unsettled")
-    if not unsettled.isEmpty():
-        bridges = _bridges(unsettled, variants, percent_apart, block_size)
-        merged = connected_components(bridges).toDF("cluster_id", "merged_id")
-        assigned = lookup(assigned, merged, "cluster_id")
+    crowded = buckets.where(F.col("size") > block_size)
+    if not crowded.isEmpty():
+        bridges = _links_between_blocks(_unsettled(crowded, clusters), variants, percent_apart, block_size)
+        assigned = lookup(assigned, connected_components(bridges).toDF("cluster_id", "merged_id"), "cluster_id")
         assigned = assigned.select("asv", F.coalesce("merged_id", "cluster_id").alias("cluster_id"))
     return with_group_values(materialize(assigned, "assigned"), "cluster_id", cluster_size=F.count("*"))
 
 
+def _variants(records: DataFrame, percent_apart: int) -> DataFrame:
+    """``(bases, node)``: the distinct sequences that are clear enough to link, named by their lowest ASV."""
+    length = F.length("bases")
+    n_unclear = length - F.length(F.replace("bases", F.lit("N")))
+    linkable = records.where((length > 0) & (100 * n_unclear <= percent_apart * length))
+    return linkable.groupBy("bases").agg(F.min("asv").alias("node"))
+
+
 def _shared_parts(variants: DataFrame, percent_apart: int) -> DataFrame:
     """``(bucket, node, size)`` for the buckets that hold more than one variant."""
 
@@ -61,24 +65,33 @@ def _shared_parts(variants: DataFrame, percent_apart: int) -> DataFrame:
             if "N" not in (part := bases[part_no::n_parts]):
                 yield node, len(bases), part_no, part
 
+    bucket = F.struct(F.xxhash64("part_no", "part").alias("part"), "length")
     cut = flat_map_records(widen(variants.select("node", "bases")), parts, _PARTS)
-    keyed = materialize(cut.select(F.xxhash64("length", "part_no", "part").alias("bucket"), "length", "node"), "parts")
-    keyed = keyed.select(F.struct("bucket", "length").alias("bucket"), "node")
-    return with_group_values(keyed, "bucket", size=F.count("*")).where(F.col("size") > 1)
+    members = materialize(cut.select(bucket.alias("bucket"), "node"), "parts")
+    return with_group_values(members, "bucket", size=F.count("*")).where(F.col("size") > 1)
 
 
-def _blocks(members: DataFrame, variants: DataFrame, group: list[str], block_size: int, label: str = "node") -> DataFrame:
+def _blocks(members: DataFrame, variants: DataFrame, group: list[str], label: str, block_size: int) -> DataFrame:
     """Deal each group of ``size`` members into blocks: ``(*group, block, labels, bases)``."""
     block = hash_slot(F.ceil(F.col("size") / block_size), "bucket", "node")
     return (
-        lookup(members, variants, "node")
-        .groupBy(*group, block.alias("block"))
-        .agg(F.collect_list(F.struct(F.col(label).alias("label"), "bases")).alias("members"))
-        .select(*group, "block", F.col("members.label").alias("labels"), F.col("members.bases").alias("bases"))
+        lookup(members.withColumn("block", block), variants, "node")
+        .repartition(task_count(members.sparkSession), *group, "block")
+        .groupBy(*group, "block")
+        .agg(F.collect_list(F.struct(F.col(label).alias("labels"), "bases")).alias("members"))
+        .select(*group, "block", "members.labels", "members.bases")
     )
 
 
-def _unsettled_buckets(crowded: DataFrame, clusters: DataFrame) -> DataFrame:
+def _links_within_blocks(buckets: DataFrame, variants: DataFrame, percent_apart: int, block_size: int) -> DataFrame:
+    def links(labels: np.ndarray, bases: np.ndarray) -> Iterator[tuple]:
+        return _spanning_links(labels, bases, labels, bases, percent_apart)
+
+    blocks = _blocks(buckets, variants, ["bucket"], "node", block_size)
+    return flat_map_records(blocks.select("labels", "bases"), links, _LINKS)
+
+
+def _unsettled(crowded: DataFrame, clusters: DataFrame) -> DataFrame:
     """The members of crowded buckets that span several clusters, marked as ``outside`` the largest or not."""
     members = lookup(crowded, clusters, "node").withColumn("component", F.coalesce("component", "node"))
     largest = (
@@ -89,45 +102,37 @@ def _unsettled_buckets(crowded: DataFrame, clusters: DataFrame) -> DataFrame:
         .where(F.col("n_clusters") > 1)
     )
     outside, n_inside = F.col("component") != F.col("largest.component"), F.col("largest.count")
-    return lookup(members, largest, "bucket", "inner").select(
-        "bucket",
-        "node",
-        "component",
-        outside.alias("outside"),
-        F.when(outside, F.col("size") - n_inside).otherwise(n_inside).alias("size"),
+    return lookup(members, largest, "bucket", "inner").withColumns(
+        {"outside": outside, "size": F.when(outside, F.col("size") - n_inside).otherwise(n_inside)}
     )
 
 
-def _bridges(unsettled: DataFrame, variants: DataFrame, percent_apart: int, block_size: int) -> DataFrame:
-    """Links between clusters, from each block of outsiders against the inside blocks and the later outside ones."""
-    blocks = _blocks(unsettled, matching(variants, unsettled, "node"), ["bucket", "outside"], block_size, "component")
+def _links_between_blocks(unsettled: DataFrame, variants: DataFrame, percent_apart: int, block_size: int) -> DataFrame:
+    """Links between clusters, from each block of outsiders against itself, later such blocks and the inside ones."""
+    blocks = _blocks(unsettled, variants, ["bucket", "outside"], "component", block_size)
     blocks = materialize(blocks.withColumn("id", F.monotonically_increasing_id()), "blocks")
-    others = blocks.select("bucket", *(F.col(name).alias(f"other_{name}") for name in blocks.columns[1:]))
-    meetings = fan_out_join(
-        blocks.where("outside").select("bucket", "block", "id"),
-        others.select("bucket", "other_outside", "other_block", "other_id"),
-        "bucket",
-    ).where(~F.col("other_outside") | (F.col("other_block") > F.col("block")))
-    meetings = meetings.select("id", "other_id").repartition(task_count(blocks.sparkSession), "id", "other_id")
-    with_bases = lookup(lookup(meetings, blocks, "id"), others.select("other_id", "other_labels", "other_bases"), "other_id")
-    return _compare(with_bases, percent_apart, "other_labels", "other_bases")
-
-
-def _compare(blocks: DataFrame, percent_apart: int, *other_block: str) -> DataFrame:
-    """Compare each block with itself, or with the block in the columns ``other_block``."""
-
-    def links(labels: np.ndarray, bases: np.ndarray, other_labels=None, other_bases=None) -> Iterator[tuple]:
-        if other_labels is None:
-            other_labels, other_bases = labels, bases
-        first, second = _close_pairs(bases, other_bases, percent_apart)
-        names, numbers = np.unique(np.concatenate([labels, other_labels]), return_inverse=True)
-        root = local_components(numbers[first], numbers[len(labels) + second], len(names))
-        joined = root != np.arange(len(names))
-        yield from zip(names[joined], names[root[joined]])
-
-    if not other_block:
-        blocks = blocks.repartition(task_count(blocks.sparkSession), "bucket", "block")
-    return flat_map_records(blocks.select("labels", "bases", *other_block), links, _LINKS)
+    others = blocks.withColumnsRenamed({name: f"other_{name}" for name in ("id", "outside", "labels", "bases")})
+    outsiders = blocks.where("outside").select("bucket", "id")
+    meetings = (
+        fan_out_join(outsiders, others.select("bucket", "other_id", "other_outside"), "bucket")
+        .where(~F.col("other_outside") | (F.col("other_id") >= F.col("id")))
+        .repartition(task_count(blocks.sparkSession), "id", "other_id")
+    )
+    meetings = lookup(meetings, blocks.select("id", "labels", "bases"), "id")
+    meetings = lookup(meetings, others.select("other_id", "other_labels", "other_bases"), "other_id")
+    links = partial(_spanning_links, percent_apart=percent_apart)
+    return flat_map_records(meetings.select("labels", "bases", "other_labels", "other_bases"), links, _LINKS)
+
+
+def _spanning_links(
+    labels: np.ndarray, bases: np.ndarray, other_labels: np.ndarray, other_bases: np.ndarray, percent_apart: int
+) -> Iterator[tuple]:
+    """At most one link per label, which together connect what the close pairs of two blocks connect."""
+    first, second = _close_pairs(bases, other_bases, percent_apart)
+    names, numbers = np.unique(np.concatenate([labels, other_labels]), return_inverse=True)
+    root = local_components(numbers[first], numbers[len(labels) + second], len(names))
+    joined = root != np.arange(len(names))
+    return zip(names[joined], names[root[joined]])
 
 
 def _close_pairs(left: np.ndarray, right: np.ndarray, percent_apart: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from commensa.learning.ordination import ordinate
 from commensa.operators import communities
 from commensa.operators.counts import CONTROL_SAMPLES
 from commensa.operators.neighbours import nearest_neighbours
-from commensa.operators.profiles import exclude_samples, first_samples, taxon_shares
+from commensa.operators.profiles import SampleIds, exclude_samples, first_samples, taxon_shares
 from commensa.plans.stores import CommunityStore
 from commensa.queries import shared_sql
 from commensa.scratch import materialize, scratch_path
@@ -28,10 +28,11 @@ def _genus_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxon_shares(cohort_table(spark, data_dir, "taxon_profiles"), "genus")
 
 
-def select_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of the first ten samples in file order, controls aside, for a trial run."""
-    rows = exclude_samples(cohort_table(spark, data_dir, "taxon_profiles"), CONTROL_SAMPLES)
-    chosen = first_samples(rows, TRIAL_SAMPLES, "row_no")
+def select_samples(
+    spark: SparkSession, data_dir: str, ignore: SampleIds = CONTROL_SAMPLES, limit: int | None = TRIAL_SAMPLES
+) -> DataFrame:
+    """All rows of the first samples in file order that are not ignored, for a trial run."""
+    chosen = first_samples(exclude_samples(cohort_table(spark, data_dir, "taxon_profiles"), ignore), limit, "row_no")
     return chosen.select("row_no", "sample_id", "sample_position", "abundance", "genus", "species")
 
 

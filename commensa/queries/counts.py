@@ -171,7 +171,8 @@ def reassign_ambiguous_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REASSIGN_AMBIGUOUS_READS_SQL = f"""
 WITH RECURSIVE {TOP_HITS},
-candidates AS (SELECT DISTINCT asv, species FROM top_hits JOIN taxonomy_key ON id = accession WHERE species IS NOT NULL),
+candidates AS (
+    SELECT DISTINCT asv, species FROM top_hits JOIN taxonomy_key ON id = accession WHERE species IS NOT NULL),
 per_asv AS (SELECT sample_id, asv, sum(count) AS n FROM asv_counts WHERE count > 0 GROUP BY ALL),
 passes AS (
     SELECT 0 AS pass, sample_id, asv, species, n, count(*) OVER (PARTITION BY sample_id, asv) AS ways, n / ways AS part

@@ -19,8 +19,7 @@ from commensa.queries.shared_sql import (
 from commensa.scaling.tasks import run_together
 from commensa.schemas import RANKS
 from commensa.scratch import scratch_path
-from commensa.sources.results import concat_tables
-from commensa.sources.tables import cohort_tables
+from commensa.sources.tables import cohort_tables, concat_tables
 
 
 def _coverage(spark: SparkSession, data_dir: str) -> coverage.Coverage:
@@ -31,7 +30,8 @@ def _coverage(spark: SparkSession, data_dir: str) -> coverage.Coverage:
 def check_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the coverage check at species rank, write its reports, and return the cleaned abundances."""
     profiles, catalog, rules = cohort_tables(spark, data_dir, "taxon_profiles", "model_catalog", "taxon_overrides")
-    return coverage_jobs.check_model_coverage(profiles, catalog, scratch_path(spark, "coverage"), overrides=rules).post_qc
+    out_dir = scratch_path(spark, "coverage")
+    return coverage_jobs.check_model_coverage(profiles, catalog, out_dir, overrides=rules).post_qc
 
 
 CHECK_MODEL_COVERAGE_SQL = f"WITH RECURSIVE {cleaned_profiles('species')} SELECT * FROM cleaned"
@@ -59,7 +59,8 @@ FROM by_level ANTI JOIN modelled USING (level, taxon) WHERE taxon IS NOT NULL GR
 
 def override_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the rename rules do to the data: each changed name, its final name, and whether it gains a model."""
-    return overrides.describe_overrides(*cohort_tables(spark, data_dir, "taxon_profiles", "taxon_overrides", "model_catalog"))
+    tables = cohort_tables(spark, data_dir, "taxon_profiles", "taxon_overrides", "model_catalog")
+    return overrides.describe_overrides(*tables)
 
 
 OVERRIDE_EFFECTS_SQL = f"""

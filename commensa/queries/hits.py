@@ -49,8 +49,9 @@ FROM best WHERE passed IS NOT NULL GROUP BY ALL
 
 def best_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ASV's best hit with a label of all tied genomes and its quality checks; also written as TSV."""
-    flagged = hits.flag_hits(hits.best_hit(cohort_table(spark, data_dir, "search_hits").drop("taxid", "nident", "evalue", "score")))
-    report = materialize(flagged.select("asv", *flagged.drop("asv", "query_length").columns), "best-hits")
+    columns = "asv", "hit_order", "accession", "title", "query_length", "align_length", "pident", "bitscore"
+    best = hits.best_hit(cohort_table(spark, data_dir, "search_hits").select(*columns))
+    report = materialize(hits.flag_hits(best).drop("query_length"), "best-hits")
     write_table(report, scratch_path(spark, "best-hit-report"), sep="\t")
     return report
 
@@ -132,8 +133,8 @@ REFERENCE_INTEGRITY_AUDIT_SQL = f"""
 WITH {PATCHED_KEY},
 files AS (
     SELECT left(file_name, length(file_name) - 7) AS genome_id,
-           CASE WHEN octet_length(content) = 0 THEN 'empty' WHEN hex(content[1:2]) = '1F8B' THEN 'ok' ELSE 'not_gzip' END
-               AS status
+           CASE WHEN octet_length(content) = 0 THEN 'empty'
+                WHEN hex(content[1:2]) = '1F8B' THEN 'ok' ELSE 'not_gzip' END AS status
     FROM genome_files WHERE ends_with(file_name, '.fna.gz')),
 regions AS (SELECT genome_id, count(DISTINCT (seq_id, start_pos, end_pos)) AS n FROM rrna_regions GROUP BY ALL),
 hit AS (SELECT accession AS genome_id, count(DISTINCT asv) AS n FROM search_hits GROUP BY ALL),

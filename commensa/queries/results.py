@@ -55,7 +55,8 @@ def cross_feeding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medium_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diet components that communities use up or never touch."""
-    return exchanges.diet_uptake(result_lines(spark, data_dir, "exchanges"), cohort_table(spark, data_dir, "diet_medium"))
+    medium = cohort_table(spark, data_dir, "diet_medium")
+    return exchanges.diet_uptake(result_lines(spark, data_dir, "exchanges"), medium)
 
 
 def keystone_taxa(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def build_kmer_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_marker_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 500 scored gapless hits per ASV on both strands; also written as hit files."""
-    found = materialize(search.search_sequences(*_search_inputs(spark, data_dir)), "found")
+    queries, markers, index = _search_inputs(spark, data_dir)
+    found = search.rank_hits(materialize(search.align_sequences(queries, markers, index), "pairs"), queries, markers)
     write_hits(search.as_hit_lines(found), scratch_path(spark, "hits"))
     return found.drop("header")
 

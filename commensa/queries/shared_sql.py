@@ -24,10 +24,12 @@ BOTH_RANKS = f"""{POSITIVE_PROFILES},
 by_level AS (
     SELECT 'species' AS level, species AS taxon, sample_id, abundance FROM positive
     UNION ALL SELECT 'genus', genus, sample_id, abundance FROM positive),
-modelled AS (SELECT 'species' AS level, species AS taxon FROM model_catalog UNION SELECT 'genus', genus FROM model_catalog)"""
+modelled AS (
+    SELECT 'species' AS level, species AS taxon FROM model_catalog UNION SELECT 'genus', genus FROM model_catalog)"""
 
 RENAMES = """rules AS (
-    SELECT a, last(b ORDER BY rule_order) AS b, min(rule_order) AS place FROM taxon_overrides WHERE a IS NOT NULL GROUP BY a),
+    SELECT a, last(b ORDER BY rule_order) AS b, min(rule_order) AS place
+    FROM taxon_overrides WHERE a IS NOT NULL GROUP BY a),
 walk AS (
     SELECT a AS old_name, b AS new_name, place FROM rules
     UNION ALL

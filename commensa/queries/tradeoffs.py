@@ -52,7 +52,8 @@ CHOOSE_TRADEOFF_SQL = f"""
 WITH {GROWING_TAXA},
 verdicts AS (SELECT sample_id, if(5 * n_growing >= 4 * n_taxa, tradeoff, NULL) AS suitable FROM growing_taxa),
 popular AS (
-    SELECT suitable FROM verdicts GROUP BY suitable HAVING 2 * count(*) >= (SELECT count(DISTINCT sample_id) FROM verdicts))
+    SELECT suitable FROM verdicts GROUP BY suitable
+    HAVING 2 * count(*) >= (SELECT count(DISTINCT sample_id) FROM verdicts))
 SELECT sample_id, max(suitable) AS best_tradeoff, cohort_tradeoff, bool_or(suitable = cohort_tradeoff) IS TRUE AS suited
 FROM verdicts, (SELECT max(suitable) AS cohort_tradeoff FROM popular) GROUP BY sample_id, cohort_tradeoff
 """

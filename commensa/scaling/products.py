@@ -102,4 +102,5 @@ def _multiply_tile(tile: pd.DataFrame) -> pd.DataFrame:
         n_layers[block] += (in_left.T @ in_right) > 0
 
     first, second = met = np.nonzero(n_layers)
-    return pd.DataFrame({"first": names[first], "second": names[second], "total": total[met], "n_layers": n_layers[met]})
+    pairs = {"first": names[first], "second": names[second], "total": total[met], "n_layers": n_layers[met]}
+    return pd.DataFrame(pairs)

@@ -8,29 +8,33 @@ One job writes to a folder at a time.
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from commensa.scaling.joins import Keys, key_list, lookup_with_nulls
+from commensa.scaling.tasks import TooManyRowsError, collect_bounded
 from commensa.schemas import BOOLEAN
 from commensa.scratch import materialize
 from commensa.sources.paths import join_path, list_names, literal_path, write_text
+from commensa.sources.tables import concat_tables
 
 _MARKERS = "_commits"
+_MERGE_EVERY = 8
+_FILES_WORTH_NAMING = 5_000
 
 
 class CommitFolder:
     """A folder of numbered commits, each a subfolder of tables that become visible together."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, str(path)
+        self.spark, self.path, self._names = spark, str(path), []
 
     def commits(self) -> list[str]:
         """The folders of the finished commits, oldest first."""
-        return [join_path(self.path, name) for name in list_names(self.spark, join_path(self.path, _MARKERS))]
+        self._names = list_names(self.spark, join_path(self.path, _MARKERS), self._names)
+        return [join_path(self.path, name) for name in self._names]
 
     def latest(self, table: str) -> str | None:
         """The path of ``table`` in the newest commit, if there is a commit."""
@@ -38,11 +42,12 @@ class CommitFolder:
         return join_path(commits[-1], table) if commits else None
 
     @contextmanager
-    def commit(self, label: str = "part") -> Iterator[str]:
+    def commit(self) -> Iterator[str]:
         """Yield a new folder to write tables into, and mark it once the block ends without an error."""
-        name = f"{len(self.commits()) + 1:08d}-{uuid.uuid4().hex[:8]}-{label}"
+        name = f"{len(self.commits()) + 1:08d}-{uuid.uuid4().hex[:8]}"
         yield join_path(self.path, name)
         write_text(self.spark, join_path(self.path, _MARKERS, name))
+        self._names.append(name)
 
     def read(self, table: str, schema: StructType, commits: Sequence[str] | None = None) -> DataFrame:
         """The rows of the Parquet ``table`` in all commits, or in those given."""
@@ -55,22 +60,26 @@ class CommitFolder:
 class KeyedTable:
     """A stored table in which a write replaces all rows of the keys that it holds and touches no others.
 
-    A write stores only its own rows; a read lets the newest commit of each key win. After ``max_parts`` writes
-    the next one stores the whole table, and reads start from there.
+    A write stores its own rows, and a read lets the newest commit of each key win. Every 8th write also takes in
+    the 7 before it, every 64th the 63 before it, and so on. So reads see few commits and a row is rarely copied.
+    A null key is a key like any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Keys, max_parts: int = 16):
-        self._folder = CommitFolder(spark, path)
-        self._schema, self._key, self._max_parts = schema, key_list(key), max_parts
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Keys):
+        self._folder, self._schema, self._key = CommitFolder(spark, path), schema, key_list(key)
 
     def n_writes(self) -> int:
         """How many writes have finished."""
         return len(self._folder.commits())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``. A null key is a key like any other."""
-        rows = self._newest_rows(self._parts())
-        return rows if keys is None else lookup_with_nulls(rows, keys.select(self._key).distinct(), self._key, "semi")
+        """The current rows, or only those whose key occurs in ``keys``."""
+        parts = self._parts()
+        if not parts:
+            return self._folder.read("rows", self._schema, [])
+        if keys is not None:
+            parts = self._narrowed(parts, materialize(keys.select(self._key).distinct(), "keys"))
+        return self._newest_rows(parts).where("_live").drop("_live")
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Store ``rows`` in place of their keys' earlier rows. Keys in ``cleared`` lose theirs in any case."""
@@ -78,31 +87,50 @@ class KeyedTable:
         if cleared is not None:
             blanks = cleared.select(self._key).distinct().withColumn("_live", F.lit(False))
             part = part.unionByName(blanks, allowMissingColumns=True)
-        label = "part"
-        if len(self._current_commits()) >= self._max_parts:
-            whole = self._newest_rows([*self._parts(), materialize(part, "last-part")])
-            part, label = whole.withColumn("_live", F.lit(True)), "whole"
-        with self._folder.commit(label) as folder:
+        number = self.n_writes() + 1
+        if absorbed := self._parts(after=number - _writes_covered(number)):
+            part = self._newest_rows([*absorbed, materialize(part, "last-part")])
+        with self._folder.commit() as folder:
             # Sorted files let a read of a single key skip most of their pages.
             part.sortWithinPartitions(self._key).write.parquet(join_path(folder, "rows"))
 
-    def _current_commits(self) -> list[str]:
-        commits = self._folder.commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.endswith("-whole")), default=0) :]
-
-    def _parts(self) -> list[DataFrame]:
-        schema = StructType([*self._schema, StructField("_live", BOOLEAN)])
-        groups = [[commit] for commit in self._current_commits()] or [[]]
-        return [self._folder.read("rows", schema, group) for group in groups]
+    def _parts(self, after: int = 0) -> list[DataFrame]:
+        """The fewest commits that cover all writes after number ``after``, oldest first."""
+        schema, commits = StructType([*self._schema, StructField("_live", BOOLEAN)]), self._folder.commits()
+        number, parts = len(commits), []
+        while number > after:
+            parts.insert(0, self._folder.read("rows", schema, [commits[number - 1]]))
+            number -= _writes_covered(number)
+        return parts
+
+    def _narrowed(self, parts: list[DataFrame], keys: DataFrame) -> list[DataFrame]:
+        """The rows of ``keys``. A scan of the key column alone finds the few files that must be read in full."""
+
+        def with_keys(rows: DataFrame) -> DataFrame:
+            return lookup_with_nulls(rows, keys, self._key, "left_semi")
+
+        file_name = F.col("_metadata.file_name")
+        holders = with_keys(concat_tables(part.select(*self._key, file_name) for part in parts))
+        try:
+            names = collect_bounded(holders.select("file_name").distinct(), _FILES_WORTH_NAMING, "files")
+        except TooManyRowsError:
+            return [with_keys(part) for part in parts]
+        return [with_keys(part.where(file_name.isin(names["file_name"].to_pylist()))) for part in parts]
 
     def _newest_rows(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:
-            return parts[0].where("_live").drop("_live")
+            return parts[0]
         numbered = [part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)]
-        later = reduce(lambda top, bottom: top.unionByName(bottom), numbered[1:])
-        newest = later.groupBy(self._key).agg(F.max("_part").alias("_newest"))
+        newest = concat_tables(numbered[1:]).groupBy(self._key).agg(F.max("_part").alias("_newest"))
         return (
-            lookup_with_nulls(numbered[0].unionByName(later), newest, self._key)
-            .where(F.col("_live") & (F.col("_part") == F.coalesce("_newest", F.lit(0))))
-            .drop("_live", "_part", "_newest")
+            lookup_with_nulls(concat_tables(numbered), newest, self._key)
+            .where(F.col("_part") == F.coalesce("_newest", F.lit(0)))
+            .drop("_part", "_newest")
         )
+
+
+def _writes_covered(number: int) -> int:
+    covered = 1
+    while number % (covered * _MERGE_EVERY) == 0:
+        covered *= _MERGE_EVERY
+    return covered

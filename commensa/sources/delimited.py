@@ -5,7 +5,6 @@ import io
 import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from commensa.sources.csv_blocks import extra_aliases
 from commensa.sources.files import Folder
 from commensa.sources.line_order import number_lines, origin_columns
 from commensa.sources.paths import join_path, literal_path
+from commensa.sources.tables import concat_tables
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ def read_tables(
         named = [column.alias(alias) for column, (_, alias, _) in zip(typed, wanted)]
         return fields.select(*named, *(origin_columns() if line_number else ()))
 
-    rows = reduce(lambda top, bottom: top.union(bottom), map(scan, accepted))
+    rows = concat_tables(map(scan, accepted))
     return LoadedTable(number_lines(rows, line_number) if line_number else rows, rejected)
 
 

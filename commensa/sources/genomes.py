@@ -71,7 +71,8 @@ def genome_audit(unpacked: DataFrame) -> DataFrame:
 
 def genome_contigs(unpacked: DataFrame) -> DataFrame:
     """One row per FASTA record of the intact files, numbered in file order, with upper-case bases."""
-    return unpacked.where(F.col("record_no").isNotNull()).select("genome_id", "record_no", "seq_id", "header", "sequence")
+    records = unpacked.where(F.col("record_no").isNotNull())
+    return records.select("genome_id", "record_no", "seq_id", "header", "sequence")
 
 
 def named_contigs(unpacked: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small file operations through the same Hadoop file systems that Spark reads and writes with."""
 
 import re
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -35,12 +36,11 @@ def require_new(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of few entries; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, known: Sequence[str] = ()) -> list[str]:
+    """The sorted names in a folder that only grows. They are not fetched again if there are just the ``known``."""
     file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return list(known) if len(entries) == len(known) else sorted(entry.getPath().getName() for entry in entries)
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

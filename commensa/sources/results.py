@@ -1,7 +1,7 @@
 """Growth results: the simulator's per-sample zip archives, and the merged bundle of three tables."""
 
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from commensa.scratch import materialize
 from commensa.sources.csv_blocks import bind_lines, column_names, file_status, rejected_files, unpack_zip_files
 from commensa.sources.files import read_folder
 from commensa.sources.paths import exists, join_path, literal_path
-from commensa.sources.tables import save_table
+from commensa.sources.tables import concat_tables, save_table
 
 ARCHIVE_SUFFIX = ".zip"
 TABLES = {"growth_rates": schemas.GROWTH_RATES, "exchanges": schemas.EXCHANGES, "annotations": schemas.ANNOTATIONS}
@@ -65,11 +65,6 @@ def merge_partial(spark: SparkSession, folder: str) -> tuple[Results, DataFrame]
     return archive_results(blocks), rejected_files(blocks)
 
 
-def concat_tables(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack a few tables by column name; a column that one lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
-
-
 def merge_results(parts: Iterable[Results]) -> Results:
     """Combine the bundles of a few runs; only the annotations are made distinct."""
     rates, exchanges, annotations = map(concat_tables, zip(*parts))

@@ -1,13 +1,17 @@
 """Parquet tables, the format in which stages hand data to each other."""
 
+from collections.abc import Iterable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from commensa.scaling.tasks import run_together
 from commensa.sources.paths import join_path, literal_path
 
 
 def cohort_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The named tables of a cohort that is kept as ``<data_dir>/<name>.parquet``."""
-    return [cohort_table(spark, data_dir, name) for name in names]
+    return run_together(spark, *(partial(cohort_table, spark, data_dir, name) for name in names))
 
 
 def cohort_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +19,11 @@ def cohort_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def concat_tables(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack a few tables by column name; a column that one lacks is null in its rows."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
 def save_table(table: DataFrame, path: str) -> DataFrame:
     """Write ``table`` to a new ``path`` and return it as saved."""
     table.write.parquet(path)

@@ -39,9 +39,9 @@ class FileStream(ABC):
 
     def start(self, inbox: str, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
         """Resume from the checkpoint. Look for files at every ``interval``; without one, stop when none are left."""
-        arriving = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(str(inbox))
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch)
         return (
-            self.prepare(arriving)
+            self.prepare(reader.parquet(str(inbox)))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", join_path(self.folder, "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))

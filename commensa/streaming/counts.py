@@ -66,7 +66,8 @@ class DailyYieldStream(FileStream):
         if len(self._seen.commits()) <= batch_id:
             unseen = self._unseen(batch)
             with self._seen.commit() as commit:
-                _sample_days(save_table(unseen, join_path(commit, "rows"))).write.parquet(join_path(commit, "sample_days"))
+                saved = save_table(unseen, join_path(commit, "rows"))
+                _sample_days(saved).write.parquet(join_path(commit, "sample_days"))
         if self._days.n_writes() <= batch_id:
             added = self._seen.read("sample_days", _SAMPLE_DAYS, self._seen.commits()[batch_id:])
             sample_days = self._seen.read("sample_days", _SAMPLE_DAYS)

@@ -37,7 +37,9 @@ class BestHitStream(FileStream):
 
     def result(self) -> DataFrame:
         best = self._ties.read().groupBy("asv", "bitscore").agg(*_first_and_count(), F.count("*").alias("n_genomes"))
-        return best.select("asv", "first.accession", "first.hit_order", "bitscore", "first.pident", "n_top", "n_genomes")
+        return best.select(
+            "asv", "first.accession", "first.hit_order", "bitscore", "first.pident", "n_top", "n_genomes"
+        )
 
 
 def _first_and_count() -> list[Column]:

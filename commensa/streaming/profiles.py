@@ -38,7 +38,11 @@ class UnmatchedTaxaStream(FileStream):
         return (
             unmatched_rows(renamed.where(F.col("species").isNotNull()), self._catalog, "species")
             .groupBy(F.col("species").alias("taxon"), "sample_id")
-            .agg(F.count("*").alias("n_rows"), F.max("abundance").alias("max_abundance"), F.min("row_no").alias("first_row"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.max("abundance").alias("max_abundance"),
+                F.min("row_no").alias("first_row"),
+            )
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from commensa.operators.growth import above_tolerance
-from commensa.operators.tradeoffs import tradeoff_summary
+from commensa.operators.tradeoffs import merge_attempts, tradeoff_summary
 from commensa.plans.stores import TradeoffStore
 from commensa.scaling.tasks import run_together, widen
 from commensa.schemas import ANNOTATIONS, ATTEMPT_RATES, DOUBLE, LONG, PACKED_FILES, STRING, layout
@@ -38,10 +38,11 @@ class TradeoffProgressStream(FileStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.rates.n_writes() > batch_id:
             return
-        merged = materialize(self.rates.merged_with(batch), "rates")
+        earlier = self.rates.read(batch)
+        merged = materialize(merge_attempts(earlier, batch), "rates")
         # The summary goes first, because it needs the rows that are about to be replaced.
         if len(self._summaries.commits()) <= batch_id:
-            changes = _contribution(self.rates.read(batch), -1).union(_contribution(merged, 1))
+            changes = _contribution(earlier, -1).union(_contribution(merged, 1))
             summary = (
                 self.result()
                 .select("tradeoff", *_TALLIES)
@@ -93,10 +94,11 @@ class GrowthArchiveStream(FileStream):
 
     def tables(self) -> Results:
         """The merged results so far; rates and exchanges carry the ``path`` of their archive."""
-        rates, exchanges = (
-            self._merged.read(name, StructType([*layout(path=STRING), *TABLES[name]])) for name in ("growth_rates", "exchanges")
-        )
-        return Results(rates, exchanges, self._merged.read("annotations", ANNOTATIONS))
+
+        def read(table: str, **leading: DataType) -> DataFrame:
+            return self._merged.read(table, StructType([*layout(**leading), *TABLES[table]]))
+
+        return Results(read("growth_rates", path=STRING), read("exchanges", path=STRING), read("annotations"))
 
     def quarantine(self) -> DataFrame:
         """``(path, reason)`` of the damaged archives."""

@@ -26,7 +26,8 @@ def test_approx_asv_richness(spark, cohort):
 
 
 def test_approx_growth_quantiles(spark, cohort):
-    growing = [r for r in cohort.rows("tradeoff_rates") if is_finite_above(r.tradeoff, -math.inf) and is_finite_above(r.growth_rate, 1e-6)]
+    swept = [row for row in cohort.rows("tradeoff_rates") if is_finite_above(row.tradeoff, -math.inf)]
+    growing = [row for row in swept if is_finite_above(row.growth_rate, 1e-6)]
     groups = grouped(((row.tradeoff, taxon), row.growth_rate) for row in growing for taxon in (row.taxon, None))
 
     rows = tuples(tradeoffs.approx_growth_quantiles(spark, cohort.path))
@@ -68,9 +69,11 @@ def test_growth_rate_surrogate(spark, cohort):
     rates = grouped((row[:3], row.growth_rate) for row in usable)
 
     rows = tuples(tradeoffs.growth_rate_surrogate(spark, cohort.path))
-    assert_same_rows([row[:5] for row in rows], [(*key, is_held_out(key[0]), math.log10(max(some))) for key, some in rates.items()])
+    expected = [(*key, is_held_out(key[0]), math.log10(max(some))) for key, some in rates.items()]
+    assert_same_rows([row[:5] for row in rows], expected)
     assert all(math.isfinite(row[5]) for row in rows)
     training, held_out = ([row for row in rows if row[3] == side] for side in (False, True))
     if len({row[0] for row in training}) >= 30:
         mean = fmean(row[4] for row in training)
-        assert fmean((row[4] - row[5]) ** 2 for row in held_out) <= 0.6**2 * fmean((row[4] - mean) ** 2 for row in held_out)
+        squared_error = fmean((true - predicted) ** 2 for *_, true, predicted in held_out)
+        assert squared_error <= 0.6**2 * fmean((true - mean) ** 2 for *_, true, _ in held_out)

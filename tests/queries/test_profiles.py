@@ -41,12 +41,14 @@ def test_greedy_models_to_add(spark, cohort):
         for shares in samples:
             before = sum(share for species, share in shares.items() if species in covered)
             objective += min(before, 0.9)
-            gains.update({s: min(before + share, 0.9) - min(before, 0.9) for s, share in shares.items() if s not in covered})
+            for species in shares.keys() - covered:
+                gains[species] += min(before + shares[species], 0.9) - min(before, 0.9)
         if (largest := max(gains.values(), default=0)) <= 1e-6:
             break
         pick = min(species for species, gain in gains.items() if gain >= largest - 1e-9)
         covered.add(pick)
-        expected.append((pick_no, pick, gains[pick], objective + gains[pick], sum(pick in shares for shares in samples)))
+        n_samples = sum(pick in shares for shares in samples)
+        expected.append((pick_no, pick, gains[pick], objective + gains[pick], n_samples))
     assert_same_rows(coverage.greedy_models_to_add(spark, cohort.path), expected)
 
 

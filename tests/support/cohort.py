@@ -13,7 +13,7 @@ from functools import cached_property
 import duckdb
 import pyarrow.parquet as pq
 
-from tests.support.compare import grouped, tuples
+from tests.support.compare import tuples
 from tests.support.dna import other_strand
 from tests.support.made_up import TABLES
 
@@ -21,9 +21,10 @@ Marker = namedtuple("Marker", "genome_id record_no product sequence")
 Contig = namedtuple("Contig", "genome_id record_no seq_id header sequence")
 Archive = namedtuple("Archive", "status rates exchanges annotations")
 
+_MEMBER = {"sample_id": str, "taxon": str, "tradeoff": float, "abundance": float}
 MEMBERS = {
-    "growth_rates.csv": {"sample_id": str, "taxon": str, "tradeoff": float, "abundance": float, "growth_rate": float},
-    "exchanges.csv": {"sample_id": str, "taxon": str, "tradeoff": float, "abundance": float, "reaction": str, "flux": float},
+    "growth_rates.csv": _MEMBER | {"growth_rate": float},
+    "exchanges.csv": _MEMBER | {"reaction": str, "flux": float},
     "annotations.csv": {"reaction": str, "metabolite": str, "description": str},
 }
 
@@ -168,8 +169,9 @@ class Cohort:
 
     @cached_property
     def communities(self):
+        modelled = self.modelled_species
         kept = {
-            sample_id: {name: share for name, share in shares.items() if share > 0.0001 and name in self.modelled_species}
+            sample_id: {name: share for name, share in shares.items() if share > 0.0001 and name in modelled}
             for sample_id, shares in self.shares("species").items()
         }
         return {sample_id: _rescaled(members) for sample_id, members in kept.items() if members}
@@ -177,7 +179,7 @@ class Cohort:
     @cached_property
     def latest_rates(self):
         rows = self.rows("tradeoff_rates")
-        highest = {sample_id: max(attempts) for sample_id, attempts in grouped((r.sample_id, r.attempt) for r in rows).items()}
+        highest = dict(sorted({(row.sample_id, row.attempt) for row in rows}))
         return [row for row in rows if row.attempt == highest[row.sample_id]]
 
 

@@ -85,7 +85,10 @@ class Search:
         for strand, bases, sequence, offset in self.diagonals(query):
             run = best_run(bases, sequence, offset)
             runs[sequence].append((-run[0], strand, offset, run))
-        hits = [(marker, min(found)[1], *min(found)[3]) for sequence, found in runs.items() for marker in self.markers[sequence]]
+        hits = []
+        for sequence, found in runs.items():
+            _, strand, _, run = min(found)
+            hits += [(marker, strand, *run) for marker in self.markers[sequence]]
         return sorted(hits, key=lambda hit: (-hit[2], hit[0]))
 
 

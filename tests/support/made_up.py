@@ -6,6 +6,7 @@ import io
 import random
 import zipfile
 from datetime import UTC, datetime, timedelta
+from itertools import batched
 from math import inf, nan
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ TABLES = {
 # The last two sort differently by code point than by UTF-16 unit.
 ODD_IDS = ["001", "1", "_hidden", ".dot", "Kö 1.v2", "a:b", "x[1]*", "p%20q+", "～", "\U0001f9a0"]
 SAMPLES = ["POOL_CTRL", "BLANK", *ODD_IDS, *(f"S{i}" for i in range(14))]
-GENERA = ["Alpha", "Beta", "Gamma", "Delta", "Épsilon", "Zeta, the \"last\""]
+GENERA = ["Alpha", "Beta", "Gamma", "Delta", "Épsilon", 'Zeta, the "last"']
 SPECIES = [f"{genus} {name}" for genus in GENERA for name in ("unus", "duo", "tres", "quattuor")]
 MISSPELT = ["alpha_unus", "[Beta] duo", " Gamma  tres", "Delta dua", "Epsilon duo", "Alpha \U0001f9a0uo", "Al", ""]
 UNRULY = ["two\nlines", "two\r\nlines", "carriage\rreturn", "tab\there", "back\\slash\\", '"quoted"', "#hash", "NA "]
@@ -100,18 +101,19 @@ def _genomes(rng):
         contigs = [("c1 plus > strand\t ", gene + "RYKMBVDHSWN" + rest), ("c2\tminus", other_strand(gene).lower())]
         contigs += [("c1 the same name again", "ACGT" * 20), ("bare", "")]
         width, line_end = rng.choice([17, 60, 10_000]), rng.choice(["\n", "\r\n", "\n\n"])
-        text = "text before the first record\n" + line_end.join(
-            line for header, bases in contigs for line in (f">{header}", *(bases[i : i + width] for i in range(0, len(bases), width)))
-        )
+        lines = [line for header, bases in contigs for line in (f">{header}", *map("".join, batched(bases, width)))]
+        text = "text before the first record\n" + line_end.join(lines)
         files[f"{genome_id}.fna.gz"] = gzip.compress(text[:99].encode()) + gzip.compress(text[99:].encode())
         places = [("c1", 1, len(gene), "+", "16S_rRNA"), ("c2", 1, len(gene), "-", "16S_rRNA")][: 1 + number % 2]
         places += [("c1", len(gene) - 30, len(gene) + 45, "-", "5S_rRNA"), ("c1", 5, 5, "+", "23S_rRNA")]
-        places += [("c1", 9, 3, "+", "16S_rRNA"), ("c1", 0, 9, "+", "5S_rRNA"), ("c2", 1, len(gene) + 1, "+", "5S_rRNA")]
+        places += [("c1", 9, 3, "+", "16S_rRNA"), ("c1", 0, 9, "+", "5S_rRNA")]
+        places += [("c2", 1, len(gene) + 1, "+", "5S_rRNA")]
         places += [("c1", 1, 50, ".", "16S_rRNA"), ("c9", 1, 50, "+", "16S_rRNA"), ("bare", 1, 1, "+", "5S_rRNA")]
         regions += [(genome_id, *place, note) for place in places for note in [None, "twice"][: rng.randint(1, 2)]]
     sound = files["G2.fna.gz"]
     files |= {"empty.fna.gz": b"", "page.fna.gz": ERROR_PAGE, "cut.fna.gz": sound[:-5], "byte.fna.gz": b"\x1f"}
-    files |= {"trail.fna.gz": sound + b"junk", "blank.fna.gz": gzip.compress(b""), "G5.FNA.GZ": sound, "G6.fna.gz.tmp": sound}
+    files |= {"trail.fna.gz": sound + b"junk", "blank.fna.gz": gzip.compress(b"")}
+    files |= {"G5.FNA.GZ": sound, "G6.fna.gz.tmp": sound}
     regions += [(genome_id, "c1", 1, 60, "+", "16S_rRNA", None) for genome_id in ("cut", "G5", "absent")]
     rows = [(name, _moment(rng), content) for name, content in files.items()]
     return {"genome_files": rows, "rrna_regions": regions}, genes
@@ -121,11 +123,13 @@ def _asv_sequences(rng, genes):
     sequences = [None, "", "ACGT", "acgt", "N" * 100, "N" * 100, random_bases(rng, 150), genes[3] * 2, "ACG" * 30]
     for gene in genes:
         read = gene[85:235]
-        sequences += [read, read.lower(), other_strand(mutated(rng, read, 2)), mutated(rng, read, 4), mutated(rng, read, 5)]
+        sequences += [read, read.lower(), other_strand(mutated(rng, read, 2))]
+        sequences += [mutated(rng, read, 4), mutated(rng, read, 5)]
         sequences += [read[:70] + read[73:], read[:40] + "TT" + read[40:], read[:60] + "ß-" + read[62:], gene[20:120]]
         sequences += [read[:75] + genes[0][160:235]]
     rows = [(f"ASV_{i}", f"ASV_{i} denoised", sequence) for i, sequence in enumerate(sequences)]
-    rows += [(">marked", ">marked", genes[1][90:200]), ("two words", "two words", "ACGTT"), ("é", "é", genes[2][90:200])]
+    odd_ids = {">marked": genes[1][90:200], "two words": "ACGTT", "é": genes[2][90:200]}
+    rows += [(seq_id, seq_id, sequence) for seq_id, sequence in odd_ids.items()]
     return _with_repeats(rng, rows)
 
 
@@ -149,7 +153,8 @@ def _hits(rng, asvs, genome_ids):
             accession = rng.choice(genome_ids[:2] if asv == "ASV_12" else genome_ids[len(rows) % 4 :: 4])
             title = f'{accession} {rng.randrange(400)} "16S"' + _mostly(rng, "", "\tgene", "\r\n", " ")
             pident = _mostly(rng, rng.choice([100.0, 97.0, 96.999, 100 / 3]), nan, 0.0, 0.00123)
-            scores = _mostly(rng, (rng.choice([468.0, 462.5, 90.0]), 4e-132, rng.randrange(99)), (None,) * 3, (nan, 0.0, 1), (inf, 0.0, 2))
+            scores = rng.choice([468.0, 462.5, 90.0]), 4e-132, rng.randrange(99)
+            scores = _mostly(rng, scores, (None, None, None), (nan, 0.0, 1), (inf, 0.0, 2))
             lengths = 253, _mostly(rng, rng.choice([253, 230, 229]), 0, 300), 200
             rows.append((asv, rng.choice(["N/A", "0", "", None]), accession, title, *lengths, pident, *scores))
     rows = _with_repeats(rng, rows)
@@ -161,12 +166,14 @@ def _key(rng, genome_ids):
     for genome_id in genome_ids[2:-1] + genome_ids[2:6] + ["only_in_key"]:
         species = rng.choice(SPECIES)
         strain = _mostly(rng, f"{species} X1", None, "Beta lavalensis")
-        rows.append((genome_id, _mostly(rng, species.rsplit(" ", 1)[0], None), _mostly(rng, species, None), strain, "Graecaceae"))
+        genus = _mostly(rng, species.rsplit(" ", 1)[0], None)
+        rows.append((genome_id, genus, _mostly(rng, species, None), strain, "Graecaceae"))
     return _with_repeats(rng, [*rows, ("G2", "Beta", "Beta sp.", "Beta lavalensis", None)])
 
 
 def _profiles(rng):
-    rows = [("unmodelled", 1.0, "Omega", "Omega ultima"), ("unnamed", 1.0, None, None), ("zeros", 0.0, "Alpha", SPECIES[0])]
+    rows = [("unmodelled", 1.0, "Omega", "Omega ultima"), ("unnamed", 1.0, None, None)]
+    rows += [("zeros", 0.0, "Alpha", SPECIES[0])]
     rows += [("seven", 0.1, "Beta", species) for species in SPECIES[3:10]] + [("single", 2.0, "Beta", SPECIES[5])]
     for sample_id in [*SAMPLES, None, "POOL_CTRL"]:
         for species in rng.choices(SPECIES + MISSPELT + UNRULY + [None], k=rng.randint(2, 30)):
@@ -223,7 +230,10 @@ def _result_members(rng, sample_id, n_taxa):
         rates.append([*member, _mostly(rng, rng.choice([0.25, 0.5, rng.random()]), "NaN", "1e-06", "fast", 0)])
         for reaction in rng.choices([*REACTIONS, "NA"], k=5):
             exchanges.append([*member, reaction, _mostly(rng, rng.uniform(-2, 2), 0, "NA", "1d")])
-    notes = [[r, _mostly(rng, r[3:], "", "other"), _mostly(rng, "plain", *UNRULY)] for r in rng.sample([*REACTIONS, ""], 4)]
+    notes = [
+        [reaction, _mostly(rng, reaction[3:], "", "other"), _mostly(rng, "plain", *UNRULY)]
+        for reaction in rng.sample([*REACTIONS, ""], 4)
+    ]
     member = ["sample_id", "taxon", "tradeoff", "abundance"]
     return {
         "growth_rates.csv": _table_file(rng, [*member, "growth_rate"], rates),
@@ -236,12 +246,14 @@ def _work_files(rng):
     files = {}
     for sample_id in [*SAMPLES[1:-1], "unlisted"]:
         files[f"growth/{sample_id}.zip"] = zip_bytes(_result_members(rng, sample_id, 0 if sample_id == "S0" else 6))
-        line = [sample_id, "model.bin", _mostly(rng, rng.randrange(9999), "1e+03", "12.0", "NA", "1.5"), 800, rng.choice(["a", "b", ""])]
+        n_reactions = _mostly(rng, rng.randrange(9999), "1e+03", "12.0", "NA", "1.5")
+        line = [sample_id, "model.bin", n_reactions, 800, rng.choice(["a", "b", ""])]
         header = ["sample_id", "file", "n_reactions", "n_metabolites", "solver"][: _mostly(rng, 5, 4)]
         files[f"manifests/{sample_id}.csv"] = _table_file(rng, header, [line[: len(header)]] * _mostly(rng, 1, 2))
     members = _result_members(rng, "S5", 3)
     stored = zip_bytes(members, zipfile.ZIP_STORED)
     diet = csv_bytes(["flux", "reaction"], [[1.5, "EX_ac"], [1.5, "EX_ac"], ["NA", "EX_β"], ["much", ""]])
+    similar_names = "d/provenance/medium.csv", "d/data/Medium.csv"
     return files | {
         "growth/S1.zip": b"",
         "growth/S2.zip": ERROR_PAGE,
@@ -255,7 +267,7 @@ def _work_files(rng):
         "matrices/b1.csv": b'"","001","a,b","NA"\r\n"ASV_1",0,1e+05,NA\r\n"007",,1.5,-2\r\n"007",x,3.0,4\r\nshort,1',
         "matrices/_b.2.csv": "asv,001,Kö 1.v2\nNA,7,8\n".encode(),
         "matrices/empty.csv": b"",
-        "bundles/diet.qza": zip_bytes({"d/data/medium.csv": diet, "d/provenance/medium.csv": diet, "d/data/Medium.csv": diet}),
+        "bundles/diet.qza": zip_bytes(dict.fromkeys(["d/data/medium.csv", *similar_names], diet)),
         "bundles/two.qza": zip_bytes({"a/data/medium.csv": diet, "b/data/medium.csv": b"reaction\nEX_glc\n"}),
         "bundles/models.qza": zip_bytes({"d/data/manifest.csv": b"id,genus,species\nM1,Alpha,Alpha unus\n"}),
         "bundles/page.qza": ERROR_PAGE,

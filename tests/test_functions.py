@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from commensa.functions.alignment import Scoring, banded_score, best_run
 from commensa.functions.dates import utc_date
 from commensa.functions.dna import plain_bases, reverse_complement
-from commensa.functions.numbers import is_finite_above, parse_double, parse_whole, plain_decimal
+from commensa.functions.numbers import is_finite_above, parse_double, parse_whole, plain_decimal, short_scientific
 from commensa.functions.sketches import sketch_genome, sketch_similarity
 from commensa.functions.text import comparable_name
 from tests.support import dna
@@ -32,6 +32,7 @@ CASES = {
         "double",
         {100.0: "100", 96.5: "96.5", 0.0: "0", 100 / 3: "33.3333333333333", -1e-7: "-0.0000001", 1e16: "1" + "0" * 16},
     ),
+    "short_scientific": (short_scientific, "double", {4.2349e-132: "4.23e-132", 25.0: "2.5e1", 0.0: "0.0"}),
     "is_finite_above": (lambda _: is_finite_above("x"), "double", {1e-300: True, 0.0: False, nan: False, inf: False}),
     "comparable_name": (comparable_name, "string", {" [Alpha]_\t\N{NO-BREAK SPACE}UNUS ": "alpha unus", "É\n": "É\n"}),
     "reverse_complement": (reverse_complement, "string", {"AACGRKBDSWN": "NWSHVMYCGTT", "": ""}),

@@ -71,16 +71,16 @@ def test_search_ranks_all_markers_of_a_conserved_word(spark):
 
 def test_variant_clusters_keep_links_between_the_blocks_of_a_crowded_bucket(spark):
     rng = random.Random(11)
-    ancestor, sequences = dna.random_bases(rng, 100), []
-    for _ in range(12):
-        # Chains of three changes per step that never touch every fourth base, so all share that one bucket.
-        bases = list(ancestor)
-        for step in range(12):
+    ancestor = dna.random_bases(rng, 100)
+    sequences = [dna.mutated(rng, ancestor, 1) for _ in range(40)]
+    for chain_length in [20, *[2] * 30]:
+        # Steps of three changes that never touch every fourth base, so a link shows only in the bucket of all.
+        bases = [base if place % 4 == 0 else rng.choice("ACGT") for place, base in enumerate(ancestor)]
+        for _ in range(chain_length):
             for lane in (1, 2, 3):
                 place = 4 * rng.randrange(25) + lane
                 bases[place] = dna.mutated(rng, bases[place], 1)
-            if step >= 4:
-                sequences.append("".join(bases))
+            sequences.append("".join(bases))
     named = {f"v{i}": sequence for i, sequence in enumerate(rng.sample(sequences, len(sequences)))}
 
     found = cluster_variants(frame(spark, SEQUENCES, named.items()), block_size=8)
@@ -90,7 +90,8 @@ def test_variant_clusters_keep_links_between_the_blocks_of_a_crowded_bucket(spar
 
 def test_reassignment_by_joins_equals_reassignment_in_a_task(spark):
     counts = frame(spark, COUNTS, [("big", "x", 30), ("big", "y", 10), ("big", "xy", 40), ("small", "xy", 8)])
-    hits = frame(spark, "asv string, accession string, bitscore double", [(a, g, 9.0) for a in ("x", "y", "xy") for g in a])
+    ties = [(asv, genome_id, 9.0) for asv in ("x", "y", "xy") for genome_id in asv]
+    hits = frame(spark, "asv string, accession string, bitscore double", ties)
     key = frame(spark, "id string, species string", [("x", "X"), ("y", "Y")])
     expected = [("big", "X", 57.5, 57.5 / 80, 30), ("big", "Y", 22.5, 22.5 / 80, 10)]
     expected += [("small", species, 4.0, 0.5, 0) for species in "XY"]
@@ -112,7 +113,8 @@ def test_sharded_rarefaction_is_exact_unbiased_and_ignores_row_order(spark):
 
 
 def test_richness_beyond_the_sketch_size_is_close_and_ignores_repeats(spark):
-    counts = spark.range(100_000).selectExpr("string(id) AS asv", "1 AS count", "'b' AS batch_id", "timestamp(0) AS loaded_at")
+    columns = "string(id) AS asv", "1 AS count", "'b' AS batch_id", "timestamp(0) AS loaded_at"
+    counts = spark.range(100_000).selectExpr(*columns)
     repeated = counts.union(counts).repartition(3)
 
     once, twice = ({row[-1] for row in tuples(estimate_richness(table))} for table in (counts.coalesce(1), repeated))
@@ -125,9 +127,11 @@ def test_every_sample_gets_its_neighbours_when_a_third_are_copies(spark, n_sampl
     shares = np.random.default_rng(12).dirichlet(np.full(12, 0.3), n_samples)
     shares[::3] = shares[0]
     rows = [(str(i), str(taxon), share) for (i, taxon), share in np.ndenumerate(shares)]
+    table = frame(spark, "sample_id string, taxon string, share double", rows)
 
-    found = tuples(nearest_neighbours(frame(spark, "sample_id string, taxon string, share double", rows), block_size=64))
+    found = tuples(nearest_neighbours(table, block_size=64))
 
     true = np.minimum(shares[:, None], shares[None]).sum(axis=2)
-    assert len({(row[0], row[2]) for row in found if row[0] != row[2]}) == len(found) == n_samples * min(5, n_samples - 1)
+    pairs = {(sample_id, neighbour_id) for sample_id, _, neighbour_id, _ in found if sample_id != neighbour_id}
+    assert len(pairs) == len(found) == n_samples * min(5, n_samples - 1)
     assert sum(row[3] for row in found) >= 0.98 * np.sort(true)[:, -6:-1].sum()

@@ -30,7 +30,8 @@ def test_a_stored_gene_finder_places_unseen_genes_on_both_strands(spark, tmp_pat
     contigs = frame(spark, "genome_id string, seq_id string, sequence string", [("G", "c", genome), ("G", "bare", "")])
     found = GeneFinder.load(spark, str(tmp_path)).predict(contigs)
 
-    assert sorted(tuples(found.select("start_pos", "end_pos", "strand"))) == [(101, 600, "+"), (601, 1100, "+"), (1101, 1600, "-")]
+    expected = [(101, 600, "+"), (601, 1100, "+"), (1101, 1600, "-")]
+    assert_same_rows(found.select("start_pos", "end_pos", "strand"), expected)
 
 
 def test_a_stored_classifier_ignores_case_and_strand(spark, tmp_path):
@@ -42,7 +43,8 @@ def test_a_stored_classifier_ignores_case_and_strand(spark, tmp_path):
     read = dna.mutated(rng, beta[50:250], 3)
     reads = {"plain": read, "turned": dna.other_strand(read).lower(), "foreign": "N" * 50, "short": read[:49]}
 
-    found = GenusClassifier.load(spark, str(tmp_path)).predict(frame(spark, "seq_id string, sequence string", reads.items()))
+    classifier = GenusClassifier.load(spark, str(tmp_path))
+    found = classifier.predict(frame(spark, "seq_id string, sequence string", reads.items()))
 
     calls = {asv: call for asv, *call in tuples(found)}
     in_read, in_alpha, in_beta = ({word for _, word in dna.words(bases, 16)} for bases in (read, alpha, beta))
@@ -55,7 +57,8 @@ def test_a_stored_classifier_ignores_case_and_strand(spark, tmp_path):
 def test_the_surrogate_uses_no_rate_of_the_samples_it_predicts(spark, tmp_path):
     rng = random.Random(15)
     members = [(f"S{i}", taxon, rng.random()) for i in range(30) for taxon in "abc"]
-    rows = [(name, taxon, t, share, t * share * (3 if taxon == "a" else 1)) for name, taxon, share in members for t in (0.2, 0.9)]
+    speed = {"a": 3, "b": 1, "c": 1}
+    rows = [(name, taxon, t, share, t * share * speed[taxon]) for name, taxon, share in members for t in (0.2, 0.9)]
     model = GrowthSurrogate.fit(rate_examples(frame(spark, GROWTH_RATES, rows[12:])), str(tmp_path))
     unseen = frame(spark, GROWTH_RATES, [*rows[:12], ("S0", "new", 0.5, 0.1, 0.07)])
 

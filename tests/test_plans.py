@@ -46,7 +46,8 @@ def regions(spark):
 def inputs(spark):
     rows = [(name, share, taxon[0], taxon) for name, shares in SHARES.items() for taxon, share in shares.items()]
     profiles = frame(spark, schemas.PROFILES, [(row_no, *row) for row_no, row in enumerate(rows)])
-    catalog = frame(spark, "id string, species string, exchanges array<string>", [("M1", "A a", ["r", "s"]), ("M2", "B b", None)])
+    models = [("M1", "A a", ["r", "s"]), ("M2", "B b", None)]
+    catalog = frame(spark, "id string, species string, exchanges array<string>", models)
     return Cohort(profiles, catalog, frame(spark, schemas.MEDIUM, [("r", 2.5)]))
 
 
@@ -58,7 +59,8 @@ def write_archive(folder, sample_id, tradeoff=0.6, **extra):
         "exchanges.csv": member | {"reaction": "r", "flux": -1},
         "annotations.csv": {"reaction": "r", "metabolite": "m", "description": "d"},
     }
-    (folder / f"{sample_id}.zip").write_bytes(zip_bytes({name: csv_bytes(line, [line.values()]) for name, line in lines.items()}))
+    members = {name: csv_bytes(line, [line.values()]) for name, line in lines.items()}
+    (folder / f"{sample_id}.zip").write_bytes(zip_bytes(members))
 
 
 def test_a_stopped_database_load_resumes_without_repeats(spark, tmp_path, genome_folder, regions, monkeypatch):
@@ -80,7 +82,8 @@ def test_a_stopped_database_load_resumes_without_repeats(spark, tmp_path, genome
 
     assert 0 < len(finished) < 6 and report[:-1] == (8, 7, 6, 6, len(finished))
     assert_same_rows(report.skipped, [("empty", "empty"), ("page", "not_gzip")])
-    assert_same_rows(read_fasta(spark, database.fasta_path()), [(g, f"{g} 1 16S_rRNA", gene) for g, gene in GENES.items()])
+    records = [(genome_id, f"{genome_id} 1 16S_rRNA", gene) for genome_id, gene in GENES.items()]
+    assert_same_rows(read_fasta(spark, database.fasta_path()), records)
     words = [(word, genome_id, 1, at + 1) for genome_id, gene in GENES.items() for at, word in dna.words(gene, 25)]
     assert_same_rows(index_entries(database.index(), database.markers(), database.word_length()), words)
     with pytest.raises(ValueError, match="words of 25"):
@@ -92,15 +95,18 @@ def test_annotation_writes_its_files_and_reuses_a_finished_search(spark, tmp_pat
     (tmp_path / "asvs.fa").write_text(f">x\n{GENES['G0'][:50]}\n>y\n{GENES['G1'][:30]}{'N' * 20}\n")
     reads = frame(spark, schemas.COUNTS, [("001", "x", 2), ("001", "y", 1), ("001", "z", 1)])
     arguments = "b1", tmp_path / "asvs.fa", reads, tmp_path / "db", tmp_path / "out"
-    annotation.annotate_amplicons(*arguments)
+    first = annotation.annotate_amplicons(*arguments)
 
-    monkeypatch.delattr(annotation, "search_sequences")
+    monkeypatch.delattr(annotation, "align_sequences")
     again = annotation.annotate_amplicons(*arguments)
 
-    lines = [line.split("\t") for file in tmp_path.glob("out/b1/search/*/hits/part-*") for line in file.read_text().splitlines()]
-    assert sorted((line[0], line[2], len(line)) for line in lines) == [("x", "G0", 11), ("x", "G5", 11), ("y", "G1", 11)]
+    hit_text = "".join(file.read_text() for file in tmp_path.glob("out/b1/search/*/hits/part-*"))
+    lines = sorted(line.split("\t") for line in hit_text.splitlines())
+    assert [(line[0], line[2], len(line)) for line in lines] == [("x", "G0", 11), ("x", "G5", 11), ("y", "G1", 11)]
     assert (again.n_passed, again.n_failed) == (1, 1)
-    assert sorted(written_rows(f"{again.folder}/best_hits", "name", "passed")) == [("G0;G5;50;100", "true"), ("G1;30;100", "false")]
+    for run in (first, again):
+        report = written_rows(f"{run.folder}/best_hits", "name", "passed")
+        assert sorted(report) == [("G0;G5;50;100", "true"), ("G1;30;100", "false")]
     assert ("001", "NA", "0.25") in written_rows(f"{again.folder}/abundances", "sample_id", "genome_id", "abundance")
 
 
@@ -109,7 +115,7 @@ def test_exported_profiles_are_sorted_across_their_files(spark, tmp_path):
     abundances = frame(spark, "sample_id string, genome_id string, abundance double", rows)
     annotation.export_profiles(abundances, frame(spark, schemas.TAXONOMY_KEY, []), str(tmp_path / "out"))
 
-    written = [(name, -float(abundance)) for name, abundance in written_rows(tmp_path / "out", "sample_id", "abundance")]
+    written = [(name, -float(value)) for name, value in written_rows(tmp_path / "out", "sample_id", "abundance")]
     assert written == sorted((name, -abundance) for name, _, abundance in rows)
 
 
@@ -149,19 +155,21 @@ def test_a_failed_sample_spares_the_others_and_is_all_that_a_restart_runs(tmp_pa
     assert (first.n_computed, first.n_failed, first.tables["rates"].count()) == (3, 1, 4)
     assert ("zeta", "failed") in written_rows(f"{first.folder}/status", "sample_id", "status")
     assert (second.n_computed, second.n_failed) == (1, 0)
-    assert sorted(rate for (rate,) in tuples(second.tables["rates"].select("growth_rate"))) == [0.5, 0.5, 1, 1, 7, 7, 7, 7]
+    assert_same_rows(second.tables["rates"].select("growth_rate"), zip([0.5, 1.0, 7.0, 7.0] * 2))
     assert len(written_rows(f"{second.folder}/summary", "fraction_growing")) == 6
     assert ("none", "0") in written_rows(f"{second.folder}/manifest", "sample_id", "n_matched")
 
 
 def test_the_growth_function_gets_the_diet_and_runs_again_when_it_changes(spark, tmp_path, inputs, caplog):
     def eats_everything(community, tradeoff):
-        fluxes = [(community.taxa[0], reaction, -community.import_limits[reaction]) for reaction in community.exchanges[0]]
-        return Growth(pd.Series(community.abundance * tradeoff), pd.DataFrame(fluxes, columns=["taxon", "reaction", "flux"]))
+        fluxes = [(community.taxa[0], name, -community.import_limits[name]) for name in community.exchanges[0]]
+        exchanges = pd.DataFrame(fluxes, columns=["taxon", "reaction", "flux"])
+        return Growth(pd.Series(community.abundance * tradeoff), exchanges)
 
     chosen = dict(ignore_samples="001", sample_limit=1, order_column="row_no")
     first = run_growth(inputs, eats_everything, tmp_path / "run", Settings(0.0, **chosen), 1)
-    changed = Cohort(inputs.abundances.where("species = 'B b'"), inputs.catalog, frame(spark, schemas.MEDIUM, [("s", 4.0)]))
+    other_diet = frame(spark, schemas.MEDIUM, [("s", 4.0)])
+    changed = Cohort(inputs.abundances.where("species = 'B b'"), inputs.catalog, other_diet)
     second = run_growth(changed, eats_everything, tmp_path / "run", Settings(0.0, **chosen, reuse_communities=True), 1)
 
     assert "samples are ignored" in caplog.text
@@ -234,7 +242,8 @@ def test_one_community_is_read_and_replaced_alone(spark, tmp_path, inputs):
     store.build(inputs.abundances, inputs.catalog)
     untouched = {file: file.stat().st_mtime_ns for file in Path(tmp_path).rglob("*.parquet")}
 
-    store.build(frame(spark, schemas.PROFILES, [(1, "zeta", 5.0, "B", "B b"), (2, "beta", 0.0, "B", "B b")]), inputs.catalog)
+    again = frame(spark, schemas.PROFILES, [(1, "zeta", 5.0, "B", "B b"), (2, "beta", 0.0, "B", "B b")])
+    store.build(again, inputs.catalog)
 
     assert tuples(store.members("001")) == [("001", "A a", "M1", 0.5, 1.0)]
     assert_same_rows(store.members().select("sample_id", "taxon"), [("001", "A a"), ("zeta", "B b")])

@@ -110,7 +110,8 @@ def test_local_components_find_the_lowest_connected_node(edges):
 
 
 def test_page_rank_by_joins_equals_page_rank_in_a_task(spark):
-    edges = frame(spark, "src string, dst string, weight long", [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("d", "a", 2)])
+    weighted = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("d", "a", 2)]
+    edges = frame(spark, "src string, dst string, weight long", weighted)
     in_task, by_joins = (dict(tuples(graphs.page_rank(edges, 0.5, 1e-3, limit))) for limit in (10, 0))
     assert by_joins == pytest.approx(in_task)
     assert sum(by_joins.values()) == pytest.approx(1)
@@ -124,7 +125,7 @@ def test_pair_totals_over_many_tiles_and_stripes(spark):
 
     found = pair_totals(table, "taxon", "reaction", "sample", tile_items=3, cells_per_task=10)
 
-    met = (pair for pair in product(cells, cells) if pair[0][:2] == pair[1][:2] and None not in (pair[0][3], pair[1][4]))
+    met = ((a, b) for a, b in product(cells, cells) if a[:2] == b[:2] and None not in (a[3], b[4]))
     terms = grouped(((a[2], b[2]), (a[0], a[3] * b[4])) for a, b in met if a != b)
     assert_same_rows(found, [(*pair, sum(term for _, term in some), len(dict(some))) for pair, some in terms.items()])
 

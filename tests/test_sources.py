@@ -8,7 +8,7 @@ import pytest
 
 from commensa import schemas
 from commensa.schemas import DOUBLE, STRING, MissingColumnError, layout
-from commensa.sources import genomes
+from commensa.sources import commits, genomes
 from commensa.sources.bundles import CATALOG_MEMBER, read_bundle_table
 from commensa.sources.commits import CommitFolder, KeyedTable
 from commensa.sources.delimited import read_table, read_tables, write_table
@@ -100,7 +100,8 @@ def test_a_catalog_loads_from_bundles_and_broken_ones_are_reported(spark, tmp_pa
 
 def test_wide_and_map_matrices_melt_alike(spark):
     wide = frame(spark, "otu string, `001` long, `a.b` double", [("x", 0, 1e5), ("y", None, 2.0)])
-    mapped = frame(spark, "otu string, counts map<string, long>", [("x", {"001": 0, "a.b": 10**5}), ("y", {"001": None, "a.b": 2})])
+    maps = [("x", {"001": 0, "a.b": 10**5}), ("y", {"001": None, "a.b": 2})]
+    mapped = frame(spark, "otu string, counts map<string, long>", maps)
     for matrix in (wide, mapped):
         melted = melt_counts(matrix, "otu")
         assert melted.columns == ["asv", "sample_id", "count"]
@@ -118,9 +119,8 @@ def test_an_interrupted_commit_is_invisible(spark, tmp_path):
     assert tuples(folder.read("rows", ABUNDANCES)) == [("kept", 1.0)]
 
 
-@pytest.mark.parametrize("max_parts", [2, 16])
-def test_a_keyed_table_replaces_only_the_keys_written(spark, tmp_path, max_parts):
-    table = KeyedTable(spark, tmp_path, ABUNDANCES, "sample_id", max_parts)
+def test_a_keyed_table_replaces_only_the_keys_written(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ABUNDANCES, "sample_id")
     table.replace(frame(spark, ABUNDANCES, [("001", 1.0), ("001", 2.0), ("1", 3.0), ("gone", 4.0), (None, 5.0)]))
     table.replace(frame(spark, ABUNDANCES, [("001", 6.0)]), cleared=frame(spark, "sample_id string", [("gone",)]))
     table.replace(frame(spark, ABUNDANCES, [(None, 7.0)]))
@@ -128,3 +128,15 @@ def test_a_keyed_table_replaces_only_the_keys_written(spark, tmp_path, max_parts
 
     assert_same_rows(table.read(), [("001", 6.0), ("1", 3.0), (None, 7.0)])
     assert tuples(table.read(frame(spark, "sample_id string", [("1",), ("1",)]))) == [("1", 3.0)]
+
+
+def test_a_keyed_table_keeps_its_rows_through_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "_MERGE_EVERY", 2)
+    rng, table, expected = random.Random(17), KeyedTable(spark, tmp_path, ABUNDANCES, "sample_id"), {}
+    for write in range(1, 8):
+        cleared, *written = rng.sample("abcde", 3)
+        expected.pop(cleared, None)
+        expected |= dict.fromkeys(written, float(write))
+        table.replace(frame(spark, ABUNDANCES, zip(written, [write] * 2)), frame(spark, ABUNDANCES, [(cleared, 0)]))
+        assert_same_rows(table.read(), expected.items())
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3

@@ -6,7 +6,9 @@ from commensa.operators import amplicons, communities, coverage, hits, profiles,
 from commensa.schemas import CATALOG, COUNTS, TAXONOMY_KEY, MissingColumnError
 from tests.support.compare import assert_same_rows, frame, tuples
 
-HIT_COLUMNS = "hit_order long, asv string, accession string, query_length int, align_length int, pident double, bitscore double"
+HIT_COLUMNS = (
+    "hit_order long, asv string, accession string, query_length int, align_length int, pident double, bitscore double"
+)
 HITS = [
     (1, "a1", "G2", 253, 253, 100.0, 468.0),
     (2, "a1", "G1", 253, 253, 100.0, 468.0),
@@ -74,7 +76,8 @@ def test_coverage_drops_the_sample_without_a_model(named, catalog):
 
 @pytest.mark.parametrize(("order", "found"), [((1, 2), {"S1": 0.9, "S2": 0.75}), ((2, 1), {"S1": 0.7})])
 def test_overrides_chain_forwards_only(spark, named, catalog, order, found):
-    rules = frame(spark, "rule_order long, A string, B string", zip(order, ["Gamma three", "Delta"], ["Delta", "Alpha one"]))
+    chain = zip(order, ["Gamma three", "Delta"], ["Delta", "Alpha one"])
+    rules = frame(spark, "rule_order long, A string, B string", chain)
     assert_same_rows(coverage.check_coverage(named, catalog, overrides=rules).found, found.items())
 
 
