@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from commensa import schemas
 from commensa.operators.tradeoffs import growth_distribution
-from commensa.plans import annotation, counts, coverage, marker_database, merging, modelling
+from commensa.plans import annotation, counts, coverage, marker_database, merging, modelling, regions
 from commensa.schemas import DOUBLE, RANKS, STRING, layout
 from commensa.session import build_session
 from commensa.sources.bundles import BUNDLE_SUFFIX, CATALOG_MEMBER, MEDIUM_MEMBER, read_bundle_table
@@ -22,10 +22,26 @@ from commensa.sources.hits import read_hits
 from commensa.sources.paths import join_path
 
 
+def learn_genes(spark: SparkSession, args: Namespace) -> None:
+    """Learn a model of the 16S gene from genomes whose regions are known."""
+    known = _table(spark, args.regions, schemas.REGIONS)
+    regions.learn_genes(regions.folder_contigs(spark, args.genomes), known, args.out)
+
+
+def find_genes(spark: SparkSession, args: Namespace) -> None:
+    """Write the regions of the 16S genes that a learnt model finds in genomes."""
+    regions.find_genes(regions.folder_contigs(spark, args.genomes), args.model, args.out)
+
+
+def find_amplicons(spark: SparkSession, args: Namespace) -> None:
+    """Write the regions that lie between two primer sites in genomes."""
+    regions.find_amplicons(regions.folder_contigs(spark, args.genomes), args.left, args.right, *args.length, args.out)
+
+
 def format_markers(spark: SparkSession, args: Namespace) -> None:
     """Build or extend a marker database from a folder of genomes and their rRNA regions."""
-    regions = _table(spark, args.regions, schemas.REGIONS)
-    marker_database.format_marker_database(args.genomes, regions, args.out, args.name)
+    table = _table(spark, args.regions, schemas.REGIONS)
+    marker_database.format_marker_database(args.genomes, table, args.out, args.name)
 
 
 def melt_counts(spark: SparkSession, args: Namespace) -> None:
@@ -103,6 +119,10 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub
 
+    command(learn_genes, "genomes", "regions")
+    command(find_genes, "genomes", "model")
+    by_primers = command(find_amplicons, "genomes", "left", "right")
+    by_primers.add_argument("--length", required=True, nargs=2, type=int, metavar=("MIN", "MAX"))
     command(format_markers, "genomes", "regions", "name")
     command(melt_counts, "matrices")
     command(screen_counts, "counts", "asv-fasta")

@@ -1,6 +1,6 @@
 """Naming an ASV's genus from its sequence alone.
 
-Each word of the reference genes splits one vote among the genera by how common it is in each, so conserved words
+Each word of the known genes splits one vote among the genera by how common it is in each, so conserved words
 say little and words of a single genus decide. The model is a table that is joined, whatever its size. Votes are
 whole numbers and the table holds both strands, so a sequence and its reverse complement get the same answer.
 """

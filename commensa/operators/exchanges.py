@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from commensa.operators.communities import import_limits
 from commensa.scaling.graphs import page_rank
 from commensa.scaling.joins import lookup, with_group_values
-from commensa.scaling.products import pair_totals
+from commensa.scaling.products import layered_pair_totals, pair_totals
 from commensa.scratch import materialize
 
 MIN_UPTAKE = 1e-6
@@ -84,7 +84,7 @@ def feeding_flows(exchanges: DataFrame) -> DataFrame:
         ),
         "traded",
     )
-    flows = pair_totals(cells, item="taxon", row="reaction", layer="sample_id")
+    flows = layered_pair_totals(cells, item="taxon", row="reaction", layer="sample_id")
     per_reaction = pair_totals(cells, item="taxon", row="sample_id", per=["reaction"])
     reactions = per_reaction.groupBy("first", "second").count()
     return flows.join(reactions, ["first", "second"]).toDF("producer", "consumer", "flow", "n_samples", "n_reactions")
@@ -97,7 +97,7 @@ def feeding_links(exchanges: DataFrame) -> DataFrame:
         .groupBy("sample_id", "reaction", "taxon")
         .agg(F.max(F.when(F.col("flux") < 0, 1)).alias("left"), F.max(F.when(F.col("flux") > 0, 1)).alias("right"))
     )
-    links = pair_totals(materialize(roles, "roles"), item="taxon", row="reaction", layer="sample_id")
+    links = layered_pair_totals(materialize(roles, "roles"), item="taxon", row="reaction", layer="sample_id")
     return links.select("first", "second", "total").toDF("src", "dst", "weight")
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from commensa.functions.numbers import is_finite, plain_decimal
 from commensa.scaling.joins import lookup
 
+# A good hit has at least this percent identity, and the ASV is at most this many times as long as its alignment.
 MIN_IDENTITY = 97.0
 MAX_LENGTH_RATIO = 1.1
+# The most database records that a search reports per ASV.
 MAX_TARGETS = 500
 
 

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commensa.learning.gene_finder import GeneFinder
 from commensa.learning.genus_classifier import GenusClassifier, genus_labels
 from commensa.learning.holdout import with_holdout
 from commensa.operators import search, words
 from commensa.operators.amplicons import best_genomes
 from commensa.operators.genome_similarity import similar_pairs
 from commensa.operators.hits import MIN_IDENTITY
-from commensa.operators.markers import extract_regions, locate_regions, marker_genes
+from commensa.operators.markers import locate_regions, marker_genes
 from commensa.operators.variants import cluster_variants
 from commensa.plans.marker_database import MarkerDatabase, export_dereplicated
+from commensa.plans.regions import learn_genes
 from commensa.queries.inputs import genome_files, stored_markers, unpacked_genomes
 from commensa.scaling.joins import lookup, matching
 from commensa.scaling.tasks import widen
@@ -87,9 +87,8 @@ def cluster_asv_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_marker_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the 16S gene from four fifths of the genomes, find it in all, and store the regions found."""
     contigs = genomes.named_contigs(unpacked_genomes(spark, data_dir))
-    known = with_holdout(marker_genes(cohort_table(spark, data_dir, "rrna_regions")), "genome_id")
-    genes = materialize(extract_regions(contigs, known.where(~F.col("held_out"))).select("sequence"), "genes")
-    finder = GeneFinder.fit(genes, scratch_path(spark, "gene-finder"))
+    known = with_holdout(cohort_table(spark, data_dir, "rrna_regions"), "genome_id")
+    finder = learn_genes(contigs, known.where(~F.col("held_out")), scratch_path(spark, "gene-finder"))
     found = save_table(finder.predict(contigs), scratch_path(spark, "predicted-regions"))
     return with_holdout(found.select("genome_id", "seq_id", "strand", "start_pos", "end_pos"), "genome_id")
 

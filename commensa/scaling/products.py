@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from commensa.scaling.joins import matching, not_matching
 from commensa.scaling.tasks import hash_slot, task_count
 from commensa.schemas import DOUBLE, LONG, STRING, layout
 
 TILE_ITEMS = 2048
-CELLS_PER_TASK = 500_000
+CELLS_PER_TASK = 250_000
+
+_PAIRS = layout(first=STRING, second=STRING, total=DOUBLE, n_layers=LONG)
 _ROWS_PER_PRODUCT = 256
 
 
@@ -25,19 +28,47 @@ def pair_totals(
     cells: DataFrame,
     item: str,
     row: str,
-    layer: str | None = None,
     per: Sequence[str] = (),
     tile_items: int = TILE_ITEMS,
     cells_per_task: int = CELLS_PER_TASK,
 ) -> DataFrame:
     """For every ordered pair of items that meet in a row, the sum of ``left`` of one times ``right`` of the other.
 
-    ``cells`` is a stored table with one line per ``(*per, layer, row, item)`` and the weights ``left`` and
-    ``right``, which are null where the item does not play that part. The result has ``(*per, first, second,
-    total)`` and, if a ``layer`` is named, ``n_layers``: in how many layers the two meet. An item makes no pair
-    with itself.
+    ``cells`` is a stored table with one line per ``(*per, row, item)`` and the weights ``left`` and ``right``,
+    which are null where the item does not play that part. The result is ``(*per, first, second, total)``. An item
+    makes no pair with itself.
     """
-    n_cells, n_items = cells.agg(F.count("*"), F.approx_count_distinct(item)).first()
+    tiles = _multiply(cells, item, row, None, per, tile_items, cells_per_task)
+    return tiles.groupBy(*per, "first", "second").agg(F.sum("total").alias("total"))
+
+
+def layered_pair_totals(
+    cells: DataFrame,
+    item: str,
+    row: str,
+    layer: str,
+    tile_items: int = TILE_ITEMS,
+    cells_per_task: int = CELLS_PER_TASK,
+) -> DataFrame:
+    """``pair_totals`` per ``layer``, summed to ``(first, second, total, n_layers)``.
+
+    A task sums many small layers before it returns any pair. A layer too large for that is split by its rows.
+    """
+    large = cells.groupBy(layer).count().where(F.col("count") > cells_per_task)
+    if large.isEmpty():
+        tiles = _multiply(cells, item, row, layer, (), tile_items, cells_per_task)
+    else:
+        split = pair_totals(matching(cells, large, layer), item, row, [layer], tile_items, cells_per_task)
+        tiles = _multiply(not_matching(cells, large, layer), item, row, layer, (), tile_items, cells_per_task)
+        tiles = tiles.unionByName(split.drop(layer).withColumn("n_layers", F.lit(1)))
+    return tiles.groupBy("first", "second").agg(F.sum("total").alias("total"), F.sum("n_layers").alias("n_layers"))
+
+
+def _multiply(
+    cells: DataFrame, item: str, row: str, layer: str | None, per: Sequence[str], tile_items: int, cells_per_task: int
+) -> DataFrame:
+    """Partial sums: one task per pair of item tiles and stripe of layers, or of rows if there are no layers."""
+    n_cells, n_items = cells.agg(F.count("*"), F.approx_count_distinct(item, 0.2)).first()
     n_tiles = max(1, math.ceil(n_items / tile_items))
     n_stripes = max(1, math.ceil(n_cells / n_tiles / cells_per_task))
     if not per:
@@ -63,18 +94,14 @@ def pair_totals(
         return _multiply_tile(tile).assign(**{name: tile[name].iat[0] for name in per})
 
     task_key = [*per, "left_tile", "right_tile", "stripe"]
-    pair_columns = layout(first=STRING, second=STRING, total=DOUBLE, n_layers=LONG)
-    totals = (
+    return (
         side("left")
         .unionByName(side("right"))
         .repartition(task_count(cells.sparkSession), *task_key)
         .groupBy(task_key)
-        .applyInPandas(multiply, StructType([*pair_columns, *(cells.schema[name] for name in per)]))
+        .applyInPandas(multiply, StructType([*_PAIRS, *(cells.schema[name] for name in per)]))
         .where(F.col("first") != F.col("second"))
-        .groupBy(*per, "first", "second")
-        .agg(F.sum("total").alias("total"), F.sum("n_layers").alias("n_layers"))
     )
-    return totals if layer else totals.drop("n_layers")
 
 
 def _multiply_tile(tile: pd.DataFrame) -> pd.DataFrame:
@@ -83,24 +110,30 @@ def _multiply_tile(tile: pd.DataFrame) -> pd.DataFrame:
     layer = pd.factorize(tile["layer"])[0] if "layer" in tile else row // _ROWS_PER_PRODUCT
     is_left, weight = tile["is_left"].to_numpy(), tile["weight"].to_numpy()
 
-    def matrix(part: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The items of these cells, their weights by row, and ones where a cell exists."""
-        items, column = np.unique(item[part], return_inverse=True)
-        at = np.searchsorted(rows, row[part]), column
-        weights, present = np.zeros((len(rows), len(items))), np.zeros((len(rows), len(items)), np.float32)
-        weights[at], present[at] = weight[part], 1
-        return items, weights, present
-
     total, n_layers = np.zeros((len(names), len(names))), np.zeros((len(names), len(names)), np.int32)
     by_layer = np.argsort(layer, kind="stable")
     for part in np.split(by_layer, np.flatnonzero(np.diff(layer[by_layer])) + 1):
-        rows = np.unique(row[part])
-        firsts, left, in_left = matrix(part[is_left[part]], rows)
-        seconds, right, in_right = matrix(part[~is_left[part]], rows)
-        block = np.ix_(firsts, seconds)
-        total[block] += left.T @ right
-        n_layers[block] += (in_left.T @ in_right) > 0
-
-    first, second = met = np.nonzero(n_layers)
-    pairs = {"first": names[first], "second": names[second], "total": total[met], "n_layers": n_layers[met]}
-    return pd.DataFrame(pairs)
+        items, column = np.unique(item[part], return_inverse=True)
+        sums, met = _multiply_layer(np.unique(row[part], return_inverse=True)[1], column, is_left[part], weight[part])
+        total[np.ix_(items, items)] += sums
+        n_layers[np.ix_(items, items)] += met
+
+    first, second = found = np.nonzero(n_layers)
+    return pd.DataFrame(dict(zip(_PAIRS.names, (names[first], names[second], total[found], n_layers[found]))))
+
+
+def _multiply_layer(
+    row: np.ndarray, column: np.ndarray, is_left: np.ndarray, weight: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of products by pair of columns, and which pairs meet at all, from a few dense rows at a time."""
+    n_rows, n_columns = row.max() + 1, column.max() + 1
+    sums, met = np.zeros((n_columns, n_columns)), np.zeros((n_columns, n_columns), bool)
+    for first_row in range(0, n_rows, _ROWS_PER_PRODUCT):
+        chunk = (row >= first_row) & (row < first_row + _ROWS_PER_PRODUCT)
+        shape = 2, min(n_rows, _ROWS_PER_PRODUCT), n_columns
+        weights, present = np.zeros(shape), np.zeros(shape, np.float32)
+        place = np.where(is_left[chunk], 0, 1), row[chunk] - first_row, column[chunk]
+        weights[place], present[place] = weight[chunk], 1
+        sums += weights[0].T @ weights[1]
+        met |= present[0].T @ present[1] > 0
+    return sums, met

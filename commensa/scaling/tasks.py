@@ -19,7 +19,8 @@ class TooManyRowsError(ValueError):
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that costs much per byte, which adaptive execution would pack too tightly."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def widen(scan: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ COUNTS = layout(sample_id=STRING, asv=STRING, count=LONG)
 DELIVERED_COUNTS = layout(
     sample_id=STRING, asv=STRING, count=LONG, batch_id=STRING, sequenced_at=TIMESTAMP, loaded_at=TIMESTAMP
 )
+# The eleven columns of a hit file, in their order.
 HIT_LINES = layout(
     asv=STRING,
     taxid=STRING,

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 GENOME_SUFFIX = ".fna.gz"
 
+# The first two bytes of every gzip file.
 _GZIP_MAGIC = b"\x1f\x8b"
 _WHITE_SPACE = b" \t\r\n\v\f"
 _UNPACKED = layout(

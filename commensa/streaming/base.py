@@ -15,12 +15,12 @@ BYTES_PER_BATCH = 64 << 30
 class FileStream(ABC):
     """Reads the Parquet files that land in an inbox and keeps tables under ``folder`` current.
 
+    Rows can be weeks late, so the state lives in these tables, which grow without burdening executors' memory.
     Every batch makes exactly one commit in each table. So when Spark replays a batch after a stop, a table that
     already has more commits than the batch's number has taken it in and is passed over.
     """
 
     schema: ClassVar[StructType]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
@@ -42,8 +42,7 @@ class FileStream(ABC):
         reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch)
         return (
             self.prepare(reader.parquet(str(inbox)))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", join_path(self.folder, "checkpoint"))
+            .writeStream.option("checkpointLocation", join_path(self.folder, "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self.apply)
             .start()

@@ -8,8 +8,7 @@ from commensa.operators.overrides import apply_overrides
 from commensa.operators.profiles import positive_abundances
 from commensa.scaling.joins import matching
 from commensa.schemas import DOUBLE, LONG, PROFILES, STRING, layout
-from commensa.scratch import materialize
-from commensa.sources.commits import KeyedTable
+from commensa.sources.commits import CommitFolder, KeyedTable
 from commensa.sources.paths import join_path
 from commensa.streaming.base import FileStream
 
@@ -20,46 +19,44 @@ _REPORT = layout(taxon=STRING, n_rows=LONG, n_samples=LONG, max_abundance=DOUBLE
 class UnmatchedTaxaStream(FileStream):
     """The species that still lack a model after the overrides.
 
-    Spark's state is kept per taxon and sample, which counts samples exactly and spreads a common taxon over all
-    state partitions.
+    Each batch adds its sums per taxon and sample, from which the report rows of its taxa are made anew. So a
+    sample that spans several deliveries counts once.
     """
 
     schema = PROFILES
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, overrides: DataFrame | None = None):
         super().__init__(spark, folder)
         self._catalog, self._overrides = catalog, overrides
-        self._sightings = KeyedTable(spark, join_path(folder, "sightings"), _SIGHTINGS, ["taxon", "sample_id"])
+        self._sightings = CommitFolder(spark, join_path(folder, "sightings"))
         self._report = KeyedTable(spark, join_path(folder, "report"), _REPORT, "taxon")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         renamed = apply_overrides(positive_abundances(arriving, "species", "row_no"), self._overrides, "species")
-        return (
-            unmatched_rows(renamed.where(F.col("species").isNotNull()), self._catalog, "species")
-            .groupBy(F.col("species").alias("taxon"), "sample_id")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.max("abundance").alias("max_abundance"),
-                F.min("row_no").alias("first_row"),
-            )
-        )
+        return unmatched_rows(renamed.where(F.col("species").isNotNull()), self._catalog, "species")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Also on a replay the batch must be computed, and only once, because that is what advances the state.
-        changed = materialize(batch, "sightings")
-        if self._sightings.n_writes() <= batch_id:
-            self._sightings.replace(changed)
+        if len(self._sightings.commits()) <= batch_id:
+            with self._sightings.commit() as commit:
+                _sightings(batch).write.parquet(join_path(commit, "rows"))
         if self._report.n_writes() <= batch_id:
-            per_taxon = matching(self._sightings.read(), changed, "taxon").groupBy("taxon")
-            self._report.replace(
-                per_taxon.agg(
-                    F.sum("n_rows").alias("n_rows"),
-                    F.count("sample_id").alias("n_samples"),
-                    F.max("max_abundance").alias("max_abundance"),
-                    F.min("first_row").alias("first_row"),
-                )
-            )
+            added = self._sightings.read("rows", _SIGHTINGS, self._sightings.commits()[batch_id:])
+            self._report.replace(_report(matching(self._sightings.read("rows", _SIGHTINGS), added, "taxon")))
 
     def result(self) -> DataFrame:
         return self._report.read()
+
+
+def _sightings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.col("species").alias("taxon"), "sample_id").agg(
+        F.count("*").alias("n_rows"), F.max("abundance").alias("max_abundance"), F.min("row_no").alias("first_row")
+    )
+
+
+def _report(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("taxon").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("sample_id").alias("n_samples"),
+        F.max("max_abundance").alias("max_abundance"),
+        F.min("first_row").alias("first_row"),
+    )

@@ -40,6 +40,7 @@ SPECIES = [f"{genus} {name}" for genus in GENERA for name in ("unus", "duo", "tr
 MISSPELT = ["alpha_unus", "[Beta] duo", " Gamma  tres", "Delta dua", "Epsilon duo", "Alpha \U0001f9a0uo", "Al", ""]
 UNRULY = ["two\nlines", "two\r\nlines", "carriage\rreturn", "tab\there", "back\\slash\\", '"quoted"', "#hash", "NA "]
 REACTIONS = [f"EX_{name}" for name in ("ac", "but", "glc", "h2o", "lac", "β")]
+# A made-up page such as a server sends in place of a download.
 ERROR_PAGE = b"<html><body>Not found</body></html>"
 LEFT, RIGHT = "GATTACAGGCTA", "CCATGGTTAGCA"
 
@@ -110,6 +111,7 @@ def _genomes(rng):
         places += [("c2", 1, len(gene) + 1, "+", "5S_rRNA")]
         places += [("c1", 1, 50, ".", "16S_rRNA"), ("c9", 1, 50, "+", "16S_rRNA"), ("bare", 1, 1, "+", "5S_rRNA")]
         regions += [(genome_id, *place, note) for place in places for note in [None, "twice"][: rng.randint(1, 2)]]
+    # Made-up failed downloads.
     sound = files["G2.fna.gz"]
     files |= {"empty.fna.gz": b"", "page.fna.gz": ERROR_PAGE, "cut.fna.gz": sound[:-5], "byte.fna.gz": b"\x1f"}
     files |= {"trail.fna.gz": sound + b"junk", "blank.fna.gz": gzip.compress(b"")}
@@ -254,6 +256,7 @@ def _work_files(rng):
     stored = zip_bytes(members, zipfile.ZIP_STORED)
     diet = csv_bytes(["flux", "reaction"], [[1.5, "EX_ac"], [1.5, "EX_ac"], ["NA", "EX_β"], ["much", ""]])
     similar_names = "d/provenance/medium.csv", "d/data/Medium.csv"
+    # Made-up files with deliberate damage, beside sound ones of odd shape.
     return files | {
         "growth/S1.zip": b"",
         "growth/S2.zip": ERROR_PAGE,

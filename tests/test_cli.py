@@ -1,4 +1,4 @@
-"""The whole route from genomes and a count matrix to growth rates, through files and the command line."""
+"""Whole routes through files and the command line, on made-up genomes and reads."""
 
 import gzip
 import random
@@ -12,7 +12,12 @@ from tests.support.compare import assert_same_rows, written_rows
 from tests.support.made_up import zip_bytes
 
 
-def test_from_genomes_to_growth_rates(spark, tmp_path):
+@pytest.fixture
+def run(tmp_path):
+    return lambda command: main(command.replace("./", f"{tmp_path}/").split())
+
+
+def test_from_genomes_to_growth_rates(spark, tmp_path, run):
     genes = [dna.random_bases(random.Random(seed), 80) for seed in (1, 2)]
     (tmp_path / "genomes").mkdir()
     files = {
@@ -30,9 +35,6 @@ def test_from_genomes_to_growth_rates(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
 
-    def run(command):
-        main(command.replace("./", f"{tmp_path}/").split())
-
     def only(pattern):
         (path,) = tmp_path.glob(pattern)
         return path
@@ -53,6 +55,23 @@ def test_from_genomes_to_growth_rates(spark, tmp_path):
     assert_same_rows(results.exchanges.select("reaction", "flux"), [("EX_a", -0.5), ("EX_b", 0.0)] * 2)
 
 
+def test_regions_are_found_in_a_whole_chromosome(spark, tmp_path, run):
+    rng = random.Random(3)
+    left, inner, right = (dna.random_bases(rng, length) for length in (20, 250, 20))
+    chromosome = dna.random_bases(rng, 3_000_000) + dna.other_strand(left + inner + right)
+    (tmp_path / "known.fna.gz").write_bytes(gzip.compress(f">c\n{inner}".encode()))
+    (tmp_path / "new.fna.gz").write_bytes(gzip.compress(f">c\n{chromosome}".encode(), 1))
+    (tmp_path / "known.csv").write_text("genome_id,seq_id,start_pos,end_pos,strand,product\nknown,c,1,250,+,16S_rRNA")
+
+    run("learn-genes --genomes ./ --regions ./known.csv --out ./model")
+    run("find-genes --genomes ./ --model ./model --out ./by_model")
+    run(f"find-amplicons --genomes ./ --left {left} --right {right.lower()} --length 200 300 --out ./by_primers")
+
+    columns, in_new = ("genome_id", "start_pos", "end_pos", "strand"), ("new", "3000021", "3000270", "-")
+    assert sorted(written_rows(tmp_path / "by_model", *columns)) == [("known", "1", "250", "+"), in_new]
+    assert written_rows(tmp_path / "by_primers", *columns) == [in_new]
+
+
 def test_an_unknown_command_is_refused():
     with pytest.raises(SystemExit):
         main(["shrink"])

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from commensa.scaling import graphs, joins, ranking
-from commensa.scaling.products import pair_totals
+from commensa.scaling.products import layered_pair_totals
 from commensa.scaling.tasks import TooManyRowsError, collect_bounded
 from commensa.scratch import materialize, scratch_path
 from tests.support.compare import assert_same_rows, frame, grouped, tuples, with_settings
@@ -117,13 +117,14 @@ def test_page_rank_by_joins_equals_page_rank_in_a_task(spark):
     assert sum(by_joins.values()) == pytest.approx(1)
 
 
-def test_pair_totals_over_many_tiles_and_stripes(spark):
+@pytest.mark.parametrize("cells_per_task", [10, 20, 30], ids=["all layers split", "some split", "none split"])
+def test_pair_totals_over_many_tiles_and_stripes(spark, cells_per_task):
     rng = random.Random(5)
     places = rng.sample(list(product(range(6), range(5), "abcdefghi")), 120)
     cells = [(*place, rng.choice([None, 0.0, 2.0]), rng.choice([None, 3.0, 5.0])) for place in places]
     table = frame(spark, "sample int, reaction int, taxon string, left double, right double", cells)
 
-    found = pair_totals(table, "taxon", "reaction", "sample", tile_items=3, cells_per_task=10)
+    found = layered_pair_totals(table, "taxon", "reaction", "sample", tile_items=3, cells_per_task=cells_per_task)
 
     met = ((a, b) for a, b in product(cells, cells) if a[:2] == b[:2] and None not in (a[3], b[4]))
     terms = grouped(((a[2], b[2]), (a[0], a[3] * b[4])) for a, b in met if a != b)
