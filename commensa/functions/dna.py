@@ -20,7 +20,10 @@ def on_strand(sequence: Column, strand: str = "strand") -> Column:
 
 def plain_bases(sequence: Column | str) -> Column:
     """``sequence`` in upper case with N for every character that is not A, C, G or T. The length stays."""
-    return F.upper(F.regexp_replace(sequence, "[^ACGTacgt]", "N"))
+    sequence = F.col(sequence) if isinstance(sequence, str) else sequence
+    # Most sequences are plain already, and checking that is much faster than replacing nothing.
+    replaced = F.upper(F.regexp_replace(sequence, "[^ACGTacgt]", "N"))
+    return F.when(sequence.rlike(r"\A[ACGTN]*+\z"), sequence).otherwise(replaced)
 
 
 def sequence_key(sequence: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from commensa.operators.counts import reads_by
-from commensa.scaling.joins import lookup, with_group_values
+from commensa.scaling.joins import lookup_with_nulls, with_group_values
 from commensa.scaling.tasks import flat_map_records, hash_slot, task_count
 from commensa.schemas import LONG, STRING, STRINGS, layout
 
@@ -56,7 +56,7 @@ def rarefy(
             quota = _draw(entropy, shard_reads, depth)[np.searchsorted(all_shards, shard)]
         yield sample_id, asvs, asv_reads, _draw([*entropy, 1 + shard], asv_reads, quota)
 
-    arguments = lookup(shards, shard_sizes, "sample_id").select(
+    arguments = lookup_with_nulls(shards, shard_sizes, "sample_id").select(
         "sample_id",
         F.xxhash64("sample_id").alias("sample_hash"),
         "shard",

@@ -16,7 +16,7 @@ from commensa.plans.regions import learn_genes
 from commensa.queries.inputs import genome_files, stored_markers, unpacked_genomes
 from commensa.scaling.joins import lookup, matching
 from commensa.scaling.tasks import widen
-from commensa.scratch import materialize, scratch_path
+from commensa.scratch import scratch_path
 from commensa.sources import genomes
 from commensa.sources.hits import write_hits
 from commensa.sources.tables import cohort_table, cohort_tables, save_table
@@ -52,8 +52,7 @@ def build_kmer_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_marker_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 500 scored gapless hits per ASV on both strands; also written as hit files."""
-    queries, markers, index = _search_inputs(spark, data_dir)
-    found = search.rank_hits(materialize(search.align_sequences(queries, markers, index), "pairs"), queries, markers)
+    found = search.search_sequences(*_search_inputs(spark, data_dir))
     write_hits(search.as_hit_lines(found), scratch_path(spark, "hits"))
     return found.drop("header")
 
@@ -81,7 +80,7 @@ def similar_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_asv_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ASVs into clusters that are linked by at least 97% identity."""
-    return cluster_variants(cohort_table(spark, data_dir, "asv_sequences"))
+    return cluster_variants(widen(cohort_table(spark, data_dir, "asv_sequences")))
 
 
 def predict_marker_genes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,12 +93,16 @@ def _multiply(
     def multiply(tile: pd.DataFrame) -> pd.DataFrame:
         return _multiply_tile(tile).assign(**{name: tile[name].iat[0] for name in per})
 
-    task_key = [*per, "left_tile", "right_tile", "stripe"]
+    # There are about as many groups as tasks, and hashing them would leave some tasks with several.
+    group_no = (F.col("left_tile") * n_tiles + F.col("right_tile")) * n_stripes + F.col("stripe")
+    n_tasks = max(task_count(cells.sparkSession), n_tiles**2 * n_stripes)
+    task = (group_no + hash_slot(n_tasks, *per) if per else group_no) % n_tasks
     return (
         side("left")
         .unionByName(side("right"))
-        .repartition(task_count(cells.sparkSession), *task_key)
-        .groupBy(task_key)
+        .withColumn("task", task.cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", *per, "left_tile", "right_tile", "stripe")
         .applyInPandas(multiply, StructType([*_PAIRS, *(cells.schema[name] for name in per)]))
         .where(F.col("first") != F.col("second"))
     )

@@ -1,7 +1,7 @@
 """The session, and the cohorts on which every query is checked.
 
-``TEST_COHORTS`` lists the cohorts: ``made-up`` and ``empty`` are built by the tests, and any other name is a folder
-under ``TEST_DATA_DIR``.
+``TEST_COHORTS`` lists the cohorts: ``made-up``, ``made-up:<seed>`` and ``empty`` are built by the tests, and any other
+name is a folder under ``TEST_DATA_DIR``.
 """
 
 import os
@@ -37,6 +37,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def cohort(request, tmp_path_factory):
-    if request.param in ("made-up", "empty"):
-        return Cohort(write_cohort(tmp_path_factory.mktemp("cohort"), empty=request.param == "empty"))
+    kind, _, seed = request.param.partition(":")
+    if kind in ("made-up", "empty"):
+        return Cohort(write_cohort(tmp_path_factory.mktemp("cohort"), int(seed or 7), empty=kind == "empty"))
     return Cohort(Path(os.environ["TEST_DATA_DIR"]) / request.param)

@@ -45,7 +45,7 @@ ERROR_PAGE = b"<html><body>Not found</body></html>"
 LEFT, RIGHT = "GATTACAGGCTA", "CCATGGTTAGCA"
 
 
-def write_cohort(folder, empty=False, seed=7):
+def write_cohort(folder, seed, empty=False):
     rng = random.Random(seed)
     tables, genes = _genomes(rng)
     tables["asv_sequences"] = _asv_sequences(rng, genes)

@@ -101,7 +101,7 @@ def test_annotation_writes_its_files_and_reuses_a_finished_search(spark, tmp_pat
     again = annotation.annotate_amplicons(*arguments)
 
     hit_text = "".join(file.read_text() for file in tmp_path.glob("out/b1/search/*/hits/part-*"))
-    lines = sorted(line.split("\t") for line in hit_text.splitlines())
+    lines = sorted((line.split("\t") for line in hit_text.splitlines()), key=lambda fields: fields[0])
     assert [(line[0], line[2], len(line)) for line in lines] == [("x", "G0", 11), ("x", "G5", 11), ("y", "G1", 11)]
     assert (again.n_passed, again.n_failed) == (1, 1)
     for run in (first, again):
