@@ -33,12 +33,16 @@ def merge_attempts(stored: DataFrame, delivery: DataFrame) -> DataFrame:
 
 def tradeoff_summary(rates: DataFrame, tolerance: float = GROWTH_TOLERANCE) -> DataFrame:
     """Per sample and finite tradeoff, how many of its distinct taxa grow."""
+    best_rate = F.max(F.when(is_finite("growth_rate"), F.col("growth_rate")))
+    per_taxon = rates.where(is_finite("tradeoff")).groupBy("sample_id", "tradeoff", "taxon")
+    return count_growing(per_taxon.agg(best_rate.alias("growth_rate")), tolerance)
+
+
+def count_growing(rates: DataFrame, tolerance: float = GROWTH_TOLERANCE) -> DataFrame:
+    """The ``tradeoff_summary`` of rates that have one row per sample, tradeoff and taxon."""
     return (
-        rates.where(is_finite("tradeoff"))
-        .groupBy("sample_id", "tradeoff", "taxon")
-        .agg(F.max(is_growing(tolerance)).alias("grows"))
-        .groupBy("sample_id", "tradeoff")
-        .agg(F.count("*").alias("n_taxa"), F.count_if("grows").alias("n_growing"))
+        rates.groupBy("sample_id", "tradeoff")
+        .agg(F.count("*").alias("n_taxa"), F.count_if(is_growing(tolerance)).alias("n_growing"))
         .withColumn("fraction_growing", F.col("n_growing") / F.col("n_taxa"))
     )
 
