@@ -51,19 +51,17 @@ def melt_counts(spark: SparkSession, args: Namespace) -> None:
 
 def screen_counts(spark: SparkSession, args: Namespace) -> None:
     """Set aside the samples whose abundances would be undefined."""
-    counts.screen_counts(_table(spark, args.counts, schemas.COUNTS), read_fasta(spark, args.asv_fasta), args.out)
+    counts.screen_counts(_counts(spark, args), read_fasta(spark, args.asv_fasta), args.out)
 
 
 def annotate(spark: SparkSession, args: Namespace) -> None:
     """Search ASVs against a marker database and turn their counts into abundances of genomes."""
-    table = _table(spark, args.counts, schemas.COUNTS)
-    annotation.annotate_amplicons(args.batch_id, args.asv_fasta, table, args.database, args.out)
+    annotation.annotate_amplicons(args.batch_id, args.asv_fasta, _counts(spark, args), args.database, args.out)
 
 
 def annotate_hits(spark: SparkSession, args: Namespace) -> None:
     """Turn counts into abundances of genomes with the hits of another aligner."""
-    table = _table(spark, args.counts, schemas.COUNTS)
-    annotation.annotate_from_hits(args.batch_id, table, read_hits(spark, args.hits), args.out)
+    annotation.annotate_from_hits(args.batch_id, _counts(spark, args), read_hits(spark, args.hits), args.out)
 
 
 def map_taxa(spark: SparkSession, args: Namespace) -> None:
@@ -105,6 +103,11 @@ def merge_manifests(spark: SparkSession, args: Namespace) -> None:
     merging.merge_sample_manifests(spark, args.manifests, args.out)
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of a ready-made query, named like counts.sample_diversity, on a folder of Parquet tables."""
+    write_table(pkgutil.resolve_name(f"commensa.queries.{args.name}")(spark, args.data), args.out)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, named and described by its function."""
     parser = argparse.ArgumentParser(prog="commensa", description=__doc__)
@@ -143,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--ignore-samples", nargs="+", default=[], metavar="SAMPLE_ID")
     command(merge_partial, "archives")
     command(merge_manifests, "manifests")
+    command(query, "name", "data")
     return parser
 
 
@@ -165,6 +169,11 @@ def _table(spark: SparkSession, path: str, schema: StructType, member: str | Non
     return read_table(spark, path, schema, **options)
 
 
+def _counts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The largest input. Its ids hold no line breaks, so many tasks can share one file."""
+    return _table(spark, args.counts, schemas.COUNTS, line_breaks=False)
+
+
 def _abundances(spark: SparkSession, args: Namespace, **options) -> DataFrame:
     return _table(spark, args.abundances, layout(sample_id=STRING, abundance=DOUBLE, **{args.rank: STRING}), **options)
 

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -13,7 +13,7 @@ from commensa.learning.linear import LinearModel, fit_linear
 from commensa.scaling.joins import flag_matching
 from commensa.schemas import LONG, STRING, layout
 from commensa.sources.csv_blocks import bind_lines
-from commensa.sources.paths import read_text, write_text
+from commensa.sources.paths import join_path, read_text, write_text
 
 _SIZES = ("n_reactions", "n_metabolites")
 # Solvers beyond the most used ones share the baseline.
@@ -38,20 +38,21 @@ class FailureModel:
 
     @classmethod
     def fit(cls, runs: DataFrame, path: str) -> "FailureModel":
-        """Learn from stored ``run_outcomes`` and store the model as a JSON file at ``path``."""
+        """Learn from stored ``run_outcomes`` and store the model at ``path``."""
         means = runs.agg(*(F.avg(_log_size(name)) for name in _SIZES)).first()
         typical = {name: mean or 0.0 for name, mean in zip(_SIZES, means)}
         by_use = runs.dropna(subset="solver").groupBy("solver").count().orderBy(F.desc("count"), "solver")
         solvers = [row.solver for row in by_use.take(_SOLVERS_WITH_WEIGHT)]
         estimator = LogisticRegression(family="binomial", regParam=0.01, tol=1e-5)
         model = cls(fit_linear(estimator, runs, _features(typical, solvers), "failed"), typical, solvers)
-        write_text(runs.sparkSession, path, json.dumps({**asdict(model), "log_odds": model.log_odds._asdict()}))
+        stored = {"log_odds": model.log_odds._asdict(), "typical": typical, "solvers": solvers}
+        write_text(runs.sparkSession, join_path(path, "model.json"), json.dumps(stored))
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FailureModel":
         """The model stored at ``path``."""
-        stored = json.loads(read_text(spark, path))
+        stored = json.loads(read_text(spark, join_path(path, "model.json")))
         return cls(LinearModel(**stored["log_odds"]), stored["typical"], stored["solvers"])
 
     def predict(self, runs: DataFrame) -> DataFrame:

@@ -1,11 +1,24 @@
 """The split into rows to learn from and rows to judge by."""
 
-from pyspark.sql import DataFrame
+import json
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commensa.sources.paths import join_path, write_text
+
+log = logging.getLogger(__name__)
+
 N_FOLDS = 5
 
 
 def with_holdout(rows: DataFrame, unit: str) -> DataFrame:
     """Add ``held_out``, true for a fifth of the ids in ``unit``. An id stays on its side as the cohort grows."""
     return rows.withColumn("held_out", F.crc32(F.col(unit).cast("binary")) % N_FOLDS == 0)
+
+
+def report_quality(spark: SparkSession, model_path: str, **figures: float | None) -> None:
+    """Log how a model does on the held-out rows, and keep the figures beside it."""
+    log.info("held-out quality of %s: %s", model_path, figures)
+    write_text(spark, join_path(model_path, "held_out.json"), json.dumps(figures))

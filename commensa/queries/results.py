@@ -1,12 +1,10 @@
 """Queries over the files that a simulator left in its working folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commensa.learning.failure_risk import FailureModel, area_under_roc, run_outcomes
-from commensa.learning.holdout import with_holdout
+from commensa.learning.holdout import report_quality, with_holdout
 from commensa.operators import exchanges, growth
 from commensa.plans.merging import outstanding_work
 from commensa.queries.inputs import archive_files, result_lines, work_files
@@ -16,8 +14,6 @@ from commensa.sources.csv_blocks import unpack_csv_files
 from commensa.sources.results import archive_lines, readable_archives, unpack_archives
 from commensa.sources.tables import cohort_table, cohort_tables
 
-log = logging.getLogger(__name__)
-
 
 def pending_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run after a stop: the samples that still lack a community, a tradeoff sweep or growth results."""
@@ -69,7 +65,7 @@ def growth_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     succeeded = readable_archives(unpack_archives(archive_files(spark, data_dir), tables=()))
     runs = run_outcomes(unpack_csv_files(work_files(spark, data_dir, "manifests", ".csv")), succeeded)
     runs = materialize(with_holdout(runs, "sample_id"), "runs")
-    model = FailureModel.fit(runs.where(~F.col("held_out")), scratch_path(spark, "failure-model"))
-    predictions = model.predict(runs)
-    log.info("held-out area under the ROC curve: %s", area_under_roc(predictions.where("held_out")))
+    model_path = scratch_path(spark, "failure-model")
+    predictions = FailureModel.fit(runs.where(~F.col("held_out")), model_path).predict(runs)
+    report_quality(spark, model_path, area_under_roc=area_under_roc(predictions.where("held_out")))
     return predictions.select("sample_id", "held_out", "failed", "risk")

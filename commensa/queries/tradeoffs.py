@@ -1,19 +1,15 @@
 """Queries over a simulator's tradeoff sweeps."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commensa.learning.growth_surrogate import GrowthSurrogate, rate_examples, root_mean_squared_error
-from commensa.learning.holdout import with_holdout
+from commensa.learning.holdout import report_quality, with_holdout
 from commensa.operators import tradeoffs
 from commensa.queries.shared_sql import GROWING_TAXA, LATEST_RATES
 from commensa.scratch import materialize, scratch_path
 from commensa.sources.tables import cohort_table
 
-log = logging.getLogger(__name__)
-
 
 def _latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return tradeoffs.latest_attempts(cohort_table(spark, data_dir, "tradeoff_rates"))
@@ -68,7 +64,7 @@ def growth_rate_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to estimate growth rates from four fifths of the samples, and predict all of them."""
     examples = rate_examples(_latest_rates(spark, data_dir)).dropna(subset="log_rate")
     examples = materialize(with_holdout(examples, "sample_id"), "examples")
-    model = GrowthSurrogate.fit(examples.where(~F.col("held_out")), scratch_path(spark, "growth-surrogate"))
-    predictions = model.predict(examples)
-    log.info("held-out error of the log rate: %s", root_mean_squared_error(predictions.where("held_out")))
+    model_path = scratch_path(spark, "growth-surrogate")
+    predictions = GrowthSurrogate.fit(examples.where(~F.col("held_out")), model_path).predict(examples)
+    report_quality(spark, model_path, log_rate_error=root_mean_squared_error(predictions.where("held_out")))
     return predictions.select("sample_id", "taxon", "tradeoff", "held_out", "log_rate", "predicted")

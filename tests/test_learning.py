@@ -73,9 +73,9 @@ def test_the_surrogate_uses_no_rate_of_the_samples_it_predicts(spark, tmp_path):
 def test_a_stored_failure_model_ranks_large_communities_first(spark, tmp_path):
     rng = random.Random(16)
     runs = frame(spark, RUNS, [(n, None, rng.choice(["a", None]), rng.random() < n / 400) for n in range(400)])
-    FailureModel.fit(runs, str(tmp_path / "model.json"))
+    FailureModel.fit(runs, str(tmp_path))
 
-    model = FailureModel.load(spark, str(tmp_path / "model.json"))
+    model = FailureModel.load(spark, str(tmp_path))
 
     assert area_under_roc(model.predict(runs)) > 0.75
     assert 0 < model.predict(frame(spark, RUNS, [(None, -1, "unseen", False)])).first().risk < 1
@@ -84,7 +84,7 @@ def test_a_stored_failure_model_ranks_large_communities_first(spark, tmp_path):
 @pytest.mark.parametrize("failed", [False, True])
 def test_a_failure_model_copes_with_a_single_outcome(spark, tmp_path, failed):
     runs = frame(spark, RUNS, [(10, 5, "a", failed), (20, 9, "a", failed)])
-    predictions = FailureModel.fit(runs, str(tmp_path / "model.json")).predict(runs)
+    predictions = FailureModel.fit(runs, str(tmp_path)).predict(runs)
     assert tuples(predictions.select("risk")) == [(float(failed),)] * 2
     assert area_under_roc(predictions) is None
 
