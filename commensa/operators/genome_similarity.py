@@ -1,9 +1,12 @@
 """Near-identical genomes, found by locality-sensitive hashing.
 
-A genome is reduced to a 2 KB sketch where its file is read, so no bases are shuffled. Equal genomes are collapsed
-before the search and listed again only in the result.
+A genome is reduced to a 2 KB sketch where its file is read, so no bases are shuffled. Genomes with equal sketches
+are one *kind*: kinds are searched, and their genomes are listed again only in the result.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,31 +19,21 @@ GENOME_WORD_LENGTH = 21
 # Nearly four standard errors of the estimate below 0.6, and over five above 0.4.
 MIN_SIMILARITY = 0.52
 
+_BANDS_LOOKED_BACK = 4
+
 
 def similar_pairs(
     genomes: DataFrame, min_similarity: float = MIN_SIMILARITY, word_length: int = GENOME_WORD_LENGTH
 ) -> DataFrame:
     """``(genome_a, genome_b, similarity)`` for ``whole_genomes`` whose words' Jaccard index is estimated that high."""
-    sketched = materialize(
-        genomes.select("genome_id", sketch_genome("bases", word_length).alias("made")).select(
-            "genome_id", "made.*", F.xxhash64("made").alias("kind")
-        ),
-        "sketches",
-    ).where(F.size("bands") > 0)
-    kinds = sketched.drop("genome_id").dropDuplicates(["kind"])
-
-    bands = kinds.select(F.explode("bands").alias("band"), "kind")
-    candidates = (
-        fan_out_join(bands.toDF("band", "kind_a"), bands.toDF("band", "kind_b"), "band")
-        .where(F.col("kind_a") <= F.col("kind_b"))
-        .select("kind_a", "kind_b")
-        .distinct()
-        .repartition(task_count(genomes.sparkSession), "kind_b", "kind_a")
-    )
+    sketched = genomes.select("genome_id", sketch_genome("bases", word_length).alias("made"))
+    sketched = materialize(sketched.select("genome_id", "made.*", F.xxhash64("made").alias("kind")), "sketches")
+    kinds = materialize(sketched.where(F.size("bands") > 0).drop("genome_id").distinct(), "kinds")
+
+    pairs = _candidates(kinds).repartition(task_count(genomes.sparkSession), "kind_b", "kind_a")
     for side in ("a", "b"):
-        sketches = kinds.select("kind", "sketch").toDF(f"kind_{side}", f"sketch_{side}")
-        candidates = lookup(candidates, sketches, f"kind_{side}")
-    pairs = candidates.select("kind_a", "kind_b", sketch_similarity("sketch_a", "sketch_b").alias("similarity"))
+        pairs = lookup(pairs, kinds.select("kind", "sketch").toDF(f"kind_{side}", f"sketch_{side}"), f"kind_{side}")
+    pairs = pairs.select("kind_a", "kind_b", sketch_similarity("sketch_a", "sketch_b").alias("similarity"))
     pairs = pairs.where(F.col("similarity") >= min_similarity)
 
     for side in ("a", "b"):
@@ -48,3 +41,17 @@ def similar_pairs(
     return pairs.where((F.col("kind_a") != F.col("kind_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("genome_a"), F.greatest("a", "b").alias("genome_b"), "similarity"
     )
+
+
+def _candidates(kinds: DataFrame) -> DataFrame:
+    """The distinct ``(kind_a, kind_b)`` that share a band, each kind with itself included.
+
+    Near copies share nearly all bands, so a pair leaves the join only where it shares none of the few before.
+    """
+    steps_back = range(1, _BANDS_LOOKED_BACK + 1)
+    earlier = [F.get("bands", F.col("place") - back).alias(f"back{back}") for back in steps_back]
+    bands = kinds.select("*", F.posexplode("bands").alias("place", "band")).select("band", "kind", *earlier)
+    a, b = (bands.toDF("band", *(f"{name}_{side}" for name in bands.columns[1:])) for side in ("a", "b"))
+    differ = (F.coalesce(F.col(f"back{back}_a") != F.col(f"back{back}_b"), F.lit(True)) for back in steps_back)
+    met_anew = reduce(and_, differ, F.col("kind_a") <= F.col("kind_b"))
+    return fan_out_join(a, b, "band").where(met_anew).select("kind_a", "kind_b").distinct()

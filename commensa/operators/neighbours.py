@@ -32,6 +32,7 @@ def nearest_neighbours(
     """``(sample_id, position, neighbour_id, overlap)`` from ``taxon_shares``.
 
     The overlap sums the smaller share over the common taxa and is exact; the choice of neighbours is approximate.
+    A sample travels as one row with an entry per taxon, however many rows it had before they were summed.
     """
     entry = F.struct(F.xxhash64("taxon").alias("taxon"), "share")
     profiles = materialize(shares.groupBy("sample_id").agg(F.collect_list(entry).alias("entries")), "profiles")

@@ -10,7 +10,6 @@ from commensa.operators.counts import CONTROL_SAMPLES, has_reads, reads_by, tota
 from commensa.operators.hits import winning_hits
 from commensa.scaling.joins import lookup_with_nulls, with_share
 from commensa.schemas import COUNTS, DATE, DELIVERED_COUNTS, DOUBLE, LONG, STRING, layout
-from commensa.scratch import materialize
 from commensa.sources.commits import CommitFolder, KeyedTable
 from commensa.sources.paths import join_path
 from commensa.sources.tables import save_table
@@ -24,13 +23,20 @@ _DAYS = layout(day=DATE, n_rows=LONG, n_samples=LONG, n_batches=LONG, reads=LONG
 
 
 class SampleAbundanceStream(FileStream):
-    """Reads and shares per sample and genome. Later reads of a sample correct all its shares, however late."""
+    """Reads and shares per sample and genome. Later reads of a sample correct all its shares, however late.
+
+    The best ``hits`` are stored at the first start, so that all reads of an ASV go to the same genome.
+    """
 
     schema = COUNTS
 
     def __init__(self, spark: SparkSession, folder: str, hits: DataFrame):
         super().__init__(spark, folder)
-        self._best = materialize(winning_hits(hits), "best-hits")
+        labels, best = CommitFolder(spark, join_path(folder, "labels")), winning_hits(hits)
+        if not labels.commits():
+            with labels.commit() as commit:
+                best.write.parquet(join_path(commit, "best_hits"))
+        self._best = labels.read("best_hits", best.schema)
         self._table = KeyedTable(spark, join_path(folder, "abundances"), _ABUNDANCES, "sample_id")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
