@@ -72,7 +72,7 @@ class GenusClassifier:
         return cls(spark.read.parquet(join_path(path, "words")), **settings)
 
     def predict(self, sequences: DataFrame) -> DataFrame:
-        """``(asv, genus, confidence)`` for each distinct record that is long enough to judge."""
+        """``(asv, genus, confidence)`` for each distinct record that is long enough to classify."""
         long_enough = sequences.where(F.length("sequence") >= MIN_SEQUENCE_LENGTH)
         words = sequence_words(distinct_sequences(long_enough), "bases", _WORD_LENGTH, "sequence_key")
         polls = (

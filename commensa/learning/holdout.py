@@ -1,4 +1,4 @@
-"""The split into rows to learn from and rows to judge by."""
+"""The split into rows to learn from and rows to measure quality on."""
 
 import json
 import logging

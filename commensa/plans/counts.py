@@ -31,13 +31,13 @@ def melt_count_matrices(spark: SparkSession, matrices: str, out_path: str) -> Da
 def screen_counts(counts: DataFrame, sequences: DataFrame, out_dir: str) -> DataFrame:
     """Set aside the samples whose abundances would be undefined, and return the ``sample_checks``.
 
-    One pass writes every row with its sample's ``status``, under ``verdict=accepted`` or ``verdict=quarantined``.
+    One pass writes every row with its sample's ``status``, under ``screening=accepted`` or ``screening=quarantined``.
     """
     require_new(require_counts(counts).sparkSession, out_dir)
     checks = materialize(sample_checks(counts, sequences), "checks")
-    verdict = F.when(F.col("status") == "ok", "accepted").otherwise("quarantined")
-    judged = lookup(counts, checks.select("sample_id", "status", verdict.alias("verdict")), "sample_id")
-    judged.write.partitionBy("verdict").parquet(out_dir)
+    screening = F.when(F.col("status") == "ok", "accepted").otherwise("quarantined")
+    screened = lookup(counts, checks.select("sample_id", "status", screening.alias("screening")), "sample_id")
+    screened.write.partitionBy("screening").parquet(out_dir)
     return checks
 
 

@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for seed in itertools.count():
         parents = materialize(_choose_parents(edges, seed), "parents")
         passes.append(parents)
-        edges = materialize(_contract(edges, parents), "edges")
+        edges = materialize(_join_parents(edges, parents), "edges")
         if edges.count() <= edges_per_task:
             break
 
@@ -65,7 +65,7 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _join_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         edges = lookup(edges, parents.toDF(end, f"{end}_parent"), end)
     return (

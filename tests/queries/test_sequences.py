@@ -11,6 +11,13 @@ from tests.support.cohort import is_held_out
 from tests.support.compare import assert_same_rows, grouped, tuples
 
 
+def test_genome_funnel(spark, cohort):
+    files = cohort.genome_files.values()
+    n_gzip = sum(content.startswith(b"\x1f\x8b") for content in files)
+    expected = len(files), sum(map(bool, files)), n_gzip, len(cohort.genome_texts)
+    assert tuples(sequences.genome_funnel(spark, cohort.path)) == [expected]
+
+
 def test_locate_marker_regions(spark, cohort):
     expected = []
     for contig in cohort.contigs:
@@ -129,8 +136,8 @@ def test_classify_asv_genus(spark, cohort):
             by_hit[asv] = labels[best.accession]
 
     rows = tuples(sequences.classify_asv_genus(spark, cohort.path))
-    judged = [(asv, by_hit.get(asv)) for asv, sequence in cohort.asvs.items() if len(sequence or "") >= 50]
-    assert_same_rows([(asv, hit_genus) for asv, _, _, hit_genus in rows], judged)
+    expected = [(asv, by_hit.get(asv)) for asv, sequence in cohort.asvs.items() if len(sequence or "") >= 50]
+    assert_same_rows([(asv, hit_genus) for asv, _, _, hit_genus in rows], expected)
     assert all(genus in (trained or {None}) and 0 <= confidence <= 1 for _, genus, confidence, _ in rows)
     agreed = [genus == hit_genus for _, genus, _, hit_genus in rows if hit_genus is not None]
     if len(agreed) >= 200:

@@ -9,7 +9,7 @@ from commensa.cli import main
 from commensa.sources.results import read_results
 from tests.support import dna
 from tests.support.compare import assert_same_rows, written_rows
-from tests.support.made_up import zip_bytes
+from tests.support.made_up import write_cohort, zip_bytes
 
 
 @pytest.fixture
@@ -72,6 +72,35 @@ def test_regions_are_found_in_a_whole_chromosome(spark, tmp_path, run):
     assert written_rows(tmp_path / "by_primers", *columns) == [in_new]
 
 
+def test_outside_hits_and_results_come_in_through_the_command_line(spark, tmp_path, run):
+    members = dict.fromkeys(["growth_rates.csv", "exchanges.csv", "annotations.csv"], "sample_id\n001\n")
+    (tmp_path / "work").mkdir()
+    (tmp_path / "work/001.zip").write_bytes(zip_bytes(members))
+    (tmp_path / "work/001.csv").write_text("sample_id,solver\n001,exact\n")
+    (tmp_path / "counts.csv").write_text("asv,sample_id,count\nx,001,3\ny,001,1\nx,002,0\n")
+    (tmp_path / "asvs.fa").write_text(">x\nACGT\n")
+    (tmp_path / "hits.tsv").write_text("x\tN/A\tG1\tG1 1 16S_rRNA\t4\t4\t4\t100\t8.4\t0.1\t4\n")
+
+    run("screen-counts --counts ./counts.csv --asv-fasta ./asvs.fa --out ./screened")
+    run("annotate-hits --batch-id b1 --counts ./counts.csv --hits ./hits.tsv --out ./annotated")
+    run("merge-results --archives ./work --samples ./counts.csv --ignore-samples 002 --out ./strict")
+    run("merge-partial --archives ./work --out ./partial")
+    run("merge-manifests --manifests ./work --out ./manifest")
+
+    assert spark.read.parquet(str(tmp_path / "screened/screening=accepted")).count() == 2
+    (abundances,) = tmp_path.glob("annotated/b1/tables/*/abundances")
+    assert written_rows(abundances, "genome_id", "abundance") == [("G1", "0.75"), ("NA", "0.25"), ("G1", "NA")]
+    assert [read_results(spark, tmp_path / name).exchanges.count() for name in ("strict", "partial", "work")] == [1] * 3
+    assert written_rows(tmp_path / "manifest", "sample_id", "solver") == [("001", "exact")]
+
+
+def test_a_query_runs_by_name(spark, tmp_path, run):
+    write_cohort(tmp_path, seed=1)
+    run("query --name sequences.genome_funnel --data ./ --out ./funnel")
+    funnel = written_rows(tmp_path / "funnel", "n_found", "n_non_empty", "n_valid", "n_intact")
+    assert funnel == [("20", "19", "17", "15")]
+
+
 def test_an_unknown_command_is_refused():
     with pytest.raises(SystemExit):
         main(["shrink"])

@@ -126,8 +126,8 @@ def test_counts_are_screened_and_asvs_without_a_sequence_reported(spark, tmp_pat
     counts.screen_counts(reads, sequences, str(tmp_path / "screened"))
     counts.export_asv_fasta(reads, sequences, str(tmp_path / "asvs"))
 
-    quarantined = spark.read.parquet(str(tmp_path / "screened/verdict=quarantined")).select("sample_id", "status")
-    assert tuples(spark.read.parquet(str(tmp_path / "screened/verdict=accepted"))) == [("good", "x", 1, "ok")]
+    quarantined = spark.read.parquet(str(tmp_path / "screened/screening=quarantined")).select("sample_id", "status")
+    assert tuples(spark.read.parquet(str(tmp_path / "screened/screening=accepted"))) == [("good", "x", 1, "ok")]
     assert_same_rows(quarantined, [("bad", "bad_count"), ("bad", "bad_count"), ("zero", "no_reads")])
     assert written_rows(tmp_path / "asvs/without_sequence", "seq_id") == [("y",)]
 
