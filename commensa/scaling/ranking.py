@@ -1,4 +1,4 @@
-"""Row numbers and exact quantiles for groups of any size.
+"""Row numbers, running totals and exact quantiles for groups of any size.
 
 A window sorts a whole group in one task, and ``percentile`` holds it in one buffer. Here the table is sorted by
 range instead, so a large group spans many tasks, and each slice learns how many rows came before it.
@@ -23,6 +23,26 @@ def number_rows(df: DataFrame, keys: Keys, order: Sequence[Column | str], name:
     return _numbered(df, key_list(keys), order, name).drop(_GROUP_SIZE)
 
 
+def running_totals(df: DataFrame, keys: Keys, order: Sequence[Column | str], **values: Column | str) -> DataFrame:
+    """Add, under the names of ``values``, their sums over each group up to and including the row, by ``order``."""
+    in_order, keys = _sorted_slices(df, key_list(keys), order)
+    slice_key = [*keys, "_slice"]
+    earlier = Window.partitionBy(keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(slice_key).orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    before = {name: f"_{name}_before" for name in values}
+    slices = (
+        in_order.groupBy(slice_key)
+        .agg(*(F.sum(value).alias(before[name]) for name, value in values.items()))
+        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in before.values()})
+    )
+    in_slice = in_order.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+    return (
+        lookup_with_nulls(in_slice, slices, slice_key)
+        .withColumns({name: F.col(name) + F.col(before[name]) for name in values})
+        .drop("_whole_table", "_slice", "_serial", *before.values())
+    )
+
+
 def rank_values(df: DataFrame, keys: Keys, value: str) -> DataFrame:
     """Prepare non-null values for ``quantile`` and ``lower_median``; group the result by the same keys."""
     return _numbered(df, key_list(keys), [value], _PLACE)
@@ -44,7 +64,8 @@ def _value_at(value: str, place: Column) -> Column:
     return F.max(F.when(F.col(_PLACE) == place, F.col(value)))
 
 
-def _numbered(df: DataFrame, keys: list[str], order: Sequence[Column | str], name: str) -> DataFrame:
+def _sorted_slices(df: DataFrame, keys: list[str], order: Sequence[Column | str]) -> tuple[DataFrame, list[str]]:
+    """``df`` stored in order, with the ``_slice`` and ``_serial`` of each row, and the keys of its groups."""
     if not keys:
         df, keys = df.withColumn("_whole_table", F.lit(True)), ["_whole_table"]
     # The partition that a row came from parts equal rows, and unlike a random number it is the same on a retry.
@@ -56,8 +77,12 @@ def _numbered(df: DataFrame, keys: list[str], order: Sequence[Column | str], nam
         .withColumn("_serial", F.monotonically_increasing_id())
         .drop("_origin"),
         "sorted",
-    ).withColumn("_slice", F.shiftright("_serial", _ROW_BITS))
+    )
+    return in_order.withColumn("_slice", F.shiftright("_serial", _ROW_BITS)), keys
 
+
+def _numbered(df: DataFrame, keys: list[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    in_order, keys = _sorted_slices(df, keys, order)
     # This window sees one row per task that holds a part of the group.
     group = Window.partitionBy(keys)
     rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
