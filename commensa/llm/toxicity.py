@@ -39,9 +39,10 @@ IDENTITY_TERMS = (
 _PREFIX_BYTES = (4, 5, 6, 7)
 # A passage is two consecutive blocks, so neighbouring passages overlap by half.
 _BLOCK_WORDS = 128
-# A feature is worth a weight if toxic texts hold it this many times as often as others, with such a z-score.
+# A feature is worth a weight if toxic texts hold it this many times as often as others, with a z-score that
+# chance does not give even among a million features.
 _MIN_LIFT = 2.0
-_MIN_Z_SCORE = 3.5
+_MIN_Z_SCORE = 5.0
 _STEPS = 600
 _STEP_SIZE = 0.2
 
@@ -58,7 +59,7 @@ class Training:
     max_passages: int = 4
     max_pairs: int = 20_000
     counterfactual_weight: float = 1.0
-    sparsity_weight: float = 0.5
+    sparsity_weight: float = 0.25
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
