@@ -52,7 +52,7 @@ class Repair(NamedTuple):
 
 @dataclass(frozen=True)
 class RepairCosts:
-    """The price of each edit. Giving a role to a turn that has no known one is free."""
+    """The price of each edit. Every turn that changes its role pays ``relabel``, unless it had no known one."""
 
     merge: int = 3
     insert: int = 4
