@@ -30,7 +30,7 @@ def similar_pairs(
     sketched = materialize(sketched.select("genome_id", "made.*", F.xxhash64("made").alias("kind")), "sketches")
     kinds = materialize(sketched.where(F.size("bands") > 0).drop("genome_id").distinct(), "kinds")
 
-    pairs = _candidates(kinds).repartition(task_count(genomes.sparkSession), "kind_b", "kind_a")
+    pairs = _candidates(kinds).repartition(task_count(genomes), "kind_b", "kind_a")
     for side in ("a", "b"):
         pairs = lookup(pairs, kinds.select("kind", "sketch").toDF(f"kind_{side}", f"sketch_{side}"), f"kind_{side}")
     pairs = pairs.select("kind_a", "kind_b", sketch_similarity("sketch_a", "sketch_b").alias("similarity"))

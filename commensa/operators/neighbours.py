@@ -36,7 +36,7 @@ def nearest_neighbours(
     """
     entry = F.struct(F.xxhash64("taxon").alias("taxon"), "share")
     profiles = materialize(shares.groupBy("sample_id").agg(F.collect_list(entry).alias("entries")), "profiles")
-    n_tasks = max(1, min(task_count(shares.sparkSession), profiles.count() * n_sortings // (2 * block_size)))
+    n_tasks = max(1, min(task_count(shares), profiles.count() * n_sortings // (2 * block_size)))
 
     def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = ()

@@ -44,7 +44,7 @@ def rarefy(
         .agg(F.sort_array(F.collect_list(F.struct("shard", "reads"))).alias("shards"))
     )
     shards = (
-        sharded.repartition(task_count(counts.sparkSession), "sample_id", "shard")
+        sharded.repartition(task_count(counts), "sample_id", "shard")
         .groupBy("sample_id", "shard")
         .agg(F.sort_array(F.collect_list(F.struct("asv", "reads"))).alias("asvs"))
     )

@@ -19,12 +19,13 @@ from commensa.operators.taxonomy import genome_names
 from commensa.scaling.joins import lookup, matching, not_matching, with_share
 from commensa.scaling.tasks import hash_slot, task_count
 from commensa.schemas import DOUBLE, LONG, STRING, layout
-from commensa.scratch import materialize
+from commensa.scratch import IterationState, materialize
 
 N_PASSES = 20
 MIN_READS = 0.001
 CLAIMS_PER_TASK = 1_000_000
 
+_GROUPS_PER_TASK = 4
 _TOTALS = layout(sample_id=STRING, species=STRING, reads=DOUBLE, abundance=DOUBLE, unique_reads=LONG)
 
 
@@ -46,7 +47,7 @@ def reassign_reads(
 
     sizes = claims.groupBy("sample_id").count()
     n_claims, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
-    n_groups = max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_claims / claims_per_task))
+    n_groups = max(_GROUPS_PER_TASK * spark.sparkContext.defaultParallelism, math.ceil(n_claims / claims_per_task))
     if largest <= claims_per_task:
         totals = _solve_in_tasks(claims, n_passes, n_groups)
     else:
@@ -76,16 +77,19 @@ def _solve_in_tasks(claims: DataFrame, n_passes: int, n_groups: int) -> DataFram
         return owners.assign(reads=total, abundance=abundance, unique_reads=unique_reads)
 
     grouped = claims.withColumn("group", hash_slot(n_groups, "sample_id"))
-    return grouped.repartition(task_count(claims.sparkSession), "group").groupBy("group").applyInPandas(solve, _TOTALS)
+    n_tasks = max(task_count(claims), n_groups // _GROUPS_PER_TASK)
+    return grouped.repartition(n_tasks, "group").groupBy("group").applyInPandas(solve, _TOTALS)
 
 
 def _solve_by_joins(claims: DataFrame, n_passes: int) -> DataFrame:
+    state = IterationState("totals")
+
     def sum_up(shared: DataFrame) -> DataFrame:
         totals = shared.groupBy("sample_id", "species").agg(
             F.sum(F.col("reads") * F.col("part")).alias("total"),
             sum_where(F.col("n_species") == 1, "reads").alias("unique_reads"),
         )
-        return materialize(totals, "totals")
+        return state.advance(totals)
 
     totals = sum_up(claims.withColumn("part", 1 / F.col("n_species")))
     for _ in range(n_passes):

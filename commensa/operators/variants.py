@@ -18,12 +18,11 @@ from commensa.functions.dna import plain_bases
 from commensa.scaling.graphs import connected_components, local_components
 from commensa.scaling.joins import fan_out_join, lookup, with_group_values
 from commensa.scaling.tasks import flat_map_records, hash_slot, task_count, widen
-from commensa.schemas import INT, STRING, layout
+from commensa.schemas import STRING, layout
 from commensa.scratch import materialize
 
 BLOCK_SIZE = 512
 
-_PARTS = layout(node=STRING, length=INT, part_no=INT, part=STRING)
 _LINKS = layout(src=STRING, dst=STRING)
 
 
@@ -58,15 +57,16 @@ def _variants(records: DataFrame, percent_apart: int) -> DataFrame:
 
 def _shared_parts(variants: DataFrame, percent_apart: int) -> DataFrame:
     """``(bucket, node, size)`` for the buckets that hold more than one variant."""
-
-    def parts(node: str, bases: str) -> Iterator[tuple]:
-        n_parts = len(bases) * percent_apart // 100 + 1
-        for part_no in range(n_parts):
-            if "N" not in (part := bases[part_no::n_parts]):
-                yield node, len(bases), part_no, part
-
+    n_parts = F.floor(F.col("length") * percent_apart / 100).cast("int") + 1
+    every_nth = F.format_string("(.).{0,%d}", n_parts - 1)
+    cut = (
+        widen(variants.select("node", "bases"))
+        .withColumn("length", F.length("bases"))
+        .withColumn("part_no", F.explode(F.sequence(F.lit(1), n_parts)))
+        .withColumn("part", F.regexp_replace(F.substr("bases", "part_no"), every_nth, F.lit("$1")))
+        .where(~F.col("bases").contains("N") | ~F.col("part").contains("N"))
+    )
     bucket = F.struct(F.xxhash64("part_no", "part").alias("part"), "length")
-    cut = flat_map_records(widen(variants.select("node", "bases")), parts, _PARTS)
     members = materialize(cut.select(bucket.alias("bucket"), "node"), "parts")
     return with_group_values(members, "bucket", size=F.count("*")).where(F.col("size") > 1)
 
@@ -76,7 +76,7 @@ def _blocks(members: DataFrame, variants: DataFrame, group: list[str], label: st
     block = hash_slot(F.ceil(F.col("size") / block_size), "bucket", "node")
     return (
         lookup(members.withColumn("block", block), variants, "node")
-        .repartition(task_count(members.sparkSession), *group, "block")
+        .repartition(task_count(members), *group, "block")
         .groupBy(*group, "block")
         .agg(F.collect_list(F.struct(F.col(label).alias("labels"), "bases")).alias("members"))
         .select(*group, "block", "members.labels", "members.bases")
@@ -116,7 +116,7 @@ def _links_between_blocks(unsettled: DataFrame, variants: DataFrame, percent_apa
     meetings = (
         fan_out_join(outsiders, others.select("bucket", "other_id", "other_outside"), "bucket")
         .where(~F.col("other_outside") | (F.col("other_id") >= F.col("id")))
-        .repartition(task_count(blocks.sparkSession), "id", "other_id")
+        .repartition(task_count(blocks), "id", "other_id")
     )
     meetings = lookup(meetings, blocks.select("id", "labels", "bases"), "id")
     meetings = lookup(meetings, others.select("other_id", "other_labels", "other_bases"), "other_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from commensa.functions.numbers import sum_where
 from commensa.scaling.joins import flag_matching, lookup, with_group_values, with_share
 from commensa.schemas import DOUBLE, layout
-from commensa.scratch import materialize
+from commensa.scratch import IterationState, materialize
 
 EDGES_PER_TASK = 2_000_000
 
@@ -131,6 +131,7 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, relative_error: float)
     small_change, max_steps = _convergence(n_nodes, damping, relative_error)
 
     scores, passed = nodes.withColumn("score", F.lit(1 / n_nodes)), n_passing / n_nodes
+    state = IterationState("scores")
     for _ in range(max_steps):
         received = (
             lookup(edges, scores.select(F.col("node").alias("src"), "score"), "src")
@@ -141,7 +142,7 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, relative_error: float)
         stepped = lookup(scores, received, "node").select(
             "node", "passes", score.alias("score"), F.abs(score - F.col("score")).alias("change")
         )
-        scores = materialize(stepped, "scores")
+        scores = state.advance(stepped)
         change, passed = scores.agg(F.sum("change"), sum_where("passes", "score")).first()
         if change <= small_change:
             break

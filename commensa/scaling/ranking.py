@@ -4,26 +4,33 @@ A window sorts a whole group in one task, and ``percentile`` holds it in one buf
 range instead, so a large group spans many tasks, and each slice learns how many rows came before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commensa.scaling.joins import Keys, key_list, lookup_with_nulls
 from commensa.scratch import materialize
 
+Export = Callable[[DataFrame], None]
+Order = Sequence[Column | str]
+
 _GROUP_SIZE = "_group_size"
 _PLACE = "_place"
 # ``monotonically_increasing_id`` keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
 
 
-def number_rows(df: DataFrame, keys: Keys, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add ``name``, counting the rows of each group from 1 by ``order``. Without keys the table is one group."""
-    return _numbered(df, key_list(keys), order, name).drop(_GROUP_SIZE)
+def number_rows(df: DataFrame, keys: Keys, order: Order, name: str, export: Export | None = None) -> DataFrame:
+    """Add ``name``, counting the rows of each group from 1 by ``order``. Without keys the table is one group.
+
+    ``export`` is called with ``df`` sorted across its partitions, so that writing it in order needs no second sort.
+    """
+    return _numbered(df, key_list(keys), order, name, export).drop(_GROUP_SIZE)
 
 
-def running_totals(df: DataFrame, keys: Keys, order: Sequence[Column | str], **values: Column | str) -> DataFrame:
+def running_totals(df: DataFrame, keys: Keys, order: Order, **values: Column | str) -> DataFrame:
     """Add, under the names of ``values``, their sums over each group up to and including the row, by ``order``."""
     in_order, keys = _sorted_slices(df, key_list(keys), order)
     slice_key = [*keys, "_slice"]
@@ -64,25 +71,29 @@ def _value_at(value: str, place: Column) -> Column:
     return F.max(F.when(F.col(_PLACE) == place, F.col(value)))
 
 
-def _sorted_slices(df: DataFrame, keys: list[str], order: Sequence[Column | str]) -> tuple[DataFrame, list[str]]:
+def _sorted_slices(
+    df: DataFrame, keys: list[str], order: Order, export: Export | None = None
+) -> tuple[DataFrame, list[str]]:
     """``df`` stored in order, with the ``_slice`` and ``_serial`` of each row, and the keys of its groups."""
     if not keys:
         df, keys = df.withColumn("_whole_table", F.lit(True)), ["_whole_table"]
     # The partition that a row came from parts equal rows, and unlike a random number it is the same on a retry.
-    sort_key = [*keys, *order, "_origin"]
-    in_order = materialize(
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*sort_key)
-        .sortWithinPartitions(*sort_key)
-        .withColumn("_serial", F.monotonically_increasing_id())
-        .drop("_origin"),
-        "sorted",
-    )
+    df, sort_key = df.withColumn("_origin", F.spark_partition_id()), [*keys, *order, "_origin"]
+    if export:
+        # Spark shares a sort between two writes only if it can tell that its input is the same for both.
+        df = materialize(df, "unsorted")
+    ranges = df.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key).drop("_origin")
+    try:
+        if export:
+            export(ranges.persist(StorageLevel.DISK_ONLY).drop("_whole_table"))
+        in_order = materialize(ranges.withColumn("_serial", F.monotonically_increasing_id()), "sorted")
+    finally:
+        ranges.unpersist()
     return in_order.withColumn("_slice", F.shiftright("_serial", _ROW_BITS)), keys
 
 
-def _numbered(df: DataFrame, keys: list[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    in_order, keys = _sorted_slices(df, keys, order)
+def _numbered(df: DataFrame, keys: list[str], order: Order, name: str, export: Export | None = None) -> DataFrame:
+    in_order, keys = _sorted_slices(df, keys, order, export)
     # This window sees one row per task that holds a part of the group.
     group = Window.partitionBy(keys)
     rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")

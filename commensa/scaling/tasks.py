@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from itertools import batched
 from typing import Any
 
@@ -12,15 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_UNKNOWN_SIZE = 2**62
+
 
 class TooManyRowsError(ValueError):
     """A table that was meant to be small is not."""
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that costs much per byte, which adaptive execution would pack too tightly."""
+def task_count(df: DataFrame, bytes_per_task: int | None = None) -> int:
+    """Partitions for a stage over ``df`` that costs much per byte, which adaptive execution would pack too tightly.
+
+    There are enough for all cores, and one more for every ``bytes_per_task`` of the files that ``df`` reads, by
+    default a quarter of Spark's advisory partition size.
+    """
+    spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    if bytes_per_task is None:
+        as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+        bytes_per_task = max(1, as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) // 4)
+    floor = max(cores, min(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return floor + _input_bytes(df) // bytes_per_task
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the tables behind ``df``, as far as Spark knows it."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
 def widen(scan: DataFrame) -> DataFrame:
@@ -42,6 +61,12 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def content_digest(df: DataFrame) -> str:
+    """A short text that changes with the rows of ``df``, but not with their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    return "-".join(map(str, df.agg(F.count("*"), F.sum(row_hash)).first()))
+
+
 def records(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of ``batch`` as tuples, with arrays as NumPy arrays."""
     return zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
@@ -68,5 +93,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

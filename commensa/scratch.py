@@ -5,14 +5,20 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commensa.sources.paths import resolve
 from commensa.sources.tables import save_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path under the shared folder; ``name`` only makes it recognisable."""
@@ -25,7 +31,54 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     This cuts lineage like a checkpoint. It also lets readers prune columns and gives the planner the
     table's real size, so that a broadcast rests on a measurement.
     """
-    return save_table(df, scratch_path(df.sparkSession, name))
+    return save_table(df, _new_table_path(df.sparkSession, name))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``materialize(build())``, after which the tables that ``build`` made on the way are removed."""
+    path = _new_table_path(spark, name)
+    with scratch_scope(spark):
+        return save_table(build(), path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes within the block when it ends. Nothing may read them later."""
+    token = _made_in_scope.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            _remove_own_table(spark, path)
+
+
+class IterationState:
+    """The state of an iteration as a stored table, of which only the newest version is kept."""
+
+    def __init__(self, name: str):
+        self._name, self._path = name, None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, which may read the previous version, and then remove that one."""
+        previous, self._path = self._path, _new_table_path(df.sparkSession, self._name)
+        stored = save_table(df, self._path)
+        if previous:
+            _remove_own_table(df.sparkSession, previous)
+        return stored
+
+
+def _new_table_path(spark: SparkSession, name: str) -> str:
+    path = scratch_path(spark, name)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
+def _remove_own_table(spark: SparkSession, path: str) -> None:
+    """Only for the paths that ``_new_table_path`` made up in this process."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.delete(hadoop_path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

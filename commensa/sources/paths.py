@@ -19,14 +19,14 @@ def literal_path(path: str) -> str:
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, percent-encoded URI on the file system that Spark would use for it."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     uri = file_system.makeQualified(hadoop_path).toUri()
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
@@ -38,14 +38,14 @@ def require_new(spark: SparkSession, path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str, known: Sequence[str] = ()) -> list[str]:
     """The sorted names in a folder that only grows. They are not fetched again if there are just the ``known``."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
     return list(known) if len(entries) == len(known) else sorted(entry.getPath().getName() for entry in entries)
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     stream = file_system.create(hadoop_path, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -55,7 +55,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -63,6 +63,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple:
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of ``path``, and the path as its object."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
