@@ -8,37 +8,48 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from commensa.functions.text import parse_field
-from commensa.scaling.tasks import collect_bounded, flat_map_records
+from commensa.scaling.joins import flag_matching, lookup_with_nulls
+from commensa.scaling.tasks import TooManyRowsError, collect_bounded, flat_map_records
 from commensa.schemas import INT, STRING, STRINGS, layout
+from commensa.scratch import materialize
 
 BLOCKS = layout(
     path=STRING, stem=STRING, status=STRING, member=STRING, block_no=INT, header=STRINGS, lines=ArrayType(STRINGS)
 )
+# No table with more columns than this could be planned, let alone used.
 MAX_COLUMNS = 10_000
+# Damage to an archive surfaces as any of these, depending on the byte that it hit.
+ZIP_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, ArithmeticError, LookupError)
 
 _FIELDS_PER_BLOCK = 20_000
 _BLOCKS_PER_BATCH = 256
 _UNPACK_BYTES = 1 << 20
 
 
+class NamedBlocks(NamedTuple):
+    """Blocks, and the named columns that any of their files has, by member; loose files have the member ``None``."""
+
+    blocks: DataFrame
+    names: dict[str | None, list[str]]
+
+
 def unpack_csv_files(files: DataFrame) -> DataFrame:
-    """The blocks of loose CSV files. ``status`` is ``empty`` for a file without a header, else ``ok``."""
+    """The blocks of loose CSV files. ``status`` is ``empty`` for a file without a byte, else ``ok``."""
 
     def unpack(path: str, stem: str, content: bytes) -> Iterator[tuple]:
-        status = "empty"
+        yield path, stem, "ok" if content else "empty", None, None, None, None
         for block in _blocks(io.BytesIO(content)):
-            status = "ok"
             yield path, stem, None, None, *block
-        yield path, stem, status, None, None, None, None
 
     return flat_map_records(files.select("path", "stem", "content"), unpack, BLOCKS, _BLOCKS_PER_BATCH)
 
@@ -74,28 +85,47 @@ def rejected_files(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("status") != "ok").select("path", F.col("status").alias("reason"))
 
 
-def column_names(blocks: DataFrame) -> dict[str | None, list[str]]:
-    """The named columns that any file has, by member; loose files have the member ``None``."""
-    named = blocks.select("member", F.explode("header").alias("name")).where(F.col("name") != "").distinct()
+def name_columns(blocks: DataFrame, max_columns: int = MAX_COLUMNS) -> NamedBlocks:
+    """Find the columns of stored ``blocks``.
+
+    A wild header, as of a transposed or garbled table, must not stop a merge. So if there are more than ``max_columns``
+    names, those of the narrowest files count, and a file with any other gets the status ``too_many_columns``.
+    """
+    columns = blocks.select("path", "member", F.size("header").alias("width"), F.explode("header").alias("name"))
+    columns = columns.where(F.col("name") != "")
+    try:
+        listed = collect_bounded(columns.select("member", "name").distinct(), max_columns, "different columns")
+    except TooManyRowsError:
+        by_use = columns.groupBy("member", "name").agg(F.min("width").alias("width"), F.count("*").alias("n"))
+        usual = by_use.orderBy("width", F.desc("n"), "member", "name").limit(max_columns)
+        wild = materialize(lookup_with_nulls(columns, usual, ["member", "name"], "left_anti").select("path"), "wild")
+        flagged = flag_matching(blocks, wild, "path", "wild").where(~F.col("wild") | F.col("status").isNotNull())
+        status = F.when(F.col("wild"), "too_many_columns").otherwise(F.col("status"))
+        return name_columns(flagged.withColumn("status", status).drop("wild"), max_columns)
     names: dict[str | None, list[str]] = {}
-    for row in collect_bounded(named, MAX_COLUMNS, "different columns").sort_by("name").to_pylist():
+    for row in listed.sort_by("name").to_pylist():
         names.setdefault(row["member"], []).append(row["name"])
-    return names
+    return NamedBlocks(blocks, names)
 
 
-def bind_lines(blocks: DataFrame, schema: StructType, keep: Sequence[str] = (), extra: Iterable[str] = ()) -> DataFrame:
+def bind_lines(
+    blocks: DataFrame, schema: StructType, keep: Sequence[str] = (), extra: Iterable[str] = (), place: str | None = None
+) -> DataFrame:
     """One typed row per data line, after the block columns ``keep``.
 
     Columns bind by name; absent, missing and unparsable values are null. Names in ``extra`` that ``schema``
-    lacks follow as text.
+    lacks follow as text. ``place`` names a column to add that orders the lines of a file.
     """
+    kept = [*keep, place] if place else list(keep)
     wanted = [(field.name, field.name, field.dataType) for field in schema]
-    wanted += [(name, alias, STRING) for name, alias in extra_aliases(schema, extra, keep).items()]
+    wanted += [(name, alias, STRING) for name, alias in extra_aliases(schema, extra, kept).items()]
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name, _, _ in wanted))
-    lines = blocks.withColumn("_places", places).select(*keep, "_places", F.explode("lines").alias("_line"))
-    fields = lines.select(*keep, *(F.get("_line", F.col("_places")[i]).alias(f"_{i}") for i in range(len(wanted))))
+    lines = blocks.withColumn("_places", places).select("*", F.posexplode("lines").alias("_line_no", "_line"))
+    if place:
+        lines = lines.withColumn(place, F.struct("block_no", "_line_no"))
+    fields = lines.select(*kept, *(F.get("_line", F.col("_places")[i]).alias(f"_{i}") for i in range(len(wanted))))
     return fields.select(
-        *keep, *(parse_field(F.col(f"_{i}"), kind).alias(alias) for i, (_, alias, kind) in enumerate(wanted))
+        *kept, *(parse_field(F.col(f"_{i}"), kind).alias(alias) for i, (_, alias, kind) in enumerate(wanted))
     )
 
 

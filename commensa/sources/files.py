@@ -4,24 +4,26 @@ Genomes, archives and matrices arrive as many small files that cannot be split.
 from a table into which such a folder was packed; the parsers take either.
 
 Spark's ``binaryFile`` source silently leaves out empty files and names that start with ``_`` or ``.``, which here
-are failed downloads and legal sample ids. So folders are listed and fetched with Arrow's file systems. That also
-lets a join on the names decide which files are fetched at all.
+are failed downloads and legal sample ids. So tasks list and fetch folders with Arrow's file systems. The listing is
+a table, which lets a join on the names decide which files are fetched at all.
 """
 
 import math
+import os
 import re
 from collections.abc import Iterator
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commensa.functions.text import without_suffix
-from commensa.scaling.joins import matching
+from commensa.scaling.joins import lookup
 from commensa.scaling.tasks import flat_map_records, widen
-from commensa.schemas import BINARY, STRING, layout
+from commensa.schemas import BINARY, LONG, STRING, layout
+from commensa.scratch import materialize
 from commensa.sources.paths import full_uri, join_path
 
 FILES = layout(path=STRING, stem=STRING, content=BINARY)
@@ -36,34 +38,45 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str, suffix: str = ""):
         uri = full_uri(spark, path)
-        self.file_system, self.base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-        self.path = unquote(uri)
-        entries = [self.file_system.get_file_info(self.base)]
-        if entries[0].is_file:
+        file_system, target = arrow_location(uri)
+        kind = file_system.get_file_info(target).type
+        if kind == fs.FileType.NotFound:
+            raise FileNotFoundError(f"{path} does not exist")
+        self.file_system, self.base, self.path, self._suffix = file_system, target, unquote(uri), suffix
+        if kind == fs.FileType.File:
             self.base, self.path = self.base.rpartition("/")[0], self.path.rpartition("/")[0]
-        else:
-            entries = self.file_system.get_file_info(fs.FileSelector(self.base))
-        self.sizes = {e.base_name: e.size for e in entries if e.is_file and e.base_name.endswith(suffix)}
-        self._spark, self._suffix = spark, suffix
+
+        def list_files(_) -> Iterator[tuple]:
+            sizes = _file_sizes(file_system, target)
+            return ((name.removesuffix(suffix), size) for name, size in sizes if name.endswith(suffix))
+
+        listing = flat_map_records(spark.range(0, 1, 1, 1), list_files, layout(stem=STRING, size=LONG))
+        self._listing = materialize(listing, "listing")
+        totals = self._listing.coalesce(1).agg(F.count("*"), F.sum("size"), F.max("size")).first()
+        self.n_files, self._n_bytes, self.largest = (total or 0 for total in totals)
 
     def stems(self) -> DataFrame:
         """One row per file with its ``stem``; nothing is fetched."""
-        stems = pa.array([name.removesuffix(self._suffix) for name in self.sizes], pa.string())
-        return self._spark.createDataFrame(pa.table({"stem": stems}))
+        return self._listing.select("stem")
+
+    def spread(self, stems: DataFrame | None = None) -> DataFrame:
+        """``stems()``, or a subset, dealt out to as many tasks as opening the files needs."""
+        cost = self._n_bytes + _COST_OF_OPENING * self.n_files
+        n_tasks = max(self._listing.sparkSession.sparkContext.defaultParallelism, math.ceil(cost / _BYTES_PER_TASK))
+        return (self.stems() if stems is None else stems).repartition(n_tasks, "stem")
 
     def read(self, stems: DataFrame | None = None) -> DataFrame:
-        """Fetch the files in tasks: all of them, or a subset of ``stems()``."""
+        """Fetch the files in tasks: all of them, or a subset of ``stems()``, whose other columns come along."""
         file_system, base, path, suffix = self.file_system, self.base, self.path, self._suffix
 
-        def fetch(stem: str) -> Iterator[tuple]:
+        def fetch(stem: str, *others) -> Iterator[tuple]:
             with file_system.open_input_file(join_path(base, stem + suffix)) as file:
-                yield join_path(path, stem + suffix), stem, file.read()
+                yield join_path(path, stem + suffix), stem, file.read(), *others
 
-        cost = sum(self.sizes.values()) + _COST_OF_OPENING * len(self.sizes)
-        n_tasks = max(self._spark.sparkContext.defaultParallelism, math.ceil(cost / _BYTES_PER_TASK))
-        files_per_batch = max(1, _BYTES_PER_BATCH // max([_COST_OF_OPENING, *self.sizes.values()]))
-        wanted = self.stems() if stems is None else stems.select("stem")
-        return flat_map_records(wanted.repartition(n_tasks, "stem"), fetch, FILES, files_per_batch)
+        wanted = self.spread(stems)
+        others = wanted.drop("stem").schema
+        schema, per_batch = StructType([*FILES, *others]), _BYTES_PER_BATCH // max(_COST_OF_OPENING, self.largest)
+        return flat_map_records(wanted.select("stem", *others.names), fetch, schema, max(1, per_batch))
 
 
 class PackedFolder:
@@ -77,8 +90,8 @@ class PackedFolder:
         return self._files.select("stem")
 
     def read(self, stems: DataFrame | None = None) -> DataFrame:
-        """All files, or a subset of ``stems()``."""
-        return widen(self._files) if stems is None else matching(widen(self._files), stems, "stem")
+        """All files, or a subset of ``stems()``, whose other columns come along."""
+        return widen(self._files) if stems is None else lookup(widen(self._files), stems, "stem", "inner")
 
 
 def read_folder(spark: SparkSession, path: str, suffix: str) -> DataFrame:
@@ -94,3 +107,20 @@ def packed_files(table: DataFrame, path_column: str, suffix: str, folder: str =
     return table.where(path.startswith(prefix) & name.endswith(suffix) & ~name.contains("/")).select(
         path.alias("path"), without_suffix(name, suffix).alias("stem"), "content"
     )
+
+
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a ``full_uri``, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def _file_sizes(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, int]]:
+    info = file_system.get_file_info(path)
+    if info.is_file:
+        yield info.base_name, info.size
+    elif isinstance(file_system, fs.LocalFileSystem):
+        # Unlike Arrow's listing, this one streams.
+        with os.scandir(path) as entries:
+            yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
+    else:
+        yield from ((e.base_name, e.size) for e in file_system.get_file_info(fs.FileSelector(path)) if e.is_file)

@@ -1,6 +1,6 @@
 """Growth results: the simulator's per-sample zip archives, and the merged bundle of three tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from commensa import schemas
 from commensa.scaling.tasks import run_together
 from commensa.scratch import materialize
-from commensa.sources.csv_blocks import bind_lines, column_names, file_status, rejected_files, unpack_zip_files
+from commensa.sources.csv_blocks import bind_lines, file_status, name_columns, rejected_files, unpack_zip_files
 from commensa.sources.files import read_folder
 from commensa.sources.paths import exists, join_path, literal_path
 from commensa.sources.tables import concat_tables, save_table
@@ -52,17 +52,17 @@ def audit_archives(blocks: DataFrame) -> DataFrame:
     )
 
 
-def archive_results(blocks: DataFrame) -> Results:
-    """Merge stored blocks: all rates and exchanges, the distinct annotations, and every named column."""
-    names = column_names(blocks)
-    rates, exchanges, annotations = (archive_lines(blocks, t, extra=names.get(_member(t), ())) for t in TABLES)
+def archive_results(blocks: DataFrame, names: Mapping[str, list[str]], keep: Sequence[str] = ()) -> Results:
+    """Merge the result of ``name_columns``: all rates and exchanges after ``keep``, and the distinct annotations."""
+    lines = (archive_lines(blocks, t, keep if t != "annotations" else (), names.get(_member(t), ())) for t in TABLES)
+    rates, exchanges, annotations = lines
     return Results(rates, exchanges, annotations.distinct())
 
 
 def merge_partial(spark: SparkSession, folder: str) -> tuple[Results, DataFrame]:
     """Merge whichever archives in ``folder`` are readable, and list the others as ``(path, reason)``."""
-    blocks = materialize(unpack_archives(read_folder(spark, folder, ARCHIVE_SUFFIX)), "archives")
-    return archive_results(blocks), rejected_files(blocks)
+    blocks, names = name_columns(materialize(unpack_archives(read_folder(spark, folder, ARCHIVE_SUFFIX)), "archives"))
+    return archive_results(blocks, names), rejected_files(blocks)
 
 
 def merge_results(parts: Iterable[Results]) -> Results:

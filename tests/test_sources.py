@@ -8,15 +8,18 @@ import pytest
 
 from commensa import schemas
 from commensa.schemas import DOUBLE, STRING, MissingColumnError, layout
-from commensa.sources import commits, genomes
+from commensa.scratch import materialize
+from commensa.sources import commits, delimited, genomes
 from commensa.sources.bundles import CATALOG_MEMBER, read_bundle_table
 from commensa.sources.commits import CommitFolder, KeyedTable
+from commensa.sources.csv_blocks import name_columns, rejected_files, unpack_csv_files
 from commensa.sources.delimited import read_table, read_tables, write_table
 from commensa.sources.fasta import read_fasta, write_fasta
+from commensa.sources.files import read_folder
 from commensa.sources.hits import read_hits
 from commensa.sources.matrices import melt_counts
 from tests.support.compare import assert_same_rows, frame, tuples, with_settings
-from tests.support.made_up import ERROR_PAGE, zip_bytes
+from tests.support.made_up import ERROR_PAGE, csv_bytes, zip_bytes
 
 ABUNDANCES = layout(sample_id=STRING, abundance=DOUBLE)
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
@@ -74,6 +77,41 @@ def test_tables_bind_by_name_and_keep_file_order(spark, tmp_path):
         read_table(spark, str(tmp_path), ABUNDANCES)
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('a "b", c', True), ("two\nlines", False)])
+def test_one_large_table_is_read_by_many_tasks_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, name, is_split):
+    monkeypatch.setattr(delimited, "_WORTH_SPLITTING", 1000)
+    rows = [(f"S{n}", float(n)) for n in range(500)] + [(name, 0.5)]
+    (tmp_path / "one.csv").write_bytes(csv_bytes(ABUNDANCES.names, rows))
+
+    with with_settings(spark, TINY_SPLITS):
+        table = read_table(spark, str(tmp_path / "one.csv"), ABUNDANCES)
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert_same_rows(table, rows)
+
+
+@pytest.mark.parametrize("files_by_name", [1, 100])
+def test_a_folder_of_any_size_binds_each_layout_and_reports_hidden_files(spark, tmp_path, monkeypatch, files_by_name):
+    monkeypatch.setattr(delimited, "_FILES_BY_NAME", files_by_name)
+    files = {"a +%20.csv": "sample_id,abundance\na,1", "b.csv": "abundance,sample_id\n2,b", "_SUCCESS": ""}
+    for name, text in (files | {"_c.csv": "sample_id,abundance\nc,3"}).items():
+        (tmp_path / name).write_text(text)
+
+    rows, rejected = read_tables(spark, str(tmp_path), ABUNDANCES)
+
+    assert_same_rows(rows, [("a", 1.0), ("b", 2.0)])
+    assert rejected == {f"file://{tmp_path}/_c.csv": "a name that starts with _ or ."}
+
+
+def test_a_file_with_a_wild_header_is_set_aside(spark, tmp_path):
+    for name, header in {"a": "x,y", "b": "x,z", "wild": "x," + ",".join(map(str, range(50)))}.items():
+        (tmp_path / f"{name}.csv").write_text(f"{header}\n1,2\n")
+
+    blocks, names = name_columns(materialize(unpack_csv_files(read_folder(spark, tmp_path, ".csv"))), max_columns=10)
+
+    assert names == {None: ["x", "y", "z"]}
+    assert tuples(rejected_files(blocks)) == [(f"file://{tmp_path}/wild.csv", "too_many_columns")]
+
+
 def test_hit_order_follows_names_and_lines_however_files_are_split(spark, tmp_path):
     for name, scores in {"b.tsv": range(151, 400), "a.tsv": range(1, 151)}.items():
         (tmp_path / name).write_text("".join(f'x\tN/A\tG\t"a b\t1\t1\t1\t99\t\t1e-9\t{n}\n' for n in scores))
@@ -87,14 +125,14 @@ def test_hit_order_follows_names_and_lines_however_files_are_split(spark, tmp_pa
 
 
 def test_a_catalog_loads_from_bundles_and_broken_ones_are_reported(spark, tmp_path):
-    table = b"species,id,genus\nAlpha unus,M1,Alpha\n"
+    table = b"species,id,genus,file\nAlpha unus,M1,Alpha,a.json\n"
     (tmp_path / "models.qza").write_bytes(zip_bytes({"x/data/manifest.csv": table, "x/old/manifest.csv": table}))
     (tmp_path / "diet.qza").write_bytes(zip_bytes({"x/data/medium.csv": b"reaction,flux\n"}))
     (tmp_path / "page.qza").write_bytes(ERROR_PAGE)
 
     rows, rejected = read_bundle_table(spark, str(tmp_path), CATALOG_MEMBER, schemas.CATALOG)
 
-    assert tuples(rows) == [("models", "M1", "Alpha", "Alpha unus")]
+    assert tuples(rows) == [("models", "M1", "Alpha", "Alpha unus", "a.json")]
     assert [reason for _, reason in sorted(tuples(rejected))] == ["missing_member", "not_zip"]
 
 
