@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commensa.learning.compositions import Compositions, SparseRows
+from commensa.learning.wide_compositions import WideCompositions
 from commensa.schemas import DOUBLE, INT, LONG, layout
 
 N_STARTS = 16
 
-_MAX_PASSES = 100
 # The search ends when a pass lowers the best start's summed squared distances by less than this part.
 _SETTLED = 1e-5
 _SAME_POINT = 1e-7
@@ -37,8 +37,12 @@ class _Step(NamedTuple):
     costs: np.ndarray
 
 
-def find_types(compositions: Compositions, n_types: int = 4, n_starts: int = N_STARTS) -> CommunityTypes:
+def find_types(
+    compositions: Compositions | WideCompositions, n_types: int = 4, n_starts: int = N_STARTS
+) -> CommunityTypes:
     """Give each sample a type and its exact distance to that type's mean vector."""
+    if isinstance(compositions, WideCompositions):
+        return CommunityTypes(*compositions.cluster(n_types, n_starts, _SETTLED))
     n_taxa = len(compositions.taxa)
     centres = means = np.zeros((n_taxa, n_types))
     if n_taxa:
@@ -75,15 +79,14 @@ def _random_centres(compositions: Compositions, n_starts: int, n_types: int) ->
 
 def _best_of(compositions: Compositions, centres: np.ndarray) -> tuple[np.ndarray, _Step]:
     """Run all starts until the best has settled; return its last centres and the step that they led to."""
-    for _ in range(_MAX_PASSES):
+    while True:
         step = _lloyd_step(compositions, centres)
         best = step.costs.sum(axis=1).argmin()
         winner = centres[:, best], _Step(step.means[:, best], step.sizes[best], step.costs[best])
         saved = step.sizes[best] @ ((step.means[:, best] - centres[:, best]) ** 2).sum(axis=0)
         if saved <= _SETTLED * step.costs[best].sum() + _SAME_POINT**2:
-            break
+            return winner
         centres = step.means
-    return winner
 
 
 def _lloyd_step(compositions: Compositions, centres: np.ndarray) -> _Step:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from commensa.learning.wide_compositions import WideCompositions
 from commensa.scaling.joins import lookup
-from commensa.scaling.tasks import collect_bounded
+from commensa.scaling.tasks import TooManyRowsError, collect_bounded
 from commensa.schemas import DOUBLE, LONG, STRING, layout
 from commensa.scratch import materialize
 
-# Centres and axes have an entry per taxon and live in the application. This is several times all known genera.
+# Up to this many taxa, several times all known genera, centres and axes live in the application.
 MAX_TAXA = 200_000
 
 
@@ -51,10 +52,13 @@ class Compositions:
     taxa: list[str]
 
     @classmethod
-    def of(cls, shares: DataFrame) -> "Compositions":
-        """The vectors of ``taxon_shares``."""
+    def of(cls, shares: DataFrame, max_taxa: int = MAX_TAXA) -> "Compositions | WideCompositions":
+        """The vectors of ``taxon_shares``. Beyond ``max_taxa`` they stay a long table."""
         shares = materialize(shares, "shares")
-        taxa = collect_bounded(shares.select("taxon").distinct(), MAX_TAXA, "taxa").sort_by("taxon")
+        try:
+            taxa = collect_bounded(shares.select("taxon").distinct(), max_taxa, "taxa").sort_by("taxon")
+        except TooManyRowsError:
+            return WideCompositions(shares.select("sample_id", "taxon", F.sqrt("share").alias("value")))
         columns = shares.sparkSession.createDataFrame(taxa.append_column("column", [np.arange(len(taxa))]))
         entries = F.sort_array(F.collect_list(F.struct("column", F.sqrt("share").alias("value"))))
         vectors = lookup(shares, columns, "taxon").groupBy("sample_id").agg(entries.alias("entries"))

@@ -1,23 +1,28 @@
-"""The chance that a growth run fails, by logistic regression on the community model's size and its solver."""
+"""The chance that a growth run fails, by logistic regression on the community model's size and its solver.
+
+Every solver has an effect of its own, however many there are: the effects are a table that is joined.
+"""
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commensa.learning.linear import LinearModel, fit_linear
-from commensa.scaling.joins import flag_matching
+from commensa.learning.linear import LinearModel, fit_linear, logistic
+from commensa.scaling.joins import flag_matching, lookup_with_nulls
 from commensa.schemas import LONG, STRING, layout
+from commensa.scratch import IterationState
 from commensa.sources.csv_blocks import bind_lines
 from commensa.sources.paths import join_path, read_text, write_text
 
 _SIZES = ("n_reactions", "n_metabolites")
-# Solvers beyond the most used ones share the baseline.
-_SOLVERS_WITH_WEIGHT = 32
+# The penalty on a solver's squared effect, which keeps a rarely used solver near the others.
+_SHRINKAGE = 2.0
+_SETTLED = 0.02
 
 
 def run_outcomes(manifest_blocks: DataFrame, succeeded: DataFrame) -> DataFrame:
@@ -30,48 +35,65 @@ def run_outcomes(manifest_blocks: DataFrame, succeeded: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FailureModel:
-    """The log odds of failure, the typical log sizes that stand in for missing ones, and the known solvers."""
+    """The log odds by size, the typical log sizes that stand in for missing ones, and ``(solver, effect)``."""
 
     log_odds: LinearModel
     typical: dict[str, float]
-    solvers: list[str]
+    effects: DataFrame
 
     @classmethod
     def fit(cls, runs: DataFrame, path: str) -> "FailureModel":
         """Learn from stored ``run_outcomes`` and store the model at ``path``."""
         means = runs.agg(*(F.avg(_log_size(name)) for name in _SIZES)).first()
         typical = {name: mean or 0.0 for name, mean in zip(_SIZES, means)}
-        by_use = runs.dropna(subset="solver").groupBy("solver").count().orderBy(F.desc("count"), "solver")
-        solvers = [row.solver for row in by_use.take(_SOLVERS_WITH_WEIGHT)]
         estimator = LogisticRegression(family="binomial", regParam=0.01, tol=1e-5)
-        model = cls(fit_linear(estimator, runs, _features(typical, solvers), "failed"), typical, solvers)
-        stored = {"log_odds": model.log_odds._asdict(), "typical": typical, "solvers": solvers}
+        no_effects = runs.select("solver", F.lit(0.0).alias("effect")).limit(0)
+        model = cls(fit_linear(estimator, runs, _features(typical), "failed"), typical, no_effects)
+        if model.log_odds.weights and math.isfinite(model.log_odds.intercept):
+            model = _with_solver_effects(model, runs)
+        model.effects.write.parquet(join_path(path, "effects"))
+        stored = {"log_odds": model.log_odds._asdict(), "typical": typical}
         write_text(runs.sparkSession, join_path(path, "model.json"), json.dumps(stored))
-        return model
+        return cls.load(runs.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FailureModel":
         """The model stored at ``path``."""
         stored = json.loads(read_text(spark, join_path(path, "model.json")))
-        return cls(LinearModel(**stored["log_odds"]), stored["typical"], stored["solvers"])
+        return cls(LinearModel(**stored["log_odds"]), stored["typical"], spark.read.parquet(join_path(path, "effects")))
 
     def predict(self, runs: DataFrame) -> DataFrame:
-        """Add ``risk``, between 0 and 1."""
-        return runs.withColumn("risk", 1 / (1 + F.exp(-self.log_odds.apply(_features(self.typical, self.solvers)))))
-
-
-def area_under_roc(predictions: DataFrame) -> float | None:
-    """How well ``risk`` ranks failed runs above the others; none unless both outcomes occur."""
-    if predictions.select("failed").distinct().count() < 2:
-        return None
-    labelled = predictions.withColumn("label", F.col("failed").cast("double"))
-    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+        """Add ``risk``, between 0 and 1, and the solver's ``effect`` on its log odds, which is 0 for an unknown one."""
+        runs = lookup_with_nulls(runs, self.effects, "solver").fillna({"effect": 0.0})
+        return runs.withColumn("risk", logistic(self.log_odds.apply(_features(self.typical)) + F.col("effect")))
+
+
+def _with_solver_effects(model: FailureModel, runs: DataFrame) -> FailureModel:
+    """Newton's method on all effects and the intercept at once, in steps of 1 at most, until it has settled."""
+    state, longest = IterationState("solver-effects"), math.inf
+    surplus, curvature, effect = F.col("surplus"), F.col("curvature"), F.col("effect")
+    # A solver's step if the intercept stayed, and how much of the intercept's step it gives back.
+    alone, give = (surplus - _SHRINKAGE * effect) / (curvature + _SHRINKAGE), curvature / (curvature + _SHRINKAGE)
+    while longest > _SETTLED:
+        sums = model.predict(runs).groupBy("solver", "effect")
+        sums = state.advance(
+            sums.agg(
+                F.sum(F.col("failed").cast("double") - F.col("risk")).alias("surplus"),
+                F.sum(F.col("risk") * (1 - F.col("risk"))).alias("curvature"),
+            )
+        )
+        shift = sums.agg(F.try_divide(F.sum(surplus - curvature * alone), F.sum(curvature * (1 - give)))).first()[0]
+        shift, step = shift or 0.0, alone - give * (shift or 0.0)
+        longest = max(abs(shift), sums.agg(F.max(F.abs(step + shift))).first()[0])
+        log_odds = model.log_odds._replace(intercept=model.log_odds.intercept + shift / max(longest, 1))
+        effects = sums.select("solver", (effect + step / max(longest, 1)).alias("effect"))
+        model = replace(model, log_odds=log_odds, effects=effects)
+    return model
 
 
 def _log_size(name: str) -> Column:
     return F.when(F.col(name) >= 0, F.log1p(name))
 
 
-def _features(typical: Mapping[str, float], solvers: Sequence[str]) -> dict[str, Column]:
-    sizes = {name: F.coalesce(_log_size(name) - typical[name], F.lit(0.0)) for name in _SIZES}
-    return sizes | {f"solver={name}": F.col("solver").eqNullSafe(name).cast("double") for name in solvers}
+def _features(typical: Mapping[str, float]) -> dict[str, Column]:
+    return {name: F.coalesce(_log_size(name) - typical[name], F.lit(0.0)) for name in _SIZES}

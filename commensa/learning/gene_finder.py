@@ -1,24 +1,27 @@
 """Finding 16S genes in genomes from their bases alone.
 
-The model is a table of the words that known genes share most, each with how far it usually lies from the gene's
+The model is a table of all words of the known genes, each with how far it usually lies from the gene's
 two ends. In a contig every such word votes for the place of a gene, and places with enough votes are reported.
-The table has a fixed maximum size, so it is broadcast and contigs are scanned where they lie.
+The table is broadcast if a count allows it. Otherwise a bit filter of a fixed size, which misses no word, keeps most
+words of the contigs out of the join.
 """
 
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commensa.functions.dna import on_strand, plain_bases
 from commensa.operators.markers import MARKER_GENE
 from commensa.operators.words import distinct_sequences, sequence_words
+from commensa.scaling.joins import BROADCAST_ROWS
 from commensa.schemas import REGIONS
 from commensa.sources.paths import join_path, read_text, write_text
 
 _WORD_LENGTH = 16
-_MAX_WORDS = 50_000
+# The filter has 64 bits in each of so many rows.
+_FILTER_ROWS = 1 << 21
 # This many words at one place amount to some 27 bases in common with known genes, which chance does not give.
 _MIN_VOTES = 12
 # The part of the usual length by which whole genes, and votes for the same gene, may differ.
@@ -36,19 +39,21 @@ class GeneFinder:
     def fit(cls, genes: DataFrame, path: str) -> "GeneFinder":
         """Learn from the stored ``sequence`` of known genes, read on their own strand, and store the model."""
         gene_length = genes.agg(F.percentile_approx(F.length("sequence"), 0.5)).first()[0] or 0
-        # Fragments would pull the learnt ends inwards.
-        whole_genes = genes.where(F.abs(F.length("sequence") - gene_length) <= _LEEWAY * gene_length)
-        sequences = distinct_sequences(whole_genes).withColumn("length", F.length("bases"))
+        sequences = distinct_sequences(genes).withColumn("length", F.length("bases"))
+        is_whole = F.abs(F.col("length") - gene_length) <= _LEEWAY * gene_length
+
+        def usual(distance: Column) -> Column:
+            """Fragments would pull the ends inwards, so genes of odd length place only the words that no other has."""
+            return F.round(F.coalesce(F.avg(F.when(is_whole, distance)), F.avg(distance))).cast("int")
+
         shared = (
             sequence_words(sequences, "bases", _WORD_LENGTH, "length")
             .groupBy("kmer")
             .agg(
                 F.count("*").alias("support"),
-                F.round(F.avg(F.col("pos") - 1)).cast("int").alias("upstream"),
-                F.round(F.avg(F.col("length") - F.col("pos") + 1 - _WORD_LENGTH)).cast("int").alias("downstream"),
+                usual(F.col("pos") - 1).alias("upstream"),
+                usual(F.col("length") - F.col("pos") + 1 - _WORD_LENGTH).alias("downstream"),
             )
-            .orderBy(F.desc("support"), "kmer")
-            .limit(_MAX_WORDS)
         )
         forward, upstream, downstream = F.col("strand") == "+", F.col("upstream"), F.col("downstream")
         shared.withColumn("strand", F.explode(F.lit(["+", "-"]))).select(
@@ -67,13 +72,13 @@ class GeneFinder:
         settings = json.loads(read_text(spark, join_path(path, "settings.json")))
         return cls(spark.read.parquet(join_path(path, "words")), **settings)
 
-    def predict(self, contigs: DataFrame) -> DataFrame:
+    def predict(self, contigs: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
         """The genes in ``named_contigs`` as a regions table; those on one contig and strand never overlap."""
         track = ["genome_id", "seq_id", "strand"]
         bases = contigs.withColumns({"length": F.length("sequence"), "bases": plain_bases("sequence")})
+        in_contigs = sequence_words(bases, "bases", _WORD_LENGTH, "genome_id", "seq_id", "length")
         votes = (
-            sequence_words(bases, "bases", _WORD_LENGTH, "genome_id", "seq_id", "length")
-            .join(F.broadcast(self.words), "kmer")
+            self._known(in_contigs, broadcast_rows)
             .groupBy(*track, "length", F.expr("pos - to_start").alias("start"), F.expr("pos + to_end").alias("end"))
             .agg(F.count("*").alias("n_votes"), F.sum("support").alias("support"))
         )
@@ -94,3 +99,13 @@ class GeneFinder:
             .where(F.col("start_pos") <= F.col("end_pos"))
             .select(*REGIONS.names, "note")
         )
+
+    def _known(self, in_contigs: DataFrame, broadcast_rows: int) -> DataFrame:
+        """The words of the contigs that the model holds, joined with it."""
+        if self.words.count() <= broadcast_rows:
+            return in_contigs.join(F.broadcast(self.words), "kmer")
+        row = F.pmod(F.xxhash64("kmer"), F.lit(_FILTER_ROWS)).alias("row")
+        bit = F.expr("shiftleft(1L, pmod(hash(kmer), 64))")
+        bit_filter = F.broadcast(self.words.groupBy(row).agg(F.bit_or(bit).alias("bits")))
+        possible = in_contigs.withColumn("row", row).join(bit_filter, "row").where(F.col("bits").bitwiseAND(bit) != 0)
+        return possible.drop("row", "bits").join(self.words.hint("merge"), "kmer")

@@ -3,6 +3,9 @@
 Each word of the known genes splits one vote among the genera by how common it is in each, so conserved words
 say little and words of a single genus decide. The model is a table that is joined, whatever its size. Votes are
 whole numbers and the table holds both strands, so a sequence and its reverse complement get the same answer.
+
+A conserved word votes for thousands of genera. Words that vote alike share a *pattern*, so a sequence first counts its
+words per pattern, and only those counts are spelt out by genus.
 """
 
 import json
@@ -14,16 +17,15 @@ from pyspark.sql import functions as F
 from commensa.functions.dna import on_strand, plain_bases, sequence_key
 from commensa.operators.taxonomy import genome_names
 from commensa.operators.words import distinct_sequences, sequence_words
-from commensa.scaling.joins import lookup, with_group_values
+from commensa.scaling.joins import fan_out_join, lookup, with_group_values
 from commensa.scaling.tasks import task_count
+from commensa.scratch import materialize
 from commensa.sources.paths import join_path, read_text, write_text
 
 MIN_SEQUENCE_LENGTH = 50
 
 _WORD_LENGTH = 16
-_VOTE = 1000
-# Dropping smaller parts of a vote leaves at most ten genera per word, so no word can blow up the join.
-_MIN_PART = _VOTE // 10
+_VOTE = 1_000_000
 # Votes for no genus, which keep the confidence low when only a few words match by chance.
 _DOUBT = 5 * _VOTE
 
@@ -36,9 +38,10 @@ def genus_labels(key: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class GenusClassifier:
-    """The table ``(word, genus, votes)``, and the genus for sequences that share no word with it."""
+    """The tables ``(word, pattern)`` and ``(pattern, genus, votes)``, and the genus for sequences without a word."""
 
     words: DataFrame
+    patterns: DataFrame
     fallback: str | None
 
     @classmethod
@@ -46,18 +49,22 @@ class GenusClassifier:
         """Learn from a stored table of ``(genus, sequence)`` and store the model at ``path``."""
         examples = genes.select("genus", plain_bases("sequence").alias("bases")).distinct()
         examples = with_group_values(examples, "genus", n_examples=F.count("*"))
-        examples = examples.repartition(task_count(genes.sparkSession), "bases")
+        examples = examples.repartition(task_count(genes), "bases")
         frequencies = (
             sequence_words(examples, "bases", _WORD_LENGTH, "genus", "n_examples")
             .groupBy("kmer", "genus")
-            .agg(F.ceil(F.count("*") * _VOTE * _VOTE / F.max("n_examples")).alias("frequency"))
+            .agg(F.ceil(F.count("*") * _VOTE / F.max("n_examples")).alias("frequency"))
         )
         parts = with_group_values(frequencies, "kmer", total=F.sum("frequency"))
+        votes = F.ceil(_VOTE * F.col("frequency") / F.col("total")).alias("votes")
+        parts = parts.select("kmer", "genus", votes)
+        parts = materialize(with_group_values(parts, "kmer", pattern=F.bit_xor(F.xxhash64("genus", "votes"))), "votes")
+        parts.select("pattern", "genus", "votes").distinct().write.parquet(join_path(path, "patterns"))
         (
-            parts.withColumn("votes", F.floor(_VOTE * F.col("frequency") / F.col("total")))
-            .where(F.col("votes") >= _MIN_PART)
+            parts.select("kmer", "pattern")
+            .distinct()
             .withColumn("strand", F.explode(F.lit(["+", "-"])))
-            .select(F.xxhash64(on_strand(F.col("kmer"))).alias("word"), "genus", "votes")
+            .select(F.xxhash64(on_strand(F.col("kmer"))).alias("word"), "pattern")
             .write.parquet(join_path(path, "words"))
         )
         commonest = genes.groupBy("genus").count().orderBy(F.desc("count"), "genus").first()
@@ -69,16 +76,17 @@ class GenusClassifier:
     def load(cls, spark: SparkSession, path: str) -> "GenusClassifier":
         """The model stored at ``path``."""
         settings = json.loads(read_text(spark, join_path(path, "settings.json")))
-        return cls(spark.read.parquet(join_path(path, "words")), **settings)
+        return cls(*(spark.read.parquet(join_path(path, name)) for name in ("words", "patterns")), **settings)
 
     def predict(self, sequences: DataFrame) -> DataFrame:
         """``(asv, genus, confidence)`` for each distinct record that is long enough to classify."""
         long_enough = sequences.where(F.length("sequence") >= MIN_SEQUENCE_LENGTH)
         words = sequence_words(distinct_sequences(long_enough), "bases", _WORD_LENGTH, "sequence_key")
+        known = lookup(words.select("sequence_key", F.xxhash64("kmer").alias("word")), self.words, "word")
         polls = (
-            lookup(words.select("sequence_key", F.xxhash64("kmer").alias("word")), self.words, "word")
+            fan_out_join(materialize(known.groupBy("sequence_key", "pattern").count(), "met"), self.patterns, "pattern")
             .groupBy("sequence_key", "genus")
-            .agg(F.sum(F.coalesce("votes", F.lit(0))).alias("votes"))
+            .agg(F.sum(F.col("count") * F.col("votes")).alias("votes"))
             .groupBy("sequence_key")
             .agg(
                 F.min(F.struct(-F.col("votes"), "genus"))["genus"].alias("genus"),

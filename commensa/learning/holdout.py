@@ -3,6 +3,7 @@
 import json
 import logging
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,15 @@ N_FOLDS = 5
 
 def with_holdout(rows: DataFrame, unit: str) -> DataFrame:
     """Add ``held_out``, true for a fifth of the ids in ``unit``. An id stays on its side as the cohort grows."""
-    return rows.withColumn("held_out", F.crc32(F.col(unit).cast("binary")) % N_FOLDS == 0)
+    return rows.withColumn("held_out", F.crc32(F.col(unit).cast("string").cast("binary")) % N_FOLDS == 0)
+
+
+def area_under_roc(predictions: DataFrame, label: str) -> float | None:
+    """How well ``risk`` ranks the rows with the boolean ``label`` above the others; none unless both kinds occur."""
+    if predictions.select(label).distinct().count() < 2:
+        return None
+    labelled = predictions.select("risk", F.col(label).cast("double").alias("label"))
+    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
 
 
 def report_quality(spark: SparkSession, model_path: str, **figures: float | None) -> None:

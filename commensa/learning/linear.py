@@ -20,6 +20,11 @@ class LinearModel(NamedTuple):
         return sum((weight * features[name] for name, weight in self.weights.items()), F.lit(self.intercept))
 
 
+def logistic(log_odds: Column) -> Column:
+    """The chance that has these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def fit_linear(estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: str) -> LinearModel:
     """Fit ``estimator`` to the stored ``rows``. Without rows the model is zero throughout."""
     if rows.isEmpty():

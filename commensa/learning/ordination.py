@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from commensa.learning.compositions import Compositions, SparseRows
+from commensa.learning.wide_compositions import WideCompositions
 from commensa.schemas import DOUBLE, layout
 
 _SPARE_AXES = 29
-_MAX_PASSES = 100
+_SPARE_AXES_IN_JOINS = 7
 _SETTLED = 1e-4
+_ROUNDING = 1e-15
 _NO_VARIANCE = 1e-20
 
 
@@ -26,8 +28,10 @@ class Ordination(NamedTuple):
     axes: DataFrame
 
 
-def ordinate(compositions: Compositions, n_axes: int = 3) -> Ordination:
+def ordinate(compositions: Compositions | WideCompositions, n_axes: int = 3) -> Ordination:
     """Project every centred sample onto the ``n_axes`` main axes. An axis without variance gives zeros."""
+    if isinstance(compositions, WideCompositions):
+        return Ordination(*compositions.ordinate(n_axes, n_axes + _SPARE_AXES_IN_JOINS, _SETTLED, _NO_VARIANCE))
     n_taxa = len(compositions.taxa)
     sums = compositions.add_up(
         lambda rows: np.append(np.bincount(rows.column, rows.value, n_taxa), rows.n_rows), (n_taxa + 1,)
@@ -60,12 +64,12 @@ def _main_axes(
     """The largest variances and their axes, by subspace iteration. An axis's largest weight is positive."""
     image = np.random.default_rng(0).standard_normal((len(mean), min(len(mean), n_axes + _SPARE_AXES)))
     variances = np.inf
-    for _ in range(_MAX_PASSES):
+    while True:
         basis = np.linalg.qr(image).Q
         image = _scatter_times(compositions, mean, basis) / n_samples
         values, turn = np.linalg.eigh(basis.T @ image)
         previous, variances = variances, values[::-1][:n_axes]
-        if np.all(np.abs(variances - previous) <= _SETTLED * variances + _NO_VARIANCE):
+        if np.all(np.abs(variances - previous) <= _SETTLED * np.abs(variances) + _ROUNDING):
             break
     axes = basis @ turn[:, ::-1][:, :n_axes]
     largest_weights = axes[np.abs(axes).argmax(axis=0), np.arange(axes.shape[1])]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commensa.learning.failure_risk import FailureModel, area_under_roc, run_outcomes
-from commensa.learning.holdout import report_quality, with_holdout
+from commensa.learning.failure_risk import FailureModel, run_outcomes
+from commensa.learning.holdout import area_under_roc, report_quality, with_holdout
 from commensa.operators import exchanges, growth
 from commensa.plans.merging import outstanding_work
 from commensa.queries.inputs import archive_files, result_lines, work_files
@@ -67,5 +67,5 @@ def growth_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = materialize(with_holdout(runs, "sample_id"), "runs")
     model_path = scratch_path(spark, "failure-model")
     predictions = FailureModel.fit(runs.where(~F.col("held_out")), model_path).predict(runs)
-    report_quality(spark, model_path, area_under_roc=area_under_roc(predictions.where("held_out")))
+    report_quality(spark, model_path, area_under_roc=area_under_roc(predictions.where("held_out"), "failed"))
     return predictions.select("sample_id", "held_out", "failed", "risk")

@@ -2,16 +2,19 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from commensa.learning.community_types import find_types
 from commensa.learning.compositions import Compositions
-from commensa.learning.failure_risk import FailureModel, area_under_roc
+from commensa.learning.failure_risk import FailureModel
 from commensa.learning.gene_finder import GeneFinder
 from commensa.learning.genus_classifier import GenusClassifier
 from commensa.learning.growth_surrogate import GrowthSurrogate, rate_examples, root_mean_squared_error
+from commensa.learning.holdout import area_under_roc
 from commensa.learning.ordination import ordinate
+from commensa.learning.phenotype import PhenotypeModel
 from commensa.schemas import GROWTH_RATES
 from tests.support import dna
 from tests.support.compare import assert_same_rows, frame, tuples
@@ -34,6 +37,30 @@ def test_a_stored_gene_finder_places_unseen_genes_on_both_strands(spark, tmp_pat
     assert_same_rows(found.select("start_pos", "end_pos", "strand"), expected)
 
 
+def test_a_rare_short_lineage_is_found_among_more_than_50000_commoner_words(spark, tmp_path):
+    rng = random.Random(18)
+    common, rare = [dna.random_bases(rng, 1000) for _ in range(60)], dna.random_bases(rng, 700)
+    genes = [*common, *(gene + "A" for gene in common), rare]
+    finder = GeneFinder.fit(frame(spark, "sequence string", zip(genes)), str(tmp_path))
+    genome = dna.random_bases(rng, 300) + dna.mutated(rng, rare, 5) + dna.random_bases(rng, 300)
+    contigs = frame(spark, "genome_id string, seq_id string, sequence string", [("G", "c", genome)])
+
+    assert finder.words.where("support > 1 AND strand = '+'").count() > 50_000
+    for broadcast_rows in (0, 10**6):
+        assert tuples(finder.predict(contigs, broadcast_rows).select("start_pos", "end_pos")) == [(301, 1000)]
+
+
+def test_words_that_many_genera_share_still_vote(spark, tmp_path):
+    rng = random.Random(19)
+    shared = dna.random_bases(rng, 80)
+    genes = [(f"Kin {n:02}", shared) for n in range(15)] + [("Commonest", dna.random_bases(rng, 80))] * 3
+    classifier = GenusClassifier.fit(frame(spark, "genus string, sequence string", genes), str(tmp_path))
+
+    found = classifier.predict(frame(spark, "seq_id string, sequence string", [("x", shared)])).first()
+
+    assert (found.genus, found.confidence) == ("Kin 00", pytest.approx(65 / 15 / 70, rel=1e-3))
+
+
 def test_a_stored_classifier_ignores_case_and_strand(spark, tmp_path):
     rng = random.Random(14)
     alpha = dna.random_bases(rng, 300)
@@ -77,16 +104,43 @@ def test_a_stored_failure_model_ranks_large_communities_first(spark, tmp_path):
 
     model = FailureModel.load(spark, str(tmp_path))
 
-    assert area_under_roc(model.predict(runs)) > 0.75
+    assert area_under_roc(model.predict(runs), "failed") > 0.75
     assert 0 < model.predict(frame(spark, RUNS, [(None, -1, "unseen", False)])).first().risk < 1
 
 
+def test_each_of_many_solvers_counts_for_held_out_runs(spark, tmp_path):
+    rng = random.Random(20)
+    rows = [(rng.randrange(900), 5, f"solver {n % 80}") for n in range(2400)]
+    rows = [(*row, rng.random() < row[0] / 4000 + 0.7 * (n % 2)) for n, row in enumerate(rows)]
+    training, held_out = frame(spark, RUNS, rows[400:]), frame(spark, RUNS, rows[:400])
+
+    model = FailureModel.fit(training, str(tmp_path))
+
+    by_size = area_under_roc(held_out.withColumn("risk", F.col("n_reactions").cast("double")), "failed")
+    assert area_under_roc(model.predict(held_out), "failed") > max(0.83, by_size)
+    assert all((effect > 0) == int(solver[-1]) % 2 for solver, effect in tuples(model.effects))
+
+
+def test_a_stored_phenotype_model_ranks_held_out_samples(spark, tmp_path):
+    rng = random.Random(21)
+    samples = [(f"S{n}", n % 3 == 0) for n in range(300)]
+    made = [(s, f"r{r}", rng.expovariate(0.2 if flare and r < 4 else 1)) for s, flare in samples for r in range(20)]
+    totals = frame(spark, "sample_id string, reaction string, production double", [*made, ("odd", "r0", float("nan"))])
+    labelled = frame(spark, "sample_id string, flare boolean", [*samples, ("odd", False)])
+    PhenotypeModel.fit(labelled.where("sample_id < 'S25'"), totals, "flare", str(tmp_path))
+
+    predictions = PhenotypeModel.load(spark, str(tmp_path)).predict(labelled.where("sample_id >= 'S25'"), totals)
+
+    assert area_under_roc(predictions, "flare") > 0.95
+    assert 0 < predictions.where("sample_id = 'odd'").first().risk < 0.1
+
+
 @pytest.mark.parametrize("failed", [False, True])
 def test_a_failure_model_copes_with_a_single_outcome(spark, tmp_path, failed):
     runs = frame(spark, RUNS, [(10, 5, "a", failed), (20, 9, "a", failed)])
     predictions = FailureModel.fit(runs, str(tmp_path)).predict(runs)
     assert tuples(predictions.select("risk")) == [(float(failed),)] * 2
-    assert area_under_roc(predictions) is None
+    assert area_under_roc(predictions, "failed") is None
 
 
 @pytest.mark.parametrize("n_different", [1, 3, 4])
@@ -101,3 +155,16 @@ def test_axes_without_variance_are_zero(spark):
     rows = [(f"S{i}", taxon, 0.5) for i in range(6) for taxon in ("ab", "cd")[i % 2]]
     scores = tuples(ordinate(Compositions.of(frame(spark, SHARES, rows))).scores)
     assert all(abs(pc1) == pytest.approx(norm) == 0.5**0.5 and pc2 == pc3 == 0 for _, norm, pc1, pc2, pc3 in scores)
+
+
+def test_beyond_the_limit_on_taxa_joins_give_the_same_types_and_axes(spark):
+    rng = np.random.default_rng(22)
+    shares = np.concatenate([rng.dirichlet(0.2 + 40 * np.eye(6)[kind], 8 + 4 * kind) for kind in range(3)])
+    table = frame(spark, SHARES, [(f"S{i:02}", str(taxon), share) for (i, taxon), share in np.ndenumerate(shares)])
+    narrow, wide = Compositions.of(table), Compositions.of(table, max_taxa=5)
+
+    def figures(result):
+        return np.abs([row[1:] for row in sorted(tuples(result.drop("community_type")))])
+
+    assert figures(find_types(wide, 3, 3).samples) == pytest.approx(figures(find_types(narrow, 3).samples))
+    assert figures(ordinate(wide).scores) == pytest.approx(figures(ordinate(narrow).scores), abs=1e-6)
