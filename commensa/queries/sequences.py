@@ -16,7 +16,7 @@ from commensa.plans.regions import learn_genes
 from commensa.queries.inputs import genome_files, stored_markers, unpacked_genomes
 from commensa.scaling.joins import lookup, matching
 from commensa.scaling.tasks import widen
-from commensa.scratch import scratch_path
+from commensa.scratch import materialize, scratch_path
 from commensa.sources import genomes
 from commensa.sources.hits import write_hits
 from commensa.sources.tables import cohort_table, cohort_tables, save_table
@@ -28,7 +28,8 @@ MIN_AMPLICON, MAX_AMPLICON = 200, 320
 
 def _search_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     markers = stored_markers(spark, data_dir)
-    return cohort_table(spark, data_dir, "asv_sequences"), markers, words.build_kmer_index(markers)
+    index = materialize(words.build_kmer_index(markers), "index")
+    return cohort_table(spark, data_dir, "asv_sequences"), markers, index
 
 
 def genome_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def build_kmer_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_marker_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 500 scored gapless hits per ASV on both strands; also written as hit files."""
-    found = search.search_sequences(*_search_inputs(spark, data_dir))
+    found = materialize(search.search_sequences(*_search_inputs(spark, data_dir)), "hits")
     write_hits(search.as_hit_lines(found), scratch_path(spark, "hits"))
     return found.drop("header")
 

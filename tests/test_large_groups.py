@@ -6,15 +6,18 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from commensa.functions.alignment import DEFAULT_SCORING
 from commensa.operators.counts import estimate_richness
 from commensa.operators.neighbours import nearest_neighbours
 from commensa.operators.overrides import compose_overrides, propose_overrides
 from commensa.operators.rarefaction import rarefy
 from commensa.operators.reassignment import reassign_reads
-from commensa.operators.search import search_sequences
+from commensa.operators.search import search_sequences, search_with_gaps
+from commensa.operators.seeding import Goal, both_strands, scored_diagonals
 from commensa.operators.variants import cluster_variants
 from commensa.operators.words import build_kmer_index
 from commensa.schemas import COUNTS
+from commensa.scratch import materialize
 from tests.support import dna
 from tests.support.cohort import Marker
 from tests.support.compare import assert_same_rows, frame, grouped, tuples
@@ -69,6 +72,29 @@ def test_search_ranks_all_markers_of_a_conserved_word(spark):
     assert_same_rows(found.select("asv", "hit_rank", "genome_id", "strand", "score"), expected)
 
 
+def test_a_word_in_every_query_and_marker_does_not_pair_them_all(spark):
+    rng = random.Random(23)
+    conserved = dna.random_bases(rng, 40)
+    families = [(dna.random_bases(rng, 100), dna.random_bases(rng, 110)) for _ in range(60)]
+    genes = [dna.mutated(rng, left, 1) + conserved + dna.mutated(rng, right, 1) for left, right in families * 6]
+    markers = [Marker(f"G{i:03}", 1, "16S_rRNA", gene) for i, gene in enumerate(genes)]
+    queries = {f"q{i}": left + conserved + right for i, (left, right) in enumerate(families)}
+    queries |= {"stranger": dna.random_bases(rng, 90) + conserved, "gap": genes[0][:100] + genes[0][101:]}
+    table = frame(spark, "genome_id string, record_no int, header string, sequence string", markers)
+    inputs = frame(spark, SEQUENCES, queries.items()), table, materialize(build_kmer_index(table))
+
+    n_scored = scored_diagonals(both_strands(inputs[0]), *inputs[1:], 28, DEFAULT_SCORING, Goal(5)).count()
+    found = search_sequences(*inputs, max_targets=5).select("asv", "genome_id", "score")
+    with_gaps = dict(tuples(search_with_gaps(*inputs).select("asv", "score")))
+
+    assert n_scored < len(queries) * len(markers) / 20
+    search = dna.Search(markers)
+    best = {asv: search.hits(query)[:5] for asv, query in queries.items()}
+    assert_same_rows(found, [(asv, hit[0].genome_id, hit[2]) for asv, hits in best.items() for hit in hits])
+    assert with_gaps.pop("gap") == 249 - 2.5 and with_gaps.pop("stranger") >= best["stranger"][0][2]
+    assert with_gaps == {asv: best[asv][0][2] for asv in queries if asv.startswith("q")}
+
+
 def test_variant_clusters_keep_links_between_the_blocks_of_a_crowded_bucket(spark):
     rng = random.Random(11)
     ancestor = dna.random_bases(rng, 100)
