@@ -11,6 +11,7 @@ from commensa.schemas import REGIONS, require_columns
 MARKER_GENE = "16S_rRNA"
 
 _SCAN_STRIDE = 256
+_BROADCAST_GENOMES = 250_000
 
 
 def locate_regions(contigs: DataFrame, left: str, right: str, min_length: int, max_length: int) -> DataFrame:
@@ -49,28 +50,38 @@ def locate_regions(contigs: DataFrame, left: str, right: str, min_length: int, m
     )
 
 
-def extract_regions(contigs: DataFrame, regions: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """Cut each distinct region that lies within its contig, reading it on its own strand.
+def regions_by_genome(regions: DataFrame) -> DataFrame:
+    """``(genome_id, regions)``: each genome's distinct plausible regions, to be joined before it is unpacked."""
+    plausible = require_columns(regions, REGIONS.names, "the regions").where(
+        F.col("strand").isin("+", "-") & F.col("start_pos").between(1, F.col("end_pos"))
+    )
+    return plausible.groupBy("genome_id").agg(F.collect_set(F.struct(*REGIONS.names[1:])).alias("regions"))
+
 
-    ``contigs`` has one row per ``(genome_id, seq_id)``. The regions are broadcast if a count allows it, so that
-    whole genomes are not shuffled. With ``keep_unmatched`` a row of ``contigs`` without a region passes through.
+def cut_regions(contigs: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+    """Cut out of each contig those of its genome's ``regions`` that lie within it, reading each on its own strand.
+
+    With ``keep_unmatched`` a row of ``contigs`` without a region passes through.
     """
     start, end = F.col("start_pos"), F.col("end_pos")
-    plausible = (
-        require_columns(regions, REGIONS.names, "the regions")
-        .select(REGIONS.names)
-        .where(F.col("strand").isin("+", "-") & start.between(1, end))
-        .distinct()
-        .withColumnsRenamed({"genome_id": "_genome_id", "seq_id": "_seq_id"})
-    )
-    within = F.expr("genome_id = _genome_id AND seq_id = _seq_id AND end_pos <= length(sequence)")
+    own = F.filter("regions", lambda r: (r["seq_id"] == F.col("seq_id")) & (r["end_pos"] <= F.length("sequence")))
     return (
-        contigs.join(broadcast_if_small(plausible), within, "left" if keep_unmatched else "inner")
+        contigs.withColumn("region", F.explode_outer(own) if keep_unmatched else F.explode(own))
+        .withColumns({name: F.col("region")[name] for name in REGIONS.names[2:]})
         .withColumn("sequence", on_strand(F.substring("sequence", start, end - start + 1)))
-        .drop("_genome_id", "_seq_id", "record_no", "header")
+        .drop("regions", "region", "record_no", "header")
     )
 
 
+def extract_regions(contigs: DataFrame, regions: DataFrame) -> DataFrame:
+    """The ``cut_regions`` of a table with one row per ``(genome_id, seq_id)``.
+
+    The regions are broadcast if a count allows it. To shuffle no contig at any size, join ``regions_by_genome`` to the
+    files instead, as the marker database does.
+    """
+    return cut_regions(contigs.join(broadcast_if_small(regions_by_genome(regions), _BROADCAST_GENOMES), "genome_id"))
+
+
 def reheader(extracted: DataFrame) -> DataFrame:
     """Number each genome's markers and head them ``<genome_id> <record_no> <product>``, so a hit names its genome.
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commensa.scaling.tasks import flat_map_records
 from commensa.schemas import BINARY, BOOLEAN, INT, LONG, STRING, layout
@@ -47,22 +48,25 @@ def download_status(content: str = "content") -> Column:
 
 
 def unpack_genomes(files: DataFrame, with_contigs: bool = True) -> DataFrame:
-    """Unpack each file once, into a row for ``genome_audit`` and a row per FASTA record for ``genome_contigs``."""
+    """Unpack each file once, into a row for ``genome_audit`` and a row per FASTA record for ``genome_contigs``.
 
-    def unpack(genome_id: str, status: str, content: bytes) -> Iterator[tuple]:
+    Further columns of ``files`` are repeated in all rows of their file.
+    """
+
+    def unpack(genome_id: str, status: str, content: bytes, *others) -> Iterator[tuple]:
         text = _gunzip(content)
-        yield genome_id, len(content), status, text is not None, None, None, None, None, None
+        yield genome_id, len(content), status, text is not None, None, None, None, None, None, *others
         if text and with_contigs:
             seen = set()
             for record_no, (header, bases) in enumerate(_fasta_records(text), 1):
                 seq_id = re.split("[ \t]", header, maxsplit=1)[0]
                 sequence = bases.decode(errors="replace")
-                yield genome_id, None, None, None, record_no, seq_id, seq_id in seen, header, sequence
+                yield genome_id, None, None, None, record_no, seq_id, seq_id in seen, header, sequence, *others
                 seen.add(seq_id)
 
-    return flat_map_records(
-        files.select("stem", download_status().alias("status"), "content"), unpack, _UNPACKED, _CONTIGS_PER_BATCH
-    )
+    carried = files.drop("path", "stem", "content").schema
+    files = files.select("stem", download_status().alias("status"), "content", *carried.names)
+    return flat_map_records(files, unpack, StructType([*_UNPACKED, *carried]), _CONTIGS_PER_BATCH)
 
 
 def genome_audit(unpacked: DataFrame) -> DataFrame:

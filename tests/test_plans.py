@@ -1,20 +1,24 @@
 """What the jobs write, refuse and skip on a restart. All files, the damaged ones included, are made up."""
 
 import gzip
+import os
 import random
+import threading
+import time
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from commensa import schemas
-from commensa.operators.simulation import Growth
+from commensa.operators.community_view import Growth
 from commensa.operators.words import index_entries
 from commensa.plans import annotation, counts, coverage, marker_database, merging
 from commensa.plans.modelling import Cohort, Settings, run_growth, run_stage, run_tradeoff
 from commensa.plans.stores import CommunityStore, TradeoffStore, write_by_sample
 from commensa.schemas import MissingColumnError
-from commensa.sources.fasta import read_fasta
+from commensa.sources.fasta import escaped_id, read_fasta, write_fasta
 from commensa.sources.files import Folder
 from commensa.sources.results import read_results
 from commensa.stand_ins import proportional_growth
@@ -63,22 +67,29 @@ def write_archive(folder, sample_id, tradeoff=0.6, **extra):
     (folder / f"{sample_id}.zip").write_bytes(zip_bytes(members))
 
 
-def test_a_stopped_database_load_resumes_without_repeats(spark, tmp_path, genome_folder, regions, monkeypatch):
-    database, write_fasta = marker_database.MarkerDatabase(spark, tmp_path / "db"), marker_database.write_fasta
-
-    def stop_in_second_commit(*args):
-        if database.version():
-            raise InterruptedError
-        write_fasta(*args)
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(marker_database, "write_fasta", stop_in_second_commit)
-        database.add_genomes(Folder(spark, genome_folder, ".fna.gz"), regions, word_length=25, genomes_per_commit=2)
-    finished = [row.genome_id for row in database.markers().collect()]
+def test_a_stopped_database_load_resumes_without_repeats(spark, tmp_path, genome_folder, regions):
+    database, folder = marker_database.MarkerDatabase(spark, tmp_path / "db"), Folder(spark, genome_folder, ".fna.gz")
+    # A pipe in place of one listed genome stalls its task until the load is stopped.
+    stalling, content = genome_folder / "G3.fna.gz", (genome_folder / "G3.fna.gz").read_bytes()
+    stalling.unlink()
+    os.mkfifo(stalling)
+
+    def stop_when_the_other_tasks_are_done():
+        while len(list(tmp_path.glob("db/extracted/*/*/part-*"))) < 2:
+            time.sleep(0.1)
+        time.sleep(1)
+        spark.sparkContext.cancelAllJobs()
+
+    threading.Thread(target=stop_when_the_other_tasks_are_done, daemon=True).start()
+    with pytest.raises(Exception, match="cancel"):
+        database.add_genomes(folder, regions)
+    stalling.unlink()
+    stalling.write_bytes(content)
+    finished = [row.genome_id for row in spark.read.parquet(f"{tmp_path}/db/extracted/*/*").collect() if row.product]
     for genome_id in finished:
         (genome_folder / f"{genome_id}.fna.gz").write_bytes(b"would be reported if it were opened again")
 
-    _, report = marker_database.format_marker_database(genome_folder, regions, tmp_path, "db")
+    _, report = marker_database.format_marker_database(genome_folder, regions, tmp_path, "db", word_length=25)
 
     assert 0 < len(finished) < 6 and report[:-1] == (8, 7, 6, 6, len(finished))
     assert_same_rows(report.skipped, [("empty", "empty"), ("page", "not_gzip")])
@@ -90,6 +101,15 @@ def test_a_stopped_database_load_resumes_without_repeats(spark, tmp_path, genome
         database.add_markers(database.markers(), word_length=28)
 
 
+def test_a_later_load_writes_only_its_own_fasta_records(spark, tmp_path, genome_folder, regions):
+    for known in (regions.where("genome_id < 'G4'"), regions):
+        database, _ = marker_database.format_marker_database(genome_folder, known, tmp_path, "db")
+
+    loads = sorted(tmp_path.glob("db/0*/fasta"))
+    assert [sum(file.read_text().count(">") for file in load.glob("part-*")) for load in loads] == [4, 2]
+    assert_same_rows(read_fasta(spark, database.fasta_path()).select("seq_id", "sequence"), GENES.items())
+
+
 def test_annotation_writes_its_files_and_reuses_a_finished_search(spark, tmp_path, genome_folder, regions, monkeypatch):
     marker_database.format_marker_database(genome_folder, regions, tmp_path, "db")
     (tmp_path / "asvs.fa").write_text(f">x\n{GENES['G0'][:50]}\n>y\n{GENES['G1'][:30]}{'N' * 20}\n")
@@ -110,13 +130,33 @@ def test_annotation_writes_its_files_and_reuses_a_finished_search(spark, tmp_pat
     assert ("001", "NA", "0.25") in written_rows(f"{again.folder}/abundances", "sample_id", "genome_id", "abundance")
 
 
-def test_exported_profiles_are_sorted_across_their_files(spark, tmp_path):
+def test_ids_with_spaces_stay_apart_and_a_changed_fasta_is_searched_again(spark, tmp_path, genome_folder, regions):
+    marker_database.format_marker_database(genome_folder, regions, tmp_path, "db")
+    records = frame(spark, "header string, sequence string", [("a", GENES["G1"][:40]), ("a x", GENES["G2"])])
+    write_fasta(records.withColumn("header", escaped_id(F.col("header"))), str(tmp_path / "asvs"))
+    reads = frame(spark, schemas.COUNTS, [("S", "a", 1), ("S", "a x", 1), ("S", "late", 1)])
+
+    def genomes():
+        arguments = "b1", tmp_path / "asvs", reads, tmp_path / "db", tmp_path / "out"
+        annotated = annotation.annotate_amplicons(*arguments, escaped_ids=True)
+        return dict(tuples(annotated.abundances.select("asv", "genome_id")))
+
+    assert genomes() == {"a": "G1", "a x": "G2", "late": None}
+    (tmp_path / "asvs/more.fa").write_text(f">late\n{GENES['G3']}\n")
+    assert genomes() == {"a": "G1", "a x": "G2", "late": "G3"}
+
+
+def test_exported_profiles_are_sorted_across_their_files_by_one_range_exchange(spark, tmp_path, monkeypatch):
+    frame_type, exchanges = type(spark.range(0)), []
+    by_range = frame_type.repartitionByRange
+    monkeypatch.setattr(frame_type, "repartitionByRange", lambda *args: exchanges.append(args) or by_range(*args))
+    monkeypatch.setattr(frame_type, "orderBy", None)
     rows = [(f"S{i % 7}", "G", float(i)) for i in range(1, 60)]
     abundances = frame(spark, "sample_id string, genome_id string, abundance double", rows)
     annotation.export_profiles(abundances, frame(spark, schemas.TAXONOMY_KEY, []), str(tmp_path / "out"))
 
     written = [(name, -float(value)) for name, value in written_rows(tmp_path / "out", "sample_id", "abundance")]
-    assert written == sorted((name, -abundance) for name, _, abundance in rows)
+    assert written == sorted((name, -abundance) for name, _, abundance in rows) and len(exchanges) == 1
 
 
 def test_counts_are_screened_and_asvs_without_a_sequence_reported(spark, tmp_path):
@@ -149,8 +189,9 @@ def test_a_failed_sample_spares_the_others_and_is_all_that_a_restart_runs(tmp_pa
     def fails_on_pairs(community, tradeoff):
         return Growth([tradeoff])
 
-    first = run_tradeoff(inputs, fails_on_pairs, tmp_path / "run", Settings(0.0), grid=[0.5, 1.0])
-    second = run_tradeoff(inputs, lambda community, _: Growth([7, 7]), tmp_path / "run", Settings(0.0), grid=[0.5, 1.0])
+    settings = Settings(0.0, function_version="mended in place")
+    first = run_tradeoff(inputs, fails_on_pairs, tmp_path / "run", settings, grid=[0.5, 1.0])
+    second = run_tradeoff(inputs, lambda community, _: Growth([7, 7]), tmp_path / "run", settings, grid=[0.5, 1.0])
 
     assert (first.n_computed, first.n_failed, first.tables["rates"].count()) == (3, 1, 4)
     assert ("zeta", "failed") in written_rows(f"{first.folder}/status", "sample_id", "status")
@@ -227,6 +268,21 @@ def test_merges_take_every_archive_and_name_what_is_missing(spark, tmp_path):
     assert written_rows(tmp_path / "partial/rejected", "path", "reason") == [((archives / "0.zip").as_uri(), "not_zip")]
 
 
+def test_tradeoff_files_are_merged_with_types_extra_columns_and_a_summary(spark, tmp_path):
+    lines = ",sample_id,taxon,tradeoff,growth_rate,host", "0,007,a,0.5,1e-6,n1", "1,007,b,0.5,2,n1"
+    (tmp_path / "007.csv").write_text("\n".join(lines))
+    (tmp_path / "empty.csv").touch()
+    samples, out = frame(spark, "sample_id string", zip(["007", "empty", "absent"])), tmp_path / "out"
+
+    with pytest.raises(merging.MissingResultsError, match="absent, empty"):
+        merging.merge_tradeoff_files(tmp_path, samples, str(out))
+    rates = merging.merge_tradeoff_files(tmp_path, samples, str(out), ["absent", "empty"])
+
+    assert_same_rows(rates, [("007", "a", 0.5, None, 1e-6, "n1"), ("007", "b", 0.5, None, 2.0, "n1")])
+    assert written_rows(out / "rates", "sample_id", "host") == [("007", "n1")] * 2
+    assert written_rows(out / "summary", "n_taxa", "n_growing") == [("2", "1")]
+
+
 def test_merged_manifests_keep_every_named_column(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text(",sample_id,host\n0,007,node1\n")
     (tmp_path / "b.csv").touch()
