@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -22,7 +22,7 @@ from commensa.sources.tables import concat_tables
 
 _MARKERS = "_commits"
 _MERGE_EVERY = 8
-_FILES_WORTH_NAMING = 5_000
+_KEYS_WORTH_NAMING = 2_000
 
 
 class CommitFolder:
@@ -62,6 +62,7 @@ class KeyedTable:
 
     A write stores its own rows, and a read lets the newest commit of each key win. Every 8th write also takes in
     the 7 before it, every 64th the 63 before it, and so on. So reads see few commits and a row is rarely copied.
+    Files are sorted by key, and merged commits are laid out by key range, so a read of some keys skips the others.
     A null key is a key like any other.
     """
 
@@ -77,9 +78,18 @@ class KeyedTable:
         parts = self._parts()
         if not parts:
             return self._folder.read("rows", self._schema, [])
-        if keys is not None:
-            parts = self._narrowed(parts, materialize(keys.select(self._key).distinct(), "keys"))
-        return self._newest_rows(parts).where("_live").drop("_live")
+        if keys is None:
+            return self._newest_rows(parts).where("_live").drop("_live")
+        keys = materialize(keys.select(self._key).distinct(), "keys")
+        may_hold = self._scan_filter(keys)
+        rows = self._newest_rows([part.where(may_hold) for part in parts]).where("_live").drop("_live")
+        return lookup_with_nulls(rows, keys, self._key, "left_semi")
+
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key the table does not hold. They are read twice, so they should be stored or cheap."""
+        if not self.n_writes():
+            return rows
+        return lookup_with_nulls(rows, self.read(rows).select(self._key), self._key, "left_anti")
 
     def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Store ``rows`` in place of their keys' earlier rows. Keys in ``cleared`` lose theirs in any case."""
@@ -89,9 +99,8 @@ class KeyedTable:
             part = part.unionByName(blanks, allowMissingColumns=True)
         number = self.n_writes() + 1
         if absorbed := self._parts(after=number - _writes_covered(number)):
-            part = self._newest_rows([*absorbed, materialize(part, "last-part")])
+            part = self._newest_rows([*absorbed, materialize(part, "last-part")]).repartitionByRange(*self._key)
         with self._folder.commit() as folder:
-            # Sorted files let a read of a single key skip most of their pages.
             part.sortWithinPartitions(self._key).write.parquet(join_path(folder, "rows"))
 
     def _parts(self, after: int = 0) -> list[DataFrame]:
@@ -103,19 +112,21 @@ class KeyedTable:
             number -= _writes_covered(number)
         return parts
 
-    def _narrowed(self, parts: list[DataFrame], keys: DataFrame) -> list[DataFrame]:
-        """The rows of ``keys``. A scan of the key column alone finds the few files that must be read in full."""
+    def _scan_filter(self, keys: DataFrame) -> Column:
+        """A condition on the first key column that all ``keys`` meet, and by which Parquet skips files and pages."""
+        name = self._key[0]
+        column, kind = F.col(name), self._schema[name].dataType.simpleString()
 
-        def with_keys(rows: DataFrame) -> DataFrame:
-            return lookup_with_nulls(rows, keys, self._key, "left_semi")
+        def as_literal(value: Column) -> Column:
+            return F.format_string(f"CAST(CAST(X'%s' AS STRING) AS {kind})", F.hex(value.cast("string")))
 
-        file_name = F.col("_metadata.file_name")
-        holders = with_keys(concat_tables(part.select(*self._key, file_name) for part in parts))
+        named = keys.where(column.isNotNull())
         try:
-            names = collect_bounded(holders.select("file_name").distinct(), _FILES_WORTH_NAMING, "files")
+            values = collect_bounded(named.select(as_literal(column)).distinct(), _KEYS_WORTH_NAMING, "keys")[0]
+            among = F.expr(f"`{name}` IN ({', '.join(values.to_pylist()) or 'NULL'})")
         except TooManyRowsError:
-            return [with_keys(part) for part in parts]
-        return [with_keys(part.where(file_name.isin(names["file_name"].to_pylist()))) for part in parts]
+            among = column.between(*map(F.expr, named.agg(as_literal(F.min(name)), as_literal(F.max(name))).first()))
+        return among | column.isNull()
 
     def _newest_rows(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:

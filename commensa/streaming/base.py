@@ -4,20 +4,22 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from commensa.scratch import scratch_scope
 from commensa.sources.paths import join_path
 
 BYTES_PER_BATCH = 64 << 30
 
 
 class FileStream(ABC):
-    """Reads the Parquet files that land in an inbox and keeps tables under ``folder`` current.
+    """Reads the files that land in an inbox and keeps tables under ``folder`` current.
 
     Rows can be weeks late, so the state lives in these tables, which grow without burdening executors' memory.
     Every batch makes exactly one commit in each table. So when Spark replays a batch after a stop, a table that
-    already has more commits than the batch's number has taken it in and is passed over.
+    already has more commits than the batch's number has taken it in and is passed over. A batch reads only
+    the stored rows of its own keys, and removes its intermediate tables when it ends.
     """
 
     schema: ClassVar[StructType]
@@ -25,6 +27,10 @@ class FileStream(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
 
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The arriving rows, by default from Parquet files with ``schema``."""
+        return reader.schema(self.schema).parquet(inbox)
+
     def prepare(self, arriving: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return arriving
@@ -39,15 +45,19 @@ class FileStream(ABC):
 
     def start(self, inbox: str, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
         """Resume from the checkpoint. Look for files at every ``interval``; without one, stop when none are left."""
-        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
         return (
-            self.prepare(reader.parquet(str(inbox)))
+            self.prepare(self.source(reader, str(inbox)))
             .writeStream.option("checkpointLocation", join_path(self.folder, "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_clear)
             .start()
         )
 
     def catch_up(self, inbox: str, bytes_per_batch: int = BYTES_PER_BATCH) -> None:
         """Take in all files that have arrived since the last stop."""
         self.start(inbox, bytes_per_batch=bytes_per_batch).awaitTermination()
+
+    def _apply_and_clear(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_id)

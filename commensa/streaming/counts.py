@@ -8,34 +8,41 @@ from commensa.functions.numbers import sum_where
 from commensa.operators.amplicons import annotate_counts
 from commensa.operators.counts import CONTROL_SAMPLES, has_reads, reads_by, total_reads
 from commensa.operators.hits import winning_hits
-from commensa.scaling.joins import lookup_with_nulls, with_share
-from commensa.schemas import COUNTS, DATE, DELIVERED_COUNTS, DOUBLE, LONG, STRING, layout
+from commensa.scaling.joins import with_share
+from commensa.scaling.tasks import content_digest
+from commensa.schemas import BINARY, COUNTS, DATE, DELIVERED_COUNTS, DOUBLE, LONG, STRING, layout
+from commensa.scratch import materialize
 from commensa.sources.commits import CommitFolder, KeyedTable
 from commensa.sources.paths import join_path
-from commensa.sources.tables import save_table
+from commensa.sources.tables import concat_tables
 from commensa.streaming.base import FileStream
 
 LATE_AFTER_HOURS = 72
 
 _ABUNDANCES = layout(sample_id=STRING, genome_id=STRING, reads=LONG, abundance=DOUBLE)
-_SAMPLE_DAYS = layout(day=DATE, sample_id=STRING, batch_id=STRING, n_rows=LONG, reads=LONG, n_late=LONG)
+# Parquet can skip by the arrival time only if that is a plain number.
+_SEEN_ROWS = layout(arrival=LONG, digest=BINARY)
+_SEEN_NAMES = layout(day=DATE, kind=STRING, name=STRING)
 _DAYS = layout(day=DATE, n_rows=LONG, n_samples=LONG, n_batches=LONG, reads=LONG, control_reads=LONG, n_late=LONG)
 
 
 class SampleAbundanceStream(FileStream):
     """Reads and shares per sample and genome. Later reads of a sample correct all its shares, however late.
 
-    The best ``hits`` are stored at the first start, so that all reads of an ASV go to the same genome.
+    The best ``hits`` are stored at the first start, so that all reads of an ASV go to the same genome. Other hits would
+    change shares that are already stored, so resuming with them is refused: start in a new folder instead.
     """
 
     schema = COUNTS
 
     def __init__(self, spark: SparkSession, folder: str, hits: DataFrame):
         super().__init__(spark, folder)
-        labels, best = CommitFolder(spark, join_path(folder, "labels")), winning_hits(hits)
+        labels, best = CommitFolder(spark, join_path(folder, "labels")), winning_hits(hits).select("asv", "accession")
         if not labels.commits():
             with labels.commit() as commit:
                 best.write.parquet(join_path(commit, "best_hits"))
+        elif content_digest(best) != content_digest(labels.read("best_hits", best.schema)):
+            raise ValueError(f"the best hits differ from those with which the stream in {folder} began")
         self._best = labels.read("best_hits", best.schema)
         self._table = KeyedTable(spark, join_path(folder, "abundances"), _ABUNDANCES, "sample_id")
 
@@ -57,52 +64,52 @@ class DailyYieldStream(FileStream):
     """Rows, samples, batches and reads per UTC day of sequencing. Twice-delivered rows count once.
 
     Rows come weeks late and none may be dropped, so no watermark could ever clear a streaming deduplication's
-    state. The rows seen are kept as Parquet instead. A copy has the same ``loaded_at`` as its original, so a batch
-    is compared only with the stored rows of its own span of that time.
+    state. Digests of the rows seen are stored instead. A copy has the same ``loaded_at`` as its original, so a batch
+    is compared only with the digests of its own times. What is new is added to the stored totals.
     """
 
     schema = DELIVERED_COUNTS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = CommitFolder(spark, join_path(folder, "seen"))
+        self._rows = KeyedTable(spark, join_path(folder, "seen_rows"), _SEEN_ROWS, _SEEN_ROWS.names)
+        self._names = KeyedTable(spark, join_path(folder, "seen_names"), _SEEN_NAMES, _SEEN_NAMES.names)
         self._days = KeyedTable(spark, join_path(folder, "days"), _DAYS, "day")
 
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        values = F.struct("sample_id", "asv", "count", "batch_id", F.unix_micros("sequenced_at").alias("sequenced"))
+        digest = F.unhex(F.md5(F.to_json(values)))
+        return arriving.withColumns({"arrival": F.unix_micros("loaded_at"), "digest": digest})
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if len(self._seen.commits()) <= batch_id:
-            unseen = self._unseen(batch)
-            with self._seen.commit() as commit:
-                saved = save_table(unseen, join_path(commit, "rows"))
-                _sample_days(saved).write.parquet(join_path(commit, "sample_days"))
+        # Each table is written before those that it was worked out from, so a replay finds them unchanged.
+        if self._rows.n_writes() > batch_id:
+            return
+        rows = materialize(self._rows.missing(batch.distinct()), "new-rows")
+        dated = rows.withColumn("day", utc_date("sequenced_at"))
+        names = self._names.missing(dated.unpivot("day", ["sample_id", "batch_id"], "kind", "name").distinct())
+        names = materialize(names.dropna(subset="name"), "new-names")
         if self._days.n_writes() <= batch_id:
-            added = self._seen.read("sample_days", _SAMPLE_DAYS, self._seen.commits()[batch_id:])
-            sample_days = self._seen.read("sample_days", _SAMPLE_DAYS)
-            self._days.replace(_days(lookup_with_nulls(sample_days, added.select("day").distinct(), "day", "semi")))
+            self._days.replace(_added_up(self._days.read(dated), dated, names))
+        if self._names.n_writes() <= batch_id:
+            self._names.replace(names)
+        self._rows.replace(rows)
 
     def result(self) -> DataFrame:
         return self._days.read()
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        if not self._seen.commits():
-            return batch.distinct()
-        span = batch.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
-        in_span = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
-        return batch.distinct().subtract(self._seen.read("rows", DELIVERED_COUNTS).where(in_span))
 
-
-def _sample_days(rows: DataFrame) -> DataFrame:
-    delay = F.unix_micros("loaded_at") - F.unix_micros("sequenced_at")
-    return rows.groupBy(utc_date("sequenced_at").alias("day"), "sample_id", "batch_id").agg(
-        F.count("*").alias("n_rows"), total_reads(), F.count_if(delay > LATE_AFTER_HOURS * 3600 * 10**6).alias("n_late")
+def _added_up(stored: DataFrame, rows: DataFrame, names: DataFrame) -> DataFrame:
+    delay = F.col("arrival") - F.unix_micros("sequenced_at")
+    of_rows = rows.groupBy("day").agg(
+        F.count("*").alias("n_rows"),
+        total_reads(),
+        sum_where(has_reads() & F.col("sample_id").isin(*CONTROL_SAMPLES), "count").alias("control_reads"),
+        F.count_if(delay > LATE_AFTER_HOURS * 3600 * 10**6).alias("n_late"),
     )
-
-
-def _days(sample_days: DataFrame) -> DataFrame:
-    return sample_days.groupBy("day").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count_distinct("sample_id").alias("n_samples"),
-        F.count_distinct("batch_id").alias("n_batches"),
-        F.sum("reads").alias("reads"),
-        sum_where(F.col("sample_id").isin(*CONTROL_SAMPLES), "reads").alias("control_reads"),
-        F.sum("n_late").alias("n_late"),
+    of_names = names.groupBy("day").agg(
+        F.count_if(F.col("kind") == "sample_id").alias("n_samples"),
+        F.count_if(F.col("kind") == "batch_id").alias("n_batches"),
     )
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _DAYS.names[1:])
+    return concat_tables([stored, of_rows, of_names]).groupBy("day").agg(*totals)

@@ -2,15 +2,19 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from commensa.functions.numbers import is_finite
 from commensa.operators.hits import top_hits
 from commensa.schemas import DOUBLE, HITS, LONG, STRING, layout
 from commensa.sources.commits import KeyedTable
+from commensa.sources.hits import parse_hits
+from commensa.sources.line_order import origin_columns
 from commensa.sources.paths import join_path
 from commensa.streaming.base import FileStream
 
 _TIES = layout(asv=STRING, accession=STRING, hit_order=LONG, bitscore=DOUBLE, pident=DOUBLE, n_top=LONG)
+_LINES_PER_BATCH = 10**12
 
 
 class BestHitStream(FileStream):
@@ -42,5 +46,21 @@ class BestHitStream(FileStream):
         )
 
 
+class HitFileStream(BestHitStream):
+    """The same for an aligner's tab-separated hit files. ``hit_order`` goes by batch, then file name, then line."""
+
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return reader.text(inbox)
+
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        *file_and_split, _ = origin_columns()
+        return arriving.select("value", *file_and_split)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        hits = parse_hits(batch.select("*", origin_columns()[-1]))
+        hits = hits.withColumn("hit_order", F.col("hit_order") + batch_id * _LINES_PER_BATCH)
+        super().apply(super().prepare(hits), batch_id)
+
+
 def _first_and_count() -> list[Column]:
     return [F.min(F.struct("accession", "hit_order", "pident")).alias("first"), F.sum("n_top").alias("n_top")]

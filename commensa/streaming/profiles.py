@@ -6,21 +6,22 @@ from pyspark.sql import functions as F
 from commensa.operators.coverage import unmatched_rows
 from commensa.operators.overrides import apply_overrides
 from commensa.operators.profiles import positive_abundances
-from commensa.scaling.joins import matching
 from commensa.schemas import DOUBLE, LONG, PROFILES, STRING, layout
-from commensa.sources.commits import CommitFolder, KeyedTable
+from commensa.scratch import materialize
+from commensa.sources.commits import KeyedTable
 from commensa.sources.paths import join_path
+from commensa.sources.tables import concat_tables
 from commensa.streaming.base import FileStream
 
-_SIGHTINGS = layout(taxon=STRING, sample_id=STRING, n_rows=LONG, max_abundance=DOUBLE, first_row=LONG)
+_SIGHTINGS = layout(sample_id=STRING, taxon=STRING)
 _REPORT = layout(taxon=STRING, n_rows=LONG, n_samples=LONG, max_abundance=DOUBLE, first_row=LONG)
 
 
 class UnmatchedTaxaStream(FileStream):
     """The species that still lack a model after the overrides.
 
-    Each batch adds its sums per taxon and sample, from which the report rows of its taxa are made anew. So a
-    sample that spans several deliveries counts once.
+    Each batch adds its sums to the stored report. The taxa seen in each sample are stored too, so that a sample that
+    spans several deliveries counts once.
     """
 
     schema = PROFILES
@@ -28,7 +29,7 @@ class UnmatchedTaxaStream(FileStream):
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, overrides: DataFrame | None = None):
         super().__init__(spark, folder)
         self._catalog, self._overrides = catalog, overrides
-        self._sightings = CommitFolder(spark, join_path(folder, "sightings"))
+        self._sightings = KeyedTable(spark, join_path(folder, "sightings"), _SIGHTINGS, _SIGHTINGS.names)
         self._report = KeyedTable(spark, join_path(folder, "report"), _REPORT, "taxon")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -36,27 +37,30 @@ class UnmatchedTaxaStream(FileStream):
         return unmatched_rows(renamed.where(F.col("species").isNotNull()), self._catalog, "species")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if len(self._sightings.commits()) <= batch_id:
-            with self._sightings.commit() as commit:
-                _sightings(batch).write.parquet(join_path(commit, "rows"))
+        if self._sightings.n_writes() > batch_id:
+            return
+        sums = materialize(_per_sample(batch), "sums")
+        new = materialize(self._sightings.missing(sums.select(_SIGHTINGS.names).dropna()), "new-sightings")
+        # The report goes first, because a replay must find the same sightings new.
         if self._report.n_writes() <= batch_id:
-            added = self._sightings.read("rows", _SIGHTINGS, self._sightings.commits()[batch_id:])
-            self._report.replace(_report(matching(self._sightings.read("rows", _SIGHTINGS), added, "taxon")))
+            parts = [self._report.read(sums), sums, new.withColumn("n_samples", F.lit(1))]
+            self._report.replace(_added_up(concat_tables(parts)))
+        self._sightings.replace(new)
 
     def result(self) -> DataFrame:
         return self._report.read()
 
 
-def _sightings(rows: DataFrame) -> DataFrame:
+def _per_sample(rows: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("species").alias("taxon"), "sample_id").agg(
         F.count("*").alias("n_rows"), F.max("abundance").alias("max_abundance"), F.min("row_no").alias("first_row")
     )
 
 
-def _report(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("taxon").agg(
+def _added_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("taxon").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.count_distinct("sample_id").alias("n_samples"),
+        F.coalesce(F.sum("n_samples"), F.lit(0)).alias("n_samples"),
         F.max("max_abundance").alias("max_abundance"),
         F.min("first_row").alias("first_row"),
     )

@@ -2,19 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from commensa.operators.growth import above_tolerance
 from commensa.operators.tradeoffs import merge_attempts, tradeoff_summary
 from commensa.plans.stores import TradeoffStore
 from commensa.scaling.tasks import run_together, widen
-from commensa.schemas import ANNOTATIONS, ATTEMPT_RATES, DOUBLE, LONG, PACKED_FILES, STRING, layout
+from commensa.schemas import ATTEMPT_RATES, BINARY, DOUBLE, LONG, PACKED_FILES, STRING, TIMESTAMP, layout
 from commensa.scratch import materialize
-from commensa.sources.commits import CommitFolder
-from commensa.sources.csv_blocks import rejected_files
+from commensa.sources.commits import CommitFolder, KeyedTable
+from commensa.sources.csv_blocks import name_columns, rejected_files
 from commensa.sources.files import packed_files
-from commensa.sources.paths import join_path
-from commensa.sources.results import ARCHIVE_SUFFIX, TABLES, Results, archive_lines, unpack_archives, write_results
+from commensa.sources.line_order import unquoted
+from commensa.sources.paths import join_path, literal_path
+from commensa.sources.results import ARCHIVE_SUFFIX, TABLES, Results, archive_results, unpack_archives, write_results
 from commensa.streaming.base import FileStream
 
 _PROGRESS = layout(tradeoff=DOUBLE, n_samples=LONG, n_members=LONG, n_growing=LONG, fraction_growing=DOUBLE)
@@ -65,37 +67,40 @@ def _contribution(rates: DataFrame, sign: int) -> DataFrame:
 
 
 class GrowthArchiveStream(FileStream):
-    """The merged tables of the ``growth/*.zip`` archives among arriving packed files."""
+    """The merged tables of the ``growth/*.zip`` archives among arriving packed files, with all their columns."""
 
     schema = PACKED_FILES
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._merged = CommitFolder(spark, join_path(folder, "merged"))
+        self._known = KeyedTable(spark, join_path(folder, "known_annotations"), layout(_line=STRING), "_line")
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return packed_files(arriving, "file_path", ARCHIVE_SUFFIX, "growth")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if len(self._merged.commits()) > batch_id:
+        if self._known.n_writes() > batch_id:
             return
-        blocks = materialize(unpack_archives(widen(batch)), "archives")
-        added = Results(
-            archive_lines(blocks, "growth_rates", keep=["path"]),
-            archive_lines(blocks, "exchanges", keep=["path"]),
-            archive_lines(blocks, "annotations").distinct().subtract(self._merged.read("annotations", ANNOTATIONS)),
-        )
-        with self._merged.commit() as commit:
-            run_together(
-                self.spark,
-                lambda: write_results(added, commit),
-                lambda: rejected_files(blocks).write.parquet(join_path(commit, "quarantine")),
-            )
+        blocks, names = name_columns(materialize(unpack_archives(widen(batch)), "archives"))
+        added = archive_results(blocks, names, keep=["path"])
+        annotations = materialize(added.annotations.withColumn("_line", F.to_json(F.struct("*"))), "annotations")
+        annotations = self._known.missing(annotations)
+        if len(self._merged.commits()) <= batch_id:
+            with self._merged.commit() as commit:
+                run_together(
+                    self.spark,
+                    lambda: write_results(added._replace(annotations=annotations.drop("_line")), commit),
+                    lambda: rejected_files(blocks).write.parquet(join_path(commit, "quarantine")),
+                )
+        self._known.replace(annotations)
 
     def tables(self) -> Results:
         """The merged results so far; rates and exchanges carry the ``path`` of their archive."""
 
         def read(table: str, **leading: DataType) -> DataFrame:
+            if folders := [literal_path(join_path(commit, table)) for commit in self._merged.commits()]:
+                return self.spark.read.option("mergeSchema", True).parquet(*folders)
             return self._merged.read(table, StructType([*layout(**leading), *TABLES[table]]))
 
         return Results(read("growth_rates", path=STRING), read("exchanges", path=STRING), read("annotations"))
@@ -120,3 +125,18 @@ class GrowthArchiveStream(FileStream):
                 F.count_if(~F.col("is_rate")).alias("n_exchanges"),
             )
         )
+
+
+class ArchiveFolderStream(GrowthArchiveStream):
+    """The same for the folder into which a simulator moves its finished ``*.zip`` files.
+
+    Spark's file source sees no empty file and no name that starts with ``_`` or ``.``; the batch merges do.
+    """
+
+    schema = layout(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return reader.load(inbox, "binaryFile", self.schema, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
+
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        return packed_files(arriving.withColumn("name", unquoted("_metadata.file_name")), "name", ARCHIVE_SUFFIX)

@@ -1,5 +1,6 @@
 """Every stream is made to crash in its second batch, and must end up as if it had not. The files are made up."""
 
+import os
 from datetime import UTC, date, datetime
 
 import pytest
@@ -7,10 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from commensa.sources import commits
 from commensa.streaming.counts import DailyYieldStream, SampleAbundanceStream
-from commensa.streaming.hits import BestHitStream
+from commensa.streaming.hits import BestHitStream, HitFileStream
 from commensa.streaming.profiles import UnmatchedTaxaStream
-from commensa.streaming.results import GrowthArchiveStream, TradeoffProgressStream
-from tests.support.compare import assert_same_rows, frame, tuples
+from commensa.streaming.results import ArchiveFolderStream, GrowthArchiveStream, TradeoffProgressStream
+from tests.support.compare import assert_same_rows, frame, rows_read_from_files, tuples
 from tests.support.made_up import ERROR_PAGE, zip_bytes
 
 
@@ -53,6 +54,29 @@ def test_later_reads_correct_a_samples_shares(spark, replay):
     assert_same_rows(result, [("S", "G1", 4, 0.5), ("S", "G2", 2, 0.25), ("S", None, 2, 0.25), ("T", "G1", 5, 1.0)])
 
 
+def test_other_hits_than_at_the_start_are_refused(spark, tmp_path):
+    hits = frame(spark, "asv string, accession string, bitscore double", [("x", "G1", 9.0), ("y", "G2", 9.0)])
+    SampleAbundanceStream(spark, tmp_path, hits.where("asv = 'x'"))
+    with pytest.raises(ValueError, match="best hits differ"):
+        SampleAbundanceStream(spark, tmp_path, hits)
+
+
+def test_a_late_batch_reads_no_more_than_an_early_one_and_leaves_no_scratch_tables(spark, tmp_path):
+    stream = UnmatchedTaxaStream(spark, tmp_path / "tables", frame(spark, "species string", []))
+    shared, inbox, costs = spark.conf.get("spark.checkpoint.dir"), str(tmp_path / "inbox"), []
+    before = set(os.listdir(shared))
+    for batch in range(10):
+        rows = [(n, f"S{batch}-{n}", 1.0, None, f"taxon {n % 3}") for n in range(500)]
+        frame(spark, stream.schema, rows).write.parquet(inbox, mode="append")
+        already_read = rows_read_from_files(spark)
+        stream.catch_up(inbox)
+        costs.append(rows_read_from_files(spark) - already_read)
+
+    assert 0 < costs[9] < 1.2 * costs[1]
+    assert sum(n for (n,) in tuples(stream.result().select("n_samples"))) == 5000
+    assert set(os.listdir(shared)) == before
+
+
 def test_late_rows_update_their_day_and_copies_count_once(replay):
     on_time, undated = ("BLANK", "x", 5, "b1", march(1), march(4)), ("S", "x", None, "b1", None, march(2))
     late = ("S", "x", 7, "b2", march(1), march(30))
@@ -109,3 +133,26 @@ def test_archives_are_appended_once_and_damaged_ones_quarantined(replay):
     assert tuples(stream.result()) == [("007", 2, 4, 2, 2)]
     assert tuples(stream.tables().annotations) == [("r", "m", None)]
     assert tuples(stream.quarantine()) == [("growth/bad.zip", "not_zip")]
+
+
+def test_a_folder_of_archives_is_watched_and_their_own_columns_are_kept(spark, tmp_path):
+    stream, inbox = ArchiveFolderStream(spark, tmp_path / "tables"), tmp_path / "growth"
+    inbox.mkdir()
+    for name, rates in {"a 1": "sample_id\na\n", "b": "sample_id,solver\nb,exact\n"}.items():
+        members = {"growth_rates.csv": rates, "exchanges.csv": "", "annotations.csv": "reaction,formula\nr,H2O\n"}
+        (inbox / f"{name}.zip").write_bytes(zip_bytes(members))
+        stream.catch_up(inbox)
+
+    rates, _, annotations = stream.tables()
+    assert_same_rows(rates.select("path", "solver"), [("a 1.zip", None), ("b.zip", "exact")])
+    assert tuples(annotations) == [("r", None, None, "H2O")]
+
+
+def test_an_aligners_hit_files_are_watched(spark, tmp_path):
+    stream, inbox = HitFileStream(spark, tmp_path / "tables"), tmp_path / "hits"
+    inbox.mkdir()
+    for name, identity in {"b.tsv": 99, "a.tsv": 98}.items():
+        (inbox / name).write_text(f"x\tN/A\tG1\tgene\t4\t4\t4\t{identity}\t8.4\t0.1\t4\n")
+        stream.catch_up(inbox)
+
+    assert tuples(stream.result()) == [("x", "G1", 1, 8.4, 99.0, 2, 1)]
