@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from commensa.operators.communities import import_limits
 from commensa.scaling.graphs import page_rank
 from commensa.scaling.joins import lookup, with_group_values
-from commensa.scaling.products import layered_pair_totals, pair_totals
+from commensa.scaling.products import layered_pair_totals
 from commensa.scratch import materialize
 
 MIN_UPTAKE = 1e-6
@@ -29,9 +29,9 @@ def taxon_amounts(exchanges: DataFrame) -> DataFrame:
     )
 
 
-def metabolite_totals(exchanges: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Each sample's production and consumption per reaction, with the metabolite's name."""
-    totals = (
+def reaction_totals(exchanges: DataFrame) -> DataFrame:
+    """Each sample's production and consumption per reaction, and how many taxa have a part in each."""
+    return (
         taxon_amounts(exchanges.where(F.col("flux") != 0))
         .groupBy("sample_id", "reaction")
         .agg(
@@ -41,8 +41,12 @@ def metabolite_totals(exchanges: DataFrame, annotations: DataFrame) -> DataFrame
             F.count("imported").alias("n_consumers"),
         )
     )
+
+
+def metabolite_totals(exchanges: DataFrame, annotations: DataFrame) -> DataFrame:
+    """The ``reaction_totals`` with the name of each reaction's metabolite."""
     names = annotations.groupBy("reaction").agg(F.min("metabolite").alias("metabolite"))
-    return lookup(totals, names, "reaction").select(
+    return lookup(reaction_totals(exchanges), names, "reaction").select(
         "sample_id", "reaction", "metabolite", "production", "consumption", "n_producers", "n_consumers"
     )
 
@@ -85,8 +89,7 @@ def feeding_flows(exchanges: DataFrame) -> DataFrame:
         "traded",
     )
     flows = layered_pair_totals(cells, item="taxon", row="reaction", layer="sample_id")
-    per_reaction = pair_totals(cells, item="taxon", row="sample_id", per=["reaction"])
-    reactions = per_reaction.groupBy("first", "second").count()
+    reactions = layered_pair_totals(cells, item="taxon", row="sample_id", layer="reaction").drop("total")
     return flows.join(reactions, ["first", "second"]).toDF("producer", "consumer", "flow", "n_samples", "n_reactions")
 
 

@@ -69,6 +69,9 @@ def _multiply(
 ) -> DataFrame:
     """Partial sums: one task per pair of item tiles and stripe of layers, or of rows if there are no layers."""
     n_cells, n_items = cells.agg(F.count("*"), F.approx_count_distinct(item, 0.2)).first()
+    if per:
+        # Each group is striped by itself, and every further stripe would return all its pairs once more.
+        n_cells = cells.groupBy(*per).count().agg(F.max("count")).first()[0] or 0
     n_tiles = max(1, math.ceil(n_items / tile_items))
     n_stripes = max(1, math.ceil(n_cells / n_tiles / cells_per_task))
     if not per:
@@ -95,7 +98,7 @@ def _multiply(
 
     # There are about as many groups as tasks, and hashing them would leave some tasks with several.
     group_no = (F.col("left_tile") * n_tiles + F.col("right_tile")) * n_stripes + F.col("stripe")
-    n_tasks = max(task_count(cells.sparkSession), n_tiles**2 * n_stripes)
+    n_tasks = max(task_count(cells), n_tiles**2 * n_stripes)
     task = (group_no + hash_slot(n_tasks, *per) if per else group_no) % n_tasks
     return (
         side("left")

@@ -1,8 +1,9 @@
 """The skew-safe building blocks give exact results and really do spread a hot key."""
 
+import os
 import random
 from collections import Counter
-from itertools import product
+from itertools import accumulate, product
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from commensa.scaling import graphs, joins, ranking
 from commensa.scaling.products import layered_pair_totals
-from commensa.scaling.tasks import TooManyRowsError, collect_bounded
-from commensa.scratch import materialize, scratch_path
+from commensa.scaling.tasks import TooManyRowsError, collect_bounded, run_together, task_count
+from commensa.scratch import IterationState, materialize, materialize_alone, scratch_path
 from tests.support.compare import assert_same_rows, frame, grouped, tuples, with_settings
 
 LIKE_A_CLUSTER = {
@@ -146,3 +147,32 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=cluster), "table")
+
+
+def test_running_totals_carry_over_from_slice_to_slice(spark):
+    rows = [(None if n % 3 else "rare", n, n % 7) for n in range(3000)]
+    with with_settings(spark, LIKE_A_CLUSTER):
+        found = tuples(ranking.running_totals(frame(spark, "k string, n long, v long", rows), "k", ["n"], total="v"))
+    groups = grouped((row[0], row) for row in rows).values()
+    assert_same_rows(found, [(*row, t) for own in groups for row, t in zip(own, accumulate(v for *_, v in own))])
+
+
+def test_the_number_of_tasks_grows_with_the_input(spark):
+    small, large = (materialize(spark.range(n).select(F.xxhash64("id").alias("k"))) for n in (10, 200_000))
+    with with_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        assert task_count(small.distinct()) == 4 and task_count(large.distinct()) > 90
+
+
+def test_only_the_tables_still_needed_are_kept(spark):
+    shared, state = spark.conf.get("spark.checkpoint.dir"), IterationState("state")
+    before = set(os.listdir(shared))
+
+    def build():
+        (table,) = run_together(spark, lambda: materialize(spark.range(3)), lambda: None)[:1]
+        for _ in range(3):
+            table = state.advance(table.withColumn("id", F.col("id") * 2))
+        assert len(set(os.listdir(shared)) - before) == 2
+        return table
+
+    assert_same_rows(materialize_alone(spark, build, "result"), [(0,), (8,), (16,)])
+    assert [name.partition("-")[0] for name in set(os.listdir(shared)) - before] == ["result"]
