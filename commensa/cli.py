@@ -7,20 +7,29 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commensa import schemas
+from commensa.operators.simulation import Execution
 from commensa.operators.tradeoffs import growth_distribution
-from commensa.plans import annotation, counts, coverage, marker_database, merging, modelling, regions
+from commensa.plans import annotation, catalogs, counts, coverage, marker_database, merging, modelling, regions
 from commensa.schemas import DOUBLE, RANKS, STRING, layout
 from commensa.session import build_session
-from commensa.sources.bundles import BUNDLE_SUFFIX, CATALOG_MEMBER, MEDIUM_MEMBER, read_bundle_table
+from commensa.sources.bundles import BUNDLE_SUFFIX
 from commensa.sources.delimited import read_table, write_table
 from commensa.sources.fasta import read_fasta
 from commensa.sources.hits import read_hits
 from commensa.sources.paths import join_path
 
+_EXECUTION = {
+    "max_attempts": (int, "calls per sample before it counts as failed"),
+    "time_limit": (float, "seconds after which a call is ended"),
+    "function_version": (str, "a label that stands for the function's code when finished samples are reused"),
+    "samples_per_task": (int, "the most samples that one task gets"),
+    "samples_per_commit": (int, "a task saves its results after so many calls"),
+    "seconds_per_commit": (float, "a task saves its results after so many seconds"),
+}
+
 
 def learn_genes(spark: SparkSession, args: Namespace) -> None:
     """Learn a model of the 16S gene from genomes whose regions are known."""
@@ -93,6 +102,17 @@ def merge_results(spark: SparkSession, args: Namespace) -> None:
     merging.merge_growth_results(args.archives, samples, args.out, args.ignore_samples)
 
 
+def merge_tradeoffs(spark: SparkSession, args: Namespace) -> None:
+    """Merge and summarise the tradeoff files of all listed samples, failing if one is missing."""
+    samples = _table(spark, args.samples, layout(sample_id=STRING))
+    merging.merge_tradeoff_files(args.tradeoffs, samples, args.out, args.ignore_samples)
+
+
+def compare_models(spark: SparkSession, args: Namespace) -> None:
+    """Report the models that differ between the catalogs in a folder of bundles."""
+    catalogs.read_model_bundles(spark, [args.bundles], args.out)
+
+
 def merge_partial(spark: SparkSession, args: Namespace) -> None:
     """Merge whichever result archives are readable."""
     merging.merge_partial_results(spark, args.archives, args.out)
@@ -138,14 +158,19 @@ def build_parser() -> argparse.ArgumentParser:
         stage.add_argument("--growth-function", required=True, type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
         stage.add_argument("--cutoff", required=True, type=float, help="the share that a member must exceed")
         stage.add_argument("--sample-limit", type=int, help="use only the first samples of the file")
-        stage.add_argument("--max-attempts", type=int, default=1)
         stage.add_argument("--reuse-communities", action="store_true")
+        stage.add_argument("--solver", help="short for --option solver=SOLVER")
+        stage.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="passed to the function")
+        for name, (kind, meaning) in _EXECUTION.items():
+            stage.add_argument(f"--{name.replace('_', '-')}", type=kind, default=getattr(Execution, name), help=meaning)
     stages[1].add_argument("--tradeoff", required=True, type=float)
     stages[1].add_argument("--archives", help="folder of result archives whose samples are finished")
-    for sub in (*stages, command(merge_results, "archives", "samples")):
+    merges = command(merge_results, "archives", "samples"), command(merge_tradeoffs, "tradeoffs", "samples")
+    for sub in (*stages, *merges):
         sub.add_argument("--ignore-samples", nargs="+", default=[], metavar="SAMPLE_ID")
     command(merge_partial, "archives")
     command(merge_manifests, "manifests")
+    command(compare_models, "bundles")
     command(query, "name", "data")
     return parser
 
@@ -158,15 +183,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.job(SparkSession.getActiveSession() or build_session(f"commensa {args.command}"), args)
 
 
-def _table(spark: SparkSession, path: str, schema: StructType, member: str | None = None, **options) -> DataFrame:
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    if member and path.endswith(BUNDLE_SUFFIX):
-        rows, rejected = read_bundle_table(spark, path, member, schema)
-        if not rejected.isEmpty():
-            raise ValueError(f"{path} holds no readable {member}")
-        return rows
-    return read_table(spark, path, schema, **options)
+def _table(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+    is_parquet = path.rstrip("/").endswith(".parquet")
+    return spark.read.parquet(path) if is_parquet else read_table(spark, path, schema, **options)
 
 
 def _counts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -179,13 +198,20 @@ def _abundances(spark: SparkSession, args: Namespace, **options) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
-    catalog = _table(spark, args.models, layout(id=STRING, **{args.rank: STRING}), CATALOG_MEMBER)
-    listed_as_text = ("exchanges", "string") in catalog.dtypes
-    return catalog.withColumn("exchanges", F.split("exchanges", ";")) if listed_as_text else catalog
+    if args.models.endswith(BUNDLE_SUFFIX):
+        return modelling.bundled_catalog(spark, args.models)
+    return _table(spark, args.models, layout(id=STRING, **{args.rank: STRING}))
+
+
+def _diet(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.medium.endswith(BUNDLE_SUFFIX):
+        return modelling.bundled_diet(spark, args.medium)
+    return _table(spark, args.medium, schemas.MEDIUM)
 
 
 def _run_stage(spark: SparkSession, args: Namespace, **options) -> modelling.StageRun:
     abundances = _abundances(spark, args, line_number=None if args.sample_limit is None else "row_no")
+    passed_on = dict(option.partition("=")[::2] for option in args.option)
     settings = modelling.Settings(
         args.cutoff,
         args.rank,
@@ -193,8 +219,8 @@ def _run_stage(spark: SparkSession, args: Namespace, **options) -> modelling.Sta
         args.sample_limit,
         order_column="row_no" if "row_no" in abundances.columns else None,
         reuse_communities=args.reuse_communities,
-        max_attempts=args.max_attempts,
+        options=passed_on | ({"solver": args.solver} if args.solver else {}),
+        **{name: getattr(args, name) for name in _EXECUTION},
     )
-    medium = _table(spark, args.medium, schemas.MEDIUM, MEDIUM_MEMBER)
-    cohort = modelling.Cohort(abundances, _catalog(spark, args), medium)
+    cohort = modelling.Cohort(abundances, _catalog(spark, args), _diet(spark, args))
     return modelling.run_stage(args.command, cohort, args.growth_function, args.out, settings, **options)

@@ -13,11 +13,13 @@ from commensa.functions.numbers import is_finite, sum_where
 from commensa.operators.profiles import taxon_shares
 from commensa.scaling.joins import lookup
 from commensa.scaling.products import pair_totals
+from commensa.scaling.tasks import collect_bounded
 from commensa.schemas import STRINGS, require_columns, require_rank
 from commensa.scratch import materialize
 
 DEFAULT_CUTOFF = 0.0001
 TRIAL_CUTOFFS = (0.0001, 0.001, 0.01, 0.05)
+MAX_DIETS = 10_000
 
 
 def chosen_models(catalog: DataFrame, rank: str) -> DataFrame:
@@ -87,6 +89,35 @@ def apply_medium(members: DataFrame, catalog: DataFrame, medium: DataFrame) -> D
     )
 
 
+def compare_diets(limits: DataFrame, diets: DataFrame) -> DataFrame:
+    """The rows of a stored ``apply_medium`` whose limit would change under any of the ``diets``, and how.
+
+    ``diets`` holds the lines of several diets, each named in ``bundle``. Of diets with equal limits the first by name
+    is reported. Each reaction is compared once, however many samples have it.
+    """
+    names = collect_bounded(diets.select("bundle").distinct(), MAX_DIETS, "diets")[0].to_pylist()
+    offered = diets.where(is_finite("flux")).groupBy("bundle", "reaction").agg(F.max("flux").alias("limit"))
+    current, limit = F.col("current_limit"), F.coalesce("limit", F.lit(0.0))
+    limits = limits.select("sample_id", "reaction", "n_members", F.col("import_limit").alias("current_limit"))
+    each_diet = F.explode(F.lit(names).cast(STRINGS))
+    reactions = limits.select("reaction", current).distinct().withColumn("bundle", each_diet)
+    changes = (
+        lookup(reactions, offered, ["bundle", "reaction"])
+        .groupBy("reaction")
+        .agg(
+            F.count_distinct(limit).alias("n_limits"),
+            F.count_if(limit < current).alias("n_lower"),
+            F.count_if(limit > current).alias("n_higher"),
+            F.min(limit).alias("min_limit"),
+            F.min_by("bundle", F.struct(limit, "bundle")).alias("min_diet"),
+            F.max(limit).alias("max_limit"),
+            F.min_by("bundle", F.struct(-limit, "bundle")).alias("max_diet"),
+        )
+        .where(F.col("n_lower") + F.col("n_higher") > 0)
+    )
+    return lookup(limits, materialize(changes, "diet-changes"), "reaction", "inner")
+
+
 def compare_cutoffs(
     profiles: DataFrame, catalog: DataFrame, rank: str = "species", cutoffs: Sequence[float] = TRIAL_CUTOFFS
 ) -> DataFrame:

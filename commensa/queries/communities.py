@@ -9,10 +9,16 @@ from commensa.operators import communities
 from commensa.operators.counts import CONTROL_SAMPLES
 from commensa.operators.neighbours import nearest_neighbours
 from commensa.operators.profiles import SampleIds, exclude_samples, first_samples, taxon_shares
+from commensa.operators.releases import release_impact
 from commensa.plans.stores import CommunityStore
 from commensa.queries import shared_sql
+from commensa.queries.inputs import work_files
+from commensa.scaling.tasks import widen
+from commensa.schemas import MEDIUM
 from commensa.scratch import materialize, scratch_path
+from commensa.sources import bundles
 from commensa.sources.delimited import write_table
+from commensa.sources.files import packed_files
 from commensa.sources.tables import cohort_table, cohort_tables
 
 TRIAL_SAMPLES = 10
@@ -138,3 +144,20 @@ def profile_ordination(spark: SparkSession, data_dir: str) -> DataFrame:
     ordination = ordinate(Compositions.of(_genus_shares(spark, data_dir)))
     write_table(ordination.axes, scratch_path(spark, "ordination-axes"))
     return ordination.scores
+
+
+def diet_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sample the import limits that the diets in the bundles would change, with the lowest and the highest."""
+    profiles, catalog, medium = cohort_tables(spark, data_dir, "taxon_profiles", "model_catalog", "diet_medium")
+    limits = communities.apply_medium(communities.build_communities(profiles, catalog), catalog, medium)
+    files = work_files(spark, data_dir, "bundles", bundles.BUNDLE_SUFFIX)
+    diets = bundles.bundle_table(files, bundles.MEDIUM_MEMBER, MEDIUM).rows
+    return communities.compare_diets(materialize(limits, "limits"), diets)
+
+
+def model_release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples whose communities each release of the models changes, so that only those are simulated again."""
+    profiles, releases = cohort_tables(spark, data_dir, "taxon_profiles", "model_releases")
+    files = widen(packed_files(releases, "file_path", bundles.BUNDLE_SUFFIX, "releases"))
+    catalogs = materialize(bundles.with_checksums(bundles.model_catalogs(files).rows, files), "catalogs")
+    return release_impact(materialize(taxon_shares(profiles, "species"), "shares"), catalogs)

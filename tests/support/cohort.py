@@ -8,17 +8,19 @@ import re
 import zipfile
 import zlib
 from collections import Counter, defaultdict, namedtuple
+from contextlib import suppress
 from functools import cached_property
 
 import duckdb
 import pyarrow.parquet as pq
 
-from tests.support.compare import tuples
+from tests.support.compare import grouped, tuples
 from tests.support.dna import other_strand
 from tests.support.made_up import TABLES
 
 Marker = namedtuple("Marker", "genome_id record_no product sequence")
 Contig = namedtuple("Contig", "genome_id record_no seq_id header sequence")
+Model = namedtuple("Model", "id genus species file content")
 Archive = namedtuple("Archive", "status rates exchanges annotations")
 
 _MEMBER = {"sample_id": str, "taxon": str, "tradeoff": float, "abundance": float}
@@ -80,9 +82,9 @@ class Cohort:
             self._rows[name] = list(map(namedtuple("Row", table.column_names)._make, tuples(table)))
         return self._rows[name]
 
-    def files(self, folder, suffix):
+    def files(self, folder, suffix, table="work_files"):
         pattern = re.compile(f"{folder}/([^/]*){re.escape(suffix)}")
-        return {m[1]: row.content for row in self.rows("work_files") if (m := pattern.fullmatch(row.file_path))}
+        return {m[1]: row.content for row in self.rows(table) if (m := pattern.fullmatch(row.file_path))}
 
     @cached_property
     def genome_files(self):
@@ -152,6 +154,34 @@ class Cohort:
     def lines(self, table):
         return [line for archive in self.readable.values() for line in getattr(archive, table)]
 
+    @cached_property
+    def diets(self):
+        columns = {"reaction": str, "flux": float}
+        bundles = self.files("bundles", ".qza").items()
+        return grouped((name, line) for name, qza in bundles for *_, line in _bundle_lines(qza, "medium.csv", columns))
+
+    @cached_property
+    def catalogs(self):
+        catalogs = defaultdict(list)
+        for folder, table in (("bundles", "work_files"), ("releases", "model_releases")):
+            for name, qza in self.files(folder, ".qza", table).items():
+                for archive, place, line in _bundle_lines(qza, "manifest.csv", dict.fromkeys(Model._fields[:4], str)):
+                    content = None
+                    with suppress(KeyError, zipfile.BadZipFile, zlib.error):
+                        content = line.file and archive.read(place + line.file)
+                    catalogs[f"{folder}/{name}.qza"].append(Model(*line, content))
+        return dict(sorted(catalogs.items()))
+
+    @cached_property
+    def releases(self):
+        """By release, each species' model."""
+        releases = {}
+        for path, models in self.catalogs.items():
+            if path.startswith("releases/"):
+                by_species = grouped((m.species, m) for m in models if None not in (m.id, m.species))
+                releases[path] = {species: min(own, key=lambda m: m.id) for species, own in by_species.items()}
+        return releases
+
     @cached_property
     def samples(self):
         return {row.sample_id for row in self.rows("taxon_profiles")} - {None}
@@ -188,6 +218,16 @@ def _rescaled(amounts):
     return {name: amount / total for name, amount in amounts.items()}
 
 
+def _bundle_lines(content, member, columns):
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        tables = {name: archive.read(name) for name in archive.namelist() if name.endswith(f"/data/{member}")}
+    except (zipfile.BadZipFile, zlib.error):
+        return
+    for name, table in tables.items():
+        yield from ((archive, name.removesuffix(member), line) for line in typed_lines(table, columns))
+
+
 def _open_archive(content):
     status = "not_zip" if content else "empty"
     try:

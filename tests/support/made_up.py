@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import json
 import random
 import zipfile
 from datetime import UTC, datetime, timedelta
@@ -29,7 +30,10 @@ TABLES = {
     "diet_medium": dict(reaction=TEXT, flux=REAL),
     "tradeoff_rates": dict(sample_id=TEXT, taxon=TEXT, tradeoff=REAL, abundance=REAL, growth_rate=REAL)
     | dict(attempt=INT, loaded_at=TIME),
-    "work_files": dict(file_path=TEXT, modified_at=TIME, content=pa.binary()),
+    "sample_metadata": dict(sample_id=TEXT, subject_id=LONG, time_point=INT, phenotype=TEXT),
+    **dict.fromkeys(
+        ["work_files", "tradeoff_files", "model_releases"], dict(file_path=TEXT, modified_at=TIME, content=pa.binary())
+    ),
 }
 
 # The last two sort differently by code point than by UTF-16 unit.
@@ -58,9 +62,16 @@ def write_cohort(folder, seed, empty=False):
         "tradeoff_rates": _sweeps(rng),
         "work_files": [(path, _moment(rng), content) for path, content in _work_files(rng).items()],
         **_profiles(rng),
+        "sample_metadata": _sample_sheet(rng),
+        "tradeoff_files": [(path, _moment(rng), content) for path, content in _sweep_files(rng).items()],
+        "model_releases": [(path, _moment(rng), content) for path, content in _releases(rng).items()],
     }
+    return write_tables(folder, {} if empty else tables)
+
+
+def write_tables(folder, tables):
     for name, columns in TABLES.items():
-        rows = [] if empty else [dict(zip(columns, row, strict=True)) for row in tables[name]]
+        rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
     return folder
 
@@ -276,3 +287,52 @@ def _work_files(rng):
         "bundles/page.qza": ERROR_PAGE,
         "bundles/bad.qza": zip_bytes({"d/data/medium.csv": diet}, zipfile.ZIP_STORED).replace(b"much", b"mush"),
     }
+
+
+def _sample_sheet(rng):
+    return [
+        (
+            sample_id,
+            rng.choice([-1, 0, 1, 2, 3, 7, 10**12]),
+            _mostly(rng, rng.randrange(-2, 3), None),
+            _mostly(rng, rng.choice(["healthy", "flare"]), None, "Flare", "rémission"),
+        )
+        for sample_id in [*SAMPLES[2:], "unlisted", "never sequenced"]
+    ]
+
+
+def _sweep_files(rng):
+    files = {}
+    for sample_id in [*SAMPLES[:-1], "unlisted"]:
+        header = ["sample_id", "taxon", "tradeoff", "growth_rate", "abundance"][: _mostly(rng, 5, 4)]
+        lines = [
+            [sample_id, taxon, tradeoff, _mostly(rng, rng.random(), "NaN", "slow"), rng.random()][: len(header)]
+            for taxon in rng.sample(SPECIES, 3)
+            for tradeoff in ("", 0.5, 1)
+        ]
+        files[f"tradeoffs/{sample_id}.csv"] = _table_file(rng, header, lines)
+    # Made-up files with deliberate damage.
+    return files | {
+        "tradeoffs/S1.csv": b"",
+        "tradeoffs/S2.csv": b"sample_id,taxon\n",
+        "tradeoffs/S3.csv": b"sample_id,taxon,tradeoff\n\nother,Alpha unus,0.5\nS3,Alp",
+        "tradeoffs/S4.csv": b"\n",
+        "tradeoffs/S5 (copy).csv": files["tradeoffs/S5.csv"],
+        "tradeoffs/S6.csv.tmp": files["tradeoffs/S6.csv"],
+    }
+
+
+def _releases(rng):
+    files = {}
+    for name in ("1.0", "1.0-b", "2.0 %41é"):
+        models = [(f"R{n}", species) for n, species in enumerate(SPECIES + SPECIES[2:5]) if rng.random() < 0.8]
+        lines = [[_mostly(rng, id_, "NA"), "Genus", _mostly(rng, kind, ""), f"{id_} é.json"] for id_, kind in models]
+        lines += [["R0", "Genus", SPECIES[0], "second line.json"], ["R1", "Genus", SPECIES[7], ""]]
+        members = {"m/data/manifest.csv": _table_file(rng, ["id", "genus", "species", "file"], lines)}
+        for id_, _ in models[1:]:
+            model = json.dumps({"exchanges": REACTIONS[len(id_) : _mostly(rng, 5, 4, 0)] * 2})
+            # Made-up damage: a model file that holds half its text.
+            members[f"m/data/{id_} é.json"] = model[:9] if id_ == "R11" else model
+        files[f"releases/{name}.qza"] = zip_bytes(members, zipfile.ZIP_STORED)
+    files["releases/1.0.qza"] = files["releases/1.0.qza"].replace(b"exchanges", b"exchangeZ", 1)
+    return files | {"releases/3.0.qza": ERROR_PAGE, "releases/4.0.qza": zip_bytes({"m/data/manifest.csv": "id\n"})}
