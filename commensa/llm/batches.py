@@ -3,6 +3,7 @@
 A kernel gets about a megabyte of text at a time, or one longer text, so its memory does not depend on the batch size.
 """
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -45,12 +46,20 @@ def text_function(
     """A column function that applies ``kernel`` to chunks of non-null texts."""
 
     @F.arrow_udf(return_type)
-    def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in chunks(texts, chunk_bytes)])
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.concat_arrays([kernel(texts[rows]) for rows in chunks(texts, chunk_bytes)]) for texts in batches)
+        release_memory()
 
     return by_chunk
 
 
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task. An idle worker would keep it while the executor needs it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold at most ``max_bytes``, or else a single text."""
     _, offsets = byte_view(texts)

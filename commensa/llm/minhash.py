@@ -12,6 +12,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from commensa.llm import batches
 
@@ -64,7 +66,7 @@ class MinHash:
         agrees, chances = self.threshold + (1 - self.threshold) / 2**self.bits, np.ones(1)
         for _ in range(self.n_minima):
             chances = np.convolve(chances, [1 - agrees, agrees])
-        return self._corrected(np.searchsorted(np.cumsum(chances), self.miss_rate) - 0.5)
+        return self._corrected(int(np.searchsorted(np.cumsum(chances), self.miss_rate)) - 0.5)
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """A ``SKETCH`` of each text. Its 128-bit ``digest`` is equal for equal sets."""
@@ -85,11 +87,23 @@ class MinHash:
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The similarity of each ``left`` signature to each ``right`` one, less what agrees by chance."""
-        differing, shift = (left[:, None, :] ^ right[None, :, :]).view(np.uint64), 1
-        while shift < self.bits:
-            differing, shift = differing | (differing >> shift), 2 * shift
-        lowest_of_each = np.uint64((2**64 - 1) // (2**self.bits - 1))
-        return self._corrected(self.n_minima - np.bitwise_count(differing & lowest_of_each).sum(axis=2))
+        differing = (left[:, None, :] ^ right[None, :, :]).view(np.uint64)
+        for power in range(self.bits.bit_length() - 1):
+            differing = differing | (differing >> 2**power)
+        n_differing = np.bitwise_count(differing & np.uint64(self._lowest_bits % 2**64)).sum(axis=2)
+        return self._corrected(self.n_minima - n_differing)
+
+    def estimate_pair(self, left: Column, right: Column) -> Column:
+        """The same ``estimate`` for two columns of signatures."""
+
+        def count_differing(a: Column, b: Column) -> Column:
+            differing = a.bitwiseXOR(b)
+            for power in range(self.bits.bit_length() - 1):
+                differing = differing.bitwiseOR(F.shiftrightunsigned(differing, 2**power))
+            return F.bit_count(differing.bitwiseAND(self._lowest_bits))
+
+        n_differing = F.aggregate(F.zip_with(left, right, count_differing), F.lit(0), lambda total, n: total + n)
+        return self._corrected(self.n_minima - n_differing)
 
     def shingle_set(self, text: str) -> set[tuple[bytes, ...]]:
         """The shingles themselves, for the exact check."""
@@ -105,6 +119,11 @@ class MinHash:
     def _exact_threshold(self) -> Fraction:
         return Fraction(str(self.threshold))
 
+    @property
+    def _lowest_bits(self) -> int:
+        """The signed 64-bit word that has the lowest bit of every minimum."""
+        return -1 if self.bits == 1 else (2**64 - 1) // (2**self.bits - 1)
+
     def _corrected(self, n_agreeing):
         by_chance = 2.0**-self.bits
         return (n_agreeing / self.n_minima - by_chance) / (1 - by_chance)

@@ -6,13 +6,12 @@ No group is expanded into its pairs:
 2. Representatives that share a band follow its most central member, the *leader*, and are compared with that one.
 3. A follower that does not match its leader is compared with the leader's other followers, so that no link is lost.
 
-Comparisons run in tiles of a bounded size, in two passes. The first sees only signatures and keeps the partners whose
-estimated similarity is high enough. The second fetches the texts of those, and emits one link for each two groups that
-it joins.
+Texts are fetched only for the partners whose signatures give a high enough estimate. The last step runs in tiles of a
+bounded size, each of which emits one link for every two groups that it joins.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 from itertools import batched, groupby
 
 import numpy as np
@@ -22,23 +21,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from commensa.llm.batches import text_function
+from commensa.llm.batches import release_memory, text_function
 from commensa.llm.documents import document_key, named, valid_text
 from commensa.llm.minhash import SKETCH, MinHash
 from commensa.scaling.graphs import connected_components
-from commensa.scaling.joins import flag_matching, lookup, matching, not_matching, with_group_values
+from commensa.scaling.joins import lookup, not_matching, with_group_values
 from commensa.scaling.tasks import hash_slot, records
 from commensa.schemas import require_columns
-from commensa.scratch import materialize
+from commensa.scratch import materialize, materialize_alone
+from commensa.sources.tables import concat_tables
 
 BLOCK_DOCUMENTS = 128
 
 # A block of long texts holds fewer documents: each so many shingles count as one more.
 _SHINGLES_PER_SEAT = 2_000
 _EDGES_PER_TASK = 200_000
+_ROWS_AT_ONCE = 256
 _TILE = ["leader", "row_block", "column_block"]
 # A document is compared with those of a higher label. Documents of one label are known to be connected.
-_LEADER_LABEL = -1
 _MATCHED_LABEL = 2**63 - 1
 
 
@@ -50,6 +50,16 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block:
     a row without an id, which is kept with a null component. Rows of one id share their links and their verdict.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
+    return materialize_alone(docs.sparkSession, lambda: _groups(docs, minhash, block), "near-duplicates")
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The first document of each of the ``near_duplicate_groups``, unchanged. Of repeated rows one stays."""
+    dropped = near_duplicate_groups(docs, minhash).where(~F.col("kept")).select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+
+
+def _groups(docs: DataFrame, minhash: MinHash, block: int) -> DataFrame:
     texts = docs.select("doc_id", *named(document_key()), valid_text().alias("text"))
     sketches = texts.withColumn("sketch", text_function(minhash.sketch, SKETCH)("text"))
     node = F.monotonically_increasing_id().alias("node")
@@ -57,7 +67,11 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block:
 
     sets = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = _copies(sets)
-    links = copies.select("src", "dst").union(_near_links(not_matching(sets, copies, "node"), texts, minhash, block))
+    candidates = _candidates(not_matching(sets, copies, "node"), sketches, texts)
+    followers = _compare_with_leaders(_followers(candidates, minhash), candidates, minhash)
+    links = [copies, followers.where("matched"), _link_followers(followers, candidates, minhash, block)]
+    links = concat_tables(table.select("src", "dst") for table in links)
+
     components = connected_components(links, _EDGES_PER_TASK).withColumnRenamed("node", "doc_id")
     component_id = F.coalesce("component", "doc_id")
     return lookup(sketches.select("doc_id", "n_shingles"), components, "doc_id").select(
@@ -68,12 +82,6 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The first document of each of the ``near_duplicate_groups``, unchanged. Of repeated rows one stays."""
-    dropped = materialize(near_duplicate_groups(docs, minhash).where(~F.col("kept")).select("doc_id"), "duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-
-
 def _copies(sets: DataFrame) -> DataFrame:
     """The nodes that another one with the same set represents, and the link between their documents."""
     shared = (
@@ -85,97 +93,111 @@ def _copies(sets: DataFrame) -> DataFrame:
     return materialize(copies.select("node", F.col("doc").alias("src"), "dst"), "copies")
 
 
-def _near_links(representatives: DataFrame, texts: DataFrame, minhash: MinHash, block: int) -> DataFrame:
-    followers = _followers(representatives)
-    involved = followers.select(F.explode(F.array("leader", "node")).alias("node"))
-    candidates = matching(representatives, involved, "node").select("node", "doc", "variant", "n_shingles", "signature")
-    candidates = materialize(texts.drop("doc_id").join(candidates, ["doc", "variant"]), "candidates")
-
-    to_leaders = materialize(_link(_seats_with_leader(followers, block), candidates, minhash), "links")
-    followers = flag_matching(followers, to_leaders, ["leader", "node"], "matched")
-    among_followers = _link(_seats_among_followers(followers, block), candidates, minhash)
-    return to_leaders.union(among_followers).select("src", "dst")
+def _candidates(representatives: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The representatives that share ``buckets``, with those buckets' summed size as ``crowd`` and with their text."""
+    entries = representatives.select("node", F.explode("bands").alias("bucket"))
+    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    members = (
+        lookup(entries, shared, "bucket", "inner")
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("crowd"))
+        .join(sketches.select("node", "doc", "variant", "n_shingles", "signature"), "node")
+    )
+    return materialize(texts.join(members, ["doc", "variant"]).drop("doc_id", "variant"), "candidates")
 
 
-def _followers(representatives: DataFrame) -> DataFrame:
-    """``(leader, node, n_shingles)``, once however many bands they share.
+def _followers(candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``leader`` and ``node`` once, however many bands they share, and whether a match is ``plausible``.
 
     The member whose bands are the most crowded leads a bucket. In a family of edited copies that is the one closest to
     the original, which the others are the most likely to match.
     """
-    entries = representatives.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    crowded = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(lookup(entries, crowded, "bucket", "inner"), "buckets")
-    members = with_group_values(members, "node", crowd=F.sum("size"))
-    members = with_group_values(members, "bucket", leader=F.max_by("node", F.struct("crowd", "node")))
-    followers = members.where(F.col("node") != F.col("leader")).select("leader", "node", "n_shingles")
+    members = candidates.drop("text").withColumn("bucket", F.explode("buckets"))
+    members = with_group_values(members, "bucket", head=F.max(F.struct("crowd", "node", "doc", "signature")))
+    estimate = minhash.estimate_pair(F.col("signature"), F.col("head.signature"))
+    followers = members.where(F.col("node") != F.col("head.node")).select(
+        F.col("head.node").alias("leader"),
+        "node",
+        F.col("doc").alias("src"),
+        F.col("head.doc").alias("dst"),
+        (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_SEAT)).alias("seats"),
+        (estimate >= minhash.lowest_estimate).alias("plausible"),
+    )
     return materialize(followers.distinct(), "followers")
 
 
-def _n_blocks(block: int, among: Column) -> Column:
-    """Aggregate: the blocks needed for the followers that meet a condition; null if none does."""
-    return F.ceil(F.sum(F.when(among, 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_SEAT))) / block)
+def _compare_with_leaders(followers: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Add ``matched``: whether the full sets of follower and leader are similar."""
 
+    @F.arrow_udf("boolean")
+    def are_similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # The followers of one leader arrive together.
+        shingles_of = lru_cache(2)(minhash.shingle_set)
+        for batch in batches:
+            yield pa.array([minhash.are_similar(*(shingles_of(text.as_py()) for text in pair)) for pair in zip(*batch)])
+        release_memory()
 
-def _seats(df: DataFrame, row_block: Column, column_block: Column, node: str, label: Column, asks: bool) -> DataFrame:
-    places = {"row_block": row_block, "column_block": column_block, "node": F.col(node), "label": label.cast("long")}
-    return df.select("leader", *named(places), F.lit(asks).alias("asks"))
+    texts = candidates.select("node", "text")
+    pairs = lookup(lookup(followers.where("plausible"), texts, "node"), texts.toDF("leader", "leader_text"), "leader")
+    checked = pairs.withColumn("matched", are_similar("leader_text", "text")).drop("text", "leader_text")
+    unchecked = followers.where(~F.col("plausible")).withColumn("matched", F.lit(False))
+    return materialize(checked.unionByName(unchecked), "matches")
 
 
-def _seats_with_leader(followers: DataFrame, block: int) -> DataFrame:
-    """Tiles of one block of followers and their leader."""
-    dealt = with_group_values(followers, "leader", n_blocks=_n_blocks(block, F.lit(True)))
-    dealt = dealt.withColumn("block", hash_slot(F.col("n_blocks"), "node"))
-    tile = F.lit(0).cast("long"), F.col("block")
-    leaders = _seats(dealt.select("leader", "block").distinct(), *tile, "leader", F.lit(_LEADER_LABEL), asks=True)
-    return leaders.union(_seats(dealt, *tile, "node", F.col("node"), asks=False))
+def _link_followers(followers: DataFrame, candidates: DataFrame, minhash: MinHash, block: int) -> DataFrame:
+    """The links ``(src, dst)`` that unmatched followers have to their leader's other followers."""
+    signed = lookup(_seats(followers, block), candidates.select("node", "n_shingles", "signature"), "node", "inner")
+    signed = signed.select("leader", F.inline("tiles"), "node", "label", "n_shingles", "signature")
+    plausible = _map_tiles(signed, partial(_screen, minhash), "node long, label long, partners array<long>")
+    with_texts = lookup(plausible, candidates.select("node", "doc", "text"), "node", "inner")
+    return _map_tiles(with_texts, partial(_confirm, minhash), "src long, dst long")
 
 
-def _seats_among_followers(followers: DataFrame, block: int) -> DataFrame:
-    """Tiles of one block of unmatched followers and one block of all followers."""
-    unmatched = ~F.col("matched")
+def _seats(followers: DataFrame, block: int) -> DataFrame:
+    """Each follower's ``tiles``. In a tile, one block of a leader's unmatched followers asks one block of them all."""
+    unmatched, n_rows, n_columns = ~F.col("matched"), F.col("n_rows"), F.col("n_columns")
     sized = with_group_values(
-        followers, "leader", n=F.count("*"), n_rows=_n_blocks(block, unmatched), n_columns=_n_blocks(block, F.lit(True))
+        followers,
+        "leader",
+        n=F.count("*"),
+        n_rows=F.ceil(F.sum(F.when(unmatched, F.col("seats"))) / block),
+        n_columns=F.ceil(F.sum("seats") / block),
     )
-    sized = materialize(sized.where((F.col("n") > 1) & (F.col("n_rows") > 0)).repartition("node"), "open-groups")
-
-    def own(n_blocks: str) -> Column:
-        return hash_slot(F.col(n_blocks), "node")
 
-    def every(n_blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
-
-    label = F.when(unmatched, F.col("node")).otherwise(_MATCHED_LABEL)
-    asking = _seats(sized.where(unmatched), own("n_rows"), every("n_columns"), "node", label, asks=True)
-    return asking.union(_seats(sized, every("n_rows"), own("n_columns"), "node", label, asks=False))
-
-
-def _link(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The confirmed links ``(src, dst)`` of each tile, with the ``node`` that was asked."""
-    signed = lookup(seats, candidates.select("node", "n_shingles", "signature"), "node", "inner")
-    plausible = _map_tiles(signed, partial(_screen, minhash), "node long, label long, partners array<long>")
-    with_texts = lookup(plausible, candidates.select("node", "doc", "text"), "node", "inner")
-    return _map_tiles(with_texts, partial(_confirm, minhash), "node long, src long, dst long")
+    def tiles(n_blocks: Column, tile: Callable[[Column], tuple[Column, Column]], asks: bool) -> Column:
+        seats = F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda number: F.struct(*tile(number), F.lit(asks)))
+        return seats.cast("array<struct<row_block: long, column_block: long, asks: boolean>>")
+
+    asking = tiles(n_columns, lambda number: (hash_slot(n_rows, "node"), number), asks=True)
+    asked = tiles(n_rows, lambda number: (number, hash_slot(n_columns, "node")), asks=False)
+    return sized.where((F.col("n") > 1) & (n_rows > 0)).select(
+        "leader",
+        "node",
+        F.when(unmatched, F.col("node")).otherwise(_MATCHED_LABEL).alias("label"),
+        F.when(unmatched, F.concat(asking, asked)).otherwise(asked).alias("tiles"),
+    )
 
 
 def _map_tiles(seats: DataFrame, process: Callable[[list[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
-    """Call ``process`` on the rows of each tile. Most tiles hold two, so many share an Arrow batch."""
+    """Call ``process`` on the rows of each tile. Most tiles hold a few, so many share an Arrow batch."""
     schema = StructType.fromDDL(", ".join([*(f"{name} long" for name in _TILE), columns]))
     arrow_schema, width = to_arrow_schema(schema), len(_TILE)
 
-    def process_tiles(sorted_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = groupby((row for batch in sorted_batches for row in records(batch)), key=lambda row: row[:width])
+    def process_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        tiles = groupby((row for some in slices for row in records(some)), key=lambda row: row[:width])
         results = (tile + result for tile, rows in tiles for result in process([row[width:] for row in rows]))
-        for rows in batched(results, 4096):
+        for rows in batched(results, 16 * _ROWS_AT_ONCE):
             arrays = [pa.array(values, field.type) for values, field in zip(zip(*rows), arrow_schema)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        release_memory()
 
     return seats.repartition(*_TILE).sortWithinPartitions(*_TILE, "node").mapInArrow(process_tiles, schema)
 
 
 def _screen(minhash: MinHash, seats: list[tuple]) -> Iterator[tuple]:
     """The seats that have a plausible partner; those that ask list theirs, the likeliest first."""
-    nodes, labels, asks, sizes, signatures = map(np.array, zip(*seats))
+    asks, nodes, labels, sizes, signatures = map(np.array, zip(*seats))
     rows, columns = np.flatnonzero(asks), np.flatnonzero(~asks)
     estimates = minhash.estimate(signatures[rows], signatures[columns])
     size_ratios = np.minimum.outer(sizes[rows], sizes[columns]) / np.maximum.outer(sizes[rows], sizes[columns])
@@ -205,4 +227,4 @@ def _confirm(minhash: MinHash, seats: list[tuple]) -> Iterator[tuple]:
             lower, higher = sorted((group_of(label), group_of(other_label)))
             if lower != higher and minhash.are_similar(shingles_of(text), shingles_of(other_text)):
                 merged_into[lower] = higher
-                yield partner, doc, other_doc
+                yield doc, other_doc
