@@ -4,8 +4,9 @@ A *window* is a string of ``min_length`` bytes. Sorting the suffix of every wind
 corpus that many times, so one suffix stands in for a whole run of windows:
 
 1. In each window, the third with the lowest hash is its *lead*. Equal windows have the same lead at the same offset,
-   and neighbouring windows mostly share one. The suffixes that start at leads are the ones to sort. A suffix whose
-   lead is unique in the corpus cannot match another and is left out.
+   and neighbouring windows mostly share one. The suffixes that start at leads are the ones to sort, each with the
+   *piece* of text that its run of windows covers. A suffix whose lead is unique in the corpus cannot match another
+   and is left out, and equal pieces within one batch of the scan are settled there.
 2. Sampled splitters range-partition the suffixes by their leads, and then by position, so that a lead that a third of
    the corpus holds is spread over a third of the tasks. A task works through its range in buckets of a fixed size.
 3. Each bucket is sorted by multikey quicksort on the bytes themselves, which brings equal windows together.
@@ -18,6 +19,7 @@ Hashes only ever rule suffixes out; every removal rests on a comparison of bytes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +33,24 @@ from commensa.llm.multikey import multikey_ranks
 from commensa.schemas import require_columns
 
 BUCKET_ROWS = 16_384
+MAX_LENGTH = 65_535
 
 _TILE_BYTES = 1 << 16
-# A run of windows is packed into one number: its first position, the lead's offset from there, and its windows.
-_FIELD_BITS = 16
-_FIELD = (1 << _FIELD_BITS) - 1
-_POSITION_BITS = 32
-_POSITION = (1 << _POSITION_BITS) - 1
-
-_LEADS = "lead_hash long, seen_again boolean, doc long, variant int, run long"
-_FINDINGS = "doc long, variant int, start long, stop long, unsettled binary"
+_SCAN_BYTES = 4 << 20
+# A span of bytes is one number, with its start in the upper half and its end in the lower.
+_HALF_BITS = 32
+_LOWER_HALF = (1 << _HALF_BITS) - 1
+
+# A ``run`` below zero is the complement of a span that is already known to repeat.
+_LEADS = "doc long, variant int, lead_hash long, run long, seen_again boolean"
+_FINDINGS = "doc long, variant int, span long, unsettled binary"
 _SPANS = "array<struct<start: long, stop: long>>"
 
 
 @dataclass(frozen=True)
 class _Shape:
+    """The sizes that follow from the window's. A run is one number: its start, its lead's offset and its windows."""
+
     window: int
 
     @property
@@ -53,8 +58,32 @@ class _Shape:
         return max(1, self.window // 3)
 
     @property
-    def n_offsets(self) -> int:
-        return self.window - self.lead + 1
+    def field_bits(self) -> int:
+        return self.window.bit_length()
+
+    @property
+    def field(self) -> int:
+        return (1 << self.field_bits) - 1
+
+
+class _Suffixes(NamedTuple):
+    """Parallel arrays: each suffix's document, its run of windows, and where its piece lies in a buffer."""
+
+    docs: np.ndarray
+    variants: np.ndarray
+    starts: np.ndarray
+    lead_offsets: np.ndarray
+    n_windows: np.ndarray
+    pieces: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "_Suffixes":
+        return _Suffixes(*(column[rows] for column in self))
+
+    def places(self) -> np.ndarray:
+        """Numbers that are ordered like the runs' starts in the corpus."""
+        _, doc_order = np.unique(self.docs, return_inverse=True)
+        _, order = np.unique((doc_order << _HALF_BITS) + self.variants, return_inverse=True)
+        return (order << _HALF_BITS) + self.starts
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -71,26 +100,23 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_rows: int = BU
     Repeated rows are one document and do not remove each other. Different texts under one id are ordered by a hash.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
-    if not 1 <= min_length <= _FIELD:
-        raise ValueError(f"min_length must lie between 1 and {_FIELD}")
+    if not 1 <= min_length <= MAX_LENGTH:
+        raise ValueError(f"min_length must lie between 1 and {MAX_LENGTH}")
     shape = _Shape(min_length)
+    lead_offset = F.shiftright("run", shape.field_bits).bitwiseAND(shape.field).cast("int")
+    lead = F.substring("piece", lead_offset + 1, shape.lead)
     findings = (
         _shared_suffixes(docs.select("doc_id", "text"), shape)
-        .repartitionByRange("lead", "doc", "start")
-        .sortWithinPartitions("lead")
-        .drop("lead")
+        .repartitionByRange(lead, "doc", "run")
+        .sortWithinPartitions(lead)
         .mapInArrow(partial(_sort_buckets, shape=shape, bucket_rows=bucket_rows), _FINDINGS)
     )
-    repeats = (
-        _compare_across_boundaries(findings)
-        .groupBy("doc", "variant")
-        .agg(F.collect_set(F.shiftleft("start", _POSITION_BITS) + F.col("stop")).alias("repeats"))
-    )
-    return attach(docs, repeats, document_key(), lambda result: _outputs(result["repeats"]))
+    repeats = _compare_across_boundaries(findings).groupBy("doc", "variant").agg(F.collect_set("span").alias("spans"))
+    return attach(docs, repeats, document_key(), lambda result: _outputs(result["spans"]))
 
 
 def _shared_suffixes(texts: DataFrame, shape: _Shape) -> DataFrame:
-    """The suffixes whose lead occurs again, each with the ``piece`` of text that its windows cover."""
+    """The runs whose lead occurs again with their ``piece``, and without one those that the scan has settled."""
     key, content = document_key(), whole_text().cast("binary")
     leads = texts.select(*named(key), content.alias("content")).mapInArrow(partial(_find_leads, shape=shape), _LEADS)
     shared = (
@@ -100,48 +126,62 @@ def _shared_suffixes(texts: DataFrame, shape: _Shape) -> DataFrame:
         .agg(F.collect_set("run").alias("runs"))
     )
     runs = attach(texts, shared, key, lambda result: {**key, "content": content, "runs": result["runs"]}, "inner")
-    start = F.shiftright("run", 2 * _FIELD_BITS).cast("int")
-    lead_offset = F.shiftright("run", _FIELD_BITS).bitwiseAND(_FIELD).cast("int")
-    n_bytes = F.col("run").bitwiseAND(_FIELD).cast("int") + shape.window - 1
-    return runs.select(*key, "content", F.explode("runs").alias("run")).select(
-        *key,
-        start.alias("start"),
-        lead_offset.alias("lead_offset"),
-        F.substring("content", start + 1, n_bytes).alias("piece"),
-        F.substring("content", start + lead_offset + 1, shape.lead).alias("lead"),
-    )
+    start = F.shiftright("run", 2 * shape.field_bits).cast("int")
+    piece = F.substring("content", start + 1, F.col("run").bitwiseAND(shape.field).cast("int") + shape.window - 1)
+    runs = runs.select(*key, "content", F.explode("runs").alias("run"))
+    return runs.select(*key, "run", F.when(F.col("run") >= 0, piece).alias("piece"))
 
 
 def _find_leads(texts: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa.RecordBatch]:
-    """One row per run of windows. Of the equal leads in a batch only one keeps its hash, so no hash grows hot."""
     for batch in texts:
-        data, offsets = batches.byte_view(batch["content"])
-        tiles = [_runs_in_tile(data, offsets, at, shape) for at in range(0, len(data) - shape.window + 1, _TILE_BYTES)]
-        if not tiles:
-            continue
-        hashes, owners, runs = map(np.concatenate, zip(*tiles))
-        docs = batch["doc"].to_numpy()[owners]
-        seen_again, surplus = batches.occurs_again(hashes)
-        hashes[surplus] = batches.mix(docs[surplus].view(np.uint64))
-        columns = [hashes.view(np.int64), seen_again, docs, batch["variant"].to_numpy()[owners], runs]
-        yield pa.record_batch(columns, names=["lead_hash", "seen_again", "doc", "variant", "run"])
+        for rows in batches.chunks(batch["content"], _SCAN_BYTES):
+            yield from _leads_of_batch(batch[rows], shape)
+
+
+def _leads_of_batch(batch: pa.RecordBatch, shape: _Shape) -> Iterator[pa.RecordBatch]:
+    """One row per run of windows. Of equal leads only one keeps its hash, so no hash grows hot."""
+    data, offsets = batches.byte_view(batch["content"])
+    tiles = [_runs_in_tile(data, offsets, at, shape) for at in range(0, len(data) - shape.window + 1, _TILE_BYTES)]
+    if not tiles:
+        return
+    hashes, owners, pieces, lead_offsets, n_windows = map(np.concatenate, zip(*tiles))
+    docs, variants = (batch[name].to_numpy()[owners] for name in ("doc", "variant"))
+    found = _Suffixes(docs, variants, pieces - offsets[owners], lead_offsets, n_windows, pieces)
+
+    def as_rows(docs, variants, hashes, runs, seen_again) -> pa.RecordBatch:
+        # 48 bits leave few false alarms even among trillions of leads.
+        columns = [docs, variants, (hashes >> 16 << 16).view(np.int64), runs, seen_again]
+        return pa.record_batch(columns, names=["doc", "variant", "lead_hash", "run", "seen_again"])
+
+    seen_again, _ = batches.occurs_again(hashes)
+    alike = found.take(seen_again)
+    repeated, _ = _equal_pieces(data, alike, np.unique(hashes[seen_again], return_inverse=True)[1], shape)
+    docs, variants, spans = _covered_spans(alike.take(repeated), shape)
+    yield as_rows(docs, variants, batches.mix(docs.view(np.uint64)), ~spans, np.ones(len(spans), bool))
+
+    rows = np.delete(np.arange(len(hashes)), np.flatnonzero(seen_again)[repeated])
+    found, hashes = found.take(rows), hashes[rows]
+    _, surplus = batches.occurs_again(hashes)
+    hashes[surplus] = batches.mix(found.docs[surplus].view(np.uint64))
+    runs = (((found.starts << shape.field_bits) | found.lead_offsets) << shape.field_bits) | found.n_windows
+    yield as_rows(found.docs, found.variants, hashes, runs, seen_again[rows])
 
 
 def _runs_in_tile(data: np.ndarray, offsets: np.ndarray, at: int, shape: _Shape) -> tuple[np.ndarray, ...]:
-    """The lead hashes, texts and packed runs of the windows that start in one tile of concatenated texts."""
+    """For the runs that start in one tile of concatenated texts: lead hash, text, position, lead offset, windows."""
     tile = data[at : at + _TILE_BYTES + shape.window - 1].astype(np.uint64)
     hashes = batches.mix(_slide(lambda left, right: (left ^ (left >> 29)) * batches.GOLDEN + right, tile, shape.lead))
-    tagged = (hashes >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
-    lowest = _slide(np.minimum, tagged, shape.n_offsets)
+    tagged = (hashes >> _HALF_BITS << _HALF_BITS) | np.arange(len(hashes), dtype=np.uint64)
+    lowest = _slide(np.minimum, tagged, shape.window - shape.lead + 1)
 
     firsts = np.flatnonzero(np.insert(lowest[1:] != lowest[:-1], 0, True))
-    leads = (lowest[firsts] & np.uint64(_POSITION)).astype(np.int64)
+    leads = (lowest[firsts] & np.uint64(_LOWER_HALF)).astype(np.int64)
     owners = np.searchsorted(offsets, at + leads, "right") - 1
     # Only the windows that lie within the lead's own text count.
     stops = np.minimum(at + np.append(firsts[1:], len(lowest)), offsets[owners + 1] - shape.window + 1)
     firsts = np.maximum(at + firsts, offsets[owners])
-    runs = ((firsts - offsets[owners]) << 2 * _FIELD_BITS) | ((at + leads - firsts) << _FIELD_BITS) | (stops - firsts)
-    return tuple(column[stops > firsts] for column in (hashes[leads], owners, runs))
+    columns = batches.mix(hashes[leads]), owners, firsts, at + leads - firsts, stops - firsts
+    return tuple(column[stops > firsts] for column in columns)
 
 
 def _slide(combine, values: np.ndarray, width: int) -> np.ndarray:
@@ -153,52 +193,47 @@ def _slide(combine, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _sort_buckets(suffixes: Iterator[pa.RecordBatch], shape: _Shape, bucket_rows: int) -> Iterator[pa.RecordBatch]:
-    for batch in suffixes:
-        for first in range(0, batch.num_rows, bucket_rows):
-            yield from _sort_bucket(batch.slice(first, bucket_rows), shape)
+def _sort_buckets(rows: Iterator[pa.RecordBatch], shape: _Shape, bucket_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        settled, suffixes = batch.filter(batch["piece"].is_null()), batch.drop_null()
+        yield _findings(settled["doc"], settled["variant"], ~settled["run"].to_numpy())
+        for first in range(0, suffixes.num_rows, bucket_rows):
+            yield from _sort_bucket(suffixes.slice(first, bucket_rows), shape)
 
 
 def _sort_bucket(bucket: pa.RecordBatch, shape: _Shape) -> Iterator[pa.RecordBatch]:
-    """The stretches that repeat within the bucket, and the ``unsettled`` windows at its two ends."""
+    """The spans that repeat within the bucket, and the ``unsettled`` windows at its two ends."""
     data, offsets = batches.byte_view(bucket["piece"])
-    pieces, lengths = offsets[:-1], np.diff(offsets)
-    docs, variants = bucket["doc"].to_numpy(), bucket["variant"].to_numpy()
-    starts, lead_offsets = (bucket[name].to_numpy().astype(np.int64) for name in ("start", "lead_offset"))
-    n_windows = lengths - shape.window + 1
-    places = (_document_order(docs, variants) << _POSITION_BITS) + starts
-
-    def findings(rows: np.ndarray, steps, n_bytes, unsettled: pa.Array | None = None) -> pa.RecordBatch:
-        unsettled = pa.nulls(len(rows), pa.binary()) if unsettled is None else unsettled
-        columns = [docs[rows], variants[rows], starts[rows] + steps, starts[rows] + steps + n_bytes, unsettled]
-        return pa.record_batch(columns, names=["doc", "variant", "start", "stop", "unsettled"])
-
-    # Inside a long repeat whole pieces are equal, which settles all their windows at once.
-    leads = multikey_ranks(data, pieces + lead_offsets, shape.lead, np.zeros_like(pieces))
-    alike = (leads << 2 * _FIELD_BITS) | (lead_offsets << _FIELD_BITS) | n_windows
-    repeated, rows = _repeats_and_firsts(multikey_ranks(data, pieces, lengths, alike), places)
-    yield findings(repeated, 0, lengths[repeated])
+    docs, variants, runs = (bucket[name].to_numpy() for name in ("doc", "variant", "run"))
+    fields = runs >> 2 * shape.field_bits, (runs >> shape.field_bits) & shape.field, runs & shape.field
+    suffixes = _Suffixes(docs, variants, *fields, offsets[:-1])
+
+    leads = multikey_ranks(data, suffixes.pieces + suffixes.lead_offsets, shape.lead, np.zeros_like(runs))
+    repeated, rows = _equal_pieces(data, suffixes, leads, shape)
+    yield _findings(*_covered_spans(suffixes.take(repeated), shape))
 
     # The others are compared window by window, if their lead has a neighbour here or may have one next door.
     at_boundary = (leads == 0) | (leads == leads.max())
     rows = rows[batches.occurs_again(leads[rows])[0] | at_boundary[rows]]
-    owners, steps = batches.expand(n_windows[rows])
+    owners, steps = batches.expand(suffixes.n_windows[rows])
     rows = rows[owners]
-    alike = (leads[rows] << _FIELD_BITS) | (lead_offsets[rows] - steps)
-    ranks = multikey_ranks(data, pieces[rows] + steps, shape.window, alike)
-    repeated, firsts = _repeats_and_firsts(ranks, places[rows] + steps)
-    yield findings(rows[repeated], steps[repeated], shape.window)
+    docs, variants, starts, lead_offsets, _, pieces = suffixes.take(rows)
+    windows = _Suffixes(docs, variants, starts + steps, lead_offsets - steps, np.ones_like(steps), pieces + steps)
+    ranks = multikey_ranks(data, windows.pieces, shape.window, (leads[rows] << shape.field_bits) | windows.lead_offsets)
+    repeated, firsts = _repeats_and_firsts(ranks, suffixes.places()[rows] + steps)
+    yield _findings(*_covered_spans(windows.take(repeated), shape))
 
-    firsts = firsts[at_boundary[rows[firsts]]]
-    windows = sliding_window_view(data, shape.window)[pieces[rows[firsts]] + steps[firsts]]
-    unsettled = batches.binary_array(shape.window * np.arange(len(firsts) + 1), windows.ravel())
-    yield findings(rows[firsts], steps[firsts], shape.window, unsettled)
+    left = windows.take(firsts[at_boundary[rows[firsts]]])
+    contents = sliding_window_view(data, shape.window)[left.pieces]
+    unsettled = batches.binary_array(shape.window * np.arange(len(contents) + 1), contents.ravel())
+    yield _findings(left.docs, left.variants, (left.starts << _HALF_BITS) + left.starts + shape.window, unsettled)
 
 
-def _document_order(docs: np.ndarray, variants: np.ndarray) -> np.ndarray:
-    """Small numbers that are ordered like the documents."""
-    _, doc_order = np.unique(docs, return_inverse=True)
-    return np.unique((doc_order << 32) + variants, return_inverse=True)[1]
+def _equal_pieces(data: np.ndarray, suffixes: _Suffixes, leads: np.ndarray, shape: _Shape) -> tuple[np.ndarray, ...]:
+    """Inside a long repeat whole pieces are equal, which settles all their windows at once."""
+    alike = (((leads << shape.field_bits) | suffixes.lead_offsets) << shape.field_bits) | suffixes.n_windows
+    ranks = multikey_ranks(data, suffixes.pieces, suffixes.n_windows + shape.window - 1, alike)
+    return _repeats_and_firsts(ranks, suffixes.places())
 
 
 def _repeats_and_firsts(ranks: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,17 +245,38 @@ def _repeats_and_firsts(ranks: np.ndarray, places: np.ndarray) -> tuple[np.ndarr
     return np.flatnonzero(is_repeat), firsts[~batches.occurs_again(ranks[firsts])[1]]
 
 
+def _covered_spans(suffixes: _Suffixes, shape: _Shape) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, variants and spans of the bytes that the pieces cover, with touching ones merged."""
+    places = suffixes.places()
+    order = np.argsort(places)
+    firsts, stops = _merge(places[order], places[order] + suffixes.n_windows[order] + shape.window - 1)
+    merged = suffixes.take(order[firsts])
+    return merged.docs, merged.variants, (merged.starts << _HALF_BITS) | (stops & _LOWER_HALF)
+
+
+def _merge(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of intervals sorted by start: the first one of each touching group, and where the group stops."""
+    reached = np.maximum.accumulate(np.insert(stops, 0, -1))
+    firsts = np.flatnonzero(starts > reached[:-1])
+    return firsts, reached[np.append(firsts, len(starts))[1:]]
+
+
+def _findings(docs, variants, spans: np.ndarray, unsettled: pa.Array | None = None) -> pa.RecordBatch:
+    unsettled = pa.nulls(len(spans), pa.binary()) if unsettled is None else unsettled
+    return pa.record_batch([docs, variants, spans, unsettled], names=["doc", "variant", "span", "unsettled"])
+
+
 def _compare_across_boundaries(findings: DataFrame) -> DataFrame:
     """Keep the settled repeats, and the unsettled windows that another bucket holds at an earlier place."""
     settled = F.col("unsettled").isNull()
-    equal_windows = Window.partitionBy("unsettled", F.when(settled, F.col("doc"))).orderBy("doc", "variant", "start")
+    equal_windows = Window.partitionBy("unsettled", F.when(settled, F.col("doc"))).orderBy("doc", "variant", "span")
     return findings.withColumn("order", F.rank().over(equal_windows)).where(settled | (F.col("order") > 1))
 
 
-def _outputs(repeats: Column) -> dict[str, Column]:
+def _outputs(spans: Column) -> dict[str, Column]:
     content = whole_text().cast("binary")
     cut_out = F.arrow_udf(_cut_out, f"struct<spans: {_SPANS}, rest: binary, mended: string>")
-    cut = cut_out(F.when(repeats.isNotNull(), content), repeats)
+    cut = cut_out(F.when(spans.isNotNull(), content), spans)
     return {
         "n_bytes": F.length(content).cast("long"),
         "removed_spans": F.coalesce(cut["spans"], F.array()),
@@ -229,21 +285,19 @@ def _outputs(repeats: Column) -> dict[str, Column]:
     }
 
 
-def _cut_out(contents: pa.Array, repeats: pa.Array) -> pa.Array:
+def _cut_out(contents: pa.Array, spans: pa.Array) -> pa.Array:
     span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
     results = [
-        _cut_text(content.as_py(), packed.values.to_numpy()) if packed.is_valid else None
-        for content, packed in zip(contents, repeats)
+        _cut_text(content.as_py(), np.sort(of_text.values.to_numpy())) if of_text.is_valid else None
+        for content, of_text in zip(contents, spans)
     ]
     return pa.array(results, pa.struct({"spans": pa.list_(span), "rest": pa.binary(), "mended": pa.string()}))
 
 
-def _cut_text(content: bytes, packed: np.ndarray) -> tuple[list[tuple[int, int]], bytes, str | None]:
+def _cut_text(content: bytes, spans: np.ndarray) -> tuple[list[tuple[int, int]], bytes, str | None]:
     """The merged spans, the remaining bytes and, only if a cut went through a character, their whole characters."""
-    packed = np.sort(packed)
-    starts, stops = packed >> _POSITION_BITS, np.maximum.accumulate(packed & _POSITION)
-    gaps = starts[1:] > stops[:-1]
-    starts, stops = starts[np.insert(gaps, 0, True)].tolist(), stops[np.append(gaps, True)].tolist()
+    firsts, stops = _merge(spans >> _HALF_BITS, spans & _LOWER_HALF)
+    starts, stops = (spans[firsts] >> _HALF_BITS).tolist(), stops.tolist()
     parts = [content[start:stop] for start, stop in zip([0, *stops], [*starts, len(content)])]
     rest, text = b"".join(parts), "".join(part.decode(errors="ignore") for part in parts)
     return list(zip(starts, stops)), rest, None if text.encode() == rest else text
