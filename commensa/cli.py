@@ -14,6 +14,7 @@ from commensa.operators.simulation import Execution
 from commensa.operators.tradeoffs import growth_distribution
 from commensa.plans import annotation, catalogs, counts, coverage, marker_database, merging, modelling, regions
 from commensa.schemas import DOUBLE, RANKS, STRING, layout
+from commensa.scratch import scratch_scope
 from commensa.session import build_session
 from commensa.sources.bundles import BUNDLE_SUFFIX
 from commensa.sources.delimited import read_table, write_table
@@ -180,7 +181,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("commensa").setLevel(logging.INFO)
-    args.job(SparkSession.getActiveSession() or build_session(f"commensa {args.command}"), args)
+    spark = SparkSession.getActiveSession() or build_session(f"commensa {args.command}")
+    with scratch_scope(spark):
+        args.job(spark, args)
 
 
 def _table(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,9 +51,9 @@ class Folder:
             return ((name.removesuffix(suffix), size) for name, size in sizes if name.endswith(suffix))
 
         listing = flat_map_records(spark.range(0, 1, 1, 1), list_files, layout(stem=STRING, size=LONG))
-        self._listing = materialize(listing, "listing")
-        totals = self._listing.coalesce(1).agg(F.count("*"), F.sum("size"), F.max("size")).first()
-        self.n_files, self._n_bytes, self.largest = (total or 0 for total in totals)
+        totals, measures = Observation(), {"count": F.count("*"), "sum": F.sum("size"), "max": F.max("size")}
+        self._listing = materialize(listing.observe(totals, *(v.alias(k) for k, v in measures.items())), "listing")
+        self.n_files, self._n_bytes, self.largest = (totals.get[name] or 0 for name in measures)
 
     def stems(self) -> DataFrame:
         """One row per file with its ``stem``; nothing is fetched."""

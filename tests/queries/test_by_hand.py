@@ -69,7 +69,7 @@ EXPECTED = {
         ("M5", None, False, 0, 0.0, None, None),
     ],
     coverage.drop_unevaluable_samples: [
-        (sample_id, row_no, genus, species, abundance)
+        (sample_id, row_no, species, genus, abundance)
         for row_no, (sample_id, abundance, genus, species) in enumerate(PROFILES)
         if row_no in (0, 1, 2, 3, 4, 6)
     ],

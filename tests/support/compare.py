@@ -55,25 +55,24 @@ def assert_matches_sql(result, cohort, sql):
     assert_same_rows(actual, expected)
 
 
-def rows_read_from_files(spark):
-    """By all tasks of the session so far, as far as Spark still remembers its stages."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles, no_filter = spark.sparkContext._gateway.new_array(jvm.double, 0), jvm.java.util.ArrayList()
-    stages = context.statusStore().stageList(no_filter, False, False, no_quantiles, no_filter).iterator()
-    return sum(stages.next().inputRecords() for _ in iter(stages.hasNext, False))
+def bytes_read_from_files(spark):
+    """By this local session so far."""
+    return sum(scheme.getBytesRead() for scheme in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
 
 @contextmanager
 def with_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _order(row):

@@ -28,8 +28,7 @@ def test_from_genomes_to_growth_rates(spark, tmp_path, run):
         "matrix.csv": b"asv,001,002\nx,30,5\ny,10,0\n",
         "key.tsv": b"id\tgenus\tspecies\tstrain\nG1\tA\tA one\tNA\nG2\tB\tB old\tNA\n",
         "overrides.csv": b"A,B\nB old,B older\nB older,B two\n",
-        "models.csv": b"id,species,exchanges\nM1,A one,EX_a;EX_b\nM2,B two,\n",
-        "models.qza": zip_bytes({"x/data/manifest.csv": "id,species\nM1,A one\nM2,B two\n"}),
+        "models.qza": zip_bytes({"x/data/manifest.csv": "id,species,exchanges\nM1,A one,EX_a;EX_b\nM2,B two,\n"}),
         "diet.qza": zip_bytes({"x/data/medium.csv": "reaction,flux\nEX_a,0.5\n"}),
     }
     for name, content in files.items():
@@ -44,7 +43,7 @@ def test_from_genomes_to_growth_rates(spark, tmp_path, run):
     run("annotate --batch-id b1 --counts ./counts --asv-fasta ./asvs.fa --database ./db/gut --out ./annotated")
     run(f"map-taxa --abundances {only('annotated/b1/tables/*/abundances')} --key ./key.tsv --out ./profiles")
     run("check-coverage --abundances ./profiles --models ./models.qza --overrides ./overrides.csv --out ./qc")
-    stage = "--abundances ./qc/cleaned_abundances --models ./models.csv --medium ./diet.qza --cutoff 0.0001 --out ./run"
+    stage = "--abundances ./qc/cleaned_abundances --models ./models.qza --medium ./diet.qza --cutoff 0.0001 --out ./run"
     run(f"tradeoff {stage} --growth-function commensa.stand_ins:proportional_growth --sample-limit 1")
     run(f"grow {stage} --growth-function commensa.stand_ins:growth_with_uptake --tradeoff 0.5 --reuse-communities")
 
@@ -55,6 +54,25 @@ def test_from_genomes_to_growth_rates(spark, tmp_path, run):
     assert_same_rows(results.exchanges.select("reaction", "flux"), [("EX_a", -0.5), ("EX_b", 0.0)] * 2)
 
 
+def test_both_stages_hand_model_files_the_diet_and_the_solver_to_the_function(spark, tmp_path, run):
+    models = {"x/data/manifest.csv": "id,species,file\nM1,A one,a.json\nM2,B two,absent.json\n"}
+    (tmp_path / "models.qza").write_bytes(zip_bytes(models | {"x/data/a.json": '{"exchanges": ["EX_a", "EX_b"]}'}))
+    (tmp_path / "diet.qza").write_bytes(zip_bytes({"x/data/medium.csv": "reaction,flux\nEX_a,4\nEX_c,1\n"}))
+    (tmp_path / "shares.csv").write_text("sample_id,species,abundance\n001,A one,1\n002,B two,1\n")
+    stage = "--abundances ./shares.csv --models ./models.qza --medium ./diet.qza --cutoff 0 --out ./run --solver exact"
+    stage += " --growth-function commensa.stand_ins:growth_from_model_files --samples-per-task 5 --samples-per-commit 1"
+
+    run(f"tradeoff {stage}")
+    run(f"grow {stage} --tradeoff 0.5")
+    run("compare-models --bundles ./ --out ./compared")
+
+    assert len(list(tmp_path.glob("run/tradeoff/outcomes/*.parquet"))) == 20
+    for table in ("tradeoff/merged/*/rates", "growth/merged/*/results/growth_rates"):
+        rates = spark.read.parquet(f"{tmp_path}/run/{table}").where("tradeoff = 0.5")
+        assert_same_rows(rates.select("sample_id", "growth_rate", "n_diet_lines", "solver"), [("001", 2.0, 2, "exact")])
+    assert written_rows(tmp_path / "compared/rejected", "reason") == [("missing_member",)]
+
+
 def test_regions_are_found_in_a_whole_chromosome(spark, tmp_path, run):
     rng = random.Random(3)
     left, inner, right = (dna.random_bases(rng, length) for length in (20, 250, 20))
@@ -86,12 +104,14 @@ def test_outside_hits_and_results_come_in_through_the_command_line(spark, tmp_pa
     run("merge-results --archives ./work --samples ./counts.csv --ignore-samples 002 --out ./strict")
     run("merge-partial --archives ./work --out ./partial")
     run("merge-manifests --manifests ./work --out ./manifest")
+    run("merge-tradeoffs --tradeoffs ./work --samples ./counts.csv --ignore-samples 002 --out ./sweep")
 
     assert spark.read.parquet(str(tmp_path / "screened/screening=accepted")).count() == 2
     (abundances,) = tmp_path.glob("annotated/b1/tables/*/abundances")
     assert written_rows(abundances, "genome_id", "abundance") == [("G1", "0.75"), ("NA", "0.25"), ("G1", "NA")]
     assert [read_results(spark, tmp_path / name).exchanges.count() for name in ("strict", "partial", "work")] == [1] * 3
-    assert written_rows(tmp_path / "manifest", "sample_id", "solver") == [("001", "exact")]
+    for merged in ("manifest", "sweep/rates"):
+        assert written_rows(tmp_path / merged, "sample_id", "solver") == [("001", "exact")]
 
 
 def test_a_query_runs_by_name(spark, tmp_path, run):

@@ -11,7 +11,7 @@ from commensa.streaming.counts import DailyYieldStream, SampleAbundanceStream
 from commensa.streaming.hits import BestHitStream, HitFileStream
 from commensa.streaming.profiles import UnmatchedTaxaStream
 from commensa.streaming.results import ArchiveFolderStream, GrowthArchiveStream, TradeoffProgressStream
-from tests.support.compare import assert_same_rows, frame, rows_read_from_files, tuples
+from tests.support.compare import assert_same_rows, bytes_read_from_files, frame, tuples, with_settings
 from tests.support.made_up import ERROR_PAGE, zip_bytes
 
 
@@ -66,14 +66,16 @@ def test_a_late_batch_reads_no_more_than_an_early_one_and_leaves_no_scratch_tabl
     shared, inbox, costs = spark.conf.get("spark.checkpoint.dir"), str(tmp_path / "inbox"), []
     before = set(os.listdir(shared))
     for batch in range(10):
-        rows = [(n, f"S{batch}-{n}", 1.0, None, f"taxon {n % 3}") for n in range(500)]
-        frame(spark, stream.schema, rows).write.parquet(inbox, mode="append")
-        already_read = rows_read_from_files(spark)
-        stream.catch_up(inbox)
-        costs.append(rows_read_from_files(spark) - already_read)
-
-    assert 0 < costs[9] < 1.2 * costs[1]
-    assert sum(n for (n,) in tuples(stream.result().select("n_samples"))) == 5000
+        columns = "id", f"concat('S{batch}-', md5(string(id)))", "1D", "'genus'", "string(id % 3)"
+        spark.range(10_000).selectExpr(*columns).toDF(*stream.schema.names).write.parquet(inbox, mode="append")
+        already_read = bytes_read_from_files(spark)
+        # Hadoop does not count vectored reads.
+        with with_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            stream.catch_up(inbox)
+        costs.append(bytes_read_from_files(spark) - already_read)
+
+    assert 300_000 < costs[9] < 1.2 * costs[1]
+    assert sum(n for (n,) in tuples(stream.result().select("n_samples"))) == 100_000
     assert set(os.listdir(shared)) == before
 
 
