@@ -53,6 +53,11 @@ def text_function(
     return by_chunk
 
 
+def once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep the optimizer from copying a call of ``function`` into later filters, which would repeat its work."""
+    return function.asNondeterministic()
+
+
 def release_memory() -> None:
     """Hand freed memory back at the end of a task. An idle worker would keep it while the executor needs it."""
     pa.default_memory_pool().release_unused()

@@ -46,9 +46,9 @@ class LanguageFilters:
         Ties, such as a text that no filter knows, go to the first language in code point order.
         """
         identify = batches.text_function(self._identify, "struct<lang: string, score: double>", 1 << 18)
-        verdict = identify(valid_text())
         docs = require_columns(docs, ["text"], "the documents")
-        return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+        judged = docs.withColumn("lang_pred", batches.once(identify)(valid_text()))
+        return judged.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 
     def corrected_hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text and language, an unbiased estimate of the n-grams that it contains; and each text's n-grams."""

@@ -76,7 +76,7 @@ class ToxicityModel:
 
         Only ``text`` is read. A null or empty text has the lowest score that there is.
         """
-        score = batches.text_function(self._score, "double")(valid_text())
+        score = batches.once(batches.text_function(self._score, "double"))(valid_text())
         scored = require_columns(docs, ["text"], "the documents").withColumn("score", score)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
