@@ -3,14 +3,19 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 # The symbol that pads the ends of a text. It is context, but is never predicted.
 PADDING = 0
 
-_BATCH_TOKENS = 2048
+# Small enough for the processor's cache, and no power of two, at which all rows would compete for the same lines.
+_BATCH_TOKENS = 2000
 _STEP_SIZE = 0.1
+# Up to this size a logit's exponential neither overflows nor vanishes in single precision.
+_SAFE_LOGIT = 80
 
 
 @dataclass(frozen=True)
@@ -30,22 +35,21 @@ class WindowNetwork:
     def initial_state(self, class_shares: np.ndarray) -> np.ndarray:
         """A state that predicts every class at its overall share."""
         state = np.zeros((2, sum(map(math.prod, self._shapes))), np.float32)
-        embedding, to_hidden, _, _, class_bias = self._layers(state[0])
+        embedding, to_hidden, to_classes = self._layers(state[0])
         random = np.random.default_rng(0)
         embedding[:] = random.normal(0, 0.1, embedding.shape)
         to_hidden[:] = random.normal(0, to_hidden.shape[1] ** -0.5, to_hidden.shape)
-        class_bias[:, 0] = np.log(class_shares)
+        to_classes[:, -1] = np.log(class_shares)
         state[1] = 1
         return state
 
     def log_probabilities(self, weights: np.ndarray, symbols: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The log-probability of the class at each place of a padded stream that holds a token."""
-        layers, parts = self._layers(weights), [np.zeros(0)]
+        layers, chances = self._layers(weights), [np.zeros(0)]
         for window, targets in self._batches(symbols, classes):
             _, _, odds = self._forward(layers, window)
-            chances = odds[targets, np.arange(len(targets))] / odds.sum(axis=0)
-            parts.append(np.log(np.maximum(chances, 1e-30))[window[self.radius : -self.radius] != PADDING])
-        return np.concatenate(parts)
+            chances.append(odds[targets, np.arange(len(targets))] / odds.sum(axis=0))
+        return np.log(np.maximum(np.concatenate(chances), 1e-30))[symbols[self.radius : -self.radius] != PADDING]
 
     def train(self, state: np.ndarray, symbols: np.ndarray, classes: np.ndarray) -> None:
         """Update ``state`` by one pass of AdaGrad over a padded stream."""
@@ -53,45 +57,45 @@ class WindowNetwork:
         for window, targets in self._batches(symbols, classes):
             slope = self.gradient(weights, window, targets)
             squares += slope * slope
-            weights -= np.float32(_STEP_SIZE) * slope / np.sqrt(squares)
+            slope *= _STEP_SIZE
+            slope /= np.sqrt(squares)
+            weights -= slope
 
     def gradient(self, weights: np.ndarray, window: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed log loss of ``targets``; ``window`` reaches ``radius`` further on each side."""
         layers, n = self._layers(weights), len(targets)
-        _, to_hidden, _, to_classes, _ = layers
+        embedding, to_hidden, to_classes = layers
         context, hidden, errors = self._forward(layers, window)
-        counts = window[self.radius : -self.radius] != PADDING
-        errors *= counts / errors.sum(axis=0)
-        errors[targets, np.arange(n)] -= counts
-
-        at_hidden = (to_classes.T @ errors) * (1 - hidden * hidden)
-        at_context = (to_hidden.T @ at_hidden).reshape(-1, self.n_embedding, n)
-        at_symbols = np.zeros((self.n_embedding, len(window)), np.float32)
+        # The errors are these times ``scale``, which is cheaper to apply to the narrow hidden layer.
+        totals = errors.sum(axis=0)
+        errors[targets, np.arange(n)] -= totals
+        scale = (window[self.radius : -self.radius] != PADDING) / totals
+
+        scaled = hidden * scale
+        at_hidden = to_classes[:, :-1].T @ errors
+        at_hidden *= scale - scaled[:-1] * hidden[:-1]
+        at_context = (to_hidden[:, :-1].T @ at_hidden).reshape(-1, self.n_embedding, n)
+        at_symbols = np.zeros((self.n_embedding, len(window)), weights.dtype)
         for side, shift in enumerate(self._shifts):
             at_symbols[:, shift : shift + n] += at_context[side]
-        at_embedding = np.zeros((self.n_embedding, self.n_symbols), np.float32)
-        for row, values in zip(at_embedding, at_symbols):
-            np.add.at(row, window, values)
-        parts = at_embedding, at_hidden @ context.T, at_hidden.sum(axis=1), errors @ hidden.T, errors.sum(axis=1)
-        return np.concatenate([part.ravel() for part in parts])
+        at_embedding = np.zeros(embedding.size, weights.dtype)
+        cells = np.arange(0, embedding.size, self.n_symbols)[:, None] + window
+        np.add.at(at_embedding, cells.ravel(), at_symbols.ravel())
+        return np.concatenate([at_embedding, (at_hidden @ context.T).ravel(), (errors @ scaled.T).ravel()])
 
-    @property
+    @cached_property
     def _shifts(self) -> list[int]:
         return [shift for shift in range(2 * self.radius + 1) if shift != self.radius]
 
-    @property
+    @cached_property
     def _shapes(self) -> list[tuple[int, int]]:
-        return [
-            (self.n_embedding, self.n_symbols),
-            (self.n_hidden, 2 * self.radius * self.n_embedding),
-            (self.n_hidden, 1),
-            (self.n_classes, self.n_hidden),
-            (self.n_classes, 1),
-        ]
+        """The last column of each layer after the embedding is its bias."""
+        n_context = 2 * self.radius * self.n_embedding
+        return [(self.n_embedding, self.n_symbols), (self.n_hidden, n_context + 1), (self.n_classes, self.n_hidden + 1)]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        ends = np.cumsum(list(map(math.prod, self._shapes)))
-        return [part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), self._shapes)]
+        bounds = pairwise(accumulate(map(math.prod, self._shapes), initial=0))
+        return [weights[start:stop].reshape(shape) for (start, stop), shape in zip(bounds, self._shapes)]
 
     def _batches(self, symbols: np.ndarray, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         end = len(symbols) - self.radius
@@ -100,12 +104,13 @@ class WindowNetwork:
             yield symbols[first - self.radius : stop + self.radius], classes[first:stop]
 
     def _forward(self, layers: list[np.ndarray], window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Contexts, hidden values and unnormalised class probabilities, with one column per masked place."""
-        embedding, to_hidden, hidden_bias, to_classes, class_bias = layers
+        """Contexts and hidden values, each with a last row of ones, and the odds of the classes; a column per place."""
+        embedding, to_hidden, to_classes = layers
         embedded, n = embedding.take(window, axis=1), len(window) - 2 * self.radius
-        context = np.concatenate([embedded[:, shift : shift + n] for shift in self._shifts])
-        hidden = np.tanh(to_hidden @ context + hidden_bias)
+        hidden = np.ones((self.n_hidden + 1, n), embedding.dtype)
+        context = np.concatenate([*(embedded[:, shift : shift + n] for shift in self._shifts), hidden[-1:]])
+        np.tanh(to_hidden @ context, out=hidden[:-1])
         logits = to_classes @ hidden
-        logits += class_bias
-        logits -= logits.max(axis=0)
+        if np.abs(to_classes).sum(axis=1).max() > _SAFE_LOGIT:
+            logits -= logits.max(axis=0)
         return context, hidden, np.exp(logits, out=logits)
