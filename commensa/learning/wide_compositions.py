@@ -25,16 +25,17 @@ class WideCompositions:
 
     def cluster(self, n_types: int, n_starts: int, settled: float) -> tuple[DataFrame, DataFrame]:
         """The tables of ``CommunityTypes``, by k-means from ``n_starts`` k-means++ starts that share each pass."""
-        width, starts, state = n_starts * n_types, range(n_starts), IterationState("types")
+        width, starts = n_starts * n_types, range(n_starts)
+        last_types, last_centres = IterationState("types"), IterationState("centres")
         centres, costs = self._spread_centres(n_types, n_starts), np.full(n_starts, np.inf)
         while True:
             nearest = (F.array_position(own, F.array_min(own)) - 1 for own in _slices(n_starts, n_types))
-            types = state.advance(self._distances(centres, width).withColumn("types", F.array(*nearest)).drop(_W))
+            types = last_types.advance(self._distances(centres, width).withColumn("types", F.array(*nearest)).drop(_W))
             is_member = (F.col("types")[start] == number for start in starts for number in range(n_types))
             members = types.select("sample_id", _array(flag.cast("double") for flag in is_member))
             sizes = _sums(members, _parts(width))
             sums = self._times(members, "sample_id", width)
-            centres = materialize(_scaled(sums, 1 / np.maximum(sizes, 1)), "centres")
+            centres = last_centres.advance(_scaled(sums, 1 / np.maximum(sizes, 1)))
             explained = sizes * _sums(centres, (part * part for part in _parts(width)))
             previous, costs = costs, (sizes - explained).reshape(n_starts, n_types).sum(axis=1)
             best = int(np.lexsort((costs, (sizes == 0).reshape(n_starts, n_types).sum(axis=1)))[0])
@@ -50,16 +51,17 @@ class WideCompositions:
 
     def ordinate(self, n_axes: int, width: int, settled: float, no_variance: float) -> tuple[DataFrame, DataFrame]:
         """The tables of ``Ordination``, by subspace iteration with a block of ``width`` trial axes."""
-        n_samples, state = self.entries.select("sample_id").distinct().count(), IterationState("axes")
+        n_samples = self.entries.select("sample_id").distinct().count()
+        last_image, last_scores = IterationState("axes"), IterationState("scores")
         mean = materialize(self.entries.groupBy("taxon").agg(_array([F.sum("value") / n_samples])), "mean")
         image = mean.select("taxon", _array(F.xxhash64("taxon", F.lit(i)) / 2.0**63 for i in range(width)))
         variances = np.full(n_axes, np.inf)
         while True:
-            image = state.advance(image)
+            image = last_image.advance(image)
             lengths, turn = np.linalg.eigh(_gram(image, width))
             is_real = lengths > max(1e-12 * lengths.max(), no_variance)
             basis = _turned(image, turn * is_real / np.sqrt(np.where(is_real, lengths, 1)))
-            scores = self._centred_scores(basis, width, n_samples)
+            scores = _centred(last_scores.advance(self._times(basis, "taxon", width)), width)
             values, turn = np.linalg.eigh(_gram(scores, width) / n_samples)
             previous, variances = variances, values[::-1][:n_axes]
             if np.all(np.abs(variances - previous) <= settled * np.abs(variances) + 1e-14):
@@ -94,11 +96,6 @@ class WideCompositions:
         samples = lookup(self.entries, points, "taxon").groupBy("sample_id")
         return samples.agg(F.count("*").alias("n_taxa"), _array(squares))
 
-    def _centred_scores(self, basis: DataFrame, width: int, n_samples: int) -> DataFrame:
-        scores = materialize(self._times(basis, "taxon", width), "scores")
-        means = (_sums(scores, _parts(width)) / n_samples).tolist()
-        return scores.select("sample_id", _array(part - mean for part, mean in zip(_parts(width), means)))
-
     def _spread_centres(self, n_types: int, n_starts: int) -> DataFrame:
         """Samples as centres, each drawn with a chance by its squared distance to the start's earlier ones."""
         chosen, centres = [[] for _ in range(n_starts)], None
@@ -140,6 +137,11 @@ def _gram(matrix: DataFrame, width: int) -> np.ndarray:
     return np.array([products for _, products in sorted(rows.collect())])
 
 
+def _centred(matrix: DataFrame, width: int) -> DataFrame:
+    means = matrix.agg(*map(F.avg, _parts(width))).first()
+    return matrix.withColumn(_W, F.array(*(part - mean for part, mean in zip(_parts(width), means))))
+
+
 def _scaled(matrix: DataFrame, factors: np.ndarray) -> DataFrame:
     return matrix.withColumn(_W, F.zip_with(_W, F.lit(factors.tolist()), lambda value, factor: value * factor))
 

@@ -7,7 +7,7 @@ One job writes to a folder at a time.
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from commensa.sources.tables import concat_tables
 _MARKERS = "_commits"
 _MERGE_EVERY = 8
 _KEYS_WORTH_NAMING = 2_000
+_FILES_WORTH_NAMING = 5_000
 
 
 class CommitFolder:
@@ -81,8 +82,7 @@ class KeyedTable:
         if keys is None:
             return self._newest_rows(parts).where("_live").drop("_live")
         keys = materialize(keys.select(self._key).distinct(), "keys")
-        may_hold = self._scan_filter(keys)
-        rows = self._newest_rows([part.where(may_hold) for part in parts]).where("_live").drop("_live")
+        rows = self._newest_rows(self._narrowed(parts, keys)).where("_live").drop("_live")
         return lookup_with_nulls(rows, keys, self._key, "left_semi")
 
     def missing(self, rows: DataFrame) -> DataFrame:
@@ -112,8 +112,12 @@ class KeyedTable:
             number -= _writes_covered(number)
         return parts
 
-    def _scan_filter(self, keys: DataFrame) -> Column:
-        """A condition on the first key column that all ``keys`` meet, and by which Parquet skips files and pages."""
+    def _narrowed(self, parts: list[DataFrame], keys: DataFrame) -> list[DataFrame]:
+        """The ``parts`` with filters that all ``keys`` pass, and by which a scan skips files and pages.
+
+        A few keys are named by their first column. Many give its range, within which a scan of the keys alone finds
+        the files that must be read in full.
+        """
         name = self._key[0]
         column, kind = F.col(name), self._schema[name].dataType.simpleString()
 
@@ -121,12 +125,18 @@ class KeyedTable:
             return F.format_string(f"CAST(CAST(X'%s' AS STRING) AS {kind})", F.hex(value.cast("string")))
 
         named = keys.where(column.isNotNull())
-        try:
+        with suppress(TooManyRowsError):
             values = collect_bounded(named.select(as_literal(column)).distinct(), _KEYS_WORTH_NAMING, "keys")[0]
             among = F.expr(f"`{name}` IN ({', '.join(values.to_pylist()) or 'NULL'})")
-        except TooManyRowsError:
-            among = column.between(*map(F.expr, named.agg(as_literal(F.min(name)), as_literal(F.max(name))).first()))
-        return among | column.isNull()
+            return [part.where(among | column.isNull()) for part in parts]
+
+        ends = map(F.expr, named.agg(as_literal(F.min(name)), as_literal(F.max(name))).first())
+        in_range, file_name = column.between(*ends) | column.isNull(), F.col("_metadata.file_name")
+        scanned = concat_tables(part.where(in_range).select(*self._key, file_name) for part in parts)
+        holders = lookup_with_nulls(scanned, keys, self._key, "left_semi").select("file_name").distinct()
+        with suppress(TooManyRowsError):
+            in_range &= file_name.isin(collect_bounded(holders, _FILES_WORTH_NAMING, "files")[0].to_pylist())
+        return [part.where(in_range) for part in parts]
 
     def _newest_rows(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:

@@ -157,7 +157,9 @@ def test_an_interrupted_commit_is_invisible(spark, tmp_path):
     assert tuples(folder.read("rows", ABUNDANCES)) == [("kept", 1.0)]
 
 
-def test_a_keyed_table_replaces_only_the_keys_written(spark, tmp_path):
+@pytest.mark.parametrize("keys_worth_naming", [0, 100])
+def test_a_keyed_table_replaces_only_the_keys_written(spark, tmp_path, monkeypatch, keys_worth_naming):
+    monkeypatch.setattr(commits, "_KEYS_WORTH_NAMING", keys_worth_naming)
     table = KeyedTable(spark, tmp_path, ABUNDANCES, "sample_id")
     table.replace(frame(spark, ABUNDANCES, [("001", 1.0), ("001", 2.0), ("1", 3.0), ("gone", 4.0), (None, 5.0)]))
     table.replace(frame(spark, ABUNDANCES, [("001", 6.0)]), cleared=frame(spark, "sample_id string", [("gone",)]))
@@ -166,6 +168,8 @@ def test_a_keyed_table_replaces_only_the_keys_written(spark, tmp_path):
 
     assert_same_rows(table.read(), [("001", 6.0), ("1", 3.0), (None, 7.0)])
     assert tuples(table.read(frame(spark, "sample_id string", [("1",), ("1",)]))) == [("1", 3.0)]
+    odd_keys = frame(spark, "sample_id string", zip([None, "001", "gone", "it's é\\", ""]))
+    assert_same_rows(table.read(odd_keys), [("001", 6.0), (None, 7.0)])
 
 
 def test_a_keyed_table_keeps_its_rows_through_merges(spark, tmp_path, monkeypatch):
