@@ -66,16 +66,25 @@ def with_share(df: DataFrame, keys: Keys, value: str, name: str) -> DataFrame:
     return totalled.withColumn(name, F.try_divide(value, "_total")).drop("_total")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: Keys, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def frequent_keys(df: DataFrame, keys: Keys, more_than: int = SHARD_ROWS) -> DataFrame:
+    """A stored table of the ``keys`` that have ``more_than`` so many rows, with their ``_n_rows``."""
+    sizes = df.groupBy(key_list(keys)).agg(F.count("*").alias("_n_rows"))
+    return materialize(sizes.where(F.col("_n_rows") > more_than), "frequent-keys")
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, on: Keys, shard_rows: int = SHARD_ROWS, frequent: DataFrame | None = None
+) -> DataFrame:
     """Inner join for keys that are frequent in ``right``, where few input bytes make a great many rows.
 
     Adaptive execution only sees input sizes and cannot balance such a join. Here a frequent key's rows of
     ``right`` are dealt into shards of about ``shard_rows``, and rows of ``left`` visit each shard of their key.
-    ``right`` is read twice, so it should be stored or cheap, and it must not hold repeated rows.
+    ``right`` is read twice, so it should be stored or cheap, and it must not hold repeated rows. Pass its
+    ``frequent_keys`` if they are already known.
     """
     keys = key_list(on)
-    sizes = right.groupBy(keys).agg(F.ceil(F.count("*") / shard_rows).alias("_n_shards"))
-    frequent = materialize(sizes.where(F.col("_n_shards") > 1), "frequent-keys")
+    frequent = frequent_keys(right, keys, shard_rows) if frequent is None else frequent
+    frequent = frequent.select(*keys, F.ceil(F.col("_n_rows") / shard_rows).alias("_n_shards"))
     n_shards = F.coalesce("_n_shards", F.lit(1))
     shards = lookup(right, frequent, keys).withColumn("_shard", hash_slot(n_shards, *right.columns))
     visits = lookup(left, frequent, keys).withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
