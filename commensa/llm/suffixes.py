@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commensa.llm import batches
-from commensa.llm.documents import attach, document_key, named, whole_text
+from commensa.llm.documents import Key, attach, document_key, named, whole_text
 from commensa.llm.multikey import multikey_ranks
 from commensa.schemas import require_columns
 
@@ -98,26 +98,32 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_rows: int = BU
     - ``kept_text``, the same without the pieces of characters that a cut went through. A null text stays null.
 
     Repeated rows are one document and do not remove each other. Different texts under one id are ordered by a hash.
+    ``docs`` is read twice and must give the same batches when a task runs again, so it should be a stored table.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     if not 1 <= min_length <= MAX_LENGTH:
         raise ValueError(f"min_length must lie between 1 and {MAX_LENGTH}")
-    shape = _Shape(min_length)
+    shape, key = _Shape(min_length), document_key()
+    if docs.groupBy(key["doc"]).count().where(F.col("count") > 1).isEmpty():
+        # Unique ids need no hash to part them, and a constant takes no room in a shuffle.
+        key["variant"] = F.lit(0)
     lead_offset = F.shiftright("run", shape.field_bits).bitwiseAND(shape.field).cast("int")
     lead = F.substring("piece", lead_offset + 1, shape.lead)
     findings = (
-        _shared_suffixes(docs.select("doc_id", "text"), shape)
+        _shared_suffixes(docs.select("doc_id", "text"), key, shape)
         .repartitionByRange(lead, "doc", "run")
-        .sortWithinPartitions(lead)
+        # With ties settled, a task that runs again cuts the same buckets.
+        .sortWithinPartitions(lead, "doc", "run", "variant")
         .mapInArrow(partial(_sort_buckets, shape=shape, bucket_rows=bucket_rows), _FINDINGS)
     )
     repeats = _compare_across_boundaries(findings).groupBy("doc", "variant").agg(F.collect_set("span").alias("spans"))
-    return attach(docs, repeats, document_key(), lambda result: _outputs(result["spans"]))
+    cut = attach(docs, repeats, key, lambda result: {"removed_spans": _cut(result["spans"])})
+    return cut.withColumns(_outputs(F.col("removed_spans")))
 
 
-def _shared_suffixes(texts: DataFrame, shape: _Shape) -> DataFrame:
+def _shared_suffixes(texts: DataFrame, key: Key, shape: _Shape) -> DataFrame:
     """The runs whose lead occurs again with their ``piece``, and without one those that the scan has settled."""
-    key, content = document_key(), whole_text().cast("binary")
+    content = whole_text().cast("binary")
     leads = texts.select(*named(key), content.alias("content")).mapInArrow(partial(_find_leads, shape=shape), _LEADS)
     shared = (
         leads.withColumn("n_batches", F.count("*").over(Window.partitionBy("lead_hash")))
@@ -273,10 +279,13 @@ def _compare_across_boundaries(findings: DataFrame) -> DataFrame:
     return findings.withColumn("order", F.rank().over(equal_windows)).where(settled | (F.col("order") > 1))
 
 
-def _outputs(spans: Column) -> dict[str, Column]:
-    content = whole_text().cast("binary")
+def _cut(spans: Column) -> Column:
     cut_out = F.arrow_udf(_cut_out, f"struct<spans: {_SPANS}, rest: binary, mended: string>")
-    cut = cut_out(F.when(spans.isNotNull(), content), spans)
+    return batches.once(cut_out)(F.when(spans.isNotNull(), whole_text().cast("binary")), spans)
+
+
+def _outputs(cut: Column) -> dict[str, Column]:
+    content = whole_text().cast("binary")
     return {
         "n_bytes": F.length(content).cast("long"),
         "removed_spans": F.coalesce(cut["spans"], F.array()),
