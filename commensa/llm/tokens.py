@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +18,8 @@ from commensa.schemas import require_columns
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
-_CHUNK_BYTES = 8 << 20
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_WORDS = 1 << 21
+_REMEMBERED_IDS = 1 << 23
 _WORDS_PER_CALL = 256
 
 
@@ -27,19 +27,19 @@ _WORDS_PER_CALL = 256
 class Vocabulary:
     """A file of the ``tokenizers`` library, which only the application reads, and the id that ends a document.
 
-    Set ``drops_white_space`` if the tokenizer encodes each word by itself and makes no token of white space. Each
-    distinct word is then encoded once, which gives the same ids several times faster.
+    Set ``word_by_word`` if the tokenizer makes no token of white space, and none that reaches across it or from a
+    letter to a comma or full stop. Words that recur are then looked up, which gives the same ids several times faster.
     """
 
     path: str
     end_id: int
-    drops_white_space: bool = False
+    word_by_word: bool = False
 
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """The lower-case vocabulary with word ends in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Vocabulary(path, end_id=1, drops_white_space=True)
+    return Vocabulary(path, end_id=1, word_by_word=True)
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
@@ -61,10 +61,10 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) ->
             tokenizer = Tokenizer.from_str(held["definition"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            held["encoder"] = (_WordEncoder if vocabulary.drops_white_space else _TextEncoder)(tokenizer)
+            held["encoder"] = (_WordEncoder if vocabulary.word_by_word else _TextEncoder)(tokenizer)
         return _pieces(*held["encoder"].encode(texts), vocabulary.end_id, max_length)
 
-    pieces = batches.text_function(cut, _PIECES, _CHUNK_BYTES)(valid_text())
+    pieces = batches.text_function(cut, _PIECES)(valid_text())
     return docs.select("doc_id", F.inline_outer(pieces))
 
 
@@ -92,32 +92,61 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Encodes word by word. It remembers the words that it met first, among which are the frequent ones."""
+    """Encodes word by word. A table of a fixed size remembers, for each slot, the ids of the last word that it saw."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        # A word's hash and first eight bytes, and where its ids start and stop.
+        self._slots = np.zeros(_REMEMBERED_WORDS, [("hash", "u8"), ("head", "u8"), ("start", "i4"), ("stop", "i4")])
+        self._ids, self._n_ids = np.empty(0, ID_TYPE), 0
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds between the texts."""
+        if self._n_ids > _REMEMBERED_IDS:
+            self._slots[:], self._n_ids = 0, 0
         data, offsets = batches.byte_view(texts)
-        spans = batches.find_words(data, offsets)
-        words = batches.binary_array(batches.bounds_of(spans.ends - spans.starts), data[~batches.is_white_space(data)])
-
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = numbered.dictionary[n_known:].cast(pa.string())
-        calls = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new_words), _WORDS_PER_CALL))
-        table = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        n_fitting = np.searchsorted(batches.byte_view(numbered.dictionary)[1][1:], _REMEMBERED_BYTES)
-        remembered = slice(min(int(n_fitting), _REMEMBERED_WORDS))
-        self._words, self._ids = numbered.dictionary[remembered], table[remembered]
-
-        ids = table.take(numbered.indices[n_known:])
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[spans.bounds].astype(np.int64)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return batches.list_array(bounds, pa.array(encoding.ids, pa.uint32()))
+        marks = 1 + np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+        starts, ends, _ = batches.find_words(data, np.concatenate([offsets, marks]))
+
+        hashes, heads = batches.hash_spans(data, starts, ends), batches.block_reader(data)(starts, ends - starts)
+        places = (hashes & np.uint64(_REMEMBERED_WORDS - 1)).astype(np.intp)
+        entries = self._slots.take(places)
+        unknown = np.flatnonzero((entries["hash"] != hashes) | (entries["head"] != heads))
+        _, firsts, copies = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new, content = unknown[firsts], data.tobytes()
+        words = [content[start:end].decode() for start, end in zip(starts[new].tolist(), ends[new].tolist())]
+        learnt = np.rec.fromarrays([hashes[new], heads[new], *self._learn(words)], self._slots.dtype)
+        self._slots[places[new]], entries[unknown] = learnt, learnt[copies]
+
+        lengths = entries["stop"] - entries["start"]
+        bounds = batches.bounds_of(lengths)
+        ids = self._ids[np.repeat(entries["start"] - bounds[:-1], lengths) + np.arange(bounds[-1])]
+        return ids, bounds[np.searchsorted(starts, offsets)]
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Encode the words and store their ids. Return where those of each word start, and where they stop."""
+        spans, is_plain = np.zeros((2, len(words)), np.int64), np.fromiter(map(str.isalpha, words), bool, len(words))
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_any)):
+            for places in map(list, batched(np.flatnonzero(chosen).tolist(), _WORDS_PER_CALL)):
+                ids, bounds = encode([words[place] for place in places])
+                first, self._n_ids = self._n_ids, self._n_ids + len(ids)
+                if self._n_ids > len(self._ids):
+                    self._ids = np.concatenate([self._ids, np.empty(self._n_ids, ID_TYPE)])
+                self._ids[first : self._n_ids] = ids
+                spans[:, places] = first + bounds[:-1], first + bounds[1:]
+        return spans
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters as one text, which is much faster, if the tokens themselves show where each one ends."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        stops = 1 + np.flatnonzero(self._ends_word[ids])
+        return (ids, np.insert(stops, 0, 0)) if len(stops) == len(words) else self._encode_any(words)
+
+    def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
