@@ -98,8 +98,9 @@ def train_masked_model(
     number changes the cost of scoring, not the scores. Tokens of equal count are ordered by their hash.
     """
     texts = require_columns(docs, ["text"], "the documents").select(whole_text().cast("binary").alias("text"))
-    counts = texts.mapInArrow(_count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    counts = materialize(counts, "token-counts")
+    # The tasks have already summed their tokens, so Spark's own partial sums are saved for after the shuffle.
+    counts = texts.mapInArrow(_count_tokens, "token long, n long").repartition("token")
+    counts = materialize(counts.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
     lexicon = _build_lexicon(counts, max(n_common, _OWN_SYMBOLS))
 
     network = WindowNetwork(1 + _OWN_SYMBOLS + _ENDING_SYMBOLS, _OWN_CLASSES + _ENDING_CLASSES, radius)

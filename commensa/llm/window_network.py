@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,16 +13,31 @@ import numpy as np
 PADDING = 0
 
 # Small enough for the processor's cache, and no power of two, at which all rows would compete for the same lines.
-_BATCH_TOKENS = 2000
+_BATCH_TOKENS = 3000
 _STEP_SIZE = 0.1
-# Up to this size a logit's exponential neither overflows nor vanishes in single precision.
-_SAFE_LOGIT = 80
+
+
+class _Pass(NamedTuple):
+    """A column per masked place. ``context`` and ``hidden`` end in a row of ones, which the biases multiply.
+
+    ``sorted_hidden`` and ``members`` are in ``order``, in which the places of each group are one of the ``runs``.
+    """
+
+    context: np.ndarray
+    hidden: np.ndarray
+    groups: np.ndarray
+    order: np.ndarray
+    runs: list[slice]
+    sorted_hidden: np.ndarray
+    members: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeddings of ``radius`` symbols on each side, one hidden layer and a softmax over the classes.
 
+    The softmax has two levels (Goodman, 2001): a group of ``group_size`` classes, then a member of that group.
+
     Its *state* is one array of two rows: all weights, and their summed squared gradients. States that started from the
     same one can be averaged.
     """
@@ -31,15 +47,17 @@ class WindowNetwork:
     radius: int = 2
     n_embedding: int = 16
     n_hidden: int = 32
+    group_size: int = 16
 
     def initial_state(self, class_shares: np.ndarray) -> np.ndarray:
         """A state that predicts every class at its overall share."""
         state = np.zeros((2, sum(map(math.prod, self._shapes))), np.float32)
-        embedding, to_hidden, to_classes = self._layers(state[0])
+        embedding, to_hidden, to_groups, to_members = self._layers(state[0])
         random = np.random.default_rng(0)
         embedding[:] = random.normal(0, 0.1, embedding.shape)
         to_hidden[:] = random.normal(0, to_hidden.shape[1] ** -0.5, to_hidden.shape)
-        to_classes[:, -1] = np.log(class_shares)
+        shares = class_shares.reshape(-1, self.group_size)
+        to_groups[:, -1], to_members[:, :, -1] = np.log(shares.sum(axis=1)), np.log(shares)
         state[1] = 1
         return state
 
@@ -47,8 +65,10 @@ class WindowNetwork:
         """The log-probability of the class at each place of a padded stream that holds a token."""
         layers, chances = self._layers(weights), [np.zeros(0)]
         for window, targets in self._batches(symbols, classes):
-            _, _, odds = self._forward(layers, window)
-            chances.append(odds[targets, np.arange(len(targets))] / odds.sum(axis=0))
+            (group, member), places = np.divmod(targets, self.group_size), np.arange(len(targets))
+            step = self._forward(layers, window, group)
+            chances.append(step.groups[group, places])
+            chances[-1][step.order] *= step.members[member[step.order], places]
         return np.log(np.maximum(np.concatenate(chances), 1e-30))[symbols[self.radius : -self.radius] != PADDING]
 
     def train(self, state: np.ndarray, symbols: np.ndarray, classes: np.ndarray) -> None:
@@ -64,16 +84,22 @@ class WindowNetwork:
     def gradient(self, weights: np.ndarray, window: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed log loss of ``targets``; ``window`` reaches ``radius`` further on each side."""
         layers, n = self._layers(weights), len(targets)
-        embedding, to_hidden, to_classes = layers
-        context, hidden, errors = self._forward(layers, window)
-        # The errors are these times ``scale``, which is cheaper to apply to the narrow hidden layer.
-        totals = errors.sum(axis=0)
-        errors[targets, np.arange(n)] -= totals
-        scale = (window[self.radius : -self.radius] != PADDING) / totals
-
-        scaled = hidden * scale
-        at_hidden = to_classes[:, :-1].T @ errors
-        at_hidden *= scale - scaled[:-1] * hidden[:-1]
+        embedding, to_hidden, to_groups, to_members = layers
+        (group, member), places = np.divmod(targets, self.group_size), np.arange(n)
+        context, hidden, at_groups, order, runs, sorted_hidden, at_members = self._forward(layers, window, group)
+        is_padding = window[self.radius : -self.radius] == PADDING
+        at_groups[group, places] -= 1
+        at_members[member[order], places] -= 1
+        at_groups[:, is_padding] = at_members[:, is_padding[order]] = 0
+
+        at_hidden, unsort = np.empty_like(hidden[:-1]), np.empty_like(order)
+        unsort[order] = places
+        for of_group, run in zip(to_members, runs):
+            np.matmul(of_group[:, :-1].T, at_members[:, run], out=at_hidden[:, run])
+        at_hidden = at_hidden.take(unsort, axis=1)
+        at_hidden += to_groups[:, :-1].T @ at_groups
+        at_hidden *= 1 - hidden[:-1] * hidden[:-1]
+
         at_context = (to_hidden[:, :-1].T @ at_hidden).reshape(-1, self.n_embedding, n)
         at_symbols = np.zeros((self.n_embedding, len(window)), weights.dtype)
         for side, shift in enumerate(self._shifts):
@@ -81,17 +107,23 @@ class WindowNetwork:
         at_embedding = np.zeros(embedding.size, weights.dtype)
         cells = np.arange(0, embedding.size, self.n_symbols)[:, None] + window
         np.add.at(at_embedding, cells.ravel(), at_symbols.ravel())
-        return np.concatenate([at_embedding, (at_hidden @ context.T).ravel(), (errors @ scaled.T).ravel()])
+        slopes = [at_embedding, at_hidden @ context.T, at_groups @ hidden.T]
+        slopes += [at_members[:, run] @ sorted_hidden[:, run].T for run in runs]
+        return np.concatenate([slope.ravel() for slope in slopes])
 
     @cached_property
     def _shifts(self) -> list[int]:
         return [shift for shift in range(2 * self.radius + 1) if shift != self.radius]
 
     @cached_property
-    def _shapes(self) -> list[tuple[int, int]]:
+    def _shapes(self) -> list[tuple[int, ...]]:
         """The last column of each layer after the embedding is its bias."""
-        n_context = 2 * self.radius * self.n_embedding
-        return [(self.n_embedding, self.n_symbols), (self.n_hidden, n_context + 1), (self.n_classes, self.n_hidden + 1)]
+        return [
+            (self.n_embedding, self.n_symbols),
+            (self.n_hidden, 2 * self.radius * self.n_embedding + 1),
+            (self.n_classes // self.group_size, self.n_hidden + 1),
+            (self.n_classes // self.group_size, self.group_size, self.n_hidden + 1),
+        ]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         bounds = pairwise(accumulate(map(math.prod, self._shapes), initial=0))
@@ -103,14 +135,25 @@ class WindowNetwork:
             stop = min(first + _BATCH_TOKENS, end)
             yield symbols[first - self.radius : stop + self.radius], classes[first:stop]
 
-    def _forward(self, layers: list[np.ndarray], window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Contexts and hidden values, each with a last row of ones, and the odds of the classes; a column per place."""
-        embedding, to_hidden, to_classes = layers
-        embedded, n = embedding.take(window, axis=1), len(window) - 2 * self.radius
+    def _forward(self, layers: list[np.ndarray], window: np.ndarray, group: np.ndarray) -> _Pass:
+        """The chances of all groups at each place, and of the members of its true ``group``."""
+        embedding, to_hidden, to_groups, to_members = layers
+        embedded, n = embedding.take(window, axis=1), len(group)
         hidden = np.ones((self.n_hidden + 1, n), embedding.dtype)
         context = np.concatenate([*(embedded[:, shift : shift + n] for shift in self._shifts), hidden[-1:]])
         np.tanh(to_hidden @ context, out=hidden[:-1])
-        logits = to_classes @ hidden
-        if np.abs(to_classes).sum(axis=1).max() > _SAFE_LOGIT:
-            logits -= logits.max(axis=0)
-        return context, hidden, np.exp(logits, out=logits)
+
+        order = np.argsort(group.astype(np.uint16), kind="stable")
+        runs = [slice(*ends) for ends in pairwise(accumulate(np.bincount(group, minlength=len(to_groups)), initial=0))]
+        sorted_hidden, members = hidden.take(order, axis=1), np.empty((self.group_size, n), embedding.dtype)
+        for of_group, run in zip(to_members, runs):
+            np.matmul(of_group, sorted_hidden[:, run], out=members[:, run])
+        return _Pass(context, hidden, _softmax(to_groups @ hidden), order, runs, sorted_hidden, _softmax(members))
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """Turn each column into chances, in place."""
+    logits -= logits.max(axis=0)
+    np.exp(logits, out=logits)
+    logits *= 1 / logits.sum(axis=0)
+    return logits

@@ -19,7 +19,8 @@ def sentences(seed, n):
 
 
 def test_the_gradient_matches_finite_differences():
-    network, rng = WindowNetwork(n_symbols=6, n_classes=4, n_embedding=3, n_hidden=5), np.random.default_rng(0)
+    network = WindowNetwork(n_symbols=6, n_classes=4, n_embedding=3, n_hidden=5, group_size=2)
+    rng = np.random.default_rng(0)
     weights = rng.normal(0, 0.5, network.initial_state(np.full(4, 0.25)).shape[1])
     symbols = np.array([PADDING, PADDING, 1, 5, 2, PADDING, PADDING, 3, 3, 4, PADDING, PADDING])
     classes = rng.integers(4, size=len(symbols))
@@ -32,7 +33,7 @@ def test_the_gradient_matches_finite_differences():
 
 
 def test_a_prediction_sees_both_sides_but_not_the_masked_token():
-    network = WindowNetwork(n_symbols=3, n_classes=2)
+    network = WindowNetwork(n_symbols=3, n_classes=2, group_size=2)
     weights = np.random.default_rng(1).normal(0, 0.2, network.initial_state(np.full(2, 0.5)).shape[1])
     symbols, classes = np.ones(11, int), np.zeros(11, int)
     middle = [network.log_probabilities(weights, symbols + change, classes)[3] for change in np.eye(11, dtype=int)]
