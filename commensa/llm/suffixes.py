@@ -105,8 +105,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_rows: int = BU
         raise ValueError(f"min_length must lie between 1 and {MAX_LENGTH}")
     shape, key = _Shape(min_length), document_key()
     if docs.groupBy(key["doc"]).count().where(F.col("count") > 1).isEmpty():
-        # Unique ids need no hash to part them, and a constant takes no room in a shuffle.
-        key["variant"] = F.lit(0)
+        # Unique ids need no hash to part them, and the zero in its place takes no room in a shuffle.
+        del key["variant"]
     lead_offset = F.shiftright("run", shape.field_bits).bitwiseAND(shape.field).cast("int")
     lead = F.substring("piece", lead_offset + 1, shape.lead)
     findings = (
@@ -116,26 +116,26 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_rows: int = BU
         .sortWithinPartitions(lead, "doc", "run", "variant")
         .mapInArrow(partial(_sort_buckets, shape=shape, bucket_rows=bucket_rows), _FINDINGS)
     )
-    repeats = _compare_across_boundaries(findings).groupBy("doc", "variant").agg(F.collect_set("span").alias("spans"))
+    repeats = _compare_across_boundaries(findings).groupBy(*key).agg(F.collect_set("span").alias("spans"))
     cut = attach(docs, repeats, key, lambda result: {"removed_spans": _cut(result["spans"])})
     return cut.withColumns(_outputs(F.col("removed_spans")))
 
 
 def _shared_suffixes(texts: DataFrame, key: Key, shape: _Shape) -> DataFrame:
     """The runs whose lead occurs again with their ``piece``, and without one those that the scan has settled."""
-    content = whole_text().cast("binary")
-    leads = texts.select(*named(key), content.alias("content")).mapInArrow(partial(_find_leads, shape=shape), _LEADS)
+    columns = {"doc": key["doc"], "variant": key.get("variant", F.lit(0)), "content": whole_text().cast("binary")}
+    leads = texts.select(*named(columns)).mapInArrow(partial(_find_leads, shape=shape), _LEADS)
     shared = (
         leads.withColumn("n_batches", F.count("*").over(Window.partitionBy("lead_hash")))
         .where(F.col("seen_again") | (F.col("n_batches") > 1))
         .groupBy(*key)
         .agg(F.collect_set("run").alias("runs"))
     )
-    runs = attach(texts, shared, key, lambda result: {**key, "content": content, "runs": result["runs"]}, "inner")
+    runs = attach(texts, shared, key, lambda result: {**columns, "runs": result["runs"]}, "inner")
     start = F.shiftright("run", 2 * shape.field_bits).cast("int")
     piece = F.substring("content", start + 1, F.col("run").bitwiseAND(shape.field).cast("int") + shape.window - 1)
-    runs = runs.select(*key, "content", F.explode("runs").alias("run"))
-    return runs.select(*key, "run", F.when(F.col("run") >= 0, piece).alias("piece"))
+    runs = runs.select(*columns, F.explode("runs").alias("run"))
+    return runs.select("doc", "variant", "run", F.when(F.col("run") >= 0, piece).alias("piece"))
 
 
 def _find_leads(texts: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa.RecordBatch]:
