@@ -69,8 +69,8 @@ def format_conversations(
         whole_text().alias("text"),
     )
     long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).select("conv_id"), "long")
-    parts = _gather(lookup_with_nulls(turns, long, "conv_id", "left_anti").withColumn("part", F.lit(0)))
-    parts = parts.withColumns({"entry": F.lit(START), "leave": F.lit(None).cast("string")})
+    parts = _gather(lookup_with_nulls(turns, long, "conv_id", "left_anti"), "conv_id")
+    parts = parts.withColumns({"part": F.lit(0), "entry": F.lit(START), "leave": F.lit(None).cast("string")})
     if not long.isEmpty():
         long_turns = lookup_with_nulls(turns, long, "conv_id", "left_semi")
         parts = parts.unionByName(_cut_into_parts(long_turns, costs, part_turns))
@@ -87,15 +87,16 @@ def format_conversations(
     )
 
 
-def _gather(turns: DataFrame) -> DataFrame:
+def _gather(turns: DataFrame, *keys: str) -> DataFrame:
     in_order = F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("turns")
-    return turns.repartition("conv_id", "part").groupBy("conv_id", "part").agg(in_order)
+    return turns.repartition(*keys).groupBy(*keys).agg(in_order)
 
 
 def _cut_into_parts(turns: DataFrame, costs: RepairCosts, part_turns: int) -> DataFrame:
     """The parts of long conversations, each with the states at which the best repair enters and leaves it."""
     numbered = number_rows(turns.distinct(), "conv_id", _ORDER, "place")
-    parts = _gather(numbered.withColumn("part", F.floor((F.col("place") - 1) / part_turns).cast("int")))
+    part = F.floor((F.col("place") - 1) / part_turns).cast("int")
+    parts = _gather(numbered.withColumn("part", part), "conv_id", "part")
     crossing = _remembering(costs.crossing_costs, "array<array<double>>")("turns.role")
     parts = materialize(parts.withColumn("crossing", crossing), "chat-parts")
 
