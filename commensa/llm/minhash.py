@@ -70,7 +70,7 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """A ``SKETCH`` of each text. Its 128-bit ``digest`` is equal for equal sets."""
-        shingles, bounds = self._shingle_hashes(texts)
+        shingles, bounds = self.shingle_hashes(texts)
         minima = self._minima(shingles, bounds)
         halves = [batches.reduce_groups(np.add, values, bounds) for values in (shingles, batches.mix(shingles))]
 
@@ -112,11 +112,12 @@ class MinHash:
 
     def are_similar(self, left: set, right: set) -> bool:
         """Whether two sets reach the threshold, in exact arithmetic."""
-        common, least = len(left & right), self._exact_threshold
+        common, least = len(left & right), self.exact_threshold
         return common > 0 and common * least.denominator >= (len(left) + len(right) - common) * least.numerator
 
     @cached_property
-    def _exact_threshold(self) -> Fraction:
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the decimal number that it was written as."""
         return Fraction(str(self.threshold))
 
     @property
@@ -128,7 +129,7 @@ class MinHash:
         by_chance = 2.0**-self.bits
         return (n_agreeing / self.n_minima - by_chance) / (1 - by_chance)
 
-    def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of each text, and the bounds between the texts."""
         data, offsets = batches.byte_view(pc.ascii_lower(texts))
         words = batches.find_words(data, offsets)

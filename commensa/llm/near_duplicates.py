@@ -5,6 +5,7 @@ No group is expanded into its pairs:
 1. Documents with equal sets are linked to the first of them, and one represents them from then on.
 2. Representatives that share a band follow its most central member, the *leader*, and are compared with that one.
 3. A follower that does not match its leader is compared with the leader's other followers, so that no link is lost.
+   In a large family it meets only those that differ from the leader in the same rare way; see ``families``.
 
 Texts are fetched only for the partners whose signatures give a high enough estimate. The last step runs in tiles of a
 bounded size, each of which emits one link for every two groups that it joins.
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from commensa.llm.batches import release_memory, text_function
 from commensa.llm.documents import document_key, named, valid_text
+from commensa.llm.families import CIRCLE, form_circles, seats_of
 from commensa.llm.minhash import SKETCH, MinHash
 from commensa.scaling.graphs import connected_components
 from commensa.scaling.joins import lookup, not_matching, with_group_values
@@ -37,9 +39,7 @@ BLOCK_DOCUMENTS = 128
 _SHINGLES_PER_SEAT = 2_000
 _EDGES_PER_TASK = 200_000
 _ROWS_AT_ONCE = 256
-_TILE = ["leader", "row_block", "column_block"]
-# A document is compared with those of a higher label. Documents of one label are known to be connected.
-_MATCHED_LABEL = 2**63 - 1
+_TILE = [*CIRCLE, "row_block", "column_block"]
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), block: int = BLOCK_DOCUMENTS) -> DataFrame:
@@ -146,23 +146,19 @@ def _compare_with_leaders(followers: DataFrame, candidates: DataFrame, minhash:
 
 def _link_followers(followers: DataFrame, candidates: DataFrame, minhash: MinHash, block: int) -> DataFrame:
     """The links ``(src, dst)`` that unmatched followers have to their leader's other followers."""
-    signed = lookup(_seats(followers, block), candidates.select("node", "n_shingles", "signature"), "node", "inner")
-    signed = signed.select("leader", F.inline("tiles"), "node", "label", "n_shingles", "signature")
+    members = form_circles(followers, candidates.select("node", "text"), minhash, block)
+    signed = lookup(_seats(members, block), candidates.select("node", "n_shingles", "signature"), "node", "inner")
+    signed = signed.select(*CIRCLE, F.inline("tiles"), "node", "label", "above", "n_shingles", "signature")
     plausible = _map_tiles(signed, partial(_screen, minhash), "node long, label long, partners array<long>")
     with_texts = lookup(plausible, candidates.select("node", "doc", "text"), "node", "inner")
     return _map_tiles(with_texts, partial(_confirm, minhash), "src long, dst long")
 
 
-def _seats(followers: DataFrame, block: int) -> DataFrame:
-    """Each follower's ``tiles``. In a tile, one block of a leader's unmatched followers asks one block of them all."""
-    unmatched, n_rows, n_columns = ~F.col("matched"), F.col("n_rows"), F.col("n_columns")
-    sized = with_group_values(
-        followers,
-        "leader",
-        n=F.count("*"),
-        n_rows=F.ceil(F.sum(F.when(unmatched, F.col("seats"))) / block),
-        n_columns=F.ceil(F.sum("seats") / block),
-    )
+def _seats(members: DataFrame, block: int) -> DataFrame:
+    """Each member's ``tiles``. In a tile, one block of those that ask in a circle meets one block of the asked."""
+    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
+    blocks = {"n_rows": F.ceil(seats_of("asks") / block), "n_columns": F.ceil(seats_of("asked") / block)}
+    sized = with_group_values(members, CIRCLE, n=F.count("*"), **blocks)
 
     def tiles(n_blocks: Column, tile: Callable[[Column], tuple[Column, Column]], asks: bool) -> Column:
         seats = F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda number: F.struct(*tile(number), F.lit(asks)))
@@ -170,12 +166,9 @@ def _seats(followers: DataFrame, block: int) -> DataFrame:
 
     asking = tiles(n_columns, lambda number: (hash_slot(n_rows, "node"), number), asks=True)
     asked = tiles(n_rows, lambda number: (number, hash_slot(n_columns, "node")), asks=False)
-    return sized.where((F.col("n") > 1) & (n_rows > 0)).select(
-        "leader",
-        "node",
-        F.when(unmatched, F.col("node")).otherwise(_MATCHED_LABEL).alias("label"),
-        F.when(unmatched, F.concat(asking, asked)).otherwise(asked).alias("tiles"),
-    )
+    own_tiles = F.when(~F.col("asks"), asked).when(~F.col("asked"), asking).otherwise(F.concat(asking, asked))
+    meeting = sized.where((F.col("n") > 1) & (n_rows > 0) & (n_columns > 0))
+    return meeting.select(*CIRCLE, "node", "label", "above", own_tiles.alias("tiles"))
 
 
 def _map_tiles(seats: DataFrame, process: Callable[[list[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
@@ -197,11 +190,11 @@ def _map_tiles(seats: DataFrame, process: Callable[[list[tuple]], Iterable[tuple
 
 def _screen(minhash: MinHash, seats: list[tuple]) -> Iterator[tuple]:
     """The seats that have a plausible partner; those that ask list theirs, the likeliest first."""
-    asks, nodes, labels, sizes, signatures = map(np.array, zip(*seats))
+    asks, nodes, labels, above, sizes, signatures = map(np.array, zip(*seats))
     rows, columns = np.flatnonzero(asks), np.flatnonzero(~asks)
     estimates = minhash.estimate(signatures[rows], signatures[columns])
     size_ratios = np.minimum.outer(sizes[rows], sizes[columns]) / np.maximum.outer(sizes[rows], sizes[columns])
-    plausible = np.less.outer(labels[rows], labels[columns])
+    plausible = np.less.outer(above[rows], labels[columns]) & np.not_equal.outer(labels[rows], labels[columns])
     plausible &= (estimates >= minhash.lowest_estimate) & (size_ratios >= minhash.threshold)
     for at in np.flatnonzero(plausible.any(axis=1)):
         partners = np.flatnonzero(plausible[at])
