@@ -103,7 +103,9 @@ def _candidates(representatives: DataFrame, sketches: DataFrame, texts: DataFram
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("crowd"))
         .join(sketches.select("node", "doc", "variant", "n_shingles", "signature"), "node")
     )
-    return materialize(texts.join(members, ["doc", "variant"]).drop("doc_id", "variant"), "candidates")
+    # A repeated row would otherwise bring its text again, and multiply every comparison that it takes part in.
+    once_each = texts.join(members, ["doc", "variant"]).dropDuplicates(["doc", "variant"])
+    return materialize(once_each.drop("doc_id", "variant"), "candidates")
 
 
 def _followers(candidates: DataFrame, minhash: MinHash) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from commensa.llm.minhash import MinHash
 from commensa.llm.near_duplicates import near_duplicate_groups
+from commensa.scratch import materialize
 from tests.llm.support import ODD_TEXTS, components_by_all_pairs, documents, edited, prose, shingles_of
 from tests.support.compare import assert_same_rows, frame
 
@@ -51,6 +52,13 @@ def test_rows_of_one_id_share_their_links_and_rows_without_one_have_none(spark):
     assert_same_rows(found, [(1, 26, 1, True), *[(5, 26, 1, False)] * 2, (9, 26, 1, False), (None, 26, None, True)])
 
 
+def test_often_repeated_rows_are_not_paired_with_each_other(spark):
+    text, n_repeats = prose(0, 100), 10_000
+    docs = documents(spark, [text, edited(0, text, 1)] * n_repeats, [1, 2] * n_repeats)
+    found = near_duplicate_groups(materialize(docs)).groupBy("doc_id", "component_id").count()
+    assert_same_rows(found, [(1, 1, n_repeats), (2, 1, n_repeats)])
+
+
 def test_impossible_settings_are_refused():
     for settings in ({"threshold": 0}, {"bits": 3}, {"shingle_words": 0}):
         with pytest.raises(ValueError):
