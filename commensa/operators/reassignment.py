@@ -16,7 +16,7 @@ from commensa.functions.numbers import sum_where
 from commensa.operators.counts import reads_by
 from commensa.operators.hits import top_genomes
 from commensa.operators.taxonomy import genome_names
-from commensa.scaling.joins import lookup, matching, not_matching, with_share
+from commensa.scaling.joins import lookup, matching, not_matching, with_group_values, with_share
 from commensa.scaling.tasks import hash_slot, task_count
 from commensa.schemas import DOUBLE, LONG, STRING, layout
 from commensa.scratch import IterationState, materialize
@@ -34,14 +34,13 @@ def reassign_reads(
 ) -> DataFrame:
     """Per sample and species its reads after ``n_passes``, their share, and the reads that were never in doubt."""
     spark = counts.sparkSession
-    candidates = (
-        lookup(top_genomes(hits), genome_names(key, "species").dropna(), "genome_id", "inner")
-        .groupBy("asv")
-        .agg(F.sort_array(F.collect_set("species")).alias("species"))
-    )
-    candidates = materialize(candidates.withColumn("tie", F.xxhash64("species")), "candidates")
-    ties = candidates.select("tie", F.size("species").alias("n_species"), F.explode("species").alias("species"))
-    reads = reads_by(lookup(counts, candidates.select("asv", "tie"), "asv", "inner"), "sample_id", "tie")
+    named = lookup(top_genomes(hits), genome_names(key, "species").dropna(), "genome_id", "inner")
+    # A set of candidates goes by a hash that needs no order, so its species are never gathered in one row.
+    of_set = {"tie": F.bit_xor(F.xxhash64("species")), "n_species": F.count("*")}
+    candidates = with_group_values(named.select("asv", "species").distinct(), "asv", **of_set)
+    candidates = materialize(candidates, "candidates")
+    ties = candidates.select("tie", "n_species", "species")
+    reads = reads_by(lookup(counts, candidates.select("asv", "tie").distinct(), "asv", "inner"), "sample_id", "tie")
     # A claim is one species' stake in the reads that one sample has for one set of candidates.
     claims = materialize(lookup(reads, ties.distinct(), "tie"), "claims")
 
