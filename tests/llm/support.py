@@ -1,10 +1,13 @@
 """Small corpora and brute-force versions of the corpus operators. All texts are made up for the tests."""
 
+import math
 import random
 import re
 from collections import Counter
 from itertools import combinations, groupby
 
+import numpy as np
+
 from tests.support.compare import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -77,6 +80,39 @@ def repeats_by_every_window(texts, length):
     return results
 
 
+def lloyd_by_all_distances(vectors, n_parts, n_entries, n_iterations):
+    """The codebooks, and each vector's code and error, for vectors in the order of their ids."""
+    parts = np.floor(256 * np.array(vectors, float)).astype(int).reshape(len(vectors), n_parts, -1).swapaxes(0, 1)
+    codebooks = parts[:, :n_entries].copy()
+    for iteration in range(n_iterations + 1):
+        distances = np.square(parts[:, :, None] - codebooks[:, None]).sum(axis=3)
+        codes = distances.argmin(axis=2)
+        for part, entry in np.ndindex(codebooks.shape[:2]):
+            if iteration < n_iterations and len(members := parts[part, codes[part] == entry]):
+                codebooks[part, entry] = members.sum(axis=0) // len(members)
+    return codebooks, [bytes(code) for code in codes.T.tolist()], distances.min(axis=2).sum(axis=0).tolist()
+
+
+def ranking_by_all_scores(items, docs, k, k1_tenths=8, b_percent=90):
+    """``(item_id, rank, doc_id, score)`` for lists of ``(id, text)``."""
+
+    def terms_of(text):
+        return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    counted = [(doc_id, terms) for doc_id, text in docs if (terms := terms_of(text))]
+    n, total = len(counted), sum(terms.total() for _, terms in counted)
+    holding, rows = Counter(term for _, terms in counted for term in terms), []
+    weight = {term: math.floor(1000 * math.log((2 * n + 2) / (2 * df + 1))) for term, df in holding.items()}
+    for item_id in {item_id for item_id, _ in items}:
+        wanted, scores = {term for own, text in items if own == item_id for term in terms_of(text)}, []
+        for doc_id, tf in counted:
+            m = 100 - b_percent + b_percent * tf.total() * n // total
+            score = sum(weight[t] * (10**9 * tf[t] // (1000 * tf[t] + k1_tenths * m)) for t in wanted if t in tf)
+            scores += [(-score, doc_id is None, doc_id)] * (score > 0)
+        rows += [(item_id, rank, doc_id, -score) for rank, (score, _, doc_id) in enumerate(sorted(scores)[:k], 1)]
+    return rows
+
+
 def assert_gapless(places, capacity):
     """Check ``(sequence_id, offset, length)`` and return the number of sequences."""
     sequences = [list(pieces) for _, pieces in groupby(sorted(places), key=lambda place: place[0])]
