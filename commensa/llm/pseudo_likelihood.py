@@ -1,18 +1,18 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
-Every token is masked in turn and predicted from both sides, and a document's score is the sum of the log-probabilities:
+Every token is masked in turn and predicted from both sides, and a document's score is the sum of the log-probabilities.
+A window network gives each of them, normalised over all tokens of the corpus, whose exact counts are its output biases.
 
-    P(token | context) = P(class | context) * P(token | class)
-
-A window network gives the first factor and the corpus's exact counts give the second, so the vocabulary has no limit.
-Tokens are runs of characters other than white space. The commonest have a class of their own, and the others are
-classed by their last two bytes, which tell of language, inflection and punctuation.
+Tokens are runs of characters other than white space. To the network a token is the sum of two vectors. One stands for
+the token itself. The other stands for its *shape*, the kind of its first character and its last byte, which tell of
+case and punctuation.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,17 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commensa.llm import batches
+from commensa.llm.averaging import train_and_average
 from commensa.llm.documents import whole_text
-from commensa.llm.window_network import PADDING, WindowNetwork
+from commensa.llm.window_network import PADDING, Layers, WindowNetwork
 from commensa.scaling.joins import lookup
 from commensa.scaling.tasks import hash_slot
 from commensa.schemas import require_columns
 from commensa.scratch import materialize
 
 COMMON_TOKENS = 500_000
-
-_OWN_CLASSES, _ENDING_CLASSES = 64, 64
-_OWN_SYMBOLS, _ENDING_SYMBOLS = 1024, 1024
+OWN_VECTORS = 32_768
+SHARD_BYTES = 16 << 20
+
+# Training starts on one shard, so that all later copies agree on the meaning of the hidden units, and then widens.
+_FIRST_SHARDS = (0, 1, 8, 512)
+_MAX_PASSES = 8
+# The low bits of a token's hash are its shape, and the next are a hash of its last three bytes.
+_N_SHAPES = 8 * 256
+_N_ENDINGS = 8192
 # Added to every count, so that a token that the corpus lacks has a chance too.
 _SMOOTHING = 0.5
 _SCORES = "struct<n_tokens: long, log_likelihood: double, rare: array<long>>"
@@ -39,11 +46,12 @@ _SCORES = "struct<n_tokens: long, log_likelihood: double, rare: array<long>>"
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What travels with every task: the common ``tokens`` by descending ``counts``, and each class's smoothed total."""
+    """What travels with every task: the common ``tokens`` by descending ``counts``, and the smoothed count of all."""
 
     tokens: np.ndarray
     counts: np.ndarray
-    class_totals: np.ndarray
+    total: float
+    n_own: int
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -53,13 +61,24 @@ class Lexicon:
         """The place of each token among the common ones, or -1."""
         return self._index.get_indexer(tokens)
 
+    def symbols_of(self, tokens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Two symbols per token: that of its shape, and its own or, beyond the first ``n_own``, that of its ending."""
+        rest, shape = np.divmod(tokens, _N_SHAPES)
+        itself = np.where((ranks >= 0) & (ranks < self.n_own), _N_ENDINGS + ranks, rest % _N_ENDINGS)
+        return 1 + np.stack([shape, _N_SHAPES + itself], axis=1)
+
+    def shortened(self) -> "Lexicon":
+        """As much of the lexicon as ``symbols_of`` needs."""
+        return Lexicon(self.tokens[: self.n_own], self.counts[: self.n_own], self.total, self.n_own)
+
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The network with its ``weights``, the ``lexicon``, and the table of ``counts`` of all tokens."""
+    """The network with its ``layers`` and the corpus's ``mean_key``, the ``lexicon``, and all tokens' ``counts``."""
 
     network: WindowNetwork
-    weights: np.ndarray
+    layers: Layers
+    mean_key: np.ndarray
     lexicon: Lexicon
     counts: DataFrame
 
@@ -69,11 +88,11 @@ class MaskedModel:
         Fluent text has a low perplexity. A text without tokens has log-likelihood 0 and a null perplexity.
         """
         require_columns(docs, ["doc_id", "text"], "the documents")
-        score = batches.text_function(partial(_score, self.network, self.weights, self.lexicon), _SCORES)
+        score = batches.text_function(partial(_score, self.network, self.layers, self.mean_key, self.lexicon), _SCORES)
         scores = docs.select("doc_id", score(whole_text().cast("binary")).alias("scores")).select("doc_id", "scores.*")
         scores = materialize(scores.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-        # So far the rare tokens were scored as unseen; their counts come from the table.
+        # So far the rare tokens had the bias of an unseen one; their counts come from the table.
         gains = (
             lookup(scores.select("row", F.explode("rare").alias("token")), self.counts, "token", "inner")
             .groupBy("row")
@@ -86,113 +105,113 @@ class MaskedModel:
 
 
 def train_masked_model(
-    docs: DataFrame, radius: int = 2, schedule: Sequence[int] = (1, 3, 12), n_common: int = COMMON_TOKENS
+    docs: DataFrame,
+    radius: int = 2,
+    n_own: int = OWN_VECTORS,
+    shard_bytes: int = SHARD_BYTES,
+    n_common: int = COMMON_TOKENS,
 ) -> MaskedModel:
-    """Count all tokens of ``docs``, and train the network once on every one of them; repeated rows count again.
+    """Count all tokens of ``docs``, and train the network on every one of them.
 
-    The corpus is dealt into parts in the proportions of ``schedule``. For each part, every task trains a copy of the
-    network on its rows, and the copies are averaged. The small early parts let them agree on the meaning of the hidden
-    units. The weights therefore depend a little on how the input is split.
+    The documents are dealt by a hash into shards of about ``shard_bytes``, so the model does not depend on how the
+    input is split. A corpus smaller than one shard is read several times. A repeated row counts again but is trained on
+    once.
+
+    The ``n_own`` commonest tokens have a vector of their own. Rarer ones, of which a shard holds too few examples to
+    learn one, share it with the tokens of the same ending.
 
     The counts of the ``n_common`` commonest tokens travel with the tasks, and those of the rest are joined. That
     number changes the cost of scoring, not the scores. Tokens of equal count are ordered by their hash.
     """
-    texts = require_columns(docs, ["text"], "the documents").select(whole_text().cast("binary").alias("text"))
+    require_columns(docs, ["doc_id", "text"], "the documents")
+    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     # The tasks have already summed their tokens, so Spark's own partial sums are saved for after the shuffle.
-    counts = texts.mapInArrow(_count_tokens, "token long, n long").repartition("token")
+    counts = texts.select("text").mapInArrow(_count_tokens, "token long, n long").repartition("token")
     counts = materialize(counts.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
-    lexicon = _build_lexicon(counts, max(n_common, _OWN_SYMBOLS))
+    lexicon = _build_lexicon(counts, max(n_common, n_own), n_own)
 
-    network = WindowNetwork(1 + _OWN_SYMBOLS + _ENDING_SYMBOLS, _OWN_CLASSES + _ENDING_CLASSES, radius)
-    state = network.initial_state(lexicon.class_totals / lexicon.class_totals.sum())
-    for first, stop in pairwise(accumulate(schedule, initial=0)):
-        part = texts.where(hash_slot(sum(schedule), "text").between(first, stop - 1))
-        state = _train_and_average(part, network, state, lexicon)
-    return MaskedModel(network, state[0], lexicon, counts)
+    network = WindowNetwork(1 + _N_SHAPES + _N_ENDINGS + lexicon.n_own, radius)
+    layers = network.layers(_train(texts, network, lexicon.shortened(), shard_bytes))
+    return MaskedModel(network, layers, _mean_key(counts, network, layers, lexicon.shortened()), lexicon, counts)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, batches.Spans]:
-    """A hash of each token whose low bits depend on its last two bytes alone, and the tokens' places."""
+def hash_tokens(texts: pa.Array) -> tuple[np.ndarray, batches.Spans]:
+    """The number that stands for each token of ``texts``, and the tokens' places."""
     data, offsets = batches.byte_view(texts)
     words = batches.find_words(data, offsets)
-    hashes, tails = batches.hash_spans(data, words.starts, words.ends), np.maximum(words.starts, words.ends - 2)
-    endings = batches.mix(batches.block_reader(data)(tails, words.ends - tails))
-    low_bits = np.uint64(_ENDING_SYMBOLS - 1)
-    return ((hashes & ~low_bits) | (endings & low_bits)).view(np.int64), words
+    hashes, tails = batches.hash_spans(data, words.starts, words.ends), np.maximum(words.starts, words.ends - 3)
+    endings = batches.mix(batches.block_reader(data)(tails, words.ends - tails)) & (_N_ENDINGS - 1)
+    # The three high bits of a first byte tell digits and signs, capitals, small letters and other scripts apart.
+    shapes = (data[words.starts] >> 5).astype(np.uint16) << 8 | data[words.ends - 1]
+    return ((hashes * _N_ENDINGS + endings) * _N_SHAPES + shapes).view(np.int64), words
 
 
 def _count_tokens(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts:
         for rows in batches.chunks(batch["text"], 16 * batches.CHUNK_BYTES):
             some = batch["text"][rows]
-            tokens = np.concatenate([_tokens(some[chunk])[0] for chunk in batches.chunks(some)])
+            tokens = np.concatenate([hash_tokens(some[chunk])[0] for chunk in batches.chunks(some)])
             yield pa.record_batch(list(np.unique(tokens, return_counts=True)), names=["token", "n"])
 
 
-def _build_lexicon(counts: DataFrame, n_common: int) -> Lexicon:
+def _build_lexicon(counts: DataFrame, n_common: int, n_own: int) -> Lexicon:
+    n_tokens, n_occurrences = counts.agg(F.count("*"), F.sum("n")).first()
     # A quantile of the counts thins the table, so that the tasks do not each offer their own best ``n_common``.
-    share = min(1.0, 2 * n_common / max(1, counts.count()) + 1e-4)
+    share = min(1.0, 2 * n_common / max(1, n_tokens) + 1e-4)
     least = counts.agg(F.percentile_approx("n", 1 - share, 20_000)).first()[0] if share < 1 else 0
     common = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "token").limit(n_common).toArrow()
-    tokens, n = common["token"].to_numpy(), common["n"].to_numpy()
-
-    ending = F.pmod("token", F.lit(_ENDING_CLASSES))
-    totals = np.full(_OWN_CLASSES + _ENDING_CLASSES, _SMOOTHING)
-    for number, total in counts.groupBy(ending).agg(F.sum("n") + _SMOOTHING * F.count("*")).collect():
-        totals[_OWN_CLASSES + number] += total
-    own = n[:_OWN_CLASSES] + _SMOOTHING
-    totals[: len(own)] = own
-    np.subtract.at(totals, _OWN_CLASSES + tokens[:_OWN_CLASSES] % _ENDING_CLASSES, own)
-    return Lexicon(tokens, n, totals)
-
-
-def _own_or_ending(tokens: np.ndarray, ranks: np.ndarray, n_own: int, n_endings: int) -> np.ndarray:
-    return np.where((ranks >= 0) & (ranks < n_own), ranks, n_own + (tokens & (n_endings - 1)))
-
-
-def _stream(tokens: np.ndarray, ranks: np.ndarray, words: batches.Spans, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols and classes of the tokens, with padding around each text."""
-    places = np.arange(len(tokens)) + radius * (words.owners + 1)
-    symbols = np.full(len(tokens) + radius * len(words.bounds), PADDING)
-    classes = np.zeros_like(symbols)
-    symbols[places] = 1 + _own_or_ending(tokens, ranks, _OWN_SYMBOLS, _ENDING_SYMBOLS)
-    classes[places] = _own_or_ending(tokens, ranks, _OWN_CLASSES, _ENDING_CLASSES)
-    return symbols, classes
-
-
-def _train_and_average(texts: DataFrame, network: WindowNetwork, state: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-    def train_copy(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy, n_tokens = state.copy(), 0
-        for batch in rows:
-            for chunk in batches.chunks(batch["text"]):
-                tokens, words = _tokens(batch["text"][chunk])
-                network.train(copy, *_stream(tokens, lexicon.ranks(tokens), words, network.radius))
-                n_tokens += len(tokens)
-        if n_tokens:
-            columns = [np.arange(copy.size), copy.ravel().astype(float), np.full(copy.size, n_tokens)]
-            yield pa.record_batch(columns, names=["place", "value", "n_tokens"])
-
-    averages = (
-        texts.mapInArrow(train_copy, "place long, value double, n_tokens long")
-        .groupBy("place")
-        .agg((F.sum(F.col("value") * F.col("n_tokens")) / F.sum("n_tokens")).alias("value"))
-        .toArrow()
-    )
-    averaged = state.copy()
-    averaged.flat[averages["place"].to_numpy()] = averages["value"].to_numpy()
-    return averaged
+    total = (n_occurrences or 0) + _SMOOTHING * (n_tokens + 1)
+    return Lexicon(common["token"].to_numpy(), common["n"].to_numpy(), total, min(n_own, n_tokens))
+
+
+def _stream(symbols: np.ndarray, words: batches.Spans, radius: int) -> np.ndarray:
+    """The symbols of the tokens, with padding around each text."""
+    stream = np.full((len(symbols) + radius * len(words.bounds), symbols.shape[1]), PADDING)
+    stream[np.arange(len(symbols)) + radius * (words.owners + 1)] = symbols
+    return stream
+
+
+def _train(texts: DataFrame, network: WindowNetwork, lexicon: Lexicon, shard_bytes: int) -> np.ndarray:
+    def train_copy(state: np.ndarray, shard: pa.Table) -> None:
+        in_order = shard["text"].combine_chunks()
+        for chunk in batches.chunks(in_order, 2 * batches.CHUNK_BYTES):
+            tokens, words = hash_tokens(in_order[chunk])
+            network.train(state, _stream(lexicon.symbols_of(tokens, lexicon.ranks(tokens)), words, network.radius))
+
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_shards, n_passes = math.ceil(n_bytes / shard_bytes), min(max(shard_bytes // max(n_bytes, 1), 1), _MAX_PASSES)
+    visits = texts.where(F.length("text") > 0).withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(n_passes))))
+    visits = visits.select("text", F.xxhash64("pass", "doc_id", "text").alias("order"))
+    state, shard = network.initial_state(), hash_slot(n_shards, "order").cast("int")
+    for first, stop in pairwise([*(first for first in _FIRST_SHARDS if first < n_shards), n_shards]):
+        part = visits.where(shard.between(first, stop - 1)).withColumn("shard", shard - first)
+        state = train_and_average(part, stop - first, state, train_copy)
+    return state
+
+
+def _mean_key(counts: DataFrame, network: WindowNetwork, layers: Layers, lexicon: Lexicon) -> np.ndarray:
+    """The mean over all tokens of the corpus, and one unseen token with a key of ones."""
+
+    def sum_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(network.n_key)
+        for tokens, n in ((batch["token"].to_numpy(), batch["n"].to_numpy()) for batch in rows):
+            sums += (n + _SMOOTHING) @ network.keys(layers, lexicon.symbols_of(tokens, lexicon.ranks(tokens)))
+        yield pa.record_batch([np.arange(len(sums)), sums], names=["place", "total"])
+
+    summed = counts.mapInArrow(sum_keys, "place long, total double").groupBy("place").sum("total")
+    return ((summed.toArrow().sort_by("place")[1].to_numpy() + _SMOOTHING) / lexicon.total).astype(np.float32)
 
 
-def _score(network: WindowNetwork, weights: np.ndarray, lexicon: Lexicon, texts: pa.Array) -> pa.StructArray:
-    tokens, words = _tokens(texts)
+def _score(
+    network: WindowNetwork, layers: Layers, mean_key: np.ndarray, lexicon: Lexicon, texts: pa.Array
+) -> pa.StructArray:
+    tokens, words = hash_tokens(texts)
     ranks = lexicon.ranks(tokens)
-    symbols, classes = _stream(tokens, ranks, words, network.radius)
     counts, rare = np.full(len(tokens), _SMOOTHING), np.flatnonzero(ranks < 0)
     counts[ranks >= 0] += lexicon.counts[ranks[ranks >= 0]]
-    in_class = np.log(counts / lexicon.class_totals[classes[symbols != PADDING]])
-    log_probabilities = network.log_probabilities(weights, symbols, classes) + in_class
+    log_lifts = network.log_lifts(layers, _stream(lexicon.symbols_of(tokens, ranks), words, network.radius), mean_key)
     return batches.struct_array(
         n_tokens=words.counts,
-        log_likelihood=batches.reduce_groups(np.add, log_probabilities, words.bounds),
+        log_likelihood=batches.reduce_groups(np.add, np.log(counts / lexicon.total) + log_lifts, words.bounds),
         rare=batches.list_array(np.searchsorted(rare, words.bounds), tokens[rare]),
     )

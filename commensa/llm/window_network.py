@@ -1,7 +1,15 @@
-"""A small network that predicts the class of a masked token from the tokens on both sides of it."""
+"""A small network that predicts a masked token from the tokens on both sides of it, for a vocabulary of any size.
+
+The output layer is a kernel softmax (Blanc and Rendle, 2018). The context gives a positive *query*, each token has a
+positive *key*, and a token's chance is its share of the corpus times
+
+    query · key / query · mean key.
+
+The mean key of the corpus is one short vector, so normalising over all tokens costs as much as scoring one. In training
+it is taken over the batch, which makes the loss a sampled softmax.
+"""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, pairwise
@@ -12,104 +20,114 @@ import numpy as np
 # The symbol that pads the ends of a text. It is context, but is never predicted.
 PADDING = 0
 
-# Small enough for the processor's cache, and no power of two, at which all rows would compete for the same lines.
-_BATCH_TOKENS = 3000
-_STEP_SIZE = 0.1
+# A batch is many short strips from all over the stream, so that its tokens are a fair sample of the corpus.
+_STRIP_TOKENS = 32
+_BATCH_STRIPS = 56
+_SYMBOL_STEP = 0.5
+_LAYER_STEP = 0.06
+_INITIAL_SPREADS = (0.4, 0.15, 0.15)
 
 
-class _Pass(NamedTuple):
-    """A column per masked place. ``context`` and ``hidden`` end in a row of ones, which the biases multiply.
+class Layers(NamedTuple):
+    """A row per symbol with its embedding and the logarithm of its key, then two layers whose last row is the bias."""
+
+    symbols: np.ndarray
+    to_hidden: np.ndarray
+    to_query: np.ndarray
 
-    ``sorted_hidden`` and ``members`` are in ``order``, in which the places of each group are one of the ``runs``.
-    """
+
+class _Pass(NamedTuple):
+    """A row per masked place."""
 
     context: np.ndarray
     hidden: np.ndarray
-    groups: np.ndarray
-    order: np.ndarray
-    runs: list[slice]
-    sorted_hidden: np.ndarray
-    members: np.ndarray
+    queries: np.ndarray
+    keys: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeddings of ``radius`` symbols on each side, one hidden layer and a softmax over the classes.
-
-    The softmax has two levels (Goodman, 2001): a group of ``group_size`` classes, then a member of that group.
+    """Embeddings of ``radius`` tokens on each side, one hidden layer, and queries of ``n_key`` numbers.
 
-    Its *state* is one array of two rows: all weights, and their summed squared gradients. States that started from the
-    same one can be averaged.
+    A *stream* has a row of symbols for each token, whose vectors are summed, and ``radius`` rows of padding around each
+    text. The *state* is one array of all weights and their summed squared gradients; states that started from the same
+    one can be averaged.
     """
 
     n_symbols: int
-    n_classes: int
     radius: int = 2
-    n_embedding: int = 16
+    n_embedding: int = 8
     n_hidden: int = 32
-    group_size: int = 16
+    n_key: int = 24
 
-    def initial_state(self, class_shares: np.ndarray) -> np.ndarray:
-        """A state that predicts every class at its overall share."""
-        state = np.zeros((2, sum(map(math.prod, self._shapes))), np.float32)
-        embedding, to_hidden, to_groups, to_members = self._layers(state[0])
+    def __post_init__(self) -> None:
+        if self.radius < 1 or (self.n_embedding + self.n_key) % 2:
+            raise ValueError("radius must be positive, and the sum of n_embedding and n_key even")
+
+    def initial_state(self) -> np.ndarray:
+        """A state that predicts every token at about its share of the corpus."""
+        state = np.ones(sum(map(math.prod, self._shapes)), np.float32)
         random = np.random.default_rng(0)
-        embedding[:] = random.normal(0, 0.1, embedding.shape)
-        to_hidden[:] = random.normal(0, to_hidden.shape[1] ** -0.5, to_hidden.shape)
-        shares = class_shares.reshape(-1, self.group_size)
-        to_groups[:, -1], to_members[:, :, -1] = np.log(shares.sum(axis=1)), np.log(shares)
-        state[1] = 1
+        for weights, spread in zip(self.layers(state), _INITIAL_SPREADS):
+            weights[:] = random.normal(0, spread, weights.shape)
         return state
 
-    def log_probabilities(self, weights: np.ndarray, symbols: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of the class at each place of a padded stream that holds a token."""
-        layers, chances = self._layers(weights), [np.zeros(0)]
-        for window, targets in self._batches(symbols, classes):
-            (group, member), places = np.divmod(targets, self.group_size), np.arange(len(targets))
-            step = self._forward(layers, window, group)
-            chances.append(step.groups[group, places])
-            chances[-1][step.order] *= step.members[member[step.order], places]
-        return np.log(np.maximum(np.concatenate(chances), 1e-30))[symbols[self.radius : -self.radius] != PADDING]
-
-    def train(self, state: np.ndarray, symbols: np.ndarray, classes: np.ndarray) -> None:
-        """Update ``state`` by one pass of AdaGrad over a padded stream."""
-        weights, squares = state
-        for window, targets in self._batches(symbols, classes):
-            slope = self.gradient(weights, window, targets)
-            squares += slope * slope
-            slope *= _STEP_SIZE
-            slope /= np.sqrt(squares)
-            weights -= slope
-
-    def gradient(self, weights: np.ndarray, window: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the summed log loss of ``targets``; ``window`` reaches ``radius`` further on each side."""
-        layers, n = self._layers(weights), len(targets)
-        embedding, to_hidden, to_groups, to_members = layers
-        (group, member), places = np.divmod(targets, self.group_size), np.arange(n)
-        context, hidden, at_groups, order, runs, sorted_hidden, at_members = self._forward(layers, window, group)
-        is_padding = window[self.radius : -self.radius] == PADDING
-        at_groups[group, places] -= 1
-        at_members[member[order], places] -= 1
-        at_groups[:, is_padding] = at_members[:, is_padding[order]] = 0
-
-        at_hidden, unsort = np.empty_like(hidden[:-1]), np.empty_like(order)
-        unsort[order] = places
-        for of_group, run in zip(to_members, runs):
-            np.matmul(of_group[:, :-1].T, at_members[:, run], out=at_hidden[:, run])
-        at_hidden = at_hidden.take(unsort, axis=1)
-        at_hidden += to_groups[:, :-1].T @ at_groups
-        at_hidden *= 1 - hidden[:-1] * hidden[:-1]
-
-        at_context = (to_hidden[:, :-1].T @ at_hidden).reshape(-1, self.n_embedding, n)
-        at_symbols = np.zeros((self.n_embedding, len(window)), weights.dtype)
-        for side, shift in enumerate(self._shifts):
-            at_symbols[:, shift : shift + n] += at_context[side]
-        at_embedding = np.zeros(embedding.size, weights.dtype)
-        cells = np.arange(0, embedding.size, self.n_symbols)[:, None] + window
-        np.add.at(at_embedding, cells.ravel(), at_symbols.ravel())
-        slopes = [at_embedding, at_hidden @ context.T, at_groups @ hidden.T]
-        slopes += [at_members[:, run] @ sorted_hidden[:, run].T for run in runs]
-        return np.concatenate([slope.ravel() for slope in slopes])
+    def layers(self, state: np.ndarray) -> Layers:
+        """The weights, as views of ``state``."""
+        return Layers(*self._arrays(state)[: len(Layers._fields)])
+
+    def keys(self, layers: Layers, symbols: np.ndarray) -> np.ndarray:
+        """The key of each token."""
+        return np.exp(_vectors(layers, symbols)[:, self.n_embedding :])
+
+    def log_lifts(self, layers: Layers, stream: np.ndarray, mean_key: np.ndarray) -> np.ndarray:
+        """For each token of ``stream``, the logarithm of its chance in its context over its share of the corpus."""
+        lifts, step, margins = [np.zeros(0)], _STRIP_TOKENS * _BATCH_STRIPS, 2 * self.radius
+        for first in range(0, len(stream) - margins, step):
+            *_, queries, keys = self._forward(layers, stream[first : first + step + margins])
+            lifts.append(np.einsum("ij,ij->i", queries, keys) / (queries @ mean_key))
+        return np.log(np.concatenate(lifts))[stream[self.radius : -self.radius, 0] != PADDING]
+
+    def train(self, state: np.ndarray, stream: np.ndarray) -> None:
+        """Update ``state`` by AdaGrad, masking every token of ``stream`` once."""
+        layers, squares = self.layers(state), Layers(*self._arrays(state)[len(Layers._fields) :])
+        n_strips = math.ceil((len(stream) - 2 * self.radius) / _STRIP_TOKENS)
+        n_batches = math.ceil(n_strips / _BATCH_STRIPS)
+        in_strip = np.pad(np.ones(_STRIP_TOKENS, bool), self.radius)
+        for batch in range(n_batches):
+            places = _STRIP_TOKENS * np.arange(batch, n_strips, n_batches)[:, None] + np.arange(len(in_strip))
+            window = stream.take(places.ravel(), axis=0, mode="clip")
+            masked = np.tile(in_strip, len(places)) & (window[:, 0] != PADDING)
+            if masked.any():
+                rows, slopes = self.gradient(layers, window, masked[self.radius : -self.radius])
+                squares.symbols[rows] += np.einsum("ij,ij->i", slopes.symbols, slopes.symbols) / slopes.symbols.shape[1]
+                layers.symbols[rows] -= slopes.symbols * (_SYMBOL_STEP / np.sqrt(squares.symbols[rows]))[:, None]
+                for weights, square, slope in zip(layers[1:], squares[1:], slopes[1:]):
+                    square += slope * slope
+                    weights -= _LAYER_STEP * slope / np.sqrt(square)
+
+    def gradient(self, layers: Layers, window: np.ndarray, masked: np.ndarray) -> tuple[np.ndarray, Layers]:
+        """The symbols in ``window``, and the gradient of the summed log loss with a row for each of them.
+
+        ``masked`` marks the places to predict; ``window`` reaches ``radius`` further on each side.
+        """
+        context, hidden, queries, keys = self._forward(layers, window)
+        masked = masked.astype(keys.dtype)
+        mean_key = masked @ keys / masked.sum()
+        credit = queries * keys
+        credit *= (masked / np.einsum("ij->i", credit))[:, None]
+        queries *= (masked / (queries @ mean_key))[:, None]
+        at_query = queries * mean_key - credit
+        at_hidden = (at_query @ layers.to_query[:-1].T) * (1 - hidden * hidden)
+
+        at_embedding = np.zeros((len(window), self.n_embedding), keys.dtype)
+        for shift, weights in zip(self._shifts, np.split(layers.to_hidden[:-1], len(self._shifts))):
+            at_embedding[shift : shift + len(masked)] += at_hidden @ weights.T
+        at_key = keys * np.outer(masked, masked @ queries / masked.sum()) - credit
+        at_vectors = np.hstack([at_embedding, np.pad(at_key, ((self.radius, self.radius), (0, 0)))])
+        rows, at_symbols = _sum_by_symbol(window, at_vectors)
+        at_layers = (np.vstack([below.T @ at, masked @ at]) for below, at in ((context, at_hidden), (hidden, at_query)))
+        return rows, Layers(at_symbols, *at_layers)
 
     @cached_property
     def _shifts(self) -> list[int]:
@@ -117,43 +135,32 @@ class WindowNetwork:
 
     @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:
-        """The last column of each layer after the embedding is its bias."""
-        return [
-            (self.n_embedding, self.n_symbols),
-            (self.n_hidden, 2 * self.radius * self.n_embedding + 1),
-            (self.n_classes // self.group_size, self.n_hidden + 1),
-            (self.n_classes // self.group_size, self.group_size, self.n_hidden + 1),
-        ]
-
-    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        dense = [(2 * self.radius * self.n_embedding + 1, self.n_hidden), (self.n_hidden + 1, self.n_key)]
+        return [(self.n_symbols, self.n_embedding + self.n_key), *dense, (self.n_symbols,), *dense]
+
+    def _arrays(self, state: np.ndarray) -> list[np.ndarray]:
         bounds = pairwise(accumulate(map(math.prod, self._shapes), initial=0))
-        return [weights[start:stop].reshape(shape) for (start, stop), shape in zip(bounds, self._shapes)]
-
-    def _batches(self, symbols: np.ndarray, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        end = len(symbols) - self.radius
-        for first in range(self.radius, end, _BATCH_TOKENS):
-            stop = min(first + _BATCH_TOKENS, end)
-            yield symbols[first - self.radius : stop + self.radius], classes[first:stop]
-
-    def _forward(self, layers: list[np.ndarray], window: np.ndarray, group: np.ndarray) -> _Pass:
-        """The chances of all groups at each place, and of the members of its true ``group``."""
-        embedding, to_hidden, to_groups, to_members = layers
-        embedded, n = embedding.take(window, axis=1), len(group)
-        hidden = np.ones((self.n_hidden + 1, n), embedding.dtype)
-        context = np.concatenate([*(embedded[:, shift : shift + n] for shift in self._shifts), hidden[-1:]])
-        np.tanh(to_hidden @ context, out=hidden[:-1])
-
-        order = np.argsort(group.astype(np.uint16), kind="stable")
-        runs = [slice(*ends) for ends in pairwise(accumulate(np.bincount(group, minlength=len(to_groups)), initial=0))]
-        sorted_hidden, members = hidden.take(order, axis=1), np.empty((self.group_size, n), embedding.dtype)
-        for of_group, run in zip(to_members, runs):
-            np.matmul(of_group, sorted_hidden[:, run], out=members[:, run])
-        return _Pass(context, hidden, _softmax(to_groups @ hidden), order, runs, sorted_hidden, _softmax(members))
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each column into chances, in place."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+        return [state[start:stop].reshape(shape) for (start, stop), shape in zip(bounds, self._shapes)]
+
+    def _forward(self, layers: Layers, window: np.ndarray) -> _Pass:
+        vectors, n = _vectors(layers, window), len(window) - 2 * self.radius
+        context = np.hstack([vectors[shift : shift + n, : self.n_embedding] for shift in self._shifts])
+        hidden = np.tanh(context @ layers.to_hidden[:-1] + layers.to_hidden[-1])
+        queries = np.exp(hidden @ layers.to_query[:-1] + layers.to_query[-1])
+        return _Pass(context, hidden, queries, np.exp(vectors[self.radius : -self.radius, self.n_embedding :]))
+
+
+def _vectors(layers: Layers, symbols: np.ndarray) -> np.ndarray:
+    first, *others = (layers.symbols.take(column, axis=0) for column in symbols.T)
+    return sum(others, first)
+
+
+def _sum_by_symbol(window: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    rows, numbers = np.unique(window, return_inverse=True)
+    # Seen as complex numbers, two columns are added in the time of one.
+    pairs = values.view(np.promote_types(values.dtype, np.complex64))
+    sums = np.zeros(len(rows) * pairs.shape[1], pairs.dtype)
+    cells = np.arange(len(sums)).reshape(len(rows), -1)
+    for column in numbers.T:
+        np.add.at(sums, cells.take(column, axis=0).ravel(), pairs.ravel())
+    return rows, sums.view(values.dtype).reshape(len(rows), -1)

@@ -2,11 +2,13 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from commensa.llm.pseudo_likelihood import train_masked_model
+from commensa.llm.pseudo_likelihood import hash_tokens, train_masked_model
 from commensa.llm.window_network import PADDING, WindowNetwork
 from tests.llm.support import documents, prose
 from tests.support.compare import assert_same_rows, tuples
@@ -19,27 +21,64 @@ def sentences(seed, n):
 
 
 def test_the_gradient_matches_finite_differences():
-    network = WindowNetwork(n_symbols=6, n_classes=4, n_embedding=3, n_hidden=5, group_size=2)
-    rng = np.random.default_rng(0)
-    weights = rng.normal(0, 0.5, network.initial_state(np.full(4, 0.25)).shape[1])
+    network = WindowNetwork(n_symbols=6, n_embedding=3, n_hidden=5, n_key=3)
+    layers = network.layers(np.random.default_rng(0).normal(0, 0.5, network.initial_state().shape))
     symbols = np.array([PADDING, PADDING, 1, 5, 2, PADDING, PADDING, 3, 3, 4, PADDING, PADDING])
-    classes = rng.integers(4, size=len(symbols))
+    stream = np.stack([symbols, symbols // 2], axis=1)
 
-    def loss(at):
-        return -network.log_probabilities(at, symbols, classes).sum()
+    def loss_with(weights, place, change):
+        weights[place] += change
+        loss = -network.log_lifts(layers, stream, network.keys(layers, stream[symbols != PADDING]).mean(axis=0)).sum()
+        weights[place] -= change
+        return loss
 
-    numeric = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in 1e-5 * np.eye(len(weights))]
-    assert network.gradient(weights, symbols, classes[2:-2]) == pytest.approx(numeric, abs=1e-5)
+    for weights, slopes in zip(layers, network.gradient(layers, stream, symbols[2:-2] != PADDING)[1]):
+        numeric = [loss_with(weights, at, 1e-5) - loss_with(weights, at, -1e-5) for at in np.ndindex(weights.shape)]
+        assert slopes.ravel() == pytest.approx(np.array(numeric) / 2e-5, abs=1e-5)
 
 
 def test_a_prediction_sees_both_sides_but_not_the_masked_token():
-    network = WindowNetwork(n_symbols=3, n_classes=2, group_size=2)
-    weights = np.random.default_rng(1).normal(0, 0.2, network.initial_state(np.full(2, 0.5)).shape[1])
-    symbols, classes = np.ones(11, int), np.zeros(11, int)
-    middle = [network.log_probabilities(weights, symbols + change, classes)[3] for change in np.eye(11, dtype=int)]
+    network = WindowNetwork(n_symbols=3)
+    layers, stream, mean_key = network.layers(network.initial_state()), np.ones((11, 1), int), np.ones(network.n_key)
+    layers.symbols[2, network.n_embedding :] = layers.symbols[1, network.n_embedding :]
+    middle = [network.log_lifts(layers, stream + change[:, None], mean_key)[3] for change in np.eye(11, dtype=int)]
     assert [place for place, value in enumerate(middle) if not math.isclose(value, middle[0])] == [3, 4, 6, 7]
 
 
+def test_scores_equal_a_full_softmax_token_by_token(spark):
+    texts = [f"{sentences(seed, 3)} {prose(seed, 20)}" for seed in range(12)]
+    model = train_masked_model(documents(spark, texts), n_own=10, n_common=20)
+    counts, width = Counter(" ".join(texts).split()), model.network.n_embedding
+    hashes, (symbols, to_hidden, to_query) = hash_tokens(pa.array(list(counts)))[0], model.layers
+    vector_of = dict(zip(counts, symbols[model.lexicon.symbols_of(hashes, model.lexicon.ranks(hashes))].sum(axis=1)))
+
+    def chances(context):
+        embedded = np.concatenate([vector_of.get(word, 2 * symbols[PADDING])[:width] for word in context])
+        query = np.exp(np.append(np.tanh(np.append(embedded, 1) @ to_hidden), 1) @ to_query)
+        weights = {word: (counts[word] + 0.5) * query @ np.exp(vector[width:]) for word, vector in vector_of.items()}
+        total = sum(weights.values()) + 0.5 * query.sum()
+        return {word: weight / total for word, weight in weights.items()}
+
+    def log_likelihood(words):
+        padded = [None, None, *words, None, None]
+        return sum(math.log(chances(padded[i : i + 2] + padded[i + 3 : i + 5])[word]) for i, word in enumerate(words))
+
+    found = [row[2] for row in sorted(tuples(model.score(documents(spark, texts))))]
+    assert found == pytest.approx([log_likelihood(text.split()) for text in texts], rel=1e-5)
+    here, there = chances(["the", "cat", "one", "tree."]), chances(["sees", "no", "a", "dog"])
+    assert not any(math.isclose(here[word], there[word]) for word in counts)
+
+
+def test_the_model_does_not_depend_on_the_partitions(spark):
+    docs = documents(spark, [f"{sentences(seed, 20)} {prose(seed, 30)}" for seed in range(300)])
+
+    first, *others = (train_masked_model(docs.repartition(n), shard_bytes=20_000) for n in (1, 4, 128))
+
+    for other in others:
+        assert all(map(np.array_equal, first.layers, other.layers))
+        assert other.mean_key == pytest.approx(first.mean_key)
+
+
 def test_unseen_fluent_text_beats_shuffled_and_foreign_text(spark):
     model = train_masked_model(documents(spark, [sentences(seed, 100) for seed in range(400)]).repartition(2))
     fluent = sentences("unseen", 40)
@@ -57,7 +96,8 @@ def test_joined_counts_score_like_those_in_the_tasks_and_probabilities_sum_to_on
     docs, vocabulary = documents(spark, texts), sorted({word for text in texts for word in text.split()})
     assert len(vocabulary) > 3000
 
-    few, every = (train_masked_model(docs, n_common=n).score(documents(spark, vocabulary)) for n in (1, 10**5))
+    models = (train_masked_model(docs, n_own=1024, n_common=n) for n in (1, 10**5))
+    few, every = (model.score(documents(spark, vocabulary)) for model in models)
 
     assert_same_rows(few, every)
     assert 0.98 < sum(math.exp(value) for (value,) in tuples(few.select("log_likelihood"))) <= 1
