@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from commensa.llm.documents import WORD_CHARACTER, let, whole_text
 from commensa.schemas import require_columns
 
-# Longer runs are cut, so that a text without spaces still has many tokens.
-_TOKEN = f"{WORD_CHARACTER}{{1,24}}"
+# A token is a word. A run too long for one, as in scripts without spaces, gives a few characters at each of its
+# positions instead, so that an insertion changes only the tokens around it.
+_WORD = f"(?<!{WORD_CHARACTER}){WORD_CHARACTER}{{1,24}}+(?!{WORD_CHARACTER})"
+_TOKEN = f"(?=({_WORD}|{WORD_CHARACTER}{{1,8}}))(?:{_WORD}|{WORD_CHARACTER})"
 # A k-mer is one number with its hash in the upper half and its position in the lower, which sorts faster than a struct.
 _HALF_BITS = 32
 _LOWER_HALF = (1 << _HALF_BITS) - 1
@@ -39,7 +41,7 @@ class OrderMinHash:
 
         A text of fewer than ``k`` words is one k-mer. Null, empty and blank texts share one signature.
         """
-        tokens = F.regexp_extract_all(whole_text(text), F.lit(_TOKEN), 0)
+        tokens = F.regexp_extract_all(whole_text(text), F.lit(_TOKEN), 1)
         return let(let(let(tokens, self._sorted_kmers), _ring_of_occurrences), self._hash_tuples)
 
     def _sorted_kmers(self, tokens: Column) -> Column:

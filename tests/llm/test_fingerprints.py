@@ -51,6 +51,16 @@ def test_blank_texts_are_alike_and_texts_without_spaces_are_compared_in_parts(sp
     assert (blank, short) == (1, 0) and 0.75 < tail < 1
 
 
+def test_a_character_inserted_anywhere_in_a_text_without_spaces_changes_little(spark):
+    rng, ideographs = random.Random(1), [*map(chr, range(0x4E00, 0x5000)), "\U00020000"]
+    text, unrelated = ("".join(rng.choices(ideographs, k=5000)) for _ in range(2))
+    others = [unrelated, *(f"{text[:at]}字{text[at:]}" for at in (0, 1, 23, 2500, 5000))]
+
+    far, *close = likenesses(spark, [(text, other) for other in others])
+
+    assert far == 0 and min(close) > 0.9
+
+
 def test_fingerprints_need_no_python_and_no_shuffle(spark, tmp_path):
     documents(spark, [prose(0, 100_000)]).write.parquet(str(tmp_path / "docs"))
     result = add_fingerprints(spark.read.parquet(str(tmp_path / "docs")))
