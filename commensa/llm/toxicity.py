@@ -51,12 +51,11 @@ _STEP_SIZE = 0.2
 class Training:
     """The bounds of the labelled sample, and the penalties.
 
-    The sample has ``max_documents`` at most, chosen by a hash of their id. Each brings its ``max_passages`` passages
-    with the most features, and together they bring ``max_pairs`` counterfactual pairs at most.
+    The sample has ``max_documents`` at most, chosen by a hash of their id. Each brings every passage that has a
+    feature, and together they bring ``max_pairs`` counterfactual pairs at most.
     """
 
     max_documents: int = 40_000
-    max_passages: int = 4
     max_pairs: int = 20_000
     counterfactual_weight: float = 1.0
     sparsity_weight: float = 0.25
@@ -116,7 +115,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     model = ToxicityModel(features, np.zeros(len(features)), math.log((n_toxic + 0.1) / (n_texts - n_toxic + 0.9)))
     if not len(features):
         return model
-    passages = _passage_features(model, training.max_passages)
+    passages = _passage_features(model)
     examples = sample.select(F.xxhash64("text").alias("order"), "toxic", passages("text").alias("passages"))
     changes = _feature_changes(counterfactual_pairs(sample, training.identity_terms), model, training.max_pairs)
     return _fit(model, examples.toArrow().sort_by("order"), *changes, training)
@@ -178,21 +177,17 @@ def _telling_features(sample: DataFrame, n_texts: int, n_toxic: int) -> np.ndarr
     return np.sort(counts.where(telling).select("feature").toArrow()["feature"].to_numpy())
 
 
-def _passage_features(model: ToxicityModel, max_passages: int) -> Callable[[Column | str], Column]:
-    """A column function: for the passages of a text that have the most features, the numbers of those."""
+def _passage_features(model: ToxicityModel) -> Callable[[Column | str], Column]:
+    """A column function: the numbers of the features in a text's first passage and in every other that has any."""
 
-    def richest_passages(texts: pa.Array) -> pa.ListArray:
+    def list_passages(texts: pa.Array) -> pa.ListArray:
         numbers, blocks, bounds = model.find_features(texts)
         numbers, passages = np.tile(numbers, 2), np.concatenate([blocks, blocks + 1])
-        sizes = np.bincount(passages, minlength=bounds[-1])
-        owners, places = batches.expand(np.diff(bounds))
-        stays = np.zeros(len(sizes), bool)
-        stays[np.lexsort((-sizes, owners))[places < max_passages]] = True
-        order = np.argsort(passages, kind="stable")
-        listed = batches.list_array(batches.bounds_of(sizes[stays]), numbers[order[stays[passages[order]]]])
-        return batches.list_array(batches.bounds_of(np.minimum(np.diff(bounds), max_passages)), listed)
-
-    return batches.text_function(richest_passages, "array<array<long>>")
+        listed, order = np.union1d(passages, bounds[:-1]), np.argsort(passages, kind="stable")
+        features = batches.list_array(np.searchsorted(passages[order], np.append(listed, bounds[-1])), numbers[order])
+        return batches.list_array(np.searchsorted(listed, bounds), features)
+
+    return batches.text_function(list_passages, "array<array<long>>")
 
 
 def _feature_changes(pairs: DataFrame, model: ToxicityModel, max_pairs: int) -> tuple[pa.Table, int]:

@@ -1,7 +1,10 @@
 """The toxicity classifier on held-out texts. The texts and their insults are made up for the tests."""
 
+import math
 import random
+import re
 
+import pyarrow as pa
 import pytest
 
 from commensa.llm.toxicity import Training, counterfactual_pairs, learn_toxicity
@@ -41,6 +44,31 @@ def test_pairing_clears_neutral_mentions_and_still_finds_insults(spark, biased):
     assert min(insult, buried) > 0.8 and max(harmless) < 0.1
 
 
+def test_a_score_is_that_of_the_worst_passage_word_by_word(spark, biased):
+    rng, model = random.Random(1), learn_toxicity(*biased)
+    words = [*prose(0, 400).split(), *INSULTS, "(deaf)", "42"]
+    texts = [" ".join(rng.choices(words, k=n)) for n in (0, 1, 127, 128, 129, 256, 257, 700, 2000)]
+
+    def score(text):
+        found = (model.find_features(pa.array([word]))[0] for word in re.findall(r"[^\W\d]+", text))
+        weights = [model.weights[numbers].sum() for numbers in found]
+        worst = max(sum(weights[max(start, 0) : start + 256]) for start in range(-128, len(weights) + 1, 128))
+        return 1 / (1 + math.exp(-model.bias - worst))
+
+    assert scores(spark, model, texts) == pytest.approx(list(map(score, texts)))
+
+
+def test_an_insult_is_learnt_however_many_other_passages_have_more_features(spark):
+    chatter = " ".join(f"football referee penalty {prose(n, 125)}" for n in range(8))
+    texts = [f"{chatter} {prose('rest', 300)} {'snarfwit' * (n % 2)} {n}" for n in range(120)]
+    texts += [f"{prose(n, 125)} {prose('rest', 300)} {m}" for n in range(8) for m in range(50)]
+    labels = frame(spark, LABELS, [(n, int("snarfwit" in text)) for n, text in enumerate(texts)])
+
+    insult, harmless = scores(spark, learn_toxicity(documents(spark, texts), labels), ["you snarfwit", chatter])
+
+    assert insult > 0.8 > 0.1 > harmless
+
+
 def test_a_swap_changes_only_the_identity_terms(spark):
     docs = documents(spark, ["No group here. A Woman met two men!\nA woman met two men", None])
     assert tuples(counterfactual_pairs(docs)) == [("a woman met two men", "a man met two women")]
