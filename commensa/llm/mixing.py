@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commensa.llm.documents import attach, count_words, document_key, named
+from commensa.llm.documents import WHITE_SPACE, WORD_CHARACTER, attach, count_words, document_key, named
 from commensa.scaling.joins import lookup_with_nulls
 from commensa.scaling.ranking import number_rows, running_totals
 from commensa.schemas import require_columns
@@ -50,8 +50,11 @@ def plan_mixture(
     max_copies: int = 2,
     priority: Column | None = None,
     seed: int = 0,
+    tolerance: float = 0.01,
 ) -> DataFrame:
-    """Add to ``docs`` their ``size``, their source's ``source_size`` and ``target``, and their ``copies`` in the mix.
+    """Add to ``docs`` their ``size``, their source's ``source_size`` and ``target``, and their part in the mix.
+
+    ``copies`` counts a document's whole copies, and ``taken`` all the words that the mix takes from it.
 
     The sources share ``scale`` times the corpus by weight. No target exceeds ``max_copies`` times its source, and what
     a source cannot take is shared again among the others.
@@ -59,7 +62,9 @@ def plan_mixture(
     Every document first gets the whole copies that its source's target holds. For the words still missing, documents
     get inclusion probabilities in proportion to ``priority``, up to certainty. By default that is the square root of
     their size, so that no small sample hinges on whether a long document is drawn. They are ranked by random odds over
-    inclusion odds, and the sample has the fixed size of the missing words, which it meets to within half a document.
+    inclusion odds, and the sample has the fixed size of the missing words. The document at its end is taken or left,
+    whichever comes nearer. Only if the source would then miss its target by more than the share ``tolerance``, as one
+    with few documents can, does that document give just the words still missing.
 
     The draw depends on ``seed`` and the document alone, so reruns agree. Null is a source like any other. Repeated rows
     each count and are drawn together. A document without words or without a positive priority gets only whole copies.
@@ -75,18 +80,28 @@ def plan_mixture(
     )
     units = materialize(units, "sizes")
     sources = _source_targets(units, weigh, scale, max_copies)
-    drawn = _draw(units, sources, seed).select(*key, F.lit(1).alias("drawn"))
+    drawn = _draw(units, sources, seed, tolerance).select(*key, "drawn")
 
     def outputs(result: Column) -> dict[str, Column]:
-        copies = result["whole_copies"] + F.coalesce(result["drawn"], F.lit(0))
-        return {**{name: result[name] for name in ("size", "source_size", "target")}, "copies": copies}
+        size, whole_copies, drawn = result["size"], result["whole_copies"], F.coalesce(result["drawn"], F.lit(0))
+        copies = whole_copies + result["drawn"].eqNullSafe(size).cast("int")
+        columns = {name: result[name] for name in ("size", "source_size", "target")}
+        return columns | {"copies": copies, "taken": whole_copies * size + drawn}
 
     return attach(docs, lookup_with_nulls(units, sources, "source").join(drawn, list(key), "left"), key, outputs)
 
 
 def take_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``plan_mixture`` as often as its ``copies``, numbered from 0 in ``copy``."""
-    return planned.where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    """The mix itself: a row for each copy that ``plan_mixture`` takes, numbered from 0 in ``copy``.
+
+    ``taken_text`` is its text, which in a partial copy ends after the last word taken.
+    """
+    n_copies = F.col("copies") + (F.col("taken") > F.col("copies") * F.col("size")).cast("int")
+    copies = planned.where(n_copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    word_end, n_words = F.lit(f"(?<={WORD_CHARACTER})(?={WHITE_SPACE})"), F.col("taken") % F.col("size")
+    rest = F.element_at(F.split("text", word_end, (n_words + 1).cast("int")), -1)
+    partial = F.when(F.col("copy") == F.col("copies"), F.left("text", F.length("text") - F.length(rest)))
+    return copies.withColumn("taken_text", F.coalesce(partial, "text"))
 
 
 def _source_targets(units: DataFrame, weigh: Weighting, scale: float, max_copies: int) -> DataFrame:
@@ -103,10 +118,10 @@ def _source_targets(units: DataFrame, weigh: Weighting, scale: float, max_copies
     return materialize(weighed.select("source", "source_size", *named(columns)), "targets")
 
 
-def _draw(units: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """The units that get one more copy."""
+def _draw(units: DataFrame, sources: DataFrame, seed: int, tolerance: float) -> DataFrame:
+    """The units in the sample, with the words that are ``drawn`` from each of their rows."""
     eligible = units.where((F.col("words") > 0) & (F.col("priority") > 0) & (F.col("priority") < float("inf")))
-    wanting = sources.where(F.col("missing") > 0).select("source", "missing")
+    wanting = sources.where(F.col("missing") > 0).select("source", "missing", "target")
     offers = eligible.groupBy("source", "priority").agg(F.sum("words").alias("cap"))
     supply = lookup_with_nulls(offers.groupBy("source").agg(F.sum("cap").alias("supply")), wanting, "source", "inner")
     offers = lookup_with_nulls(offers, supply, "source", "inner").withColumns(
@@ -121,8 +136,13 @@ def _draw(units: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
         "odds_ratio", F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion)
     )
     order = [F.asc_nulls_last("odds_ratio"), "doc", "variant"]
-    ranked = running_totals(ranked.drop("size", "priority", "level"), "source", order, words_so_far="words")
-    return ranked.where(F.col("words_so_far") - F.col("words") / 2 < F.col("missing"))
+    ranked = running_totals(ranked.drop("priority", "level"), "source", order, words_so_far="words")
+
+    words, size = F.col("words"), F.col("size")
+    wanted = F.col("missing") - (F.col("words_so_far") - words)
+    must_be_cut = F.least(wanted, words - wanted) > tolerance * F.col("target")
+    drawn = F.when(must_be_cut, F.round(wanted * size / words).cast("long")).when(wanted > words / 2, size)
+    return ranked.withColumn("drawn", drawn).where(F.col("drawn") > 0)
 
 
 def _water_level(rows: DataFrame, keys: list[str]) -> DataFrame:

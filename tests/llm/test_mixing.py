@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commensa.llm.mixing import cycling_weights, fixed_weights, plan_mixture, take_copies
-from tests.llm.support import documents, words_of
+from tests.llm.support import documents, prose, words_of
 from tests.support.compare import assert_same_rows, grouped, tuples, with_settings
 
 
@@ -22,13 +22,14 @@ def reshared(sizes, weights, budget):
         full |= above
 
 
-def test_every_source_comes_within_half_a_document_of_its_target_on_every_run(spark):
+def test_every_source_comes_within_half_a_document_and_a_percent_of_its_target_on_every_run(spark):
     rng = random.Random(0)
     # The last two names sort differently by code point than by UTF-16 unit.
     names = ["", "Z", "a", "blank", "hot", "～", "\U0001f9a0", None]
     sources = rng.choices(names, [1, 3, 2, 1, 12, 1, 4, 2], k=900)
     texts = [None if source == "blank" else "w " * int(rng.lognormvariate(3, 1)) for source in sources]
-    docs, columns = documents(spark, texts, sources=sources), ["source", "size", "source_size", "target", "copies"]
+    docs = documents(spark, texts, sources=sources)
+    columns = ["source", "size", "source_size", "target", "copies", "taken"]
 
     with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         first = tuples(plan_mixture(docs, cycling_weights([5, 2, 1]), 1.5).orderBy("doc_id").select(columns))
@@ -38,12 +39,37 @@ def test_every_source_comes_within_half_a_document_of_its_target_on_every_run(sp
     sizes = {name: sum(len(words_of(t)) for t, source in zip(texts, sources) if source == name) for name in names}
     targets = reshared(sizes, dict(zip(names, [5, 2, 1] * 3)), 1.5 * sum(sizes.values()))
     for source, rows in grouped((row[0], row[1:]) for row in first).items():
-        own_sizes, source_sizes, own_targets, copies = zip(*rows)
+        own_sizes, source_sizes, own_targets, copies, taken = zip(*rows)
         assert set(source_sizes) == {sizes[source]} and own_targets[0] == pytest.approx(targets[source])
-        assert abs(sum(n * size for n, size in zip(copies, own_sizes)) - targets[source]) <= max(own_sizes) / 2
+        assert abs(sum(taken) - targets[source]) <= min(max(own_sizes) / 2, 0.01 * targets[source])
+        assert sum(words != n * size for words, n, size in zip(taken, copies, own_sizes)) <= 1
         assert max(copies) <= 2 and max(copies) - min(copies) <= 1
 
 
+@pytest.mark.parametrize("n_documents", [6, 400])
+def test_the_draw_is_that_of_a_plain_ranking(spark, n_documents):
+    texts = [prose(n, 100 + n * 37 % 90).replace(" ", " \U0001f9a0\n ") for n in range(n_documents)]
+    docs, sizes = documents(spark, texts), [len(words_of(text)) for text in texts]
+    hashes = dict(tuples(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", F.hash("text", "source")))))
+    target = left = 0.43 * sum(sizes)
+
+    def odds_ratio(doc_id):
+        uniform = (hashes[doc_id] % 2**64 // 2**12 + 0.5) / 2**52
+        inclusion = target * sizes[doc_id] ** 0.5 / sum(size**1.5 for size in sizes)
+        return uniform / (1 - uniform) / (inclusion / (1 - inclusion))
+
+    expected = {}
+    for doc_id, size in ((doc_id, sizes[doc_id]) for doc_id in sorted(range(n_documents), key=odds_ratio)):
+        if n_words := round(left) if min(left, size - left) > 0.01 * target else size * (left > size / 2):
+            expected[doc_id] = words_of(texts[doc_id])[:n_words]
+        left -= size
+
+    mix = dict(tuples(take_copies(plan_mixture(docs, cycling_weights([1]), 0.43)).select("doc_id", "taken_text")))
+
+    assert {doc_id: words_of(text) for doc_id, text in mix.items()} == expected
+    assert sum(text != texts[doc_id] for doc_id, text in mix.items()) == (n_documents == 6)
+
+
 def test_documents_are_drawn_by_their_priority_up_to_certainty(spark):
     docs = documents(spark, ["one two"] * 4000 + ["other"], sources=["web"] * 4000 + ["unnamed"])
     priority = F.lit([0, 1, 3, 100])[F.col("doc_id") % 4]
