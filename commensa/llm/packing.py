@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from commensa.llm import batches
 from commensa.llm.documents import attach
 from commensa.llm.linear_grouping import pack_lengths
-from commensa.scaling.tasks import hash_slot
+from commensa.scaling.ranking import number_rows
 from commensa.schemas import require_columns
 from commensa.scratch import materialize
 
 SEQUENCE_LENGTH = 4096
 SHARD_PIECES = 32_768
+COPIES_APART = 4
 
 
 def pack_pieces(
@@ -28,6 +29,7 @@ def pack_pieces(
     large_share: float = 1 / 4,
     n_groups: int = 32,
     shard_pieces: int = SHARD_PIECES,
+    copies_apart: int = COPIES_APART,
 ) -> DataFrame:
     """Add to each row of ``(doc_id, piece, length, ...)`` its ``sequence_id`` and its ``offset`` there.
 
@@ -35,13 +37,26 @@ def pack_pieces(
     ``large_share`` of that are rounded up within ``n_groups`` groups; see ``linear_grouping``. Repeated rows are packed
     as separate pieces, and equal lengths go by id, so reruns agree. A piece whose length is null, not positive or
     above the capacity fits nowhere and gets nulls.
+
+    The copies of one ``(doc_id, piece)`` go to the shards in turn, and so to different sequences while there are enough
+    shards. Even a small table gets enough for ``copies_apart``.
     """
     require_columns(pieces, ["doc_id", "piece", "length"], "the pieces")
     if not 0 < large_share <= 1 or min(capacity, n_groups, shard_pieces) < 1:
         raise ValueError("large_share must lie in (0, 1], and capacity, n_groups and shard_pieces must be positive")
     # Until a piece is placed, ``sequence_id`` numbers its row.
     pieces = materialize(pieces.withColumn("sequence_id", F.monotonically_increasing_id()), "pieces")
-    n_shards = max(1, math.ceil(pieces.count() / shard_pieces))
+    fitting = pieces.where(F.col("length").between(1, capacity)).select(
+        F.col("sequence_id").alias("row"),
+        "doc_id",
+        "piece",
+        F.col("length").cast("long"),
+        F.xxhash64(F.coalesce("doc_id", "sequence_id"), "piece").alias("original"),
+    )
+    n_pieces, most_copies = fitting.groupBy("original").count().agg(F.sum("count"), F.max("count")).first()
+    n_shards = max(math.ceil((n_pieces or 1) / shard_pieces), min(most_copies or 1, copies_apart))
+    has_copies = (most_copies or 1) > 1
+    fitting = number_rows(fitting, "original", ["length", "row"], "copy") if has_copies else fitting
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("row", "ascending")])
@@ -54,19 +69,18 @@ def pack_pieces(
         sequence_ids = numbers * n_shards + key[0].as_py()
         return pa.table({"row": shard["row"].take(order), "sequence_id": sequence_ids, "offset": offsets})
 
-    places = (
-        pieces.where(F.col("length").between(1, capacity))
-        .select(F.col("sequence_id").alias("row"), "doc_id", "piece", F.col("length").cast("long"))
-        .withColumn("shard", hash_slot(n_shards, F.coalesce("doc_id", "row"), "piece"))
-        .groupBy("shard")
-        .applyInArrow(pack_shard, "row long, sequence_id long, offset long")
-    )
+    turn = F.pmod("original", F.lit(n_shards)) + (F.col("copy") - 1 if has_copies else 0)
+    shards = fitting.select("row", "doc_id", "piece", "length", (turn % n_shards).alias("shard")).groupBy("shard")
+    places = shards.applyInArrow(pack_shard, "row long, sequence_id long, offset long")
     key = {"row": F.col("sequence_id")}
     return attach(pieces, places, key, lambda place: {name: place[name] for name in ("sequence_id", "offset")})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces that have ``ids``: its ``ids``, and where each piece starts in them."""
+    """One row per sequence of packed pieces that have ``ids``: its ``ids``, and where each piece starts in them.
+
+    Pieces that fit nowhere are in no sequence and are left out. An empty table gives an empty one.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(in_order)
     return sequences.select(
