@@ -7,7 +7,8 @@ A large family is therefore split by its *differences*: the shingles that a foll
 that is too far from the leader can be close to another follower only if both differ from it in the same way, and their
 sizes tell in how many shingles at least. The rarest of those is then no further from the rare end of either list than
 that number allows, so followers meet only in the *circles* of their rare differences, and no link is lost. This is
-prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008), applied to differences instead of whole sets.
+prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008), applied to differences instead of whole sets. A
+follower with too many differences of its own, such as one page of a template among many, is in no circle at all.
 """
 
 import math
@@ -29,9 +30,7 @@ from commensa.scratch import materialize
 CIRCLE = ["leader", "circle"]
 
 # A family is large once its unmatched followers fill so many blocks. Each block costs a copy of the whole family.
-_LARGE_BLOCKS = 8
-# For followers that are nothing like the leader, that copy holds signatures and hardly any texts.
-_IMPLAUSIBLE_WEIGHT = 1 / 64
+_LARGE_BLOCKS = 2
 _MATCHED_LABEL = 2**63 - 1
 _BELOW_ALL_LABELS = -1
 
@@ -72,7 +71,7 @@ def form_circles(followers: DataFrame, texts: DataFrame, minhash: MinHash, block
     unmatched = ~F.col("matched")
     label = F.when(unmatched, F.col("node")).otherwise(_MATCHED_LABEL)
     whole = _members(followers, circle=F.lit(0), label=label, above=label, asks=unmatched, asked=F.lit(True))
-    load = F.sum(F.col("seats") * F.when(F.col("plausible"), 1.0).otherwise(_IMPLAUSIBLE_WEIGHT)).alias("load")
+    load = F.sum("seats").alias("load")
     large = followers.where(unmatched).groupBy("leader").agg(load).where(F.col("load") > _LARGE_BLOCKS * block)
     if large.isEmpty():
         return whole

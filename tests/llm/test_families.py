@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from commensa.llm import near_duplicates
 from commensa.llm.families import differences, form_circles
 from commensa.llm.minhash import MinHash
 from commensa.llm.near_duplicates import near_duplicate_groups
@@ -49,6 +51,24 @@ def test_a_large_family_has_fewer_meetings_than_members(spark):
     assert sum(n_asking * n_asked for n_asking, n_asked in sizes.values()) < len(texts)
 
 
+def test_the_pairs_among_templated_pages_grow_no_faster_than_the_pages(spark, monkeypatch):
+    template, n_pairs = prose("template", 210), []
+
+    def counting_circles(*arguments):
+        members = materialize(form_circles(*arguments))
+        circles = members.groupBy("leader", "circle").agg((F.count_if("asks") * F.count_if("asked")).alias("n"))
+        n_pairs.append(circles.agg(F.sum("n")).first()[0])
+        return members
+
+    monkeypatch.setattr(near_duplicates, "form_circles", counting_circles)
+    for n_pages in (1000, 4000):
+        texts = [f"{template} {prose(seed, 90)}" for seed in range(n_pages)]
+        groups = near_duplicate_groups(materialize(documents(spark, [*texts, edited(0, texts[7], 2)])), MINHASH)
+        assert tuples(groups.where("NOT kept").select("doc_id", "component_id")) == [(n_pages, 7)]
+
+    assert n_pairs[1] <= 6 * n_pairs[0]
+
+
 def test_links_at_the_rim_of_a_large_family_are_all_found(spark):
     family = [edited(seed, ARTICLE, seed % 8) for seed in range(240)]
     rim = [edited(seed, relative, 1 + seed % 3) for seed, relative in enumerate(family[3::4], 1000)]
