@@ -4,24 +4,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commensa.llm.chat import format_conversations
+from commensa.llm.edit_response import compare_with_edits
 from commensa.llm.language import learn_languages
+from commensa.llm.lexical_search import Bm25, search_documents
 from commensa.llm.minhash import MinHash
 from commensa.llm.mixing import cycling_weights, plan_mixture
 from commensa.llm.near_duplicates import near_duplicate_groups
 from commensa.llm.packing import SEQUENCE_LENGTH, pack_pieces
 from commensa.llm.pseudo_likelihood import train_masked_model
 from commensa.llm.quality import COUNTS, apply_quality_rules
+from commensa.llm.quantization import train_quantizer
+from commensa.llm.subword_classifier import learn_quality
 from commensa.llm.suffixes import remove_repeats
 from commensa.llm.tokens import cut_into_pieces, word_vocabulary
 from commensa.llm.toxicity import learn_toxicity
+from commensa.scaling.joins import with_group_values
+from commensa.scratch import materialize
 from commensa.sources.tables import cohort_table, cohort_tables
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 
 
-def is_held_out() -> Column:
-    """Whether the row is in the quarter of ids that no classifier learns from. A row without an id is not."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+def is_held_out(fold: int = 2, n_folds: int = 4) -> Column:
+    """Whether the row is in the ``fold`` of ids that a classifier does not learn from. A row without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
 
 
 def production_mixture(docs: DataFrame) -> DataFrame:
@@ -57,8 +64,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the production mixture takes from each document."""
     planned = production_mixture(cohort_table(spark, data_dir, "documents"))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +73,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "n_removed_lines", "n_removed_words")
 
 
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, with its likeness to an edited copy and to the next document."""
+    return compare_with_edits(cohort_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, with a digest of the rest."""
     return remove_repeats(cohort_table(spark, data_dir, "documents"), min_length=100).select(
@@ -87,3 +98,31 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, which share 85% of their three-word shingles."""
     return near_duplicate_groups(cohort_table(spark, data_dir, "documents"), MinHash(shingle_words=3, threshold=0.85))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding as 16 bytes, with its own error, that of all with its label, and the codebooks' digest."""
+    vectors = cohort_table(spark, data_dir, "embeddings")
+    quantizer = train_quantizer(vectors, n_parts=16, n_entries=64, n_iterations=2, scale=256)
+    coded = materialize(quantizer.encode(vectors).select("vec_id", "label", "code", "error"), "codes")
+    return with_group_values(coded, "label", label_error=F.try_sum("error")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(quantizer.digest()).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which shows where a test may have leaked."""
+    items, docs = cohort_tables(spark, data_dir, "benchmark", "documents")
+    return search_documents(items, docs, k=10, scoring=Bm25(k1_tenths=8, b_percent=90))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, learnt from the labels that are not held out."""
+    docs, labels = cohort_tables(spark, data_dir, "documents", "labels")
+    held_out = is_held_out(fold=0, n_folds=5)
+    scored = learn_quality(docs, labels.where(~held_out)).predict(docs, GOOD_FROM)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -1,15 +1,20 @@
 """Every document operator and pipeline stage on nulls, repeated rows, clashing columns and an empty table."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from commensa.llm.edit_response import compare_with_edits
 from commensa.llm.fingerprints import add_fingerprints
 from commensa.llm.language import learn_languages
+from commensa.llm.lexical_search import search_documents
 from commensa.llm.near_duplicates import near_duplicate_groups
-from commensa.llm.packing import pack_pieces
+from commensa.llm.packing import assemble_sequences, pack_pieces
 from commensa.llm.pseudo_likelihood import train_masked_model
 from commensa.llm.quality import apply_quality_rules
 from commensa.llm.queries import production_mixture
+from commensa.llm.subword_classifier import learn_quality
 from commensa.llm.suffixes import remove_repeats
 from commensa.llm.tokens import cut_into_pieces, word_vocabulary
 from commensa.llm.toxicity import learn_toxicity
@@ -29,7 +34,11 @@ OPERATORS = {
     "packing": lambda docs: pack_pieces(cut_into_pieces(docs, word_vocabulary(), 4096)).where("piece = 0"),
     "suffixes": remove_repeats,
     "near-duplicates": near_duplicate_groups,
+    "edits": compare_with_edits,
+    "classifier": lambda docs: learn_quality(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality")).predict(docs),
 }
+# The columns in which a repeated row differs by design: it has a place of its own, or follows its twin.
+OWN_TO_A_ROW = {"sequence_id", "offset", "edited_sha256", "edited_fingerprint", "near_edited", "near_next"}
 
 
 @pytest.fixture(scope="module", params=["odd", "empty"])
@@ -52,6 +61,14 @@ def test_every_row_gets_a_result(docs, name):
     assert len({column.lower() for column in result.columns}) == len(result.columns)
     may_be_null = {*docs.columns, "clean_text", "kept_text", "pseudo_perplexity", "component_id"} - {"score", "size"}
     assert all(None not in row for row in tuples(result.select(*set(result.columns) - may_be_null)))
+    repeated = Counter(map(repr, tuples(result.where("doc_id = 20").drop(*OWN_TO_A_ROW))))
+    assert all(n % 2 == 0 for n in repeated.values())
+
+
+def test_any_row_can_be_an_item_and_a_document(docs):
+    found = tuples(search_documents(docs.withColumn("item_id", F.col("doc_id")), docs, k=1))
+    with_terms = tuples(docs.where(F.col("text").rlike(r"[\p{Alnum}\P{ASCII}]")).select("doc_id").distinct())
+    assert_same_rows([(item_id, doc_id) for item_id, _, doc_id, _ in found], [row * 2 for row in with_terms])
 
 
 @pytest.mark.parametrize("stage", [pytest.param(stage, id=name) for name, stage in STAGES[:-1]])
@@ -65,3 +82,5 @@ def test_stages_return_the_columns_they_were_given(spark, docs, stage):
 def test_the_last_stage_packs_every_row(spark, docs):
     packed = STAGES[-1][1](spark, docs, "unused")
     assert_same_rows(packed.where("piece = 0 AND sequence_id IS NOT NULL").select("doc_id"), docs.select("doc_id"))
+    assembled = assemble_sequences(packed.withColumns(dict.fromkeys(["pieces", "offsets"], F.lit("mine"))))
+    assert_same_rows(assembled.select(F.explode("doc_ids")), packed.select("doc_id"))

@@ -1,7 +1,9 @@
 """The ready-made queries on a whole table of documents, against brute force or held-out labels."""
 
 import hashlib
+import math
 import os
+import random
 import zlib
 from pathlib import Path
 from statistics import fmean
@@ -12,6 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from commensa.llm import queries
+from commensa.llm.pseudo_likelihood import train_masked_model
 from commensa.llm.tokens import word_vocabulary
 from tests.llm import support
 from tests.support.compare import assert_same_rows, grouped, tuples
@@ -39,6 +42,17 @@ def test_pseudo_likelihoods(spark):
     assert_same_rows(found, [(i, len(support.words_of(text))) for i, text in column("documents", "text").items()])
 
 
+def test_texts_beat_their_shuffled_words(spark):
+    texts = [words for text in column("documents", "text").values() if len(words := support.words_of(text)) > 1]
+    model = train_masked_model(spark.read.parquet(str(DATA / "documents.parquet")).repartition(32))
+
+    def scores(ordered):
+        scored = model.score(support.documents(spark, [" ".join(words) for words in ordered]))
+        return np.array(tuples(scored.orderBy("doc_id").select("log_likelihood")))
+
+    assert np.mean(scores(texts) > scores([random.Random(0).sample(words, len(words)) for words in texts])) >= 0.95
+
+
 def test_repaired_chats(spark):
     turns = set(tuples(pq.read_table(DATA / "conversations.parquet")))
     rendered = dict(tuples(queries.repaired_chats(spark, str(DATA)).select("conv_id", "text")))
@@ -50,12 +64,15 @@ def test_predicted_languages(spark):
     assert fmean(lang == langs[i] for i, held, lang, _ in rows if held and langs[i] and lang != "und") >= 0.98
 
 
-def test_source_mixture(spark):
-    rows, sources = tuples(queries.source_mixture(spark, str(DATA))), column("documents", "source")
+@pytest.mark.parametrize("folder", [DATA, DATA.with_name("sf0.001")])
+def test_source_mixture(spark, folder):
+    sources = dict(tuples(pq.read_table(folder / "documents.parquet", columns=["doc_id", "source"])))
+    rows = tuples(queries.source_mixture(spark, str(folder)))
     by_source = grouped((sources[doc_id], rest) for doc_id, *rest in rows).values()
     assert sum(docs[0][2] for docs in by_source) == pytest.approx(1.5 * sum(row[1] for row in rows))
     for sizes, source_sizes, targets, taken, _ in (zip(*docs) for docs in by_source):
-        assert sum(sizes) == source_sizes[0] and abs(sum(taken) - targets[0]) <= max(sizes) / 2
+        assert sum(sizes) == source_sizes[0]
+        assert abs(sum(taken) - targets[0]) <= min(max(sizes) / 2, max(0.01 * targets[0], 1))
 
 
 def test_quality_verdicts(spark):
@@ -88,3 +105,29 @@ def test_repeated_passages(spark):
 def test_near_duplicates(spark):
     expected = support.components_by_all_pairs(column("documents", "text"), 3, 85)
     assert_same_rows(queries.near_duplicates(spark, str(DATA)), expected)
+
+
+def test_vector_codes(spark):
+    rows = tuples(pq.read_table(DATA / "embeddings.parquet").sort_by("vec_id"))
+    ids, vectors, labels = zip(*(r for r in rows if r[1] and all(x is not None and math.isfinite(x) for x in r[1])))
+    codebooks, codes, errors = support.lloyd_by_all_distances(vectors, 16, 64, 2)
+    digest, by_label = hashlib.sha256(",".join(map(str, codebooks.flat)).encode()), grouped(zip(labels, errors))
+    expected = [
+        (vec_id, code.hex(), error, sum(by_label[label]), digest.hexdigest())
+        for vec_id, code, error, label in zip(ids, codes, errors, labels)
+    ]
+    assert_same_rows(queries.vector_codes(spark, str(DATA)), expected)
+
+
+def test_benchmark_matches(spark):
+    items, docs = tuples(pq.read_table(DATA / "benchmark.parquet")), column("documents", "text").items()
+    found = queries.benchmark_matches(spark, str(DATA))
+    assert found.dtypes[1:] == [("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
+    assert_same_rows(found, support.ranking_by_all_scores(items, docs, 10))
+
+
+def test_quality_scores(spark):
+    rows, labels = tuples(queries.quality_scores(spark, str(DATA))), column("labels", "quality")
+    assert all(held == (zlib.crc32(b"%d" % i) % 5 == 0) and flag == (score >= 0.3) for i, held, score, flag in rows)
+    flags = grouped((labels.get(doc_id), flag) for doc_id, held, _, flag in rows if held)
+    assert fmean(flags[1]) >= 0.97 and fmean(flags[0]) <= 0.4
