@@ -82,3 +82,11 @@ def test_long_conversations_are_repaired_in_parts_at_the_same_cost(spark):
         assert "".join(texts) == chatml(*messages) and LEGAL.fullmatch("".join(role[0] for role, _ in messages))
         assert re.findall(r"<(\d+)>", "".join(texts)) == list(map(str, range(len(roles))))
         assert sum(costs) == RepairCosts().repair(roles).cost and max(sizes) <= 4
+
+
+def test_one_very_long_turn_is_rendered_whole(spark):
+    # Made-up turns.
+    answer = "Here is a long answer. " * 200_000
+    turns = frame(spark, "conv_id long, turn int, role string, text string", [(1, 0, "assistant", answer)])
+    [(rendered,)] = tuples(format_conversations(turns).select("text"))
+    assert rendered.count(answer) == 1

@@ -1,6 +1,8 @@
 """Language identification on made-up languages, judged on texts that it did not learn from."""
 
 import random
+import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -35,6 +37,24 @@ def test_short_unseen_texts_are_told_apart_among_more_languages_than_a_byte_has_
     assert all(lang == predicted and (0 < score <= 1) == (lang != "und") for lang, predicted, score in found)
 
 
+def test_corrected_hits_are_close_to_those_of_exact_sets(corpus):
+    def ngrams(text):
+        spaced = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d]+", (text or "").lower()))
+        return [spaced[end - n : end] for n in (2, 4) for end in range(4, len(spaced) + 1)]
+
+    rows = tuples(corpus.select("text", "lang"))
+    counts = [Counter(ngram for text, own in rows if own == lang for ngram in ngrams(text)) for lang in LANGUAGES]
+    shares = [{ngram: n / total for ngram, n in own.items()} for own, total in zip(counts, map(Counter.total, counts))]
+    sets = [{g for g in own if own[g] >= 0.25 * max(other.get(g, 0) for other in shares)} for own in shares]
+    texts = [prose("unseen", 80, parts) for parts in LANGUAGES.values()]
+
+    hits, totals = learn_languages(corpus).corrected_hits(pa.array(texts))
+
+    for found, total, listed in zip(hits, totals, map(ngrams, texts)):
+        assert total == len(listed)
+        assert found == pytest.approx([sum(ngram in own for ngram in listed) for own in sets], abs=0.03 * total)
+
+
 def test_hits_by_chance_are_taken_off(corpus):
     crowded = learn_languages(corpus, max_bits=1 << 15)
     foreign = "".join(map(chr, random.Random(0).choices(range(ord("가"), ord("힣")), k=50_000)))
@@ -49,3 +69,8 @@ def test_without_labels_everything_is_undetermined_and_an_unknown_script_is_not(
     docs = documents(spark, ["ю"], langs=[None])
     assert tuples(learn_languages(docs).predict(docs).select("lang_pred", "score")) == [("und", 0.0)]
     assert learn_languages(corpus).predict(docs).first().lang_pred in LANGUAGES
+
+
+def test_a_tie_goes_to_the_first_language_in_code_point_order(spark):
+    twins = documents(spark, ["the same words"] * 2, langs=["b", "Z"])
+    assert tuples(learn_languages(twins).predict(twins).select("lang_pred", "score")) == [("Z", 0.5)] * 2

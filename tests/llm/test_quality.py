@@ -1,10 +1,12 @@
 """The counts against plain Python, and the line rule on a made-up site."""
 
 import random
+import re
+from collections import Counter
 
 from commensa.llm.quality import COUNTS, QualityLimits, apply_quality_rules
 from tests.llm.support import ODD_TEXTS, base_counts, documents, prose
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, grouped, tuples
 
 
 def test_counts_equal_those_of_plain_python(spark):
@@ -40,3 +42,25 @@ def test_a_line_must_also_exceed_its_share_of_a_large_host(spark):
     texts = [f"{'rare' if n < 10 else 'common'}\n{prose(n, 60)}" for n in range(100)]
     judged = apply_quality_rules(documents(spark, texts), QualityLimits(max_line_share=0.1))
     assert tuples(judged.orderBy("doc_id").select("n_removed_words")) == [(0,)] * 10 + [(1,)] * 90
+
+
+def test_the_line_rule_equals_counting_in_plain_python(spark):
+    rng, limits = random.Random(1), QualityLimits(min_words=5, max_repeat_percent=100, max_line_share=0.06)
+    lines = [*(prose(n, 1 + n % 9) for n in range(150)), "", "Page 1 of 2", "page  7 of 9 "]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(15))) for _ in range(250)] * 2
+    hosts = rng.choices(["a", "b", None], [6, 2, 1], k=250) * 2
+
+    def normal(line):
+        return re.sub(r"\d", "0", " ".join(line.lower().split()))
+
+    pages, expected = grouped(set(zip(hosts, texts))), []
+    holders = Counter((h, line) for h in pages for text in pages[h] for line in set(map(normal, text.split("\n"))))
+    for host, text in zip(hosts, texts):
+        limit = max(4, 0.06 * len(pages[host]))
+        clean = "\n".join(line for line in text.split("\n") if not line or holders[host, normal(line)] <= limit)
+        expected.append((clean, len(text.split()) >= 5 and 2 * len(clean.split()) >= len(text.split())))
+
+    found = apply_quality_rules(documents(spark, texts, sources=hosts), limits)
+
+    assert tuples(found.orderBy("doc_id").select("clean_text", "kept")) == expected
+    assert 0.1 < sum(kept for _, kept in expected) / len(expected) < 0.9
