@@ -6,6 +6,7 @@ Nulls, ties and repeated rows are handled as the stage's operator describes, and
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from commensa.llm.quality import apply_quality_rules
 from commensa.llm.queries import production_mixture
 from commensa.llm.suffixes import remove_repeats
 from commensa.llm.tokens import cut_into_pieces, word_vocabulary
-from commensa.scratch import materialize
+from commensa.scratch import materialize_alone
 from commensa.sources.tables import cohort_table
 
 _USED_COLUMNS = ("doc_id", "text", "source", "n_chars")
@@ -41,8 +42,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the production mixture takes it: never, once or twice, under its own id."""
-    return _edit(docs, lambda df: take_copies(production_mixture(df)))
+    """Return each document as often as the production mixture takes it: never, once or twice, under its own id.
+
+    In a source with so few documents that whole ones would miss its target by over 1%, one copy is cut short.
+    """
+    return _edit(docs, lambda df: _with_text(take_copies(production_mixture(df)), "taken_text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``sf_dir``. Each result is written as Parquet and read again."""
     docs = cohort_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
