@@ -29,12 +29,16 @@ def task_count(df: DataFrame, bytes_per_task: int | None = None) -> int:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if bytes_per_task is None:
-        as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-        bytes_per_task = max(1, as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) // 4)
+        bytes_per_task = max(1, size_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes") // 4)
     floor = max(cores, min(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     return floor + _input_bytes(df) // bytes_per_task
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting of the session such as ``128m``, in bytes."""
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(name))
+
+
 def _input_bytes(df: DataFrame) -> int:
     """The size of the tables behind ``df``, as far as Spark knows it."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()

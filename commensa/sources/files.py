@@ -5,25 +5,30 @@ from a table into which such a folder was packed; the parsers take either.
 
 Spark's ``binaryFile`` source silently leaves out empty files and names that start with ``_`` or ``.``, which here
 are failed downloads and legal sample ids. So tasks list and fetch folders with Arrow's file systems. The listing is
-a table, which lets a join on the names decide which files are fetched at all.
+a table, which lets a join on the names decide which files are fetched at all. Files that may be large are passed on as
+*links* of ``(path, stem, size)`` instead, from which tasks read just the ranges that they need.
 """
 
+import io
 import math
 import os
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote
+from contextlib import contextmanager
+from functools import lru_cache
+from typing import BinaryIO
+from urllib.parse import quote, unquote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commensa.functions.text import without_suffix
 from commensa.scaling.joins import lookup
-from commensa.scaling.tasks import flat_map_records, widen
-from commensa.schemas import BINARY, LONG, STRING, layout
-from commensa.scratch import materialize
+from commensa.scaling.tasks import content_digest, flat_map_records, widen
+from commensa.schemas import BINARY, STRING, layout
+from commensa.sources.listing import list_files
 from commensa.sources.paths import full_uri, join_path
 
 FILES = layout(path=STRING, stem=STRING, content=BINARY)
@@ -31,6 +36,11 @@ FILES = layout(path=STRING, stem=STRING, content=BINARY)
 _BYTES_PER_TASK = 32 << 20
 _BYTES_PER_BATCH = 8 << 20
 _COST_OF_OPENING = 16 << 10
+_BYTES_PER_REQUEST = 128 << 10
+
+
+class StoreError(Exception):
+    """The store failed to deliver a file's bytes, which says nothing about whether they are damaged."""
 
 
 class Folder:
@@ -46,24 +56,25 @@ class Folder:
         if kind == fs.FileType.File:
             self.base, self.path = self.base.rpartition("/")[0], self.path.rpartition("/")[0]
 
-        def list_files(_) -> Iterator[tuple]:
-            sizes = _file_sizes(file_system, target)
-            return ((name.removesuffix(suffix), size) for name, size in sizes if name.endswith(suffix))
-
-        listing = flat_map_records(spark.range(0, 1, 1, 1), list_files, layout(stem=STRING, size=LONG))
-        totals, measures = Observation(), {"count": F.count("*"), "sum": F.sum("size"), "max": F.max("size")}
-        self._listing = materialize(listing.observe(totals, *(v.alias(k) for k, v in measures.items())), "listing")
-        self.n_files, self._n_bytes, self.largest = (totals.get[name] or 0 for name in measures)
+        files, self.n_files, _, n_bytes, self.largest = list_files(spark, file_system, target, suffix)
+        self._listing = files.withColumn("stem", without_suffix("name", suffix))
+        self.n_tasks = tasks_for_files(spark, self.n_files, n_bytes)
 
     def stems(self) -> DataFrame:
         """One row per file with its ``stem``; nothing is fetched."""
         return self._listing.select("stem")
 
+    def links(self) -> DataFrame:
+        """``(path, stem, size)`` of every file; nothing is fetched."""
+        return self._listing.select(F.concat(F.lit(join_path(self.path, "")), "name").alias("path"), "stem", "size")
+
+    def version(self) -> str:
+        """A short text that changes when a file is added, removed or written again."""
+        return content_digest(self._listing)
+
     def spread(self, stems: DataFrame | None = None) -> DataFrame:
-        """``stems()``, or a subset, dealt out to as many tasks as opening the files needs."""
-        cost = self._n_bytes + _COST_OF_OPENING * self.n_files
-        n_tasks = max(self._listing.sparkSession.sparkContext.defaultParallelism, math.ceil(cost / _BYTES_PER_TASK))
-        return (self.stems() if stems is None else stems).repartition(n_tasks, "stem")
+        """``stems()``, or a subset, dealt out by the hash of the stem to as many tasks as opening the files needs."""
+        return (self.stems() if stems is None else stems).repartition(self.n_tasks, "stem")
 
     def read(self, stems: DataFrame | None = None) -> DataFrame:
         """Fetch the files in tasks: all of them, or a subset of ``stems()``, whose other columns come along."""
@@ -99,6 +110,12 @@ def read_folder(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     return Folder(spark, path, suffix).read()
 
 
+def tasks_for_files(spark: SparkSession, n_files: int, n_bytes: int | None) -> int:
+    """Enough tasks to open and unpack so many whole files, and at least one per core."""
+    cost = (n_bytes or 0) + _COST_OF_OPENING * n_files
+    return max(spark.sparkContext.defaultParallelism, math.ceil(cost / _BYTES_PER_TASK))
+
+
 def packed_files(table: DataFrame, path_column: str, suffix: str, folder: str = "") -> DataFrame:
     """The files directly inside ``folder`` from a table or stream that holds a path and ``content`` per file."""
     path = F.col(path_column)
@@ -114,13 +131,64 @@ def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _file_sizes(file_system: fs.FileSystem, path: str) -> Iterator[tuple[str, int]]:
-    info = file_system.get_file_info(path)
-    if info.is_file:
-        yield info.base_name, info.size
-    elif isinstance(file_system, fs.LocalFileSystem):
-        # Unlike Arrow's listing, this one streams.
-        with os.scandir(path) as entries:
-            yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
-    else:
-        yield from ((e.base_name, e.size) for e in file_system.get_file_info(fs.FileSelector(path)) if e.is_file)
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Like ``arrow_location``, for the ``path`` of a link."""
+    folder, _, name = path.rpartition("/")
+    file_system, base = _locate_folder(folder, os.getpid())
+    return file_system, join_path(base, name)
+
+
+def open_by_range(path: str) -> BinaryIO:
+    """A linked file, of which only the parts that are read are fetched."""
+    return io.BufferedReader(_RangedFile(path), _BYTES_PER_REQUEST)
+
+
+@lru_cache(64)
+def _locate_folder(folder: str, process: int) -> tuple[fs.FileSystem, str]:
+    """A forked ``process`` must not share its parent's connections."""
+    return arrow_location(quote(f"{folder}/", safe="/:@"))
+
+
+class _RangedFile(io.RawIOBase):
+    """Raises ``StoreError`` where the store fails, because readers of archives take any ``OSError`` for damage."""
+
+    def __init__(self, path: str):
+        self._path, self._position, self._file = path, 0, None
+        with self._blaming_the_store():
+            file_system, location = locate(path)
+            self._file = file_system.open_input_file(location)
+            self._size = self._file.size()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        if position < 0:
+            raise OSError(f"a position before the start of {self._path}")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if (n_bytes := min(len(buffer), self._size - self._position)) <= 0:
+            return 0
+        with self._blaming_the_store():
+            fetched = self._file.read_at(n_bytes, self._position)
+        buffer[: len(fetched)] = fetched
+        self._position += len(fetched)
+        return len(fetched)
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+    @contextmanager
+    def _blaming_the_store(self) -> Iterator[None]:
+        try:
+            yield
+        except OSError as error:
+            raise StoreError(f"cannot read {self._path}: {error}") from error

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +24,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The ``full_uri`` without its percent-encoding, which is how Spark takes a path."""
+    return unquote(full_uri(spark, path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = resolve(spark, path)
