@@ -86,6 +86,11 @@ def require_rank(rank: str) -> str:
     return rank
 
 
+def abundance_layout(rank: str) -> StructType:
+    """The columns that a long table of abundances needs at ``rank``."""
+    return layout(sample_id=STRING, **{require_rank(rank): STRING}, abundance=DOUBLE)
+
+
 def require_abundances(abundances: DataFrame, rank: str) -> DataFrame:
     """Return ``abundances`` if it is a long table of sample, taxon at ``rank`` and abundance."""
     return require_columns(abundances, ["sample_id", require_rank(rank), "abundance"], "the abundances")

@@ -1,52 +1,32 @@
-"""Headered CSV and TSV tables of any size, read with Spark's own parser and bound by column name."""
+"""Headered CSV and TSV tables, bound by column name. One reader serves files and folders of every size."""
 
-import csv
-import io
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from commensa.functions.text import parse_field
-from commensa.scaling.joins import matching
-from commensa.scaling.tasks import collect_bounded, flat_map_records
-from commensa.schemas import STRING, MissingColumnError, layout
+from commensa.scaling.tasks import collect_bounded
+from commensa.schemas import STRINGS, MissingColumnError
 from commensa.scratch import materialize
-from commensa.sources.csv_blocks import extra_aliases
+from commensa.sources.csv_blocks import MAX_COLUMNS, bind_lines
+from commensa.sources.csv_ranges import read_blocks, read_headers
 from commensa.sources.files import Folder
-from commensa.sources.line_order import number_lines, origin_columns, unquoted
-from commensa.sources.paths import join_path, literal_path
-from commensa.sources.tables import concat_tables
+from commensa.sources.line_order import number_lines
+from commensa.sources.reports import log_rows
 
 log = logging.getLogger(__name__)
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Each different header line is a branch of the plan.
-_MAX_HEADERS = 10_000
-# Up to this many files are read by name. A larger folder is scanned whole and joined with its table of headers.
-_FILES_BY_NAME = 100_000
-# Whether a smaller file could be split is not worth a pass to find out.
-_WORTH_SPLITTING = 16 << 20
 
 
 class LoadedTable(NamedTuple):
-    """The rows of the accepted files, and why files were rejected. In a huge folder one stands for all like it."""
+    """The rows of the accepted files, and ``(path, reason)`` of the others."""
 
     rows: DataFrame
-    rejected: dict[str, str]
-
-
-class _Layout(NamedTuple):
-    """The files with one header line: a table of their ``name``, and the ``paths`` of them all or of just one."""
-
-    separator: str
-    columns: list[str]
-    hidden: bool
-    files: DataFrame
-    paths: list[str]
+    rejected: DataFrame
 
 
 def read_tables(
@@ -55,100 +35,42 @@ def read_tables(
     schema: StructType,
     required: Sequence[str] | None = None,
     line_number: str | None = None,
-    line_breaks: bool | None = None,
 ) -> LoadedTable:
     """Read a file, or a folder of files that may differ in separator and column order, as one table.
 
     The columns of ``schema`` get its types, other named columns follow as text, and an unnamed index column is
-    dropped. Empty, ``NA`` and ``NaN`` are null. Files that lack a ``required`` column, by default any of
-    ``schema``, are rejected. ``line_number`` names a column to add that counts rows by file name, then line.
-    A fitting file whose name starts with ``_`` or ``.`` is rejected too, because Spark would pass over it.
+    dropped. Empty, ``NA`` and ``NaN`` are null. Line ends may be mixed, and quoted fields may hold them.
+    ``line_number`` names a column to add that counts rows by file name, then line.
 
-    Many tasks share a large file unless a field holds a line break. Set ``line_breaks`` to save the look for one.
+    Files that lack a ``required`` column, by default any of ``schema``, are rejected. If their name starts with ``_``
+    or ``.`` they are passed over instead, as a writer's markers and checksums must be.
     """
-    required = schema.names if required is None else required
-    folder, accepted, rejected = Folder(spark, path), [], {}
-    for file_layout in _layouts(folder):
-        missing = [name for name in required if name not in file_layout.columns]
-        if not missing and not file_layout.hidden:
-            accepted.append(file_layout)
-        elif not (missing and file_layout.hidden):
-            reason = f"missing column {', '.join(missing)}" if missing else "a name that starts with _ or ."
-            rejected |= dict.fromkeys(file_layout.paths, reason)
-            log.warning("rejected files such as %s: %s", file_layout.paths[0], reason)
-    if not accepted:
-        nothing = spark.createDataFrame([], schema)
-        return LoadedTable(nothing.withColumn(line_number, F.lit(0).cast("long")) if line_number else nothing, rejected)
-
-    extra = extra_aliases(schema, sorted({name for file_layout in accepted for name in file_layout.columns}))
-    wanted = [(field.name, field.name, field.dataType) for field in schema]
-    wanted += [(name, alias, STRING) for name, alias in extra.items()]
-
-    def scan(file_layout: _Layout) -> DataFrame:
-        columns, spans_lines = file_layout.columns, line_breaks
-        if spans_lines is None:
-            spans_lines = folder.largest < _WORTH_SPLITTING or _has_open_quote(spark, folder, file_layout)
-        reader = spark.read.format("csv").options(**_DIALECT, sep=file_layout.separator, multiLine=spans_lines)
-        reader = reader.schema(layout(**{f"_{place}": STRING for place in range(len(columns))}))
-        fields = _load(reader, folder, file_layout, with_origin=bool(line_number))
-        typed = [
-            parse_field(F.col(f"_{columns.index(name)}"), kind) if name in columns else F.lit(None).cast(kind)
-            for name, _, kind in wanted
-        ]
-        named = [column.alias(alias) for column, (_, alias, _) in zip(typed, wanted)]
-        return fields.select(*named, *fields.columns[len(columns) :])
-
-    rows = concat_tables(map(scan, accepted))
-    return LoadedTable(number_lines(rows, line_number) if line_number else rows, rejected)
+    folder = Folder(spark, path)
+    headers = materialize(read_headers(folder.spread(folder.links())), "headers")
+    missing = F.array_except(F.lit(list(schema.names if required is None else required)).cast(STRINGS), "header")
+    reason = F.concat(F.lit("missing column "), F.array_join(missing, ", ")).alias("reason")
+    rejected = headers.where((F.size(missing) > 0) & ~F.col("path").rlike(r"/[._][^/]*\z")).select("path", reason)
+    log_rows(log, rejected, "files rejected")
+
+    accepted = headers.where(F.size(missing) == 0)
+    names = collect_bounded(accepted.select(F.explode("header")).distinct(), MAX_COLUMNS, "different columns")
+    blocks, extra = read_blocks(accepted), sorted(names[0].to_pylist())
+    if not line_number:
+        return LoadedTable(bind_lines(blocks, schema, extra=extra), rejected)
+    origin = {"path": "_file", "start": "_split"}
+    rows = bind_lines(blocks.withColumnsRenamed(origin), schema, list(origin.values()), extra, place="_serial")
+    rows = rows.withColumn("_serial", F.col("_serial.block_no") + F.col("_serial._line_no"))
+    return LoadedTable(number_lines(rows, line_number, file_order=F.col("_file")), rejected)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """Like ``read_tables``, but fail, naming the file and the column, if a file is rejected."""
     rows, rejected = read_tables(spark, path, schema, **options)
-    for file, reason in rejected.items():
-        raise MissingColumnError(f"{reason} in {file}")
+    if first := rejected.orderBy("path").first():
+        raise MissingColumnError(f"{first['reason']} in {first['path']}")
     return rows
 
 
 def write_table(df: DataFrame, path: str, sep: str = ",", null_value: str = "NA") -> None:
     """Write a folder of headered files that R and pandas read back unchanged."""
     df.write.options(**_DIALECT, sep=sep, nullValue=null_value).csv(path)
-
-
-def _layouts(folder: Folder) -> list[_Layout]:
-    """Group the files by their header line, which tasks fetch. A header with a tab marks a TSV file."""
-    file_system, base = folder.file_system, folder.base
-
-    def header_line(name: str) -> Iterator[tuple]:
-        with io.TextIOWrapper(file_system.open_input_stream(join_path(base, name)), "utf-8-sig", "replace") as text:
-            yield name, next((line.rstrip("\n") for line in text if line.strip()), "")
-
-    data_files = folder.spread(folder.stems().where(~F.col("stem").rlike(r"^\..*\.crc$")))
-    headers = flat_map_records(data_files, header_line, layout(name=STRING, line=STRING))
-    headers = headers.withColumn("hidden", F.col("name").rlike("^[._]"))
-    names = F.sort_array(F.collect_list("name"))
-    if folder.n_files > _FILES_BY_NAME:
-        headers, names = materialize(headers, "headers"), F.array(F.min("name"))
-    groups = collect_bounded(headers.groupBy("line", "hidden").agg(names), _MAX_HEADERS, "different header lines")
-
-    layouts = []
-    for line, hidden, names in sorted(zip(*groups.to_pydict().values())):
-        separator = "\t" if "\t" in line else ","
-        columns = next(csv.reader([line], delimiter=separator))
-        files = headers.where((F.col("line") == line) & ~F.col("hidden"))
-        layouts.append(_Layout(separator, columns, hidden, files, [join_path(folder.path, name) for name in names]))
-    return layouts
-
-
-def _load(reader: DataFrameReader, folder: Folder, file_layout: _Layout, with_origin: bool = False) -> DataFrame:
-    columns = ["*", *(origin_columns() if with_origin else ())]
-    if folder.n_files <= _FILES_BY_NAME:
-        return reader.load(list(map(literal_path, file_layout.paths))).select(*columns)
-    rows = reader.load(literal_path(folder.path)).select(*columns, unquoted("_metadata.file_name").alias("name"))
-    return matching(rows, file_layout.files, "name").drop("name")
-
-
-def _has_open_quote(spark: SparkSession, folder: Folder, file_layout: _Layout) -> bool:
-    """Whether any line has an odd number of quotes, as it does when a field goes on in the next."""
-    n_quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not _load(spark.read.format("text"), folder, file_layout).where(n_quotes % 2 == 1).isEmpty()

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from commensa.functions.numbers import parse_whole
-from commensa.functions.text import exact_column
+from commensa.functions.text import exact_column, without_suffix
+from commensa.sources.csv_ranges import read_blocks
+
+MATRIX_SUFFIX = ".csv"
 
 
 def melt_counts(matrix: DataFrame, id_column: str) -> DataFrame:
@@ -20,9 +23,13 @@ def melt_counts(matrix: DataFrame, id_column: str) -> DataFrame:
     return cells.withColumn("count", parse_whole(F.col("count").cast("string")))
 
 
-def melt_matrix_files(blocks: DataFrame) -> DataFrame:
-    """Melt the blocks of ``<batch_id>.csv`` files. Each brings its own samples, so no wide table is ever formed."""
-    lines = blocks.select("stem", "header", F.explode("lines").alias("line"))
+def melt_matrix_files(links: DataFrame) -> DataFrame:
+    """Melt linked ``<batch_id>.csv`` files.
+
+    Many tasks share a large file. Each block of its lines comes with the header, so no wide table is ever formed.
+    """
+    stem = without_suffix(F.substring_index("path", "/", -1), MATRIX_SUFFIX)
+    lines = read_blocks(links, ",").withColumn("stem", stem).select("stem", "header", F.explode("lines").alias("line"))
     cells = lines.select("stem", "line", F.posexplode("header").alias("place", "sample_id")).where(F.col("place") > 0)
     return cells.select(
         F.col("stem").alias("batch_id"),

@@ -9,7 +9,7 @@ import pytest
 from commensa import schemas
 from commensa.schemas import DOUBLE, STRING, MissingColumnError, layout
 from commensa.scratch import materialize
-from commensa.sources import commits, delimited, genomes
+from commensa.sources import commits, genomes
 from commensa.sources.bundles import CATALOG_MEMBER, read_bundle_table
 from commensa.sources.commits import CommitFolder, KeyedTable
 from commensa.sources.csv_blocks import name_columns, rejected_files, unpack_csv_files
@@ -72,34 +72,31 @@ def test_tables_bind_by_name_and_keep_file_order(spark, tmp_path):
 
     assert rows.columns == ["sample_id", "abundance", "Note", "note_", "peak.area", "row_no"]
     assert_same_rows(rows, [("001", 1e-4, "x", None, None, 1), (*[None] * 5, 2), ("S,2", 0.5, None, "y", "7", 3)])
-    assert rejected == {f"file://{tmp_path}/b.csv": "missing column abundance"}
+    assert tuples(rejected) == [(f"file://{tmp_path}/b.csv", "missing column abundance")]
     with pytest.raises(MissingColumnError, match=r"abundance in .*b\.csv"):
         read_table(spark, str(tmp_path), ABUNDANCES)
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('a "b", c', True), ("two\nlines", False)])
-def test_one_large_table_is_read_by_many_tasks_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, name, is_split):
-    monkeypatch.setattr(delimited, "_WORTH_SPLITTING", 1000)
+@pytest.mark.parametrize("name", ['a "b", c', "two\nlines"])
+def test_one_large_table_is_read_by_many_tasks(spark, tmp_path, name):
     rows = [(f"S{n}", float(n)) for n in range(500)] + [(name, 0.5)]
     (tmp_path / "one.csv").write_bytes(csv_bytes(ABUNDANCES.names, rows))
 
     with with_settings(spark, TINY_SPLITS):
         table = read_table(spark, str(tmp_path / "one.csv"), ABUNDANCES)
-        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert table.rdd.getNumPartitions() > 1
         assert_same_rows(table, rows)
 
 
-@pytest.mark.parametrize("files_by_name", [1, 100])
-def test_a_folder_of_any_size_binds_each_layout_and_reports_hidden_files(spark, tmp_path, monkeypatch, files_by_name):
-    monkeypatch.setattr(delimited, "_FILES_BY_NAME", files_by_name)
+def test_a_folder_binds_each_layout_and_passes_over_markers_but_not_hidden_tables(spark, tmp_path):
     files = {"a +%20.csv": "sample_id,abundance\na,1", "b.csv": "abundance,sample_id\n2,b", "_SUCCESS": ""}
     for name, text in (files | {"_c.csv": "sample_id,abundance\nc,3"}).items():
         (tmp_path / name).write_text(text)
 
     rows, rejected = read_tables(spark, str(tmp_path), ABUNDANCES)
 
-    assert_same_rows(rows, [("a", 1.0), ("b", 2.0)])
-    assert rejected == {f"file://{tmp_path}/_c.csv": "a name that starts with _ or ."}
+    assert_same_rows(rows, [("a", 1.0), ("b", 2.0), ("c", 3.0)])
+    assert rejected.isEmpty()
 
 
 def test_a_file_with_a_wild_header_is_set_aside(spark, tmp_path):
