@@ -5,17 +5,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commensa.operators.counts import counted_sequences, require_counts, sample_checks
-from commensa.scaling.joins import lookup
+from commensa.functions.numbers import sum_where
+from commensa.operators.chimeras import screen_chimeras
+from commensa.operators.counts import counted_sequences, has_reads, require_counts, sample_checks
+from commensa.scaling.joins import flag_matching, lookup, not_matching
 from commensa.scaling.tasks import run_together
 from commensa.scratch import materialize
-from commensa.sources.csv_blocks import unpack_csv_files
 from commensa.sources.delimited import write_table
 from commensa.sources.fasta import read_fasta, write_fasta
-from commensa.sources.files import read_folder
-from commensa.sources.matrices import melt_matrix_files
+from commensa.sources.files import Folder
+from commensa.sources.matrices import MATRIX_SUFFIX, melt_matrix_files
 from commensa.sources.paths import join_path, literal_path, require_new
 from commensa.sources.reports import log_rows
+from commensa.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +25,7 @@ log = logging.getLogger(__name__)
 def melt_count_matrices(spark: SparkSession, matrices: str, out_path: str) -> DataFrame:
     """Write the cells of one matrix CSV, or a folder of them, as a counts CSV; return them with their batch."""
     require_new(spark, out_path)
-    cells = materialize(melt_matrix_files(unpack_csv_files(read_folder(spark, matrices, ".csv"))), "cells")
+    cells = materialize(melt_matrix_files(Folder(spark, matrices, MATRIX_SUFFIX).links()), "cells")
     write_table(cells.drop("batch_id"), out_path)
     return cells
 
@@ -41,6 +43,26 @@ def screen_counts(counts: DataFrame, sequences: DataFrame, out_dir: str) -> Data
     return checks
 
 
+def remove_chimeras(counts: DataFrame, sequences: DataFrame, hits: DataFrame, out_dir: str) -> DataFrame:
+    """Write the count rows of all ASVs but chimeras to ``counts.parquet``, ready for annotation.
+
+    ``removed_reads`` reports each sample's loss as CSV. The ``screen_chimeras`` with each ASV's ``reads`` is saved as
+    ``asvs.parquet`` and returned.
+    """
+    require_new(spark := require_counts(counts).sparkSession, out_dir)
+    screened, reads = materialize(screen_chimeras(sequences, hits), "screened"), sum_where(has_reads(), "count")
+    chimeras = screened.where(F.col("status") == "chimera")
+    removed = sum_where(has_reads() & F.col("_chimeric"), "count").alias("reads_removed")
+    losses = flag_matching(counts, chimeras, "asv", "_chimeric").groupBy("sample_id").agg(reads.alias("reads"), removed)
+    counted = lookup(screened, counts.groupBy("asv").agg(reads.alias("reads")), "asv").fillna({"reads": 0})
+    return run_together(
+        spark,
+        lambda: save_table(counted, join_path(out_dir, "asvs.parquet")),
+        lambda: not_matching(counts, chimeras, "asv").write.parquet(join_path(out_dir, "counts.parquet")),
+        lambda: write_table(losses, join_path(out_dir, "removed_reads")),
+    )[0]
+
+
 def export_asv_fasta(counts: DataFrame, sequences: DataFrame, out_dir: str) -> DataFrame:
     """Write the ASVs with reads to ``fasta``, list those that cannot be in ``without_sequence``, and read it back."""
     spark, fasta_path = require_counts(counts).sparkSession, join_path(out_dir, "fasta")

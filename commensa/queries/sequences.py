@@ -11,6 +11,7 @@ from commensa.operators.genome_similarity import similar_pairs
 from commensa.operators.hits import MIN_IDENTITY
 from commensa.operators.markers import locate_regions, marker_genes
 from commensa.operators.variants import cluster_variants
+from commensa.plans.counts import remove_chimeras
 from commensa.plans.marker_database import MarkerDatabase, export_dereplicated
 from commensa.plans.regions import learn_genes
 from commensa.queries.inputs import genome_files, stored_markers, unpacked_genomes
@@ -84,6 +85,12 @@ def cluster_asv_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_variants(widen(cohort_table(spark, data_dir, "asv_sequences")))
 
 
+def screen_chimeras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ASVs without a good hit that are spliced from two with one, and store the counts without them."""
+    tables = cohort_tables(spark, data_dir, "asv_counts", "asv_sequences", "search_hits")
+    return remove_chimeras(*tables, scratch_path(spark, "without-chimeras"))
+
+
 def predict_marker_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the 16S gene from four fifths of the genomes, find it in all, and store the regions found."""
     contigs = genomes.named_contigs(unpacked_genomes(spark, data_dir))

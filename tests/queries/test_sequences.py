@@ -80,6 +80,18 @@ def test_cluster_asv_variants(spark, cohort):
     assert_same_rows(sequences.cluster_asv_variants(spark, cohort.path), expected)
 
 
+def test_screen_chimeras(spark, cohort):
+    scored = (hit for hit in cohort.rows("search_hits") if hit.bitscore is not None and math.isfinite(hit.bitscore))
+    by_asv = grouped((hit.asv, hit) for hit in scored).values()
+    best = (min(hits, key=lambda hit: (-hit.bitscore, hit.accession, hit.hit_order)) for hits in by_asv)
+    trusted = {h.asv for h in best if h.pident >= 97 and h.align_length and h.query_length / h.align_length <= 1.1}
+    reads = grouped((row.asv, max(row.count or 0, 0)) for row in cohort.rows("asv_counts"))
+    expected = [(*row, sum(reads.get(row[0], ()))) for row in dna.chimera_verdicts(cohort.asvs, trusted)]
+    found = sequences.screen_chimeras(spark, cohort.path)
+    assert found.dtypes[2:] == [("cut", "int"), ("reads", "bigint")]
+    assert_same_rows(found, expected)
+
+
 def test_similar_genomes(spark, cohort):
     words = {
         genome_id: {min(word, dna.other_strand(word)) for _, word in dna.words("N".join(contigs), 21)}

@@ -110,3 +110,21 @@ def hamming_clusters(sequences):
                 unvisited[linked] = False
                 queue.extend(linked)
     return cluster_of
+
+
+def chimera_verdicts(reads, trusted, variant_percent=95, part_percent=97, min_part=28):
+    """``(asv, status, cut)``, from every cut of every read against every trusted one."""
+    parents = [reads.get(asv) or "" for asv in trusted]
+    width = max((len(read or "") for read in reads.values()), default=0)
+    rows = [list(plain(parent).ljust(width, "N").replace("N", "-").encode()) for parent in ["", *parents]]
+    letters, verdicts = np.array(rows, np.uint8), []
+    for asv, read in reads.items():
+        status, cuts, n = "trusted" if asv in trusted else "unexplained", [], len(read or "")
+        if asv not in trusted and read:
+            matches = np.cumsum(letters[:, :n] == list(plain(read).encode()), axis=1)
+            before, after = 100 * matches.max(axis=0), 100 * (matches[:, -1:] - matches).max(axis=0)
+            cuts = [c for c in range(min_part, n - min_part + 1) if before[c - 1] >= part_percent * c]
+            cuts = [c for c in cuts if after[c - 1] >= part_percent * (n - c)]
+            status = "variant" if before[-1] >= variant_percent * n else "chimera" if cuts else status
+        verdicts.append((asv, status, cuts[0] if status == "chimera" else None))
+    return verdicts
