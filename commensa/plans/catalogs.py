@@ -9,7 +9,7 @@ from commensa.scaling.tasks import run_together
 from commensa.scratch import materialize
 from commensa.sources.bundles import BUNDLE_SUFFIX, model_catalogs, with_checksums
 from commensa.sources.delimited import write_table
-from commensa.sources.files import read_folder
+from commensa.sources.files import Folder
 from commensa.sources.paths import join_path, require_new
 from commensa.sources.tables import concat_tables
 
@@ -21,7 +21,7 @@ def read_model_bundles(spark: SparkSession, folders: Sequence[str], out_dir: str
     catalog to ``rejected``.
     """
     require_new(spark, out_dir)
-    files = concat_tables(read_folder(spark, folder, BUNDLE_SUFFIX) for folder in folders)
+    files = concat_tables(Folder(spark, folder, BUNDLE_SUFFIX).links() for folder in folders)
     lines, rejected = model_catalogs(files)
     compared = materialize(compare_catalogs(materialize(with_checksums(lines, files), "catalogs")), "compared")
     run_together(

@@ -22,6 +22,7 @@ from commensa.scaling.joins import flag_matching, lookup_with_nulls
 from commensa.scaling.tasks import TooManyRowsError, collect_bounded, flat_map_records
 from commensa.schemas import INT, STRING, STRINGS, layout
 from commensa.scratch import materialize
+from commensa.sources.files import StoreError, open_by_range
 
 BLOCKS = layout(
     path=STRING, stem=STRING, status=STRING, member=STRING, block_no=INT, header=STRINGS, lines=ArrayType(STRINGS)
@@ -61,18 +62,20 @@ def unpack_zip_files(
 
     ``required`` picks these members, given the names that an archive lists. ``parsed`` limits the blocks to some
     of them. ``status`` is the first that applies of ``empty``, ``not_zip``, ``missing_member``,
-    ``corrupt_member`` and ``ok``.
+    ``corrupt_member`` and ``ok``. Of linked ``files`` only the directory and the required members are fetched.
     """
 
-    def unpack(path: str, stem: str, content: bytes) -> Iterator[tuple]:
-        status, archive, members = _open_archive(content, required)
-        yield path, stem, status, None, None, None, None
-        for member in members:
-            if parsed is None or member in parsed:
-                for block in _blocks(archive.open(member)):
-                    yield path, stem, None, member, *block
+    def unpack(path: str, stem: str, content: bytes | None = None) -> Iterator[tuple]:
+        with open_by_range(path) if content is None else io.BytesIO(content) as file:
+            status, archive, members = _open_archive(file, required)
+            yield path, stem, status, None, None, None, None
+            for member in members:
+                if parsed is None or member in parsed:
+                    for block in _blocks(archive.open(member)):
+                        yield path, stem, None, member, *block
 
-    return flat_map_records(files.select("path", "stem", "content"), unpack, BLOCKS, _BLOCKS_PER_BATCH)
+    content = [F.coalesce("content", F.lit(b"")).alias("content")] if "content" in files.columns else []
+    return flat_map_records(files.select("path", "stem", *content), unpack, BLOCKS, _BLOCKS_PER_BATCH)
 
 
 def file_status(blocks: DataFrame) -> DataFrame:
@@ -156,14 +159,14 @@ def _blocks(stream: BinaryIO) -> Iterator[tuple[int, list[str], tuple]]:
 
 
 def _open_archive(
-    content: bytes, required: Callable[[list[str]], Sequence[str]]
+    file: BinaryIO, required: Callable[[list[str]], Sequence[str]]
 ) -> tuple[str, zipfile.ZipFile | None, Sequence[str]]:
     # Damage surfaces as almost any exception type, depending on the byte that it hit.
-    if not content:
+    if not file.seek(0, io.SEEK_END):
         return "empty", None, ()
     failure = "not_zip"
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
         listed = archive.namelist()
         members = required(listed)
         if not members or not set(members) <= set(listed):
@@ -173,7 +176,7 @@ def _open_archive(
             with archive.open(member) as stream:
                 while stream.read(_UNPACK_BYTES):
                     pass
-    except MemoryError:
+    except (MemoryError, StoreError):
         raise
     except Exception:
         return failure, None, ()
