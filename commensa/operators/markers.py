@@ -7,6 +7,7 @@ from commensa.functions.dna import on_strand, plain_bases, sequence_key
 from commensa.operators.taxonomy import genome_names
 from commensa.scaling.joins import broadcast_if_small, lookup
 from commensa.schemas import REGIONS, require_columns
+from commensa.scratch import materialize
 
 MARKER_GENE = "16S_rRNA"
 
@@ -73,13 +74,15 @@ def cut_regions(contigs: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     )
 
 
-def extract_regions(contigs: DataFrame, regions: DataFrame) -> DataFrame:
+def extract_regions(contigs: DataFrame, regions: DataFrame, broadcast_genomes: int = _BROADCAST_GENOMES) -> DataFrame:
     """The ``cut_regions`` of a table with one row per ``(genome_id, seq_id)``.
 
-    The regions are broadcast if a count allows it. To shuffle no contig at any size, join ``regions_by_genome`` to the
-    files instead, as the marker database does.
+    The regions are broadcast if a count allows it. Beyond that they are shuffled to where the contigs of a
+    ``GenomeStore`` lie, and only contigs from elsewhere are shuffled too.
     """
-    return cut_regions(contigs.join(broadcast_if_small(regions_by_genome(regions), _BROADCAST_GENOMES), "genome_id"))
+    # Stored, the regions have no partitioning of their own that Spark could impose on the contigs.
+    by_genome = materialize(regions_by_genome(regions), "regions")
+    return cut_regions(contigs.join(broadcast_if_small(by_genome, broadcast_genomes), "genome_id"))
 
 
 def reheader(extracted: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from commensa.learning.gene_finder import GeneFinder
 from commensa.operators.markers import MARKER_GENE, extract_regions, locate_regions, marker_genes
+from commensa.plans.genome_store import GenomeStore
 from commensa.schemas import REGIONS
 from commensa.scratch import materialize
 from commensa.sources.delimited import write_table
@@ -13,7 +14,9 @@ from commensa.sources.genomes import GENOME_SUFFIX, named_contigs, unpack_genome
 
 
 def folder_contigs(spark: SparkSession, genome_folder: str) -> DataFrame:
-    """The contigs of a download folder that regions can refer to."""
+    """The contigs that regions can refer to, from a download folder or from a ``GenomeStore``."""
+    if (store := GenomeStore(spark, genome_folder)).exists():
+        return store.contigs()
     return named_contigs(unpack_genomes(read_folder(spark, genome_folder, GENOME_SUFFIX)))
 
 
