@@ -1,25 +1,29 @@
 """Single-linkage clusters of equally long ASVs that differ in few positions, without missing a link.
 
-Sequences that may differ in ``d`` positions are split into ``d + 1`` interleaved parts, of which linked ones share
-at least one. Each shared part is a bucket. A task compares one bounded block of a bucket at a time and returns one
-link per sequence, never the pairs. The blocks of a crowded bucket are compared with each other only for the
-sequences that a first clustering left outside the bucket's main cluster, so a family of near copies costs about
-as much as it has members.
+Sequences that may differ in ``d`` positions are split into ``d + 1`` interleaved parts, of which linked ones share at
+least one. Each shared part is a bucket. A task compares one bounded block of a bucket at a time and returns one link
+per sequence, never the pairs. The blocks of a crowded bucket are compared with each other only for the sequences that a
+first clustering left outside the bucket's main cluster, so a family of near copies costs about as much as it has
+members. A bucket with many such outsiders is first split by the same argument, with the positions dealt to the parts
+anew, for as long as that lowers the cost.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commensa.functions.dna import plain_bases
 from commensa.scaling.graphs import connected_components, local_components
-from commensa.scaling.joins import fan_out_join, lookup, with_group_values
+from commensa.scaling.joins import fan_out_join, lookup, matching, not_matching, with_group_values
 from commensa.scaling.tasks import flat_map_records, hash_slot, task_count, widen
 from commensa.schemas import STRING, layout
 from commensa.scratch import materialize
+from commensa.sources.tables import concat_tables
 
 BLOCK_SIZE = 512
 
@@ -41,12 +45,58 @@ def cluster_variants(sequences: DataFrame, percent_apart: int = 3, block_size: i
     assigned = assigned.select("asv", F.coalesce("component", "node", "asv").alias("cluster_id"))
     crowded = buckets.where(F.col("size") > block_size)
     if not crowded.isEmpty():
-        bridges = _links_between_blocks(_unsettled(crowded, clusters), variants, percent_apart, block_size)
+        unsettled = split_crowded(crowded, clusters, variants, percent_apart, block_size)
+        bridges = _links_between_blocks(unsettled, variants, percent_apart, block_size)
         assigned = lookup(assigned, connected_components(bridges).toDF("cluster_id", "merged_id"), "cluster_id")
         assigned = assigned.select("asv", F.coalesce("merged_id", "cluster_id").alias("cluster_id"))
     return with_group_values(materialize(assigned, "assigned"), "cluster_id", cluster_size=F.count("*"))
 
 
+def split_crowded(
+    crowded: DataFrame, clusters: DataFrame, variants: DataFrame, percent_apart: int, block_size: int
+) -> DataFrame:
+    """The members of buckets that span several clusters, in buckets that are as fine as is worth while."""
+    members, final = materialize(_unsettled(crowded, clusters), "unsettled"), []
+    # A member is copied once for every block of outsiders, and a split copies it once for every part.
+    n_copies = 1 + F.col("n_outside") / block_size
+    may_pay = n_copies > 2 * _n_parts(F.col("bucket.length"), percent_apart)
+    for level in count(1):
+        if (large := members.where(may_pay)).isEmpty():
+            return concat_tables([*final, members])
+        parts = materialize(_finer_parts(lookup(large, variants, "node"), percent_apart, level), "parts")
+        finer = materialize(_unsettled(with_group_values(parts, "bucket", size=F.count("*")), clusters), "unsettled")
+        after = finer.groupBy(F.col("whole").alias("bucket")).agg(F.sum(n_copies).alias("after"))
+        costs = lookup(large.groupBy("bucket").agg(F.sum(n_copies).alias("before")), after, "bucket")
+        split = materialize(costs.where(F.coalesce("after", F.lit(0)) < F.col("before")).select("bucket"), "split")
+        final.append(not_matching(members, split, "bucket"))
+        members = matching(finer, split.toDF("whole"), "whole").drop("whole")
+
+
+def _n_parts(length: Column, percent_apart: int) -> Column:
+    return F.floor(length * percent_apart / 100).cast("int") + 1
+
+
+def _finer_parts(members: DataFrame, percent_apart: int, level: int) -> DataFrame:
+    """``(whole, bucket, node)``: the buckets within each ``whole`` one, by parts drawn for this ``level``."""
+
+    @F.arrow_udf("array<long>")
+    def hash_parts(sequences: pa.Array) -> pa.Array:
+        letters = (np.frombuffer(bases.encode(), np.uint8) for bases in sequences.to_pylist())
+        return pa.array([own @ _part_weights(len(own), percent_apart, level) for own in letters], pa.list_(pa.int64()))
+
+    parts = members.select(F.col("bucket").alias("whole"), "node", F.posexplode(hash_parts("bases")))
+    bucket = F.struct(F.xxhash64("whole.part", "pos", "col").alias("part"), "whole.length")
+    return parts.select("whole", bucket.alias("bucket"), "node")
+
+
+@lru_cache(16)
+def _part_weights(length: int, percent_apart: int, level: int) -> np.ndarray:
+    """A column per part, with a random number at each of its positions."""
+    random, n_parts = np.random.default_rng(level), length * percent_apart // 100 + 1
+    belongs = random.permutation(length)[:, None] % n_parts == np.arange(n_parts)
+    return belongs * random.integers(2**62, size=(length, 1))
+
+
 def _variants(records: DataFrame, percent_apart: int) -> DataFrame:
     """``(bases, node)``: the distinct sequences that are clear enough to link, named by their lowest ASV."""
     length = F.length("bases")
@@ -57,7 +107,7 @@ def _variants(records: DataFrame, percent_apart: int) -> DataFrame:
 
 def _shared_parts(variants: DataFrame, percent_apart: int) -> DataFrame:
     """``(bucket, node, size)`` for the buckets that hold more than one variant."""
-    n_parts = F.floor(F.col("length") * percent_apart / 100).cast("int") + 1
+    n_parts = _n_parts(F.col("length"), percent_apart)
     every_nth = F.format_string("(.).{0,%d}", n_parts - 1)
     cut = (
         widen(variants.select("node", "bases"))
@@ -102,8 +152,9 @@ def _unsettled(crowded: DataFrame, clusters: DataFrame) -> DataFrame:
         .where(F.col("n_clusters") > 1)
     )
     outside, n_inside = F.col("component") != F.col("largest.component"), F.col("largest.count")
+    n_outside = F.col("size") - n_inside
     return lookup(members, largest, "bucket", "inner").withColumns(
-        {"outside": outside, "size": F.when(outside, F.col("size") - n_inside).otherwise(n_inside)}
+        {"outside": outside, "n_outside": n_outside, "size": F.when(outside, n_outside).otherwise(n_inside)}
     )
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from commensa.functions.alignment import DEFAULT_SCORING
+from commensa.operators import variants
 from commensa.operators.counts import estimate_richness
 from commensa.operators.neighbours import nearest_neighbours
 from commensa.operators.overrides import compose_overrides, propose_overrides
@@ -114,6 +115,26 @@ def test_variant_clusters_keep_links_between_the_blocks_of_a_crowded_bucket(spar
     assert dict(tuples(found.select("asv", "cluster_id"))) == dna.hamming_clusters(named)
 
 
+def test_a_crowded_bucket_of_many_clusters_is_split_before_its_blocks_meet(spark, monkeypatch):
+    rng, sequences, split_crowded, n_outside = random.Random(13), [], variants.split_crowded, []
+    for _ in range(400):
+        # All share every fourth base, and each has a partner that differs once in each of the other three lanes.
+        bases = "".join("A" + dna.random_bases(rng, 3) for _ in range(25))
+        sequences += [bases, bases[:41] + dna.mutated(rng, bases[41:44], 3) + bases[44:]]
+    named = {f"v{i}": sequence for i, sequence in enumerate(sequences)}
+
+    def measured(*arguments):
+        members = split_crowded(*arguments)
+        n_outside.extend(n for (n,) in tuples(members.select("n_outside")))
+        return members
+
+    monkeypatch.setattr(variants, "split_crowded", measured)
+    found = cluster_variants(frame(spark, SEQUENCES, named.items()), block_size=16)
+
+    assert dict(tuples(found.select("asv", "cluster_id"))) == dna.hamming_clusters(named)
+    assert 0 < max(n_outside) < 16
+
+
 def test_reassignment_by_joins_equals_reassignment_in_a_task(spark):
     counts = frame(spark, COUNTS, [("big", "x", 30), ("big", "y", 10), ("big", "xy", 40), ("small", "xy", 8)])
     ties = [(asv, genome_id, 9.0) for asv in ("x", "y", "xy") for genome_id in asv]
