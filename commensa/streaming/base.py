@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from commensa.scratch import scratch_scope
@@ -14,7 +14,7 @@ BYTES_PER_BATCH = 64 << 30
 
 
 class FileStream(ABC):
-    """Reads the files that land in an inbox and keeps tables under ``folder`` current.
+    """Reads the Parquet files that land in an inbox and keeps tables under ``folder`` current.
 
     Rows can be weeks late, so the state lives in these tables, which grow without burdening executors' memory.
     Every batch makes exactly one commit in each table. So when Spark replays a batch after a stop, a table that
@@ -27,10 +27,6 @@ class FileStream(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder)
 
-    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        """The arriving rows, by default from Parquet files with ``schema``."""
-        return reader.schema(self.schema).parquet(inbox)
-
     def prepare(self, arriving: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return arriving
@@ -47,7 +43,7 @@ class FileStream(ABC):
         """Resume from the checkpoint. Look for files at every ``interval``; without one, stop when none are left."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
         return (
-            self.prepare(self.source(reader, str(inbox)))
+            self.prepare(reader.schema(self.schema).parquet(str(inbox)))
             .writeStream.option("checkpointLocation", join_path(self.folder, "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self._apply_and_clear)

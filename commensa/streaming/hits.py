@@ -1,66 +1,94 @@
-"""A stream over arriving shards of search output."""
+"""Streams over arriving search output."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType
 
 from commensa.functions.numbers import is_finite
 from commensa.operators.hits import top_hits
 from commensa.schemas import DOUBLE, HITS, LONG, STRING, layout
-from commensa.sources.commits import KeyedTable
-from commensa.sources.hits import parse_hits
-from commensa.sources.line_order import origin_columns
+from commensa.scratch import materialize
+from commensa.sources.commits import CommitFolder, KeyedTable
+from commensa.sources.hits import HIT_SUFFIX, check_hit_lines
 from commensa.sources.paths import join_path
+from commensa.sources.ranges import read_lines
 from commensa.streaming.base import FileStream
+from commensa.streaming.folders import FolderStream
 
-_TIES = layout(asv=STRING, accession=STRING, hit_order=LONG, bitscore=DOUBLE, pident=DOUBLE, n_top=LONG)
-_LINES_PER_BATCH = 10**12
+_QUARANTINE = layout(file=STRING, line_no=LONG, reason=STRING, value=STRING)
 
 
-class BestHitStream(FileStream):
-    """Each ASV's best hit so far and its ties.
+class _TopHits(KeyedTable):
+    """One row per ASV and genome that ties for its best hit. A better hit replaces all rows of its ASV.
 
-    The stored table has one row per ASV and tied genome. A better hit replaces all rows of its ASV.
+    The ``details`` are those of a genome's first top hit, in their own order.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, **details: DataType):
+        schema = layout(asv=STRING, bitscore=DOUBLE, accession=STRING, **details, n_top=LONG)
+        super().__init__(spark, join_path(folder, "ties"), schema, "asv")
+        self._details = list(details)
+
+    def add(self, hits: DataFrame) -> None:
+        new = hits.withColumn("n_top", F.lit(1)).select(self._schema.names)
+        ties = top_hits(self.read(new).unionByName(new)).groupBy("asv", "bitscore", "accession")
+        self.replace(ties.agg(*self._first_and_count()).select("asv", "bitscore", "first.*", "n_top"))
+
+    def winners(self) -> DataFrame:
+        best = self.read().groupBy("asv", "bitscore").agg(*self._first_and_count(), F.count("*").alias("n_genomes"))
+        return best.select("asv", "bitscore", "first.*", "n_top", "n_genomes")
+
+    def _first_and_count(self) -> list[Column]:
+        return [F.min(F.struct("accession", *self._details)).alias("first"), F.sum("n_top").alias("n_top")]
+
+
+class BestHitStream(FileStream):
+    """Each ASV's best hit so far and its ties, from Parquet shards of hits."""
+
     schema = HITS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._ties = KeyedTable(spark, join_path(folder, "ties"), _TIES, "asv")
+        self._top = _TopHits(spark, folder, hit_order=LONG, pident=DOUBLE)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return arriving.where(is_finite("bitscore")).withColumn("n_top", F.lit(1)).select(_TIES.names)
+        return arriving.where(is_finite("bitscore")).select("asv", "bitscore", "accession", "hit_order", "pident")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._ties.n_writes() > batch_id:
-            return
-        top = top_hits(self._ties.read(batch).unionByName(batch))
-        ties = top.groupBy("asv", "bitscore", "accession").agg(*_first_and_count())
-        self._ties.replace(ties.select("asv", "bitscore", "first.*", "n_top"))
+        if self._top.n_writes() <= batch_id:
+            self._top.add(batch)
 
     def result(self) -> DataFrame:
-        best = self._ties.read().groupBy("asv", "bitscore").agg(*_first_and_count(), F.count("*").alias("n_genomes"))
-        return best.select(
-            "asv", "first.accession", "first.hit_order", "bitscore", "first.pident", "n_top", "n_genomes"
-        )
+        return self._top.winners().select("asv", "accession", "hit_order", "bitscore", "pident", "n_top", "n_genomes")
+
 
+class HitFileStream(FolderStream):
+    """The same from the ``*.tsv`` files that an aligner writes. Many tasks share a large file.
 
-class HitFileStream(BestHitStream):
-    """The same for an aligner's tab-separated hit files. ``hit_order`` goes by batch, then file name, then line."""
+    Ties go to the lowest accession, then file name, then line, so the order of arrival does not matter.
+    """
 
-    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return reader.text(inbox)
+    suffix = HIT_SUFFIX
 
-    def prepare(self, arriving: DataFrame) -> DataFrame:
-        *file_and_split, _ = origin_columns()
-        return arriving.select("value", *file_and_split)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._top = _TopHits(spark, folder, file=STRING, line_no=LONG, title=STRING, pident=DOUBLE)
+        self._set_aside = CommitFolder(spark, join_path(folder, "quarantine"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hits = parse_hits(batch.select("*", origin_columns()[-1]))
-        hits = hits.withColumn("hit_order", F.col("hit_order") + batch_id * _LINES_PER_BATCH)
-        super().apply(super().prepare(hits), batch_id)
+        if self._top.n_writes() > batch_id:
+            return
+        lines = check_hit_lines(read_lines(materialize(batch, "files")))
+        lines = lines.withColumn("file", F.substring_index("path", "/", -1))
+        if len(self._set_aside.commits()) <= batch_id:
+            with self._set_aside.commit() as commit:
+                lines.dropna(subset="reason").select(_QUARANTINE.names).write.parquet(join_path(commit, "lines"))
+        self._top.add(lines.where(F.col("reason").isNull()))
 
+    def quarantine(self) -> DataFrame:
+        """``(file, line_no, reason, value)`` of the lines that are neither blank nor a hit."""
+        return self._set_aside.read("lines", _QUARANTINE)
 
-def _first_and_count() -> list[Column]:
-    return [F.min(F.struct("accession", "hit_order", "pident")).alias("first"), F.sum("n_top").alias("n_top")]
+    def result(self) -> DataFrame:
+        hit = "asv", "accession", "title", "pident", "bitscore", "file", "line_no"
+        return self._top.winners().select(*hit, "n_top", "n_genomes")

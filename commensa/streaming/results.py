@@ -2,22 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from commensa.operators.growth import above_tolerance
 from commensa.operators.tradeoffs import merge_attempts, tradeoff_summary
 from commensa.plans.stores import TradeoffStore
 from commensa.scaling.tasks import run_together, widen
-from commensa.schemas import ATTEMPT_RATES, BINARY, DOUBLE, LONG, PACKED_FILES, STRING, TIMESTAMP, layout
+from commensa.schemas import ATTEMPT_RATES, DOUBLE, LONG, PACKED_FILES, STRING, layout
 from commensa.scratch import materialize
 from commensa.sources.commits import CommitFolder, KeyedTable
 from commensa.sources.csv_blocks import name_columns, rejected_files
-from commensa.sources.files import packed_files
-from commensa.sources.line_order import unquoted
+from commensa.sources.files import packed_files, tasks_for_files
 from commensa.sources.paths import join_path, literal_path
 from commensa.sources.results import ARCHIVE_SUFFIX, TABLES, Results, archive_results, unpack_archives, write_results
 from commensa.streaming.base import FileStream
+from commensa.streaming.folders import FolderStream
 
 _PROGRESS = layout(tradeoff=DOUBLE, n_samples=LONG, n_members=LONG, n_growing=LONG, fraction_growing=DOUBLE)
 _TALLIES = ("n_samples", "n_members", "n_growing")
@@ -79,10 +78,14 @@ class GrowthArchiveStream(FileStream):
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return packed_files(arriving, "file_path", ARCHIVE_SUFFIX, "growth")
 
+    def unpack(self, batch: DataFrame) -> DataFrame:
+        """The blocks of a batch's archives."""
+        return unpack_archives(widen(batch))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._known.n_writes() > batch_id:
             return
-        blocks, names = name_columns(materialize(unpack_archives(widen(batch)), "archives"))
+        blocks, names = name_columns(materialize(self.unpack(batch), "archives"))
         added = archive_results(blocks, names, keep=["path"])
         annotations = materialize(added.annotations.withColumn("_line", F.to_json(F.struct("*"))), "annotations")
         annotations = self._known.missing(annotations)
@@ -127,16 +130,14 @@ class GrowthArchiveStream(FileStream):
         )
 
 
-class ArchiveFolderStream(GrowthArchiveStream):
-    """The same for the folder into which a simulator moves its finished ``*.zip`` files.
-
-    Spark's file source sees no empty file and no name that starts with ``_`` or ``.``; the batch merges do.
-    """
+class ArchiveFolderStream(FolderStream, GrowthArchiveStream):
+    """The same for the folder into which a simulator moves its finished ``*.zip`` files. ``path`` is a file's name."""
 
-    schema = layout(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
-
-    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return reader.load(inbox, "binaryFile", self.schema, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
+    suffix = ARCHIVE_SUFFIX
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return packed_files(arriving.withColumn("name", unquoted("_metadata.file_name")), "name", ARCHIVE_SUFFIX)
+        return arriving
+
+    def unpack(self, batch: DataFrame) -> DataFrame:
+        n_tasks = tasks_for_files(self.spark, *batch.agg(F.count("*"), F.sum("size")).first())
+        return unpack_archives(batch.repartition(n_tasks)).withColumn("path", F.substring_index("path", "/", -1))

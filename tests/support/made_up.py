@@ -32,7 +32,8 @@ TABLES = {
     | dict(attempt=INT, loaded_at=TIME),
     "sample_metadata": dict(sample_id=TEXT, subject_id=LONG, time_point=INT, phenotype=TEXT),
     **dict.fromkeys(
-        ["work_files", "tradeoff_files", "model_releases"], dict(file_path=TEXT, modified_at=TIME, content=pa.binary())
+        ["work_files", "tradeoff_files", "model_releases", "hit_files"],
+        dict(file_path=TEXT, modified_at=TIME, content=pa.binary()),
     ),
 }
 
@@ -65,6 +66,7 @@ def write_cohort(folder, seed, empty=False):
         "sample_metadata": _sample_sheet(rng),
         "tradeoff_files": [(path, _moment(rng), content) for path, content in _sweep_files(rng).items()],
         "model_releases": [(path, _moment(rng), content) for path, content in _releases(rng).items()],
+        "hit_files": [(path, _moment(rng), content) for path, content in _hit_files(rng).items()],
     }
     return write_tables(folder, {} if empty else tables)
 
@@ -336,3 +338,17 @@ def _releases(rng):
         files[f"releases/{name}.qza"] = zip_bytes(members, zipfile.ZIP_STORED)
     files["releases/1.0.qza"] = files["releases/1.0.qza"].replace(b"exchanges", b"exchangeZ", 1)
     return files | {"releases/3.0.qza": ERROR_PAGE, "releases/4.0.qza": zip_bytes({"m/data/manifest.csv": "id\n"})}
+
+
+def _hit_files(rng):
+    def line():
+        names = _mostly(rng, f"ASV_{rng.randrange(25)}", "", "NA", "é "), "N/A", _mostly(rng, rng.choice(ODD_IDS), "")
+        title = rng.choice(['an "open quote', "#hash", "space ", "carriage\rreturn", "", "NA"])
+        scores = _mostly(rng, "99.5", "NaN", ""), _mostly(rng, rng.choice(["468", "4.68e2", "90"]), "NA", "Inf", "9x")
+        fields = "\t".join([*names, title, "253", "253", "250", *scores, "1e-9", "7"])
+        return _mostly(rng, fields, "", "Warning: made up", fields[:30], f"{fields}\t") + rng.choice(["\n", "\r\n"])
+
+    files = {f"hits/{name}.tsv": "".join(line() for _ in range(40)).encode() for name in ODD_IDS}
+    first = files["hits/001.tsv"]
+    others = {"hits/001 (copy).tsv": first.rstrip(), "hits/empty.tsv": b""}
+    return files | others | dict.fromkeys(["hits/1.tsv.tmp", "hits/old/1.tsv", "other/1.tsv"], first)

@@ -1,6 +1,7 @@
 """Every stream is made to crash in its second batch, and must end up as if it had not. The files are made up."""
 
 import os
+import time
 from datetime import UTC, date, datetime
 
 import pytest
@@ -140,21 +141,53 @@ def test_archives_are_appended_once_and_damaged_ones_quarantined(replay):
 def test_a_folder_of_archives_is_watched_and_their_own_columns_are_kept(spark, tmp_path):
     stream, inbox = ArchiveFolderStream(spark, tmp_path / "tables"), tmp_path / "growth"
     inbox.mkdir()
-    for name, rates in {"a 1": "sample_id\na\n", "b": "sample_id,solver\nb,exact\n"}.items():
+    (inbox / "empty.zip").touch()
+    for name, rates in {"a 1": "sample_id\na\n", "_b": "sample_id,solver\nb,exact\n"}.items():
         members = {"growth_rates.csv": rates, "exchanges.csv": "", "annotations.csv": "reaction,formula\nr,H2O\n"}
         (inbox / f"{name}.zip").write_bytes(zip_bytes(members))
         stream.catch_up(inbox)
 
     rates, _, annotations = stream.tables()
-    assert_same_rows(rates.select("path", "solver"), [("a 1.zip", None), ("b.zip", "exact")])
+    assert_same_rows(rates.select("path", "solver"), [("a 1.zip", None), ("_b.zip", "exact")])
+    assert tuples(stream.quarantine()) == [("empty.zip", "empty")]
     assert tuples(annotations) == [("r", None, None, "H2O")]
 
 
-def test_an_aligners_hit_files_are_watched(spark, tmp_path):
-    stream, inbox = HitFileStream(spark, tmp_path / "tables"), tmp_path / "hits"
+def hit_line(identity, bitscore="8.4"):
+    return f"x\tN/A\tG1\tgene\t4\t4\t4\t{identity}\t{bitscore}\t0.1\t4\n"
+
+
+def test_an_aligners_hit_files_are_taken_in_once_whatever_their_names_and_dates(spark, tmp_path, monkeypatch):
+    inbox, write_marker = tmp_path / "hits", commits.write_text
     inbox.mkdir()
-    for name, identity in {"b.tsv": 99, "a.tsv": 98}.items():
-        (inbox / name).write_text(f"x\tN/A\tG1\tgene\t4\t4\t4\t{identity}\t8.4\t0.1\t4\n")
-        stream.catch_up(inbox)
 
-    assert tuples(stream.result()) == [("x", "G1", 1, 8.4, 99.0, 2, 1)]
+    def commit_and_die(*args):
+        write_marker(*args)
+        raise ConnectionError("made-up crash")
+
+    (inbox / "b.tsv").write_text(hit_line(99))
+    HitFileStream(spark, tmp_path / "tables").catch_up(inbox)
+    (inbox / "_a.tsv").write_text(f"Warning\n\n{hit_line(97, 'NA')}{hit_line(98)}")
+    os.utime(inbox / "_a.tsv", (0, 0))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patched.setattr(commits, "write_text", commit_and_die)
+        HitFileStream(spark, tmp_path / "tables").catch_up(inbox)
+    stream = HitFileStream(spark, tmp_path / "tables")
+    stream.catch_up(inbox)
+
+    assert tuples(stream.result()) == [("x", "G1", "gene", 98.0, 8.4, "_a.tsv", 4, 2, 1)]
+    set_aside = [("_a.tsv", 1, "wrong_field_count"), ("_a.tsv", 3, "no_bitscore")]
+    assert_same_rows(stream.quarantine().drop("value"), set_aside)
+
+
+def test_a_running_stream_notices_a_new_hit_file(spark, tmp_path):
+    stream, deadline = HitFileStream(spark, tmp_path / "tables"), time.monotonic() + 120
+    query = stream.start(tmp_path, interval="1 second")
+    try:
+        (tmp_path / "late.tmp").write_text(hit_line(99))
+        (tmp_path / "late.tmp").rename(tmp_path / "late.tsv")
+        while HitFileStream(spark, tmp_path / "tables").result().isEmpty():
+            assert query.isActive and time.monotonic() < deadline
+            time.sleep(1)
+    finally:
+        query.stop()
