@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from commensa import schemas
+from commensa.operators.markers import reheader
 from commensa.operators.simulation import Execution
 from commensa.operators.tradeoffs import growth_distribution
 from commensa.plans import annotation, catalogs, counts, coverage, marker_database, merging, modelling, regions
+from commensa.plans.genome_store import GenomeStore
+from commensa.plans.workflow import Inputs, run_workflow
 from commensa.schemas import DOUBLE, RANKS, STRING, layout
 from commensa.scratch import scratch_scope
 from commensa.session import build_session
 from commensa.sources.bundles import BUNDLE_SUFFIX
+from commensa.sources.commits import CommitFolder
 from commensa.sources.delimited import read_table, write_table
-from commensa.sources.fasta import read_fasta
+from commensa.sources.fasta import read_fasta, write_fasta
 from commensa.sources.hits import read_hits
 from commensa.sources.paths import join_path
+from commensa.streaming.hits import HitFileStream
 
 _EXECUTION = {
     "max_attempts": (int, "calls per sample before it counts as failed"),
@@ -32,6 +37,18 @@ _EXECUTION = {
 }
 
 
+def store_genomes(spark: SparkSession, args: Namespace) -> None:
+    """Unpack a folder of genomes once, into a store that the commands on regions take in its place."""
+    GenomeStore.create(spark, args.genomes, args.out)
+
+
+def extract_regions(spark: SparkSession, args: Namespace) -> None:
+    """Add a named table of regions to a store of genomes, and write their sequences as FASTA."""
+    store = GenomeStore(spark, args.genomes)
+    store.put_regions(args.name, _table(spark, args.regions, schemas.REGIONS))
+    write_fasta(reheader(store.extract(args.name)), args.out)
+
+
 def learn_genes(spark: SparkSession, args: Namespace) -> None:
     """Learn a model of the 16S gene from genomes whose regions are known."""
     known = _table(spark, args.regions, schemas.REGIONS)
@@ -64,6 +81,21 @@ def screen_counts(spark: SparkSession, args: Namespace) -> None:
     counts.screen_counts(_counts(spark, args), read_fasta(spark, args.asv_fasta), args.out)
 
 
+def remove_chimeras(spark: SparkSession, args: Namespace) -> None:
+    """Remove the ASVs from the counts that are spliced from two ASVs with good hits."""
+    sequences, hits = read_fasta(spark, args.asv_fasta), read_hits(spark, args.hits)
+    counts.remove_chimeras(_counts(spark, args), sequences, hits, args.out)
+
+
+def follow_hits(spark: SparkSession, args: Namespace) -> None:
+    """Take in an aligner's new hit files, then export each ASV's best hit so far and the lines that are no hit."""
+    stream = HitFileStream(spark, args.out)
+    stream.catch_up(args.hits)
+    with CommitFolder(spark, join_path(args.out, "reports")).commit() as folder:
+        write_table(stream.result(), join_path(folder, "best_hits"), sep="\t")
+        write_table(stream.quarantine(), join_path(folder, "quarantine"))
+
+
 def annotate(spark: SparkSession, args: Namespace) -> None:
     """Search ASVs against a marker database and turn their counts into abundances of genomes."""
     annotation.annotate_amplicons(args.batch_id, args.asv_fasta, _counts(spark, args), args.database, args.out)
@@ -82,8 +114,8 @@ def map_taxa(spark: SparkSession, args: Namespace) -> None:
 
 def check_coverage(spark: SparkSession, args: Namespace) -> None:
     """Clean abundances for modelling and report the taxa without a model."""
-    rules = args.overrides and _table(spark, args.overrides, schemas.OVERRIDES, line_number="rule_order")
-    coverage.check_model_coverage(_abundances(spark, args), _catalog(spark, args), args.out, args.rank, rules)
+    catalog, rules = _catalog(spark, args, modelling.bundled_taxa), _overrides(spark, args)
+    coverage.check_model_coverage(_abundances(spark, args), catalog, args.out, args.rank, rules)
 
 
 def tradeoff(spark: SparkSession, args: Namespace) -> None:
@@ -97,6 +129,14 @@ def grow(spark: SparkSession, args: Namespace) -> None:
     _run_stage(spark, args, tradeoff=args.tradeoff, archives=args.archives)
 
 
+def workflow(spark: SparkSession, args: Namespace) -> None:
+    """Run all six stages, from genomes and reads to growth results, passing over those that are up to date."""
+    known, key = _table(spark, args.regions, schemas.REGIONS), _table(spark, args.key, schemas.TAXONOMY_KEY)
+    tables = _counts(spark, args), key, _overrides(spark, args)
+    inputs = Inputs(args.genomes, known, args.asv_fasta, *tables, args.models, args.medium)
+    run_workflow(inputs, args.growth_function, args.out, _settings(args), args.tradeoff)
+
+
 def merge_results(spark: SparkSession, args: Namespace) -> None:
     """Merge the result archives of all listed samples, failing if one is missing."""
     samples = _table(spark, args.samples, layout(sample_id=STRING))
@@ -143,6 +183,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub
 
+    command(store_genomes, "genomes")
+    command(extract_regions, "genomes", "regions", "name")
     command(learn_genes, "genomes", "regions")
     command(find_genes, "genomes", "model")
     by_primers = command(find_amplicons, "genomes", "left", "right")
@@ -150,11 +192,15 @@ def build_parser() -> argparse.ArgumentParser:
     command(format_markers, "genomes", "regions", "name")
     command(melt_counts, "matrices")
     command(screen_counts, "counts", "asv-fasta")
+    command(remove_chimeras, "counts", "asv-fasta", "hits")
+    command(follow_hits, "hits")
     command(annotate, "batch-id", "counts", "asv-fasta", "database")
     command(annotate_hits, "batch-id", "counts", "hits")
     command(map_taxa, "abundances", "key")
-    command(check_coverage, "abundances", "models").add_argument("--overrides", help="CSV of renames from A to B")
-    stages = [command(job, "abundances", "models", "medium") for job in (tradeoff, grow)]
+    whole = command(workflow, "genomes", "regions", "asv-fasta", "counts", "key", "models", "medium")
+    for sub in (whole, command(check_coverage, "abundances", "models")):
+        sub.add_argument("--overrides", help="CSV of renames from A to B")
+    stages = [*(command(job, "abundances", "models", "medium") for job in (tradeoff, grow)), whole]
     for stage in stages:
         stage.add_argument("--growth-function", required=True, type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
         stage.add_argument("--cutoff", required=True, type=float, help="the share that a member must exceed")
@@ -164,7 +210,8 @@ def build_parser() -> argparse.ArgumentParser:
         stage.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="passed to the function")
         for name, (kind, meaning) in _EXECUTION.items():
             stage.add_argument(f"--{name.replace('_', '-')}", type=kind, default=getattr(Execution, name), help=meaning)
-    stages[1].add_argument("--tradeoff", required=True, type=float)
+    for stage in stages[1:]:
+        stage.add_argument("--tradeoff", required=True, type=float)
     stages[1].add_argument("--archives", help="folder of result archives whose samples are finished")
     merges = command(merge_results, "archives", "samples"), command(merge_tradeoffs, "tradeoffs", "samples")
     for sub in (*stages, *merges):
@@ -192,17 +239,20 @@ def _table(spark: SparkSession, path: str, schema: StructType, **options) -> Dat
 
 
 def _counts(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The largest input. Its ids hold no line breaks, so many tasks can share one file."""
-    return _table(spark, args.counts, schemas.COUNTS, line_breaks=False)
+    return _table(spark, args.counts, schemas.COUNTS)
 
 
 def _abundances(spark: SparkSession, args: Namespace, **options) -> DataFrame:
-    return _table(spark, args.abundances, layout(sample_id=STRING, abundance=DOUBLE, **{args.rank: STRING}), **options)
+    return _table(spark, args.abundances, schemas.abundance_layout(args.rank), **options)
+
+
+def _overrides(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return _table(spark, args.overrides, schemas.OVERRIDES, line_number="rule_order") if args.overrides else None
 
 
-def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+def _catalog(spark: SparkSession, args: Namespace, from_bundle: Callable = modelling.bundled_catalog) -> DataFrame:
     if args.models.endswith(BUNDLE_SUFFIX):
-        return modelling.bundled_catalog(spark, args.models)
+        return from_bundle(spark, args.models)
     return _table(spark, args.models, layout(id=STRING, **{args.rank: STRING}))
 
 
@@ -212,18 +262,22 @@ def _diet(spark: SparkSession, args: Namespace) -> DataFrame:
     return _table(spark, args.medium, schemas.MEDIUM)
 
 
-def _run_stage(spark: SparkSession, args: Namespace, **options) -> modelling.StageRun:
-    abundances = _abundances(spark, args, line_number=None if args.sample_limit is None else "row_no")
+def _settings(args: Namespace, order_column: str | None = None) -> modelling.Settings:
     passed_on = dict(option.partition("=")[::2] for option in args.option)
-    settings = modelling.Settings(
+    return modelling.Settings(
         args.cutoff,
         args.rank,
         args.ignore_samples,
         args.sample_limit,
-        order_column="row_no" if "row_no" in abundances.columns else None,
-        reuse_communities=args.reuse_communities,
+        order_column,
+        args.reuse_communities,
         options=passed_on | ({"solver": args.solver} if args.solver else {}),
         **{name: getattr(args, name) for name in _EXECUTION},
     )
+
+
+def _run_stage(spark: SparkSession, args: Namespace, **options) -> modelling.StageRun:
+    abundances = _abundances(spark, args, line_number=None if args.sample_limit is None else "row_no")
+    settings = _settings(args, "row_no" if "row_no" in abundances.columns else None)
     cohort = modelling.Cohort(abundances, _catalog(spark, args), _diet(spark, args))
     return modelling.run_stage(args.command, cohort, args.growth_function, args.out, settings, **options)

@@ -66,7 +66,7 @@ def test_both_stages_hand_model_files_the_diet_and_the_solver_to_the_function(sp
     run(f"grow {stage} --tradeoff 0.5")
     run("compare-models --bundles ./ --out ./compared")
 
-    assert len(list(tmp_path.glob("run/tradeoff/outcomes/*.parquet"))) == 20
+    assert spark.read.parquet(f"{tmp_path}/run/tradeoff/outcomes/folded/0*/rows").count() == 20
     for table in ("tradeoff/merged/*/rates", "growth/merged/*/results/growth_rates"):
         rates = spark.read.parquet(f"{tmp_path}/run/{table}").where("tradeoff = 0.5")
         assert_same_rows(rates.select("sample_id", "growth_rate", "n_diet_lines", "solver"), [("001", 2.0, 2, "exact")])
@@ -81,13 +81,16 @@ def test_regions_are_found_in_a_whole_chromosome(spark, tmp_path, run):
     (tmp_path / "new.fna.gz").write_bytes(gzip.compress(f">c\n{chromosome}".encode(), 1))
     (tmp_path / "known.csv").write_text("genome_id,seq_id,start_pos,end_pos,strand,product\nknown,c,1,250,+,16S_rRNA")
 
-    run("learn-genes --genomes ./ --regions ./known.csv --out ./model")
+    run("store-genomes --genomes ./ --out ./store")
+    run("extract-regions --genomes ./store --regions ./known.csv --name known --out ./genes")
+    run("learn-genes --genomes ./store --regions ./known.csv --out ./model")
     run("find-genes --genomes ./ --model ./model --out ./by_model")
     run(f"find-amplicons --genomes ./ --left {left} --right {right.lower()} --length 200 300 --out ./by_primers")
 
     columns, in_new = ("genome_id", "start_pos", "end_pos", "strand"), ("new", "3000021", "3000270", "-")
     assert sorted(written_rows(tmp_path / "by_model", *columns)) == [("known", "1", "250", "+"), in_new]
     assert written_rows(tmp_path / "by_primers", *columns) == [in_new]
+    assert "".join(part.read_text() for part in tmp_path.glob("genes/part-*")) == f">known 1 16S_rRNA\n{inner}\n"
 
 
 def test_outside_hits_and_results_come_in_through_the_command_line(spark, tmp_path, run):
@@ -101,12 +104,16 @@ def test_outside_hits_and_results_come_in_through_the_command_line(spark, tmp_pa
 
     run("screen-counts --counts ./counts.csv --asv-fasta ./asvs.fa --out ./screened")
     run("annotate-hits --batch-id b1 --counts ./counts.csv --hits ./hits.tsv --out ./annotated")
+    run("remove-chimeras --counts ./counts.csv --asv-fasta ./asvs.fa --hits ./hits.tsv --out ./cleaned")
+    run("follow-hits --hits ./ --out ./followed")
     run("merge-results --archives ./work --samples ./counts.csv --ignore-samples 002 --out ./strict")
     run("merge-partial --archives ./work --out ./partial")
     run("merge-manifests --manifests ./work --out ./manifest")
     run("merge-tradeoffs --tradeoffs ./work --samples ./counts.csv --ignore-samples 002 --out ./sweep")
 
     assert spark.read.parquet(str(tmp_path / "screened/screening=accepted")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "cleaned/counts.parquet")).count() == 3
+    assert written_rows(*tmp_path.glob("followed/reports/*/best_hits"), "asv", "file") == [("x", "hits.tsv")]
     (abundances,) = tmp_path.glob("annotated/b1/tables/*/abundances")
     assert written_rows(abundances, "genome_id", "abundance") == [("G1", "0.75"), ("NA", "0.25"), ("G1", "NA")]
     assert [read_results(spark, tmp_path / name).exchanges.count() for name in ("strict", "partial", "work")] == [1] * 3
