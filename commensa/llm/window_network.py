@@ -23,13 +23,15 @@ PADDING = 0
 # A batch is many short strips from all over the stream, so that its tokens are a fair sample of the corpus.
 _STRIP_TOKENS = 32
 _BATCH_STRIPS = 56
-_SYMBOL_STEP = 0.5
-_LAYER_STEP = 0.06
-_INITIAL_SPREADS = (0.4, 0.15, 0.15)
+_SYMBOL_STEP = 0.35
+_LAYER_STEP = 0.04
+_INITIAL_SPREADS = (0.25, 0.15, 0.1)
+# Queries and keys are squares plus this, so no token is ever impossible.
+_LEAST = 0.003
 
 
 class Layers(NamedTuple):
-    """A row per symbol with its embedding and the logarithm of its key, then two layers whose last row is the bias."""
+    """A row per symbol with its embedding and the roots of its key, then two layers whose last column is the bias."""
 
     symbols: np.ndarray
     to_hidden: np.ndarray
@@ -37,12 +39,12 @@ class Layers(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """A row per masked place."""
+    """A column per masked place. ``context`` and ``hidden`` end in a row of ones, which the biases multiply."""
 
     context: np.ndarray
     hidden: np.ndarray
-    queries: np.ndarray
-    keys: np.ndarray
+    query_roots: np.ndarray
+    key_roots: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,8 @@ class WindowNetwork:
         random = np.random.default_rng(0)
         for weights, spread in zip(self.layers(state), _INITIAL_SPREADS):
             weights[:] = random.normal(0, spread, weights.shape)
+        self.layers(state).symbols[:, self.n_embedding :] += 1
+        self.layers(state).to_query[:, -1] = 1
         return state
 
     def layers(self, state: np.ndarray) -> Layers:
@@ -78,14 +82,14 @@ class WindowNetwork:
 
     def keys(self, layers: Layers, symbols: np.ndarray) -> np.ndarray:
         """The key of each token."""
-        return np.exp(_vectors(layers, symbols)[:, self.n_embedding :])
+        return _positive(_vectors(layers, symbols)[:, self.n_embedding :])
 
     def log_lifts(self, layers: Layers, stream: np.ndarray, mean_key: np.ndarray) -> np.ndarray:
         """For each token of ``stream``, the logarithm of its chance in its context over its share of the corpus."""
         lifts, step, margins = [np.zeros(0)], _STRIP_TOKENS * _BATCH_STRIPS, 2 * self.radius
         for first in range(0, len(stream) - margins, step):
-            *_, queries, keys = self._forward(layers, stream[first : first + step + margins])
-            lifts.append(np.einsum("ij,ij->i", queries, keys) / (queries @ mean_key))
+            queries, keys = map(_positive, self._forward(layers, stream[first : first + step + margins])[2:])
+            lifts.append(np.einsum("ij,ij->j", queries, keys) / (mean_key @ queries))
         return np.log(np.concatenate(lifts))[stream[self.radius : -self.radius, 0] != PADDING]
 
     def train(self, state: np.ndarray, stream: np.ndarray) -> None:
@@ -101,7 +105,8 @@ class WindowNetwork:
             if masked.any():
                 rows, slopes = self.gradient(layers, window, masked[self.radius : -self.radius])
                 squares.symbols[rows] += np.einsum("ij,ij->i", slopes.symbols, slopes.symbols) / slopes.symbols.shape[1]
-                layers.symbols[rows] -= slopes.symbols * (_SYMBOL_STEP / np.sqrt(squares.symbols[rows]))[:, None]
+                steps = slopes.symbols * (_SYMBOL_STEP / np.sqrt(squares.symbols[rows]))[:, None]
+                layers.symbols[rows] = layers.symbols.take(rows, axis=0) - steps
                 for weights, square, slope in zip(layers[1:], squares[1:], slopes[1:]):
                     square += slope * slope
                     weights -= _LAYER_STEP * slope / np.sqrt(square)
@@ -111,23 +116,21 @@ class WindowNetwork:
 
         ``masked`` marks the places to predict; ``window`` reaches ``radius`` further on each side.
         """
-        context, hidden, queries, keys = self._forward(layers, window)
-        masked = masked.astype(keys.dtype)
-        mean_key = masked @ keys / masked.sum()
-        credit = queries * keys
-        credit *= (masked / np.einsum("ij->i", credit))[:, None]
-        queries *= (masked / (queries @ mean_key))[:, None]
-        at_query = queries * mean_key - credit
-        at_hidden = (at_query @ layers.to_query[:-1].T) * (1 - hidden * hidden)
-
-        at_embedding = np.zeros((len(window), self.n_embedding), keys.dtype)
-        for shift, weights in zip(self._shifts, np.split(layers.to_hidden[:-1], len(self._shifts))):
-            at_embedding[shift : shift + len(masked)] += at_hidden @ weights.T
-        at_key = keys * np.outer(masked, masked @ queries / masked.sum()) - credit
-        at_vectors = np.hstack([at_embedding, np.pad(at_key, ((self.radius, self.radius), (0, 0)))])
-        rows, at_symbols = _sum_by_symbol(window, at_vectors)
-        at_layers = (np.vstack([below.T @ at, masked @ at]) for below, at in ((context, at_hidden), (hidden, at_query)))
-        return rows, Layers(at_symbols, *at_layers)
+        context, hidden, query_roots, key_roots = self._forward(layers, window)
+        queries, keys, masked = _positive(query_roots), _positive(key_roots), masked.astype(hidden.dtype)
+        mean_key = keys @ masked / masked.sum()
+        over_own, over_all = 2 * masked / np.einsum("ij,ij->j", queries, keys), 2 * masked / (mean_key @ queries)
+        at_query = query_roots * (np.outer(mean_key, over_all) - keys * over_own)
+        at_key = key_roots * (np.outer(queries @ over_all / masked.sum(), masked) - queries * over_own)
+        at_hidden = (layers.to_query[:, :-1].T @ at_query) * (hidden[:-1] > 0)
+
+        at_vectors = np.zeros((self.n_embedding + self.n_key, len(window)), hidden.dtype)
+        at_vectors[self.n_embedding :, self.radius : -self.radius] = at_key
+        at_context = (layers.to_hidden[:, :-1].T @ at_hidden).reshape(-1, self.n_embedding, len(masked))
+        for shift, at_side in zip(self._shifts, at_context):
+            at_vectors[: self.n_embedding, shift : shift + len(masked)] += at_side
+        rows, at_symbols = self._sum_by_symbol(window, at_vectors.T.copy())
+        return rows, Layers(at_symbols, at_hidden @ context.T, at_query @ hidden.T)
 
     @cached_property
     def _shifts(self) -> list[int]:
@@ -135,7 +138,7 @@ class WindowNetwork:
 
     @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:
-        dense = [(2 * self.radius * self.n_embedding + 1, self.n_hidden), (self.n_hidden + 1, self.n_key)]
+        dense = [(self.n_hidden, 2 * self.radius * self.n_embedding + 1), (self.n_key, self.n_hidden + 1)]
         return [(self.n_symbols, self.n_embedding + self.n_key), *dense, (self.n_symbols,), *dense]
 
     def _arrays(self, state: np.ndarray) -> list[np.ndarray]:
@@ -143,24 +146,32 @@ class WindowNetwork:
         return [state[start:stop].reshape(shape) for (start, stop), shape in zip(bounds, self._shapes)]
 
     def _forward(self, layers: Layers, window: np.ndarray) -> _Pass:
-        vectors, n = _vectors(layers, window), len(window) - 2 * self.radius
-        context = np.hstack([vectors[shift : shift + n, : self.n_embedding] for shift in self._shifts])
-        hidden = np.tanh(context @ layers.to_hidden[:-1] + layers.to_hidden[-1])
-        queries = np.exp(hidden @ layers.to_query[:-1] + layers.to_query[-1])
-        return _Pass(context, hidden, queries, np.exp(vectors[self.radius : -self.radius, self.n_embedding :]))
+        vectors, n = _vectors(layers, window).T.copy(), len(window) - 2 * self.radius
+        hidden = np.ones((self.n_hidden + 1, n), vectors.dtype)
+        context = np.concatenate([*(vectors[: self.n_embedding, at : at + n] for at in self._shifts), hidden[-1:]])
+        np.maximum(layers.to_hidden @ context, np.zeros_like(hidden[-1]), out=hidden[:-1])
+        return _Pass(context, hidden, layers.to_query @ hidden, vectors[self.n_embedding :, self.radius : -self.radius])
+
+    def _sum_by_symbol(self, window: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        occurs, numbers = np.zeros(self.n_symbols, bool), np.empty(self.n_symbols, np.intp)
+        occurs[window] = True
+        rows = np.flatnonzero(occurs)
+        numbers[rows] = np.arange(len(rows))
+        # Seen as complex numbers, two columns are added in the time of one.
+        pairs = values.view(np.promote_types(values.dtype, np.complex64))
+        sums = np.zeros(len(rows) * pairs.shape[1], pairs.dtype)
+        cells = np.arange(len(sums)).reshape(len(rows), -1)
+        for column in window.T:
+            np.add.at(sums, cells.take(numbers[column], axis=0).ravel(), pairs.ravel())
+        return rows, sums.view(values.dtype).reshape(len(rows), -1)
+
+
+def _positive(roots: np.ndarray) -> np.ndarray:
+    squares = roots * roots
+    squares += _LEAST
+    return squares
 
 
 def _vectors(layers: Layers, symbols: np.ndarray) -> np.ndarray:
     first, *others = (layers.symbols.take(column, axis=0) for column in symbols.T)
     return sum(others, first)
-
-
-def _sum_by_symbol(window: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rows, numbers = np.unique(window, return_inverse=True)
-    # Seen as complex numbers, two columns are added in the time of one.
-    pairs = values.view(np.promote_types(values.dtype, np.complex64))
-    sums = np.zeros(len(rows) * pairs.shape[1], pairs.dtype)
-    cells = np.arange(len(sums)).reshape(len(rows), -1)
-    for column in numbers.T:
-        np.add.at(sums, cells.take(column, axis=0).ravel(), pairs.ravel())
-    return rows, sums.view(values.dtype).reshape(len(rows), -1)

@@ -54,8 +54,8 @@ def test_scores_equal_a_full_softmax_token_by_token(spark):
 
     def chances(context):
         embedded = np.concatenate([vector_of.get(word, 2 * symbols[PADDING])[:width] for word in context])
-        query = np.exp(np.append(np.tanh(np.append(embedded, 1) @ to_hidden), 1) @ to_query)
-        weights = {word: (counts[word] + 0.5) * query @ np.exp(vector[width:]) for word, vector in vector_of.items()}
+        query = (to_query @ np.append(np.maximum(to_hidden @ np.append(embedded, 1), 0), 1)) ** 2 + 0.003
+        weights = {word: (counts[word] + 0.5) * query @ (own[width:] ** 2 + 0.003) for word, own in vector_of.items()}
         total = sum(weights.values()) + 0.5 * query.sum()
         return {word: weight / total for word, weight in weights.items()}
 
