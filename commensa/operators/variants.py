@@ -9,7 +9,7 @@ anew, for as long as that lowers the cost.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from commensa.functions.dna import plain_bases
 from commensa.scaling.graphs import connected_components, local_components
 from commensa.scaling.joins import fan_out_join, lookup, matching, not_matching, with_group_values
-from commensa.scaling.tasks import flat_map_records, hash_slot, task_count, widen
+from commensa.scaling.tasks import flat_map_records, hash_slot, remembered, task_count, widen
 from commensa.schemas import STRING, layout
 from commensa.scratch import materialize
 from commensa.sources.tables import concat_tables
@@ -89,7 +89,7 @@ def _finer_parts(members: DataFrame, percent_apart: int, level: int) -> DataFram
     return parts.select("whole", bucket.alias("bucket"), "node")
 
 
-@lru_cache(16)
+@remembered(16)
 def _part_weights(length: int, percent_apart: int, level: int) -> np.ndarray:
     """A column per part, with a random number at each of its positions."""
     random, n_parts = np.random.default_rng(level), length * percent_apart // 100 + 1

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import wraps
 from itertools import batched
 from typing import Any
 
@@ -71,6 +72,25 @@ def content_digest(df: DataFrame) -> str:
     return "-".join(map(str, df.agg(F.count("*"), F.sum(row_hash)).first()))
 
 
+def remembered(max_results: int) -> Callable[[Callable], Callable]:
+    """Keep a function's latest results. Unlike one under ``lru_cache``, it reaches workers that lack this package."""
+
+    def decorate(function: Callable) -> Callable:
+        results = {}
+
+        @wraps(function)
+        def remembering(*arguments):
+            if arguments not in results:
+                if len(results) >= max_results:
+                    results.clear()
+                results[arguments] = function(*arguments)
+            return results[arguments]
+
+        return remembering
+
+    return decorate
+
+
 def records(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of ``batch`` as tuples, with arrays as NumPy arrays."""
     return zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))

@@ -15,7 +15,6 @@ import os
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import lru_cache
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from commensa.functions.text import without_suffix
 from commensa.scaling.joins import lookup
-from commensa.scaling.tasks import content_digest, flat_map_records, widen
+from commensa.scaling.tasks import content_digest, flat_map_records, remembered, widen
 from commensa.schemas import BINARY, STRING, layout
 from commensa.sources.listing import list_files
 from commensa.sources.paths import full_uri, join_path
@@ -143,7 +142,7 @@ def open_by_range(path: str) -> BinaryIO:
     return io.BufferedReader(_RangedFile(path), _BYTES_PER_REQUEST)
 
 
-@lru_cache(64)
+@remembered(64)
 def _locate_folder(folder: str, process: int) -> tuple[fs.FileSystem, str]:
     """A forked ``process`` must not share its parent's connections."""
     return arrow_location(quote(f"{folder}/", safe="/:@"))
