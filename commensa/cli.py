@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from commensa import schemas
+from commensa.operators.hits import MAX_TARGETS
 from commensa.operators.markers import reheader
 from commensa.operators.simulation import Execution
 from commensa.operators.tradeoffs import growth_distribution
@@ -98,7 +99,8 @@ def follow_hits(spark: SparkSession, args: Namespace) -> None:
 
 def annotate(spark: SparkSession, args: Namespace) -> None:
     """Search ASVs against a marker database and turn their counts into abundances of genomes."""
-    annotation.annotate_amplicons(args.batch_id, args.asv_fasta, _counts(spark, args), args.database, args.out)
+    inputs = args.batch_id, args.asv_fasta, _counts(spark, args), args.database
+    annotation.annotate_amplicons(*inputs, args.out, args.max_targets, with_gaps=args.with_gaps)
 
 
 def annotate_hits(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +136,7 @@ def workflow(spark: SparkSession, args: Namespace) -> None:
     known, key = _table(spark, args.regions, schemas.REGIONS), _table(spark, args.key, schemas.TAXONOMY_KEY)
     tables = _counts(spark, args), key, _overrides(spark, args)
     inputs = Inputs(args.genomes, known, args.asv_fasta, *tables, args.models, args.medium)
-    run_workflow(inputs, args.growth_function, args.out, _settings(args), args.tradeoff)
+    run_workflow(inputs, args.growth_function, args.out, _settings(args), args.tradeoff, args.with_gaps)
 
 
 def merge_results(spark: SparkSession, args: Namespace) -> None:
@@ -194,10 +196,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(screen_counts, "counts", "asv-fasta")
     command(remove_chimeras, "counts", "asv-fasta", "hits")
     command(follow_hits, "hits")
-    command(annotate, "batch-id", "counts", "asv-fasta", "database")
+    search = command(annotate, "batch-id", "counts", "asv-fasta", "database")
+    search.add_argument("--max-targets", type=int, default=MAX_TARGETS, help="the most hits written per ASV")
     command(annotate_hits, "batch-id", "counts", "hits")
     command(map_taxa, "abundances", "key")
     whole = command(workflow, "genomes", "regions", "asv-fasta", "counts", "key", "models", "medium")
+    for sub in (whole, search):
+        sub.add_argument("--with-gaps", action="store_true", help="allow insertions and deletions in the search")
     for sub in (whole, command(check_coverage, "abundances", "models")):
         sub.add_argument("--overrides", help="CSV of renames from A to B")
     stages = [*(command(job, "abundances", "models", "medium") for job in (tradeoff, grow)), whole]

@@ -64,6 +64,11 @@ def gapped_marker_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_with_gaps(*_search_inputs(spark, data_dir))
 
 
+def gapped_marker_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ASV's 500 best markers with insertions and deletions allowed, with the length and identity of each hit."""
+    return search.search_sequences(*_search_inputs(spark, data_dir), with_gaps=True).drop("header")
+
+
 def dereplicate_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse identical 16S genes across genomes, showing which sequences cannot tell species apart."""
     genes, key = marker_genes(stored_markers(spark, data_dir)), cohort_table(spark, data_dir, "taxonomy_key")

@@ -73,6 +73,17 @@ def test_gapped_marker_search(spark, cohort):
         assert score == true[strand, sequence_of[genome_id, record_no]] == max(true.values()), asv
 
 
+def test_gapped_marker_hits(spark, cohort):
+    search, expected = dna.Search(cohort.markers), []
+    for asv, query in cohort.asvs.items():
+        hits = search.gapped_hits(query, lambda *pair: (float(dna.local_alignment_score(*pair)),))
+        expected += [(asv, rank, *marker[:2], *found) for rank, (marker, *found) in enumerate(hits[:500], 1)]
+    found = sequences.gapped_marker_hits(spark, cohort.path)
+    assert_same_rows(found.select("asv", "hit_rank", "genome_id", "record_no", "strand", "score"), expected)
+    n_edits = found.align_length - found.nident
+    assert found.where(~(found.nident - found.score).between(2 * n_edits, 2.5 * n_edits)).isEmpty()
+
+
 def test_cluster_asv_variants(spark, cohort):
     cluster_of = dna.hamming_clusters(cohort.asvs)
     sizes = Counter(cluster_of.values())

@@ -20,6 +20,14 @@ def mutated(rng, sequence, n_changes):
     return "".join(bases)
 
 
+def with_indels(rng, sequence, n_changes):
+    for _ in range(n_changes):
+        at, length, is_insertion = rng.randrange(len(sequence)), rng.randint(1, 3), rng.random() < 0.5
+        rest = random_bases(rng, length) + sequence[at:] if is_insertion else sequence[at + length :]
+        sequence = sequence[:at] + rest
+    return sequence
+
+
 def other_strand(sequence):
     return sequence.translate(_COMPLEMENT)[::-1]
 
@@ -60,6 +68,21 @@ def local_alignment_score(query, marker):
     return best
 
 
+def local_alignment(query, marker):
+    """Score, length and matches of the best alignment, with the fewest gaps and then mismatches, cell by cell."""
+    empty = best = (0, 0, 0, 0)
+    row = [empty] * (len(marker) + 1)
+    for q in query:
+        above, row = row, [empty]
+        for m, (score, gaps, wrong, right), up in zip(marker, above, above[1:]):
+            paired = (score + 1, gaps, wrong, right + 1) if q == m != "N" else (score - 2, gaps, wrong - 1, right)
+            score, gaps, wrong, right = max(up, row[-1])
+            row.append(max(empty, paired, (score - 2.5, gaps - 1, wrong, right)))
+        best = max(best, *row)
+    score, gaps, wrong, right = best
+    return score, right - gaps - wrong, right
+
+
 class Search:
     """Seeded search by dictionary lookup."""
 
@@ -91,6 +114,15 @@ class Search:
             hits += [(marker, strand, *run) for marker in self.markers[sequence]]
         return sorted(hits, key=lambda hit: (-hit[2], hit[0]))
 
+    def gapped_hits(self, query, align=local_alignment):
+        """Like ``hits``, by aligning the whole of every marker that shares a word."""
+        best = {}
+        for strand, bases, sequence in sorted({diagonal[:3] for diagonal in self.diagonals(query)}):
+            found = strand, *align(bases, sequence)
+            best[sequence] = max(best.get(sequence, found), found, key=lambda hit: hit[1])
+        hits = [(marker, *found) for sequence, found in best.items() for marker in self.markers[sequence]]
+        return sorted(hits, key=lambda hit: (-hit[2], hit[0]))
+
 
 def hamming_clusters(sequences):
     """For each id the lowest id that it is chained to by at most 3% differing positions."""

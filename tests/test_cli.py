@@ -54,6 +54,32 @@ def test_from_genomes_to_growth_rates(spark, tmp_path, run):
     assert_same_rows(results.exchanges.select("reaction", "flux"), [("EX_a", -0.5), ("EX_b", 0.0)] * 2)
 
 
+def test_a_read_with_a_deletion_finds_its_genome_only_with_gaps(spark, tmp_path, run):
+    rng = random.Random(4)
+    gene = dna.random_bases(rng, 250)
+    read = gene[:125] + gene[126:]
+    regions = "genome_id,seq_id,start_pos,end_pos,strand,product\n"
+    for name, bases in {"source": gene, "decoy": read[:160] + dna.random_bases(rng, 90)}.items():
+        (tmp_path / f"{name}.fna.gz").write_bytes(gzip.compress(f">c\n{bases}".encode()))
+        regions += f"{name},c,1,250,+,16S_rRNA\n"
+    (tmp_path / "regions.csv").write_text(regions)
+    (tmp_path / "asvs.fa").write_text(f">x\n{read}\n")
+    (tmp_path / "counts.csv").write_text("sample_id,asv,count\nS,x,5\n")
+    annotate = "annotate --batch-id b --counts ./counts.csv --asv-fasta ./asvs.fa --database ./db/gut --out ./out"
+
+    run("format-markers --genomes ./ --regions ./regions.csv --name gut --out ./db")
+    for options in ("", "--with-gaps", "--with-gaps"):
+        run(f"{annotate} {options}")
+
+    gapless, *with_gaps = sorted(tmp_path.glob("out/b/tables/0*"))
+    assert len(with_gaps) == len(list(tmp_path.glob("out/b/search/0*"))) == 2
+    assert written_rows(gapless / "abundances", "genome_id") == [("decoy",)]
+    for folder in with_gaps:
+        best = spark.read.csv(str(folder / "best_hits"), sep="\t", header=True)
+        expected = [("source", "250", "99.6", "true")]
+        assert_same_rows(best.selectExpr("accession", "align_length", "pident", "lower(passed)"), expected)
+
+
 def test_both_stages_hand_model_files_the_diet_and_the_solver_to_the_function(spark, tmp_path, run):
     models = {"x/data/manifest.csv": "id,species,file\nM1,A one,a.json\nM2,B two,absent.json\n"}
     (tmp_path / "models.qza").write_bytes(zip_bytes(models | {"x/data/a.json": '{"exchanges": ["EX_a", "EX_b"]}'}))
