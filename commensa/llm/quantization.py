@@ -13,11 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commensa.llm import batches
 from commensa.llm.cover_tree import CoverTree
+from commensa.llm.model_files import load_arrays, save_arrays
 from commensa.schemas import require_columns
 from commensa.scratch import materialize, scratch_scope
 
@@ -32,6 +33,16 @@ class Quantizer:
     codebooks: np.ndarray
     scale: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Quantizer":
+        """The quantizer stored at ``path``."""
+        stored = load_arrays(spark, path, "quantizer")
+        return cls(stored["codebooks"], stored["scale"].item())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the quantizer at a new ``path``. Its codes cannot be decoded without it."""
+        save_arrays(spark, path, "quantizer", codebooks=self.codebooks, scale=self.scale)
+
     def digest(self) -> str:
         """The SHA-256 of all components in decimal, joined by commas. It tells which codebooks a code belongs to."""
         return hashlib.sha256(",".join(map(str, self.codebooks.ravel().tolist())).encode()).hexdigest()

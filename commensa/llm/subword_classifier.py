@@ -7,17 +7,18 @@ other than ASCII white space. Case and punctuation stay, because they tell of qu
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commensa.llm import batches
 from commensa.llm.averaging import train_and_average
 from commensa.llm.documents import valid_text
+from commensa.llm.model_files import load_arrays, save_arrays
 from commensa.scaling.tasks import hash_slot
 from commensa.schemas import require_columns
 from commensa.scratch import materialize, scratch_scope
@@ -91,6 +92,17 @@ class QualityModel:
     output: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model stored at ``path``."""
+        stored = load_arrays(spark, path, "quality model")
+        return cls(Subwords(*stored.pop("subwords").tolist()), **stored)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model at a new ``path``, so that later parts of a corpus are judged by the same standard."""
+        weights = {"embeddings": self.embeddings, "output": self.output, "bias": self.bias}
+        save_arrays(spark, path, "quality model", subwords=astuple(self.subwords), **weights)
+
     def predict(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the chance that the text is good, and ``predicted``, 1 from ``threshold`` on and else 0.
 
