@@ -3,6 +3,9 @@
 Words, pairs of words and the character n-grams of words are hashed to the rows of one table of vectors. A text is the
 mean of its features' vectors, and a softmax over that mean gives the chance of each label. Words are runs of characters
 other than ASCII white space. Case and punctuation stay, because they tell of quality.
+
+A mean of such vectors cannot learn that repetition is bad, since every text repeats other words. So two kinds of word
+n-gram also have a row that all of their kind share: a pair of equal words, and a triple that its text has had before.
 """
 
 import math
@@ -24,11 +27,12 @@ from commensa.schemas import require_columns
 from commensa.scratch import materialize, scratch_scope
 
 _N_LABELS = 2
+_DOUBLED_WORD, _REPEATED_TRIPLE = batches.mix(np.arange(2, dtype=np.uint64))
 
 
 @dataclass(frozen=True)
 class Subwords:
-    """The features: words, pairs of them, and ``shortest`` to ``longest`` characters of a word between two blanks."""
+    """The features: word n-grams, and ``shortest`` to ``longest`` characters of a word between two blanks."""
 
     bucket_bits: int = 18
     shortest: int = 3
@@ -41,12 +45,23 @@ class Subwords:
     def buckets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of feature, the bucket of every occurrence and the bounds between those of the texts."""
         data, offsets = batches.byte_view(texts)
+        yield from self._word_ngrams(data, offsets)
+        yield from self._character_ngrams(data, offsets)
+
+    def _word_ngrams(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words = batches.find_words(data, offsets)
         hashes, owners = batches.hash_spans(data, words.starts, words.ends), words.owners
         yield self._bucket(hashes), words.bounds
-        paired = np.flatnonzero(owners[:-1] == owners[1:])
-        yield self._bucket(hashes[paired] * batches.GOLDEN + hashes[paired + 1]), np.searchsorted(paired, words.bounds)
+        pairs, paired = hashes[:-1] * batches.GOLDEN + hashes[1:], np.flatnonzero(owners[:-1] == owners[1:])
+        yield self._bucket(pairs[paired]), np.searchsorted(paired, words.bounds)
+
+        tripled = np.flatnonzero(owners[:-2] == owners[2:])
+        triples = batches.mix(pairs[tripled] + owners[tripled].astype(np.uint64)) + hashes[tripled + 2]
+        doubled, repeated = paired[hashes[paired] == hashes[paired + 1]], tripled[batches.occurs_again(triples)[1]]
+        for kind, starts in ((_DOUBLED_WORD, doubled), (_REPEATED_TRIPLE, repeated)):
+            yield self._bucket(np.full(len(starts), kind)), np.searchsorted(starts, words.bounds)
 
+    def _character_ngrams(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         # With a blank around every text, no n-gram reaches into the next one.
         spaced = np.insert(np.where(batches.is_white_space(data), np.uint8(ord(" ")), data), offsets, ord(" "))
         points = batches.code_points(spaced)
