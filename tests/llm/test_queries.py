@@ -130,4 +130,4 @@ def test_quality_scores(spark):
     rows, labels = tuples(queries.quality_scores(spark, str(DATA))), column("labels", "quality")
     assert all(held == (zlib.crc32(b"%d" % i) % 5 == 0) and flag == (score >= 0.3) for i, held, score, flag in rows)
     flags = grouped((labels.get(doc_id), flag) for doc_id, held, _, flag in rows if held)
-    assert fmean(flags[1]) >= 0.97 and fmean(flags[0]) <= 0.4
+    assert fmean(flags[1]) >= 0.97 and fmean(flags[0]) <= 0.2
