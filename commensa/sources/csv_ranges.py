@@ -51,18 +51,16 @@ class CsvFile:
 
     def count_quotes(self, start: int, stop: int) -> tuple[bool, bool]:
         """Whether the range ends inside a quoted field if it starts outside one, and if it starts inside."""
-        self._lines.skip_to(start)
         states = False, True
-        for chunk in self._lines.chunks(stop):
+        for chunk in self._lines.chunks(start, stop) if self._lines.can_split else ():
             after = {inside: ends_inside(chunk, self.separator, inside) for inside in set(states)}
             states = after[states[0]], after[states[1]]
         return states
 
     def records(self, start: int, stop: int, inside: bool) -> Iterator[pa.ListArray]:
         """The fields of the records that start in the range, a chunk at a time."""
-        self._lines.skip_to(start)
         in_foreign_record, unfinished = inside, bytearray()
-        for chunk in self._lines.chunks(stop):
+        for chunk in self._lines.chunks(start, stop):
             ends, inside = record_ends(chunk, self.separator, inside)
             if len(ends):
                 yield split_records(unfinished + chunk[ends[0] if in_foreign_record else 0 : ends[-1]], self.separator)

@@ -1,5 +1,6 @@
 """Text files cut into byte ranges, so that many tasks share a large one. A range owns the lines that start in it."""
 
+import gzip
 import io
 import math
 from collections.abc import Iterator
@@ -12,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commensa.scaling.tasks import size_setting
+from commensa.sources import blocked_gzip
 from commensa.sources.files import locate, open_by_range
 from commensa.sources.line_order import number_lines_per_file
 
 END_OF_FILE = 2**63 - 1
 
-# Such files can only be unpacked from their start, so each is one range.
-_COMPRESSED = ("gz", "bz2", "lz4", "zst")
+# Gzip can be shared if it is blocked, which only its content tells. The other formats are each one range.
+_GZIP, _NEVER_SPLIT = ("gz", "bgz"), ("bz2", "lz4", "zst")
 _CHUNK_BYTES = 256 << 10
 
 
@@ -26,22 +28,16 @@ class Lines:
     """The lines of a file as bytes, with their ends. By default a line ends in LF, CRLF or CR, in any mixture."""
 
     def __init__(self, path: str, line_end: str = ""):
-        file_system, location = locate(path)
-        is_compressed = path.rpartition(".")[2] in _COMPRESSED
-        self._line_end, self.position = line_end, 0
-        self._text = self._as_text(file_system.open_input_stream(location) if is_compressed else open_by_range(path))
+        (file_system, location), suffix = locate(path), path.rpartition(".")[2]
+        self._path, self._is_gzip, self._line_end, self.position = path, suffix in _GZIP, line_end, 0
+        self._file = file_system.open_input_stream(location) if suffix in _NEVER_SPLIT else open_by_range(path)
+        self.can_split = blocked_gzip.block_length(self._file, 0) > 0 if self._is_gzip else suffix not in _NEVER_SPLIT
+        self._text = self._as_text(self._file if suffix in _NEVER_SPLIT else self._content_from(0))
 
     def close(self) -> None:
         """Close the file."""
         self._text.close()
-
-    def skip_to(self, start: int) -> None:
-        """Go on at the first line that starts at ``start`` or later, without reading what lies before."""
-        if start > self.position:
-            file, self.position = self._text.detach(), start - 1
-            file.seek(self.position)
-            self._text = self._as_text(file)
-            self.read()
+        self._file.close()
 
     def read(self, n_bytes: int = 1) -> bytes:
         """The whole lines that start within the next ``n_bytes``; nothing at the end of the file."""
@@ -49,11 +45,40 @@ class Lines:
         self.position += len(lines)
         return lines
 
-    def chunks(self, stop: int) -> Iterator[bytes]:
-        """The lines that start before ``stop``, a bounded number of bytes or one line at a time."""
+    def chunks(self, start: int, stop: int) -> Iterator[bytes]:
+        """The unread lines of a range of the file, a bounded number of bytes or one line at a time.
+
+        What lies before them is not fetched. Unless the file ``can_split``, its first range has all lines.
+        """
+        entry = start - 1
+        if not self.can_split:
+            start, stop = 0, 0 if start else END_OF_FILE
+        elif self._is_gzip:
+            entry, start, stop = self._unpacked_range(start, stop)
+        if start > self.position:
+            self._text.detach()
+            self._text, self.position = self._as_text(self._content_from(entry)), start - 1
+            self.read()
         while self.position < stop and (chunk := self.read(min(stop - self.position, _CHUNK_BYTES))):
             yield chunk
 
+    def _unpacked_range(self, start: int, stop: int) -> tuple[int, int, int]:
+        """The first block that begins in a range, and the positions of the lines that the range's blocks own.
+
+        A line at a block's very start goes with the block before. Skipped content need not be counted in full.
+        """
+        with open_by_range(self._path) as file:
+            if (block := blocked_gzip.first_block(file, start, stop)) is None:
+                return 0, 0, 0
+            first = blocked_gzip.unpacked_bytes(file, 0, block, enough=self.position) + 1
+            if stop != END_OF_FILE:
+                stop = first + blocked_gzip.unpacked_bytes(file, block, stop)
+        return block, first if block else 0, stop
+
+    def _content_from(self, offset: int) -> BinaryIO:
+        self._file.seek(offset)
+        return gzip.GzipFile(fileobj=self._file, mode="rb") if self._is_gzip else self._file
+
     def _as_text(self, file: BinaryIO) -> io.TextIOWrapper:
         """In Latin-1 a character is a byte, so lengths are positions."""
         return io.TextIOWrapper(file, "latin-1", newline=self._line_end)
@@ -70,7 +95,7 @@ class ByteRanges:
         step = min(most, max(opening, cost // spark.sparkContext.defaultParallelism, 1))
         self._n_tasks, self.any_file_is_split = max(1, math.ceil(cost / step)), largest > step
 
-        last = F.when(F.substring_index("path", ".", -1).isin(*_COMPRESSED), 0).otherwise(size - 1)
+        last = F.when(F.substring_index("path", ".", -1).isin(*_NEVER_SPLIT), 0).otherwise(size - 1)
         starts = files.where(size > 0).withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
         stop = F.when(F.col("start") + step <= last, F.col("start") + step).otherwise(END_OF_FILE)
         self.table = starts.select("path", "start", stop.alias("stop"))
@@ -89,9 +114,8 @@ def read_lines(files: DataFrame) -> DataFrame:
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, start, stop in (row.values() for batch in batches for row in batch.to_pylist()):
         with closing(Lines(path, "\n")) as lines:
-            lines.skip_to(start)
             n_before = 0
-            for chunk in lines.chunks(stop):
+            for chunk in lines.chunks(start, stop):
                 values = chunk.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n").split("\n")
                 origin = pa.repeat(path, len(values)), np.full(len(values), start), n_before + np.arange(len(values))
                 yield pa.record_batch([*origin, values], names=["path", "_split", "_serial", "value"])
