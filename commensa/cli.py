@@ -100,7 +100,8 @@ def follow_hits(spark: SparkSession, args: Namespace) -> None:
 def annotate(spark: SparkSession, args: Namespace) -> None:
     """Search ASVs against a marker database and turn their counts into abundances of genomes."""
     inputs = args.batch_id, args.asv_fasta, _counts(spark, args), args.database
-    annotation.annotate_amplicons(*inputs, args.out, args.max_targets, with_gaps=args.with_gaps)
+    options = {"with_gaps": args.with_gaps, "alignments": args.alignments}
+    annotation.annotate_amplicons(*inputs, args.out, args.max_targets, **options)
 
 
 def annotate_hits(spark: SparkSession, args: Namespace) -> None:
@@ -198,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(follow_hits, "hits")
     search = command(annotate, "batch-id", "counts", "asv-fasta", "database")
     search.add_argument("--max-targets", type=int, default=MAX_TARGETS, help="the most hits written per ASV")
+    search.add_argument("--alignments", help="folder in which batches share their searches, so that none is repeated")
     command(annotate_hits, "batch-id", "counts", "hits")
     command(map_taxa, "abundances", "key")
     whole = command(workflow, "genomes", "regions", "asv-fasta", "counts", "key", "models", "medium")

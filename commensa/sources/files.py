@@ -27,7 +27,7 @@ from commensa.functions.text import without_suffix
 from commensa.scaling.joins import lookup
 from commensa.scaling.tasks import content_digest, flat_map_records, remembered, widen
 from commensa.schemas import BINARY, STRING, layout
-from commensa.sources.listing import list_files
+from commensa.sources.listing import list_files, look_up_files
 from commensa.sources.paths import full_uri, join_path
 
 FILES = layout(path=STRING, stem=STRING, content=BINARY)
@@ -43,9 +43,12 @@ class StoreError(Exception):
 
 
 class Folder:
-    """The files directly inside ``path`` whose names end in ``suffix``, or the single file at ``path``."""
+    """The files directly inside ``path`` whose names end in ``suffix``, or the single file at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, suffix: str = ""):
+    Given a stored table of stems to look ``among``, many tasks ask for just those files, and the folder is not listed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, suffix: str = "", among: DataFrame | None = None):
         uri = full_uri(spark, path)
         file_system, target = arrow_location(uri)
         kind = file_system.get_file_info(target).type
@@ -55,7 +58,14 @@ class Folder:
         if kind == fs.FileType.File:
             self.base, self.path = self.base.rpartition("/")[0], self.path.rpartition("/")[0]
 
-        files, self.n_files, _, n_bytes, self.largest = list_files(spark, file_system, target, suffix)
+        if among is None:
+            listing = list_files(spark, file_system, target, suffix)
+        else:
+            names = among.select(F.concat("stem", F.lit(suffix)).alias("name"))
+            if kind == fs.FileType.File:
+                names = names.where(F.col("name") == target.rpartition("/")[2])
+            listing = look_up_files(names, file_system, self.base)
+        files, self.n_files, _, n_bytes, self.largest = listing
         self._listing = files.withColumn("stem", without_suffix("name", suffix))
         self.n_tasks = tasks_for_files(spark, self.n_files, n_bytes)
 
@@ -71,6 +81,10 @@ class Folder:
         """A short text that changes when a file is added, removed or written again."""
         return content_digest(self._listing)
 
+    def file_versions(self) -> DataFrame:
+        """``(stem, version)`` of every file, with a number that changes when it is written again."""
+        return self._listing.select("stem", F.xxhash64("size", "modified").alias("version"))
+
     def spread(self, stems: DataFrame | None = None) -> DataFrame:
         """``stems()``, or a subset, dealt out by the hash of the stem to as many tasks as opening the files needs."""
         return (self.stems() if stems is None else stems).repartition(self.n_tasks, "stem")

@@ -2,12 +2,15 @@
 
 On a mounted file system, reading names is cheap and every size is a request of its own. So the names are streamed into
 a table, and many tasks look the sizes up, each for a range of names. An object store sends sizes along with the names.
+
+Where the possible names are known, from a sample sheet or a store's inventory, the folder is not listed at all.
 """
 
+import errno
 import math
 import os
 from collections.abc import Iterator
-from contextlib import suppress
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -18,10 +21,14 @@ from pyspark.sql import functions as F
 from commensa.scaling.tasks import flat_map_records
 from commensa.schemas import LONG, STRING, layout
 from commensa.scratch import materialize
+from commensa.sources.paths import join_path
 
 LISTING = layout(name=STRING, size=LONG, modified=LONG)
 FILES_PER_TASK = 5_000
 
+# No store has longer names, and some answer a request for one with an error.
+_MAX_NAME_BYTES = 1024
+
 
 class Listing(NamedTuple):
     """A stored table of ``LISTING``, with ``modified`` in nanoseconds, and its totals."""
@@ -38,11 +45,6 @@ def list_files(
 ) -> Listing:
     """The files directly inside ``path`` whose names end in ``suffix``, or the single file at ``path``."""
 
-    def measure(name: str) -> Iterator[tuple]:
-        with suppress(FileNotFoundError):
-            status = os.stat(os.path.join(path, name))
-            yield name, status.st_size, status.st_mtime_ns
-
     def read_names(_) -> Iterator[tuple]:
         target = file_system.get_file_info(path)
         if target.is_file or not isinstance(file_system, fs.LocalFileSystem):
@@ -51,14 +53,34 @@ def list_files(
             return
         with os.scandir(path) as entries:
             names = (entry.name for entry in entries if entry.name.endswith(suffix) and entry.is_file())
-            yield from (row for name in islice(names, files_per_task) for row in measure(name))
+            yield from (row for name in islice(names, files_per_task) for row in _measure(file_system, path, name))
             yield from ((name, None, None) for name in names)
 
     listing = _summarised(flat_map_records(spark.range(0, 1, 1, 1), read_names, LISTING))
     if listing.n_measured == listing.n_files:
         return listing
-    name_ranges = listing.files.select("name").repartitionByRange(math.ceil(listing.n_files / files_per_task), "name")
-    return _summarised(flat_map_records(name_ranges, measure, LISTING))
+    return look_up_files(listing.files, file_system, path, files_per_task)
+
+
+def look_up_files(
+    names: DataFrame, file_system: fs.FileSystem, folder: str, files_per_task: int = FILES_PER_TASK
+) -> Listing:
+    """The files directly inside ``folder`` that have a ``name`` of the stored table. Each task asks for one range."""
+    name = F.col("name")
+    names = names.select(name).where(~name.rlike(r"[/\x00]") & (F.octet_length(name) <= _MAX_NAME_BYTES))
+    name_ranges = names.repartitionByRange(max(1, math.ceil(names.count() / files_per_task)), name).distinct()
+    return _summarised(flat_map_records(name_ranges, partial(_measure, file_system, folder), LISTING))
+
+
+def _measure(file_system: fs.FileSystem, folder: str, name: str) -> Iterator[tuple]:
+    try:
+        entry = file_system.get_file_info(join_path(folder, name))
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG:
+            return
+        raise
+    if entry.is_file:
+        yield name, entry.size, entry.mtime_ns
 
 
 def _summarised(files: DataFrame) -> Listing:
