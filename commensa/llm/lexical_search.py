@@ -1,7 +1,7 @@
 """The documents that match each of a set of items best, by a BM25 score in integers and a dual-tree search.
 
-Terms are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. They go by a 64-bit
-hash.
+Terms are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. They are compared byte
+for byte, so no two can be taken for one.
 
 The items are taken in blocks of a bounded size, each of which travels to all tasks, so no document is shuffled. One
 pass counts the block's terms in all texts. A pilot search of a few documents then gives every item a score to beat,
@@ -34,6 +34,8 @@ BLOCK_TERMS = 500_000
 TREE_DOCUMENTS = DOCUMENT_FANOUT**4
 
 _PILOT_ONE_IN = 16
+# In the size of a block, a long term counts once more for so many bytes.
+_BYTES_PER_TERM = 32
 # Each byte in lower case, or 0 if it parts terms.
 _TERM_BYTES = np.array([ord(c.lower()) * c.isalnum() if c.isascii() else ord(c) for c in map(chr, range(256))], "u1")
 
@@ -74,7 +76,7 @@ def search_documents(
     included, are one item with all their terms. Every row of ``docs`` is a document, also a repeated one. A text that
     is null or has no term matches nothing and counts in no statistic. Other columns are ignored.
 
-    A block of items has about ``block_terms`` terms. That number changes the cost, not the result.
+    A block of items has about ``block_terms`` terms, fewer if long. That number changes the cost, not the result.
     """
     require_columns(items, ["item_id", "text"], "the items")
     require_columns(docs, ["doc_id", "text"], "the documents")
@@ -90,35 +92,41 @@ def search_documents(
     return concat_tables(map(search, starts))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, batches.Spans]:
+def _terms(texts: pa.Array) -> tuple[pa.BinaryArray, batches.Spans]:
     data, offsets = batches.byte_view(texts)
     data = _TERM_BYTES.take(data)
-    spans = batches.find_runs(data > 0, offsets)
-    return batches.hash_spans(data, spans.starts, spans.ends).view(np.int64), spans
+    spans = batches.find_runs(in_term := data > 0, offsets)
+    return batches.binary_array(batches.bounds_of(spans.ends - spans.starts), data[in_term]), spans
 
 
 def _list_terms(texts: pa.Array) -> pa.ListArray:
-    hashes, spans = _terms(texts)
-    return batches.list_array(spans.bounds, hashes)
+    terms, spans = _terms(texts)
+    return batches.list_array(spans.bounds, terms)
 
 
 def _count_terms(vocabulary: pd.Index, texts: pa.Array) -> pa.StructArray:
     """Each text's ``length`` in terms, and which ``terms`` of the vocabulary it holds how often."""
-    hashes, spans = _terms(texts)
-    numbers = vocabulary.get_indexer(hashes)
+    found, spans = _terms(texts)
+    found = found.dictionary_encode()
+    numbers = vocabulary.get_indexer(_as_index(found.dictionary))[found.indices.to_numpy()]
     cells, counts = np.unique((spans.owners << 32 | numbers)[numbers >= 0], return_counts=True)
     bounds = np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
     terms, counts = (batches.list_array(bounds, values.astype(np.int32)) for values in (cells & 0xFFFFFFFF, counts))
     return batches.struct_array(length=spans.counts, terms=terms, counts=counts)
 
 
+def _as_index(terms: pa.BinaryArray) -> pd.Index:
+    return pd.Index(terms.to_numpy(zero_copy_only=False), object)
+
+
 def _item_blocks(items: DataFrame, block_terms: int) -> DataFrame:
-    """``(item, item_id, terms)`` of the items that have terms. ``item`` counts the terms of all items before it."""
-    terms = batches.text_function(_list_terms, "array<long>")(whole_text().cast("binary"))
-    listed = items.select("item_id", F.explode(terms).alias("term")).groupBy("item_id")
-    listed = materialize(listed.agg(F.collect_set("term").alias("terms")), "items")
-    counted = running_totals(listed, [], ["item_id"], item=F.size("terms"))
-    return materialize(counted.withColumn("item", F.col("item") - F.size("terms")), "item-blocks")
+    """``(item, item_id, terms)`` of the items that have terms. ``item`` is the size of all items before it."""
+    terms = batches.text_function(_list_terms, "array<binary>")(whole_text().cast("binary"))
+    listed = items.select("item_id", F.explode(terms).alias("term")).distinct().groupBy("item_id")
+    size = F.sum(1 + F.floor(F.length("term") / _BYTES_PER_TERM)).alias("size")
+    listed = materialize(listed.agg(F.collect_list("term").alias("terms"), size), "items")
+    counted = running_totals(listed, [], ["item_id"], item="size")
+    return materialize(counted.withColumn("item", F.col("item") - F.col("size")).drop("size"), "item-blocks")
 
 
 def _search_block(block: DataFrame, docs: DataFrame, k: int, scoring: Bm25) -> DataFrame:
@@ -126,7 +134,8 @@ def _search_block(block: DataFrame, docs: DataFrame, k: int, scoring: Bm25) -> D
     if not listed.num_rows:
         return block.selectExpr("item_id", "1 AS rank", "item AS doc_id", "item AS score")
     terms = listed["terms"].combine_chunks()
-    vocabulary, coordinates = np.unique(terms.flatten().to_numpy(), return_inverse=True)
+    numbered = terms.flatten().dictionary_encode()
+    vocabulary, coordinates = _as_index(numbered.dictionary), numbered.indices.to_numpy().astype(np.int64)
     vectors = _document_vectors(docs, vocabulary)
     corpus, weights = _statistics(vectors, len(vocabulary), scoring)
 
@@ -149,9 +158,9 @@ def _search_block(block: DataFrame, docs: DataFrame, k: int, scoring: Bm25) -> D
     return found.join(named, "row").select("item_id", "rank", "doc_id", "score")
 
 
-def _document_vectors(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+def _document_vectors(docs: DataFrame, vocabulary: pd.Index) -> DataFrame:
     counted = "struct<length: long, terms: array<int>, counts: array<int>>"
-    count = batches.text_function(partial(_count_terms, pd.Index(vocabulary)), counted)
+    count = batches.text_function(partial(_count_terms, vocabulary), counted)
     vectors = docs.select(F.col("doc_id").cast("long"), count(whole_text().cast("binary")).alias("vector"))
     return materialize(vectors.select("doc_id", "vector.*"), "term-counts")
 

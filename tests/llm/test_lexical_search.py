@@ -66,3 +66,13 @@ def test_rankings_equal_those_of_scoring_every_document(spark, n_partitions, blo
 def test_without_terms_on_one_side_nothing_is_found(spark, items, docs):
     found = search_documents(frame(spark, ITEMS, items), frame(spark, DOCS, docs))
     assert found.isEmpty() and found.columns == ["item_id", "rank", "doc_id", "score"]
+
+
+def test_terms_are_told_apart_by_all_their_bytes(spark):
+    # The first two have the same ``batches.hash_spans``, and the long ones each fill a block.
+    terms = ["ehf1xaib", "z\u4c301\u06e0", "x" * 5000 + "a", "x" * 5000 + "b"]
+    texts = frame(spark, DOCS, enumerate(terms))
+
+    found = search_documents(texts.toDF("item_id", "text"), texts, block_terms=100)
+
+    assert_same_rows(found.drop("score"), [(n, 1, n) for n in range(len(terms))])
