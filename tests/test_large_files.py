@@ -17,7 +17,7 @@ from commensa.plans.regions import folder_contigs
 from commensa.schemas import REGIONS
 from commensa.sources import bundles
 from commensa.sources.files import Folder
-from commensa.sources.listing import list_files
+from commensa.sources.listing import list_files, look_up_files
 from tests.support import dna
 from tests.support.compare import assert_same_rows, frame, tuples, with_settings
 from tests.support.made_up import csv_bytes, zip_bytes
@@ -67,6 +67,21 @@ def test_several_tasks_list_a_folder_and_keep_empty_and_hidden_files(spark, tmp_
     assert_same_rows(listing.files, at_once.files)
 
 
+def test_several_tasks_find_known_names_in_any_store_without_listing_it(spark, tmp_path):
+    sizes = {f"{start}{n}.zip": n % 5 for start in ("_", ".", "S", "é %41") for n in range(50)}
+    (tmp_path / "folder.zip").mkdir()
+    for name, size in (sizes | {"unlisted.zip": 1, "folder.zip/inner.zip": 1}).items():
+        (tmp_path / name).write_bytes(bytes(size))
+    others = "absent.zip", "folder.zip", "folder.zip/inner.zip", "a\0.zip", "x" * 300, "x" * 5000, "..", "", None
+    names = frame(spark, "name string", zip([*sizes, "S1.zip", *others]))
+
+    listing = look_up_files(names, fs.SubTreeFileSystem("/", fs.LocalFileSystem()), str(tmp_path)[1:], 50)
+    single = Folder(spark, str(tmp_path / "S2.zip"), among=names.toDF("stem"))
+
+    assert_same_rows(listing.files.select("name", "size"), sizes.items())
+    assert len(listing.files.inputFiles()) == 5 and tuples(single.stems()) == [("S2.zip",)]
+
+
 def test_regions_are_cut_from_stored_genomes_without_moving_a_contig(spark, tmp_path):
     contigs = {f"G{n}": dna.random_bases(random.Random(n), 60) for n in range(30)}
     for name, bases in contigs.items():
