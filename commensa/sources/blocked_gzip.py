@@ -1,7 +1,7 @@
 """Finding one's way in blocked gzip (BGZF), which ``bgzip`` writes so that a large file can be entered anywhere.
 
 Such a file is a series of gzip members, the *blocks*, of 64 KB at most. Each names its packed length in its header and
-its unpacked length in its last four bytes. An ordinary member among them, as ``cat`` leaves, goes with the block before.
+its unpacked length in its last four bytes. An ordinary member among them goes with the block before it.
 """
 
 import math
