@@ -25,7 +25,9 @@ N_PASSES = 20
 MIN_READS = 0.001
 CLAIMS_PER_TASK = 1_000_000
 
-_GROUPS_PER_TASK = 4
+# Small samples are solved together in groups of about so many claims, and a task holds one group at a time.
+_CLAIMS_PER_GROUP = 50_000
+_GROUPS_PER_CORE = 4
 _TOTALS = layout(sample_id=STRING, species=STRING, reads=DOUBLE, abundance=DOUBLE, unique_reads=LONG)
 
 
@@ -33,7 +35,6 @@ def reassign_reads(
     counts: DataFrame, hits: DataFrame, key: DataFrame, n_passes: int = N_PASSES, claims_per_task: int = CLAIMS_PER_TASK
 ) -> DataFrame:
     """Per sample and species its reads after ``n_passes``, their share, and the reads that were never in doubt."""
-    spark = counts.sparkSession
     named = lookup(top_genomes(hits), genome_names(key, "species").dropna(), "genome_id", "inner")
     # A set of candidates goes by a hash that needs no order, so its species are never gathered in one row.
     of_set = {"tie": F.bit_xor(F.xxhash64("species")), "n_species": F.count("*")}
@@ -46,18 +47,17 @@ def reassign_reads(
 
     sizes = claims.groupBy("sample_id").count()
     n_claims, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
-    n_groups = max(_GROUPS_PER_TASK * spark.sparkContext.defaultParallelism, math.ceil(n_claims / claims_per_task))
     if largest <= claims_per_task:
-        totals = _solve_in_tasks(claims, n_passes, n_groups)
+        totals = _solve_in_tasks(claims, n_passes, n_claims, claims_per_task)
     else:
         large = sizes.where(F.col("count") > claims_per_task)
-        totals = _solve_in_tasks(not_matching(claims, large, "sample_id"), n_passes, n_groups)
+        totals = _solve_in_tasks(not_matching(claims, large, "sample_id"), n_passes, n_claims, claims_per_task)
         oversized = materialize(matching(claims, large, "sample_id"), "claims")
         totals = totals.unionByName(_solve_by_joins(oversized, n_passes))
     return totals.where(F.col("reads") >= MIN_READS)
 
 
-def _solve_in_tasks(claims: DataFrame, n_passes: int, n_groups: int) -> DataFrame:
+def _solve_in_tasks(claims: DataFrame, n_passes: int, n_claims: int, claims_per_task: int) -> DataFrame:
     def solve(group: pd.DataFrame) -> pd.DataFrame:
         sample = pd.factorize(group["sample_id"])[0]
         tie, owner = (pd.factorize(sample * len(group) + pd.factorize(group[c])[0])[0] for c in ("tie", "species"))
@@ -75,8 +75,10 @@ def _solve_in_tasks(claims: DataFrame, n_passes: int, n_groups: int) -> DataFram
         owners = group.iloc[first][["sample_id", "species"]]
         return owners.assign(reads=total, abundance=abundance, unique_reads=unique_reads)
 
+    n_tasks = max(task_count(claims), math.ceil(n_claims / claims_per_task))
+    cores = claims.sparkSession.sparkContext.defaultParallelism
+    n_groups = max(_GROUPS_PER_CORE * cores, math.ceil(n_claims / min(claims_per_task, _CLAIMS_PER_GROUP)))
     grouped = claims.withColumn("group", hash_slot(n_groups, "sample_id"))
-    n_tasks = max(task_count(claims), n_groups // _GROUPS_PER_TASK)
     return grouped.repartition(n_tasks, "group").groupBy("group").applyInPandas(solve, _TOTALS)
 
 
