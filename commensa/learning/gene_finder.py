@@ -2,8 +2,9 @@
 
 The model is a table of all words of the known genes, each with how far it usually lies from the gene's
 two ends. In a contig every such word votes for the place of a gene, and places with enough votes are reported.
-The table is broadcast if a count allows it. Otherwise a bit filter of a fixed size, which misses no word, keeps most
-words of the contigs out of the join.
+The table is broadcast if a count allows it. Otherwise a bit filter of a fixed size, which misses no word, keeps
+unknown words of the contigs out of the join as far as it can. A word that does enter it is three small numbers: its
+bases, its contig and its place.
 """
 
 import json
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from commensa.functions.dna import on_strand, plain_bases
 from commensa.operators.markers import MARKER_GENE
 from commensa.operators.words import distinct_sequences, sequence_words
-from commensa.scaling.joins import BROADCAST_ROWS
+from commensa.scaling.joins import BROADCAST_ROWS, lookup
 from commensa.schemas import REGIONS
+from commensa.scratch import materialize
 from commensa.sources.paths import join_path, read_text, write_text
 
 _WORD_LENGTH = 16
@@ -74,14 +76,15 @@ class GeneFinder:
 
     def predict(self, contigs: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
         """The genes in ``named_contigs`` as a regions table; those on one contig and strand never overlap."""
-        track = ["genome_id", "seq_id", "strand"]
-        bases = contigs.withColumns({"length": F.length("sequence"), "bases": plain_bases("sequence")})
-        in_contigs = sequence_words(bases, "bases", _WORD_LENGTH, "genome_id", "seq_id", "length")
+        numbers = F.monotonically_increasing_id().alias("contig_no")
+        bases = F.length("sequence").alias("length"), _digits(plain_bases("sequence")).alias("bases")
+        contigs = materialize(contigs.select(numbers, "genome_id", "seq_id", *bases), "contigs")
         votes = (
-            self._known(in_contigs, broadcast_rows)
-            .groupBy(*track, "length", F.expr("pos - to_start").alias("start"), F.expr("pos + to_end").alias("end"))
+            self._known(sequence_words(contigs, "bases", _WORD_LENGTH, "contig_no"), broadcast_rows)
+            .groupBy("contig_no", "strand", F.expr("pos - to_start").alias("start"), F.expr("pos + to_end").alias("end"))
             .agg(F.count("*").alias("n_votes"), F.sum("support").alias("support"))
         )
+        votes, track = lookup(votes, contigs.drop("bases"), "contig_no"), ["genome_id", "seq_id", "strand"]
         # These windows hold the votes of one contig, which was a single row to begin with.
         along = Window.partitionBy(track).orderBy("start", "end")
         opens_gene = F.col("start") - F.lag("start").over(along) > _LEEWAY * self.gene_length
@@ -101,11 +104,19 @@ class GeneFinder:
         )
 
     def _known(self, in_contigs: DataFrame, broadcast_rows: int) -> DataFrame:
-        """The words of the contigs that the model holds, joined with it."""
-        if self.words.count() <= broadcast_rows:
-            return in_contigs.join(F.broadcast(self.words), "kmer")
+        """The words of the contigs, written in ``_digits``, that the model holds, joined with it."""
+        words = self.words.withColumn("kmer", _digits(F.col("kmer")))
+        if words.count() <= broadcast_rows:
+            return in_contigs.join(F.broadcast(words), "kmer")
         row = F.pmod(F.xxhash64("kmer"), F.lit(_FILTER_ROWS)).alias("row")
-        bit = F.expr("shiftleft(1L, pmod(hash(kmer), 64))")
-        bit_filter = F.broadcast(self.words.groupBy(row).agg(F.bit_or(bit).alias("bits")))
-        possible = in_contigs.withColumn("row", row).join(bit_filter, "row").where(F.col("bits").bitwiseAND(bit) != 0)
-        return possible.drop("row", "bits").join(self.words.hint("merge"), "kmer")
+        own = F.expr("shiftleft(1L, hash(kmer) & 63) | shiftleft(1L, shiftright(hash(kmer), 6) & 63)")
+        bit_filter = F.broadcast(words.groupBy(row).agg(F.bit_or(own).alias("bits")))
+        possible = in_contigs.withColumn("row", row).join(bit_filter, "row").where(own.bitwiseAND(F.col("bits")) == own)
+        number = F.conv("kmer", 4, 10).cast("long")
+        possible, words = (side.withColumn("kmer", number) for side in (possible.drop("row", "bits"), words))
+        return possible.join(words.hint("merge"), "kmer")
+
+
+def _digits(bases: Column) -> Column:
+    """``plain_bases`` with the digits 0 to 3 for A, C, G and T."""
+    return F.translate(bases, "ACGT", "0123")

@@ -168,3 +168,17 @@ def test_beyond_the_limit_on_taxa_joins_give_the_same_types_and_axes(spark):
 
     assert figures(find_types(wide, 3, 3).samples) == pytest.approx(figures(find_types(narrow, 3).samples))
     assert figures(ordinate(wide).scores) == pytest.approx(figures(ordinate(narrow).scores), abs=1e-6)
+
+
+def test_the_words_of_a_contig_are_shuffled_without_its_names(spark, tmp_path, capsys):
+    rng = random.Random(31)
+    gene = dna.random_bases(rng, 300)
+    finder = GeneFinder.fit(frame(spark, "sequence string", [(gene,)]), str(tmp_path))
+    rows = [("G", "c", "N" * 50 + gene), ("H", "c", dna.other_strand(gene).lower())]
+
+    found = finder.predict(frame(spark, "genome_id string, seq_id string, sequence string", rows), broadcast_rows=0)
+
+    found.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "kmer" in line and "genome_id" in line]
+    expected = [("G", 51, 350, "+"), ("H", 1, 300, "-")]
+    assert_same_rows(found.select("genome_id", "start_pos", "end_pos", "strand"), expected)
