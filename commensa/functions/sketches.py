@@ -15,6 +15,9 @@ N_BANDS, HASHES_PER_BAND = 36, 4
 
 _SKETCH = layout(sketch=BINARY, bands=ArrayType(LONG))
 _PADDING = np.iinfo(np.uint32).max
+# Working arrays are many times as large as their input, so they are made for a bounded part of it at a time.
+_PAIRS_PER_STEP = 256
+_WORDS_PER_STEP = 1 << 16
 
 
 def sketch_genome(bases: Column | str, word_length: int) -> Column:
@@ -38,16 +41,23 @@ def sketch_similarity(first: Column | str, second: Column | str) -> Column:
 
     @F.arrow_udf(DOUBLE)
     def compare(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        sides = (b"".join(side.to_numpy(zero_copy_only=False)) for side in (firsts, seconds))
+        return pa.array(_similarities(firsts, seconds))
+
+    # The mark keeps the optimizer from copying the call into filters, which would compare each pair twice.
+    return compare.asNondeterministic()(first, second)
+
+
+def _similarities(firsts: pa.Array, seconds: pa.Array) -> np.ndarray:
+    found = np.zeros(len(firsts))
+    for part in (slice(at, at + _PAIRS_PER_STEP) for at in range(0, len(found), _PAIRS_PER_STEP)):
+        sides = (b"".join(side[part].to_numpy(zero_copy_only=False)) for side in (firsts, seconds))
         merged = np.hstack([np.frombuffer(side, np.uint32).reshape(-1, SKETCH_SIZE) for side in sides])
         merged.sort(axis=1)
         real, repeat = merged[:, 1:] != _PADDING, merged[:, 1:] == merged[:, :-1]
         n_distinct = 1 + np.cumsum(real & ~repeat, axis=1, dtype=np.int16)
         shared = (real & repeat & (n_distinct <= SKETCH_SIZE)).sum(axis=1)
-        return pa.array(shared / np.minimum(n_distinct[:, -1], SKETCH_SIZE))
-
-    # The mark keeps the optimizer from copying the call into filters, which would compare each pair twice.
-    return compare.asNondeterministic()(first, second)
+        found[part] = shared / np.minimum(n_distinct[:, -1], SKETCH_SIZE)
+    return found
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -59,6 +69,13 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 def _word_hashes(bases: bytes, word_length: int) -> np.ndarray:
     """The sorted distinct hashes of the words, a word and its reverse complement being the same."""
+    starts, reach = range(0, len(bases) + 1, _WORDS_PER_STEP), _WORDS_PER_STEP + word_length - 1
+    hashes = np.concatenate([_stretch_hashes(bases[at : at + reach], word_length) for at in starts])
+    hashes.sort()
+    return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+
+
+def _stretch_hashes(bases: bytes, word_length: int) -> np.ndarray:
     code_of = np.full(256, 4, np.uint8)
     code_of[list(b"ACGT")] = range(4)
     codes = code_of[np.frombuffer(bases, np.uint8)]
@@ -71,8 +88,7 @@ def _word_hashes(bases: bytes, word_length: int) -> np.ndarray:
         forward = (forward << np.uint64(2)) | digit
         backward |= (digit ^ np.uint64(3)) << np.uint64(2 * place)
     words = np.minimum(forward, backward)[unclear[word_length : word_length + n_words] == unclear[:n_words]]
-    hashes = np.sort((_mix(words + np.uint64(1)) % np.uint64(_PADDING)).astype(np.uint32))
-    return hashes[np.diff(hashes, prepend=_PADDING) != 0]
+    return (_mix(words + np.uint64(1)) % np.uint64(_PADDING)).astype(np.uint32)
 
 
 def _lowest(hashes: np.ndarray) -> bytes:
