@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from commensa.functions.numbers import sum_where
 from commensa.operators.chimeras import screen_chimeras
-from commensa.operators.counts import counted_sequences, has_reads, require_counts, sample_checks
-from commensa.scaling.joins import flag_matching, lookup, not_matching
-from commensa.scaling.tasks import run_together
+from commensa.operators.counts import ROWS_PER_TASK, counted_sequences, has_reads, require_counts, sample_checks
+from commensa.scaling.joins import fan_out_join, flag_matching, lookup, not_matching
+from commensa.scaling.tasks import run_together, task_count
 from commensa.scratch import materialize
 from commensa.sources.delimited import write_table
 from commensa.sources.fasta import read_fasta, write_fasta
@@ -21,6 +21,8 @@ from commensa.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
+_SHARDS_PER_TASK = 8
+
 
 def melt_count_matrices(spark: SparkSession, matrices: str, out_path: str) -> DataFrame:
     """Write the cells of one matrix CSV, or a folder of them, as a counts CSV; return them with their batch."""
@@ -30,15 +32,23 @@ def melt_count_matrices(spark: SparkSession, matrices: str, out_path: str) -> Da
     return cells
 
 
-def screen_counts(counts: DataFrame, sequences: DataFrame, out_dir: str) -> DataFrame:
+def screen_counts(
+    counts: DataFrame, sequences: DataFrame, out_dir: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Set aside the samples whose abundances would be undefined, and return the ``sample_checks``.
 
     One pass writes every row with its sample's ``status``, under ``screening=accepted`` or ``screening=quarantined``.
+    A task gets about ``rows_per_task`` rows, so a large control sample is shared by many.
     """
     require_new(require_counts(counts).sparkSession, out_dir)
-    checks = materialize(sample_checks(counts, sequences), "checks")
+    checks = materialize(sample_checks(counts, sequences, rows_per_task), "checks")
     screening = F.when(F.col("status") == "ok", "accepted").otherwise("quarantined")
-    screened = lookup(counts, checks.select("sample_id", "status", screening.alias("screening")), "sample_id")
+    verdicts = checks.select("sample_id", "status", screening.alias("screening"))
+    shard_rows = max(1, rows_per_task // _SHARDS_PER_TASK)
+    large = checks.where(F.col("n_rows") > shard_rows).select("sample_id", F.col("n_rows").alias("_n_rows"))
+    n_tasks = max(task_count(counts), counts.count() // rows_per_task)
+    screened = fan_out_join(verdicts, counts, "sample_id", shard_rows, materialize(large, "large-samples"), n_tasks)
+    screened = counts.where(F.col("sample_id").isNull()).unionByName(screened, allowMissingColumns=True)
     screened.write.partitionBy("screening").parquet(out_dir)
     return checks
 
