@@ -10,6 +10,7 @@ it is taken over the batch, which makes the loss a sampled softmax.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate, pairwise
@@ -88,8 +89,9 @@ class WindowNetwork:
         """For each token of ``stream``, the logarithm of its chance in its context over its share of the corpus."""
         lifts, step, margins = [np.zeros(0)], _STRIP_TOKENS * _BATCH_STRIPS, 2 * self.radius
         for first in range(0, len(stream) - margins, step):
-            queries, keys = map(_positive, self._forward(layers, stream[first : first + step + margins])[2:])
-            lifts.append(np.einsum("ij,ij->j", queries, keys) / (mean_key @ queries))
+            window = stream[first : first + step + margins]
+            queries, keys = map(_positive, self._forward(layers, window, _columnwise_product)[2:])
+            lifts.append(np.einsum("ij,ij->j", queries, keys) / _columnwise_product(mean_key, queries))
         return np.log(np.concatenate(lifts))[stream[self.radius : -self.radius, 0] != PADDING]
 
     def train(self, state: np.ndarray, stream: np.ndarray) -> None:
@@ -145,12 +147,13 @@ class WindowNetwork:
         bounds = pairwise(accumulate(map(math.prod, self._shapes), initial=0))
         return [state[start:stop].reshape(shape) for (start, stop), shape in zip(bounds, self._shapes)]
 
-    def _forward(self, layers: Layers, window: np.ndarray) -> _Pass:
+    def _forward(self, layers: Layers, window: np.ndarray, product: Callable = np.matmul) -> _Pass:
         vectors, n = _vectors(layers, window).T.copy(), len(window) - 2 * self.radius
         hidden = np.ones((self.n_hidden + 1, n), vectors.dtype)
         context = np.concatenate([*(vectors[: self.n_embedding, at : at + n] for at in self._shifts), hidden[-1:]])
-        np.maximum(layers.to_hidden @ context, np.zeros_like(hidden[-1]), out=hidden[:-1])
-        return _Pass(context, hidden, layers.to_query @ hidden, vectors[self.n_embedding :, self.radius : -self.radius])
+        np.maximum(product(layers.to_hidden, context), np.zeros_like(hidden[-1]), out=hidden[:-1])
+        key_roots = vectors[self.n_embedding :, self.radius : -self.radius]
+        return _Pass(context, hidden, product(layers.to_query, hidden), key_roots)
 
     def _sum_by_symbol(self, window: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         occurs, numbers = np.zeros(self.n_symbols, bool), np.empty(self.n_symbols, np.intp)
@@ -166,6 +169,11 @@ class WindowNetwork:
         return rows, sums.view(values.dtype).reshape(len(rows), -1)
 
 
+def _columnwise_product(weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``weights @ columns``, rounded alike in every column, so that equal texts score alike anywhere in a batch."""
+    return np.einsum("...i,ij->...j", weights, columns)
+
+
 def _positive(roots: np.ndarray) -> np.ndarray:
     squares = roots * roots
     squares += _LEAST
